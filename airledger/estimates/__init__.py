@@ -1 +1 @@
-"""Sketches and samples for questions that need no exact answer."""
+"""Dashboard figures from small summaries, and audit samples."""

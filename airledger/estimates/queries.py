@@ -1 +1,38 @@
-"""x"""
+"""The estimates and samples, run on an export of the books."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from airledger.estimates.distributions import duration_percentiles, top_destinations
+from airledger.estimates.reach import DAILY_ACTIVITY, daily_reach, rolling_activity, summarise_days
+from airledger.estimates.sampling import audit_sample
+from airledger.sources.dataset import Dataset
+from airledger.sources.tables import CDRS, INVOICES
+
+
+def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many different subscribers and destinations each day and service had."""
+    return daily_reach(Dataset(spark, data_dir).read(CDRS))
+
+
+def approx_rolling_active_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary per day, and estimate the numbers active in 7 and 30 days from these."""
+    warehouse = Dataset(spark, data_dir).open_warehouse(CDRS)
+    summarise_days(warehouse)
+    return rolling_activity(warehouse.read(DAILY_ACTIVITY))
+
+
+def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme call lengths and data volumes per month."""
+    return duration_percentiles(Dataset(spark, data_dir).read(CDRS))
+
+
+def approx_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most dialled destinations, found without a count for every number."""
+    return top_destinations(Dataset(spark, data_dir).read(CDRS))
+
+
+def sample_invoices_for_audit(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """A repeatable sample of one in fifty invoices from every billing month and status."""
+    return audit_sample(Dataset(spark, data_dir).read(INVOICES), seed=seed)

@@ -1 +1 @@
-"""Fraud signals from calling patterns and from links between accounts."""
+"""Fraud checks: suspect usage, the networks around it, and the queue of cases."""

@@ -1 +1,48 @@
-"""x"""
+"""The fraud checks, run on an export of the books."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from airledger.fraud import networks, signals
+from airledger.fraud.cases import open_cases
+from airledger.learning.examples import fraud_examples
+from airledger.learning.models import train_classifier
+from airledger.sources.dataset import AS_OF, Dataset
+from airledger.sources.tables import CDRS, INVOICES, NOTIFICATIONS, SUBSCRIBERS
+
+
+def overlapping_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outgoing calls that begin while an earlier call of the same number is still running."""
+    return signals.overlapping_starts(Dataset(spark, data_dir).read(CDRS))
+
+
+def daily_spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a number's cost jumps far above its own recent level."""
+    return signals.spend_spikes(Dataset(spark, data_dir).read(CDRS))
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that belong to one person or household, with their joint debt."""
+    return networks.households(*Dataset(spark, data_dir).read_all(SUBSCRIBERS, INVOICES))
+
+
+def fraud_contact_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calling steps from each subscriber to the nearest one with a fraud alert."""
+    data = Dataset(spark, data_dir)
+    return networks.distance_to_flagged(*data.read_all(SUBSCRIBERS, CDRS, NOTIFICATIONS))
+
+
+def call_graph_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's weight in the calling network."""
+    return networks.influence(*Dataset(spark, data_dir).read_all(SUBSCRIBERS, CDRS))
+
+
+def fraud_case_queue(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Combine all fraud evidence into ranked cases, and alert the urgent ones."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.open_warehouse(SUBSCRIBERS, CDRS, INVOICES, NOTIFICATIONS)
+    examples = fraud_examples(*data.read_all(SUBSCRIBERS, CDRS, NOTIFICATIONS))
+    return open_cases(warehouse, train_classifier(warehouse, "fraud", examples), as_of)

@@ -29,6 +29,11 @@ def is_valid_msisdn(text: Column) -> Column:
     return _matches(text, MSISDN_PATTERN)
 
 
+def is_foreign(number: Column) -> Column:
+    """Whether a dialled number has a country code other than ``+27``; short codes have none."""
+    return number.startswith("+") & ~number.startswith("+27")
+
+
 def is_valid_email(text: Column) -> Column:
     """The strict address rule that a feed record must pass."""
     return _matches(text, EMAIL_PATTERN)

@@ -40,6 +40,10 @@ def reminder_message(invoices: Column, amount: Column, oldest_due_date: Column)
     )
 
 
+def spending_message(limit: Column) -> Column:
+    return F.format_string("Your usage this month has passed R%s.", F.format_number(limit, 2))
+
+
 def fraud_message(findings: Column) -> Column:
     return F.format_string(
         "We noticed unusual activity on your line (%s). Please contact us if it was not you.",

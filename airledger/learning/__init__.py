@@ -1 +1 @@
-"""Models for fraud, churn, late payment, spend and usage segments."""
+"""Models of fraud, late payment, churn, spending and usage mix, trained with Spark MLlib."""

@@ -1 +1,52 @@
-"""x"""
+"""The models, trained and applied on an export of the books."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from airledger.learning import examples
+from airledger.learning.models import train_classifier, train_forecaster
+from airledger.learning.segments import service_mix, train_segments
+from airledger.sources.dataset import BILLING_DATE, Dataset
+from airledger.sources.tables import CDRS, INVOICES, NOTIFICATIONS, PAYMENTS, SUBSCRIBERS
+
+
+def learn_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from past fraud alerts which habits are suspect, and score every subscriber."""
+    data = Dataset(spark, data_dir)
+    rows = examples.fraud_examples(*data.read_all(SUBSCRIBERS, CDRS, NOTIFICATIONS))
+    return train_classifier(data.open_warehouse(), "fraud", rows)
+
+
+def learn_late_payment_risk(
+    spark: SparkSession, data_dir: str, month: date = BILLING_DATE
+) -> DataFrame:
+    """The risk that each invoice due in the month is not paid in full by its due date."""
+    data = Dataset(spark, data_dir)
+    rows = examples.late_payment_examples(*data.read_all(INVOICES, PAYMENTS, SUBSCRIBERS), month)
+    scored = train_classifier(data.open_warehouse(), "late_payment", rows)
+    return scored.where("held_out").drop("held_out")
+
+
+def learn_churn_risk(spark: SparkSession, data_dir: str, month: date = BILLING_DATE) -> DataFrame:
+    """The risk that each user of the month before falls silent in the month."""
+    data = Dataset(spark, data_dir)
+    rows = examples.churn_examples(*data.read_all(SUBSCRIBERS, CDRS), month)
+    return train_classifier(data.open_warehouse(), "churn", rows)
+
+
+def learn_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's usage cost in June, forecast from the months before."""
+    data = Dataset(spark, data_dir)
+    rows = examples.spend_examples(*data.read_all(SUBSCRIBERS, CDRS), BILLING_DATE)
+    return train_forecaster(data.open_warehouse(), "spend", rows).withColumnsRenamed(
+        {"previous_cost": "may_cost", "label": "june_cost", "score": "forecast"}
+    )
+
+
+def learn_usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the numbers into four segments by their mix of voice, messages and data."""
+    data = Dataset(spark, data_dir)
+    return train_segments(data.open_warehouse(), "segments", service_mix(data.read(CDRS)))

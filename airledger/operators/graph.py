@@ -18,8 +18,6 @@ from airledger.operators.parallel import union_all
 from airledger.operators.skew import lookup
 from airledger.sources.scratch import materialize, materialize_counted, materialize_measured
 
-_LEVELS_PER_UNION = 8
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node with an edge; a component is named after a member.
@@ -80,27 +78,35 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge and its reverse."""
+    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
+
+
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search from all ``sources`` (a ``node`` column) at once, along ``edges``.
+    """Breadth-first search from all ``sources`` (distinct ``node`` values), along edges both ways.
 
     Returns ``node``, ``hops`` and ``source`` for every node that can be reached, where ``source``
-    is the lowest source at that distance. The search goes on until nothing new is reached.
+    is the lowest source at that distance. The search goes on until nothing new is reached. A
+    neighbour that was reached before lies in the last two levels, so no other is read again.
     """
-    edges = materialize(edges.select(F.col("src").alias("node"), "dst"))
+    contacts = materialize(both_ways(edges).withColumnRenamed("src", "node"))
     frontier, found = materialize_counted(
-        sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+        sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     )
     levels = [frontier]
     while found:
+        offered = lookup(contacts, frontier, ["node"], "inner").select(
+            F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops"), "source"
+        )
         frontier, found = materialize_counted(
-            lookup(edges, frontier, ["node"], "inner")
-            .groupBy(F.col("dst").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-            .join(union_all(levels), "node", "left_anti")
+            union_all([offered, *levels[-2:]])
+            .groupBy("node")
+            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
+            .where(F.col("hops") == len(levels))
         )
         levels.append(frontier)
-        if found and len(levels) > _LEVELS_PER_UNION:
-            levels = [materialize(union_all(levels))]
     return union_all(levels)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.functions.money import or_zero
-from airledger.operators.skew import find_hot_keys, lookup, shuffle_partitions
+from airledger.operators.skew import find_hot_keys, lookup, reusable, shuffle_partitions
 from airledger.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -73,6 +73,37 @@ def with_preceding(
     return ordinary.union(spread.select(*[F.col(n).cast(kind) for n, kind in ordinary.dtypes]))
 
 
+def with_sums_ahead(
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    time: str,
+    span: Column,
+    sums: Mapping[str, Column],
+) -> DataFrame:
+    """Add to distinct ``rows`` sums over the key's ``events`` from their time through ``span`` on.
+
+    Rows and events are never paired. Each row reads the running totals at both ends of its span
+    and takes the difference.
+    """
+    side = F.col("_side")
+    ends = rows.select(key, time, F.struct(*rows.columns).alias("_row")).withColumn(
+        "_side", F.explode(F.lit([-1, 1]))
+    )
+    ends = ends.withColumn(time, F.when(side > 0, F.col(time) + span).otherwise(F.col(time)))
+    amounts = [value.alias(name) for name, value in sums.items()]
+    timeline = ends.unionByName(
+        events.select(key, time, F.lit(0).alias("_side"), *amounts), allowMissingColumns=True
+    )
+    totals = with_preceding(reusable(timeline), [key], [time, "_side"], {n: F.col(n) for n in sums})
+    return (
+        totals.where(side != 0)
+        .groupBy(key, "_row")
+        .agg(*[F.sum(side * F.col(name)).alias(name) for name in sums])
+        .select("_row.*", *sums)
+    )
+
+
 def _within(
     rows: DataFrame,
     keys: Sequence[str],

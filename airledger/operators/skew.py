@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.sources.scratch import materialize
+
 HOT_KEY_SETTING = "spark.airledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -29,6 +31,11 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` for being read several times, unless they are small enough to compute anew."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that marks the keys with too many rows for one task; None if there are none.
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -14,6 +17,8 @@ from airledger.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -32,8 +37,20 @@ def new_run_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_path(spark: SparkSession) -> str:
-    """An unused path for data that is needed only while the application runs."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    """An unused path for data that is needed only until its scope or the application ends."""
+    folder = _scope.get() or _session_folder(spark, shared_folder(spark))
+    return f"{folder}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of the block when it ends, as a long-running job must."""
+    with Files(spark).draft_folder(shared_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 @cache

@@ -1 +1 @@
-"""Structured Streaming jobs that keep warehouse tables current as files land."""
+"""Structured Streaming jobs that keep tables current as files and records arrive."""

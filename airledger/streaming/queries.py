@@ -1 +1,162 @@
-"""x"""
+"""The streaming jobs, fed from an export of the books.
+
+The input lands in two parts. The stream is stopped after the first, and takes the second after a
+restart from its saved progress.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from airledger.functions.calendar import moment, month_label
+from airledger.functions.money import or_zero
+from airledger.operators.parallel import in_parallel
+from airledger.sources.dataset import BILLING_DATE, Dataset
+from airledger.sources.feeds import CDR_FEED, SUBSCRIBER_FEED, Feed
+from airledger.sources.files import Files
+from airledger.sources.inbox import Inbox
+from airledger.sources.scratch import materialize
+from airledger.sources.tables import (
+    CDRS,
+    ENROLMENTS,
+    INVOICES,
+    NOTIFICATIONS,
+    PAYMENT_REQUESTS,
+    PAYMENTS,
+    SUBSCRIBER_DETAILS,
+    SUBSCRIBERS,
+    TARIFFS,
+    Table,
+)
+from airledger.staging.screening import screen_subscribers, staged_rows
+from airledger.streaming import alerts, feeds, payments, usage
+from airledger.streaming.replay import Replay
+from airledger.streaming.sink import catch_up
+
+_USAGE_FIELDS = ("subscriber_msisdn", "call_type", "call_start_time")
+
+
+def stream_cdr_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the usage files as they land; what became of each date's records."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.open_warehouse(CDRS)
+    listed = staged_rows(SUBSCRIBER_FEED, screen_subscribers(data.records(SUBSCRIBER_FEED)))
+    known = materialize(listed.select("file_date", "msisdn"))
+    _land_files(data, CDR_FEED, lambda inbox: feeds.ingest_cdrs(warehouse, inbox, known))
+    return warehouse.read(feeds.DISPOSITIONS)
+
+
+def stream_subscriber_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscriber table after its daily lists have landed, the newer ones first."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.open_warehouse(SUBSCRIBERS)
+    _land_files(
+        data,
+        SUBSCRIBER_FEED,
+        lambda inbox: feeds.follow_subscribers(warehouse, inbox),
+        newest_first=True,
+    )
+    return (
+        warehouse.read(SUBSCRIBERS)
+        .select("msisdn", *SUBSCRIBER_DETAILS)
+        .join(warehouse.read(feeds.LISTINGS), "msisdn", "left")
+        .withColumn("times_staged", or_zero("times_staged"))
+    )
+
+
+def stream_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book payment requests as they arrive; where each invoice with a request ends up."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.open_warehouse(INVOICES, PAYMENTS, NOTIFICATIONS)
+    requests = data.read(PAYMENT_REQUESTS)
+    early = F.col("request_no") <= requests.agg(F.avg("request_no").cast("bigint")).scalar()
+    replay = Replay(requests, early, f"{data.run_folder}/{PAYMENT_REQUESTS.name}")
+    _play([replay], payments.book_as_requested(warehouse, replay.stream))
+    return payments.request_totals(warehouse.snapshot())
+
+
+def stream_unconfirmed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch payments and notices together; the payments that never got their receipt."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.open_warehouse(INVOICES)
+    notice_fields = ("subscriber_id", "notification_type", "status")
+    booked, sent = in_parallel(
+        spark,
+        lambda: _replay(data, PAYMENTS, "created_at", ("payment_id", "invoice_id")),
+        lambda: _replay(data, NOTIFICATIONS, "sent_date", notice_fields),
+    )
+    _play([booked, sent], payments.watch_for_receipts(warehouse, booked.stream, sent.stream))
+    return warehouse.read(payments.UNCONFIRMED)
+
+
+def stream_hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live usage totals per hour and service, with late records counted and set aside."""
+    data = Dataset(spark, data_dir)
+    warehouse, cdrs = data.open_warehouse(), _replay(data, CDRS, "created_at", CDRS.columns)
+    _play(
+        [cdrs],
+        usage.total_by_hour(warehouse, cdrs.stream),
+        usage.set_late_aside(warehouse, cdrs.stream, f"{data.run_folder}/late_usage"),
+    )
+    return warehouse.read(usage.HOURLY_USAGE)
+
+
+def stream_running_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each number's month-to-date charge, with one alert when it passes the spending limit."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.open_warehouse(ENROLMENTS, TARIFFS)
+    cdrs = _replay(data, CDRS, "created_at", (*_USAGE_FIELDS, "call_duration_sec"))
+    _play([cdrs], usage.charge_as_used(warehouse, cdrs.stream))
+    return warehouse.read(usage.RUNNING_CHARGES).withColumn("month", month_label("month"))
+
+
+def stream_usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each number's data records, joined into sessions as they stream in."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.open_warehouse()
+    cdrs = _replay(data, CDRS, "created_at", (*_USAGE_FIELDS, "call_duration_sec"))
+    _play([cdrs], usage.join_sessions(warehouse, cdrs.stream))
+    return warehouse.read(usage.SESSIONS)
+
+
+def stream_call_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a number called many different destinations, each alerted once."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.open_warehouse()
+    fields = (*_USAGE_FIELDS, "call_direction", "destination_number")
+    cdrs = _replay(data, CDRS, "created_at", fields)
+    _play([cdrs], alerts.watch_for_bursts(warehouse, cdrs.stream))
+    return warehouse.read(alerts.CALL_BURSTS)
+
+
+def _replay(data: Dataset, table: Table, arrival: str, fields: Sequence[str]) -> Replay:
+    """Some fields of a table: first what arrived before the billing month, then the rest."""
+    rows = data.read(table).select(*dict.fromkeys([*fields, arrival]))
+    return Replay(rows, F.col(arrival) < moment(BILLING_DATE), f"{data.run_folder}/{table.name}")
+
+
+def _play(replays: Sequence[Replay], *writers: DataStreamWriter) -> None:
+    for part in Replay.PARTS:
+        for replay in replays:
+            replay.land(part)
+        catch_up(*writers)
+
+
+def _land_files(
+    data: Dataset,
+    feed: Feed,
+    stream: Callable[[Inbox], DataStreamWriter],
+    newest_first: bool = False,
+) -> None:
+    sender = data.open_inbox([feed])
+    inbox = Inbox(data.spark, f"{data.run_folder}/watched", sender.archive_folder)
+    names = sorted(map(feed.file_name, sender.dates()), reverse=newest_first)
+    half = len(names) // 2
+    for part in (names[:half], names[half:]):
+        for name in part:
+            Files(data.spark).move(f"{sender.folder}/{name}", f"{inbox.folder}/{name}")
+        catch_up(stream(inbox))
