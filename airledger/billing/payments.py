@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.billing.notices import receipts, send_notices
+from airledger.functions.calendar import moment
 from airledger.functions.money import from_cents, to_cents
 from airledger.functions.rules import any_of, first_that_applies
 from airledger.merging.history import INSERT, UPDATE, record_history
@@ -27,6 +30,10 @@ REFUSED_PAYMENTS = Table(
 )
 
 
+class PaymentRefused(ValueError):
+    """A single payment was not booked."""
+
+
 def status_after_payment(balance: Column) -> Column:
     return F.when(balance == 0, "PAID").otherwise("PARTIALLY_PAID")
 
@@ -79,6 +86,29 @@ def decide_requests(requests: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
+def pay_invoice(
+    warehouse: Warehouse,
+    invoice_id: int,
+    amount: Decimal,
+    method: str | None,
+    paid_at: datetime | None = None,
+) -> DataFrame:
+    """Book one payment, dated now unless ``paid_at`` is given, and return the decision on it.
+
+    Raises:
+        PaymentRefused: The request did not pass. It is kept among the refused payments.
+    """
+    values = [F.lit(1), F.lit(invoice_id), moment(paid_at or warehouse.clock())]
+    values += [F.lit(amount), F.lit(method)]
+    columns = zip(values, PAYMENT_REQUESTS.columns.items())
+    request = [value.cast(kind).alias(name) for value, (name, kind) in columns]
+    payable = warehouse.read(INVOICES).where(F.col("invoice_id") == invoice_id)
+    decided = book_payments(warehouse, warehouse.spark.range(1).select(request), payable)
+    if (outcome := decided.first().outcome) != ACCEPTED:
+        raise PaymentRefused(f"the payment on invoice {invoice_id} was refused: {outcome}")
+    return decided.drop("request_no", "invoice")
+
+
 def book_payments(
     warehouse: Warehouse, requests: DataFrame, payable: DataFrame | None = None
 ) -> DataFrame:

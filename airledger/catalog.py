@@ -10,6 +10,7 @@ from __future__ import annotations
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 from importlib.resources import files
 
@@ -32,6 +33,8 @@ PACKAGES = (
     "streaming",
 )
 
+_USED = re.compile(r"\{([a-z_]+)\}")
+
 
 def jobs() -> dict[str, Job]:
     """The public functions of every package's ``queries`` module, by name."""
@@ -48,9 +51,19 @@ def jobs() -> dict[str, Job]:
 
 def sql_definition(name: str) -> str | None:
     """The complete SQL statement of that name; None if there is none."""
-    for package in PACKAGES:
-        file = files(f"airledger.{package}") / "sql" / f"{name}.sql"
-        if file.is_file():
-            text = file.read_text(encoding="utf-8")
-            return re.sub(r"\{([a-z_]+)\}", lambda used: f"(\n{sql_definition(used[1])})", text)
-    return None
+    if _sql_text(name) is None:
+        return None
+    parts = ", ".join(f"{part} AS MATERIALIZED (\n{_sql_text(part)})" for part in _needs(name))
+    return _USED.sub(r"\1", f"WITH {parts}\nSELECT * FROM {name}")
+
+
+def _needs(name: str) -> list[str]:
+    """The files that make up a statement, each after those that it uses."""
+    used = [part for other in _USED.findall(_sql_text(name)) for part in _needs(other)]
+    return list(dict.fromkeys([*used, name]))
+
+
+@cache
+def _sql_text(name: str) -> str | None:
+    candidates = (files("airledger") / package / "sql" / f"{name}.sql" for package in PACKAGES)
+    return next((file.read_text(encoding="utf-8") for file in candidates if file.is_file()), None)

@@ -17,7 +17,7 @@ from airledger.operators.parallel import in_parallel, union_all
 from airledger.sources.feeds import FEEDS, Feed
 from airledger.sources.inbox import Inbox
 from airledger.sources.scratch import new_run_folder
-from airledger.sources.tables import Table
+from airledger.sources.tables import CORE_TABLES, Table
 from airledger.sources.warehouse import Warehouse
 
 # The day at whose end the export shows the books, and the month that is then due for billing.
@@ -59,13 +59,23 @@ class Dataset:
     def open_warehouse(self, *tables: Table) -> Warehouse:
         """A new warehouse in which ``tables`` start with the export's rows, the rest empty."""
         warehouse = Warehouse(self.spark, f"{self.run_folder}/warehouse")
-        self.adopt_into(warehouse, tables)
-        return warehouse
-
-    def adopt_into(self, warehouse: Warehouse, tables: Iterable[Table]) -> None:
         with warehouse.transaction() as tx:
             for table in tables:
                 tx.adopt(table, self._path(table.name))
+        return warehouse
+
+    def copy_into(self, warehouse: Warehouse) -> None:
+        """Start an unused warehouse with its own copy of the core tables, split by month."""
+        if warehouse.version:
+            raise FileExistsError(f"{warehouse.root} is already in use")
+        with warehouse.transaction() as tx:
+            in_parallel(self.spark, *[partial(tx.append, t, self.read(t)) for t in CORE_TABLES])
+
+    def write_from(self, warehouse: Warehouse) -> None:
+        """Make this export from the core tables as one commit left them. Nothing is replaced."""
+        books = warehouse.snapshot()
+        for table in CORE_TABLES:
+            books.read(table).write.parquet(self._path(table.name))
 
     def open_inbox(self, feeds: Iterable[Feed] = FEEDS) -> Inbox:
         """A new inbox that holds the captured lines of ``feeds`` as dated CSV files."""
