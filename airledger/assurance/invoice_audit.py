@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.billing.ledger import with_billed_amounts
 from airledger.functions.rules import all_that_apply
-from airledger.operators.intervals import monthly_cover, months_in, months_reached, pieces_spanning
+from airledger.operators.intervals import Span, monthly_pieces, months_in
 from airledger.operators.skew import lookup
 
 _START, _END = "billing_period_start", "billing_period_end"
@@ -39,15 +39,14 @@ def _first_overlapping(invoices: DataFrame) -> DataFrame:
 
     Two periods that overlap both hold the later start, so only months with a start are searched.
     """
-    months = months_in(invoices, _START)
+    months, period = months_in(invoices, _START), Span.of_days(_START, _END)
     lowest = F.min("invoice_id").alias("invoice_id")
-    cover = monthly_cover(invoices, "subscriber_id", _START, _END, months, [lowest])
-    overlapping = pieces_spanning(F.col(_END), F.col(_START))["invoice_id"]
+    pieces = monthly_pieces(invoices, "subscriber_id", period, months, [lowest])
     return (
         invoices.select(_PERIOD)
         .distinct()
-        .withColumn("month", F.explode(months_reached(_START, _END, months)))
-        .join(cover, ["subscriber_id", "month"])
+        .withColumn("month", F.explode(period.months_among(months)))
+        .join(pieces, ["subscriber_id", "month"])
         .groupBy(_PERIOD)
-        .agg(F.min(F.array_min(overlapping)).alias("first_invoice_id"))
+        .agg(F.min(F.array_min(period.summaries_met()["invoice_id"])).alias("first_invoice_id"))
     )

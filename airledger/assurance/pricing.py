@@ -22,6 +22,7 @@ from airledger.functions.rating import (
 )
 from airledger.operators.skew import lookup
 from airledger.reports.usage import usage_by_plan_in_force
+from airledger.sources.scratch import materialize
 from airledger.sources.tables import CALL_TYPES
 
 OFFERS_PER_BLOCK = 1000
@@ -72,41 +73,38 @@ def cheapest_offers(
     """The two tariffs on offer that price each active subscriber's month lowest.
 
     No row is made per subscriber and tariff. The offers are counted and cut into blocks of
-    bounded size, each block reaches the tasks as one array, and a row keeps its best two so far.
+    bounded size. A pass hands the tasks one block as an array, and a row keeps its best two so far.
     """
     offers = tariffs.where(
         has_all_rates() & (F.col("monthly_fee") > 0) & covers("valid_from", "valid_to", as_of)
     )
-    blocks = ceil(offers.count() / offers_per_block) or 1
+    offer_count = offers.count()
+    blocks = ceil(offer_count / offers_per_block) or 1
 
     def quote(offer: Column) -> Column:
         amount = (offer["monthly_fee"] + usage_charge(offer)).try_cast(AMOUNT)
         too_large = amount.isNull().alias("too_large")
         return F.struct(too_large, amount.alias("price"), offer["plan_id"].alias("plan_id"))
 
-    def lowest_two(quotes: Column) -> Column:
-        return F.slice(F.sort_array(quotes), 1, 2)
-
-    def block(index: int) -> Column:
+    def with_block(rows: DataFrame, index: int) -> DataFrame:
         members = offers.where(F.pmod(F.xxhash64("plan_id"), F.lit(blocks)) == index)
-        return members.agg(F.collect_list(F.struct("plan_id", "monthly_fee", *RATES))).scalar()
+        block = members.agg(F.collect_list(F.struct("plan_id", "monthly_fee", *RATES))).scalar()
+        quotes = F.transform("offers", quote)
+        lowest = F.sort_array(F.concat("best", quotes) if index else quotes)
+        return rows.withColumn("offers", block).select(*kept, F.slice(lowest, 1, 2).alias("best"))
 
+    kept = ["subscriber_id", *USAGE]
     lines = subscribers.where(is_active()).withColumnRenamed("msisdn", "subscriber_msisdn")
-    arrays = {f"offers_{index}": block(index) for index in range(blocks)}
-    best = lowest_two(F.concat(*[lowest_two(F.transform(name, quote)) for name in arrays]))
-    return (
-        with_usage(lines, cdrs, Period.month_of(as_of, whole_last_day=True))
-        .withColumns(arrays)
-        .where(sum(F.size(name) for name in arrays) > 0)
-        .withColumn("best", best)
-        .select(
-            "subscriber_id",
-            *[
-                F.get("best", place)[field].alias(f"{rank}_{field}")
-                for place, rank in enumerate(("best", "next"))
-                for field in ("plan_id", "price")
-            ],
-        )
+    quoted = with_block(with_usage(lines, cdrs, Period.month_of(as_of, whole_last_day=True)), 0)
+    for index in range(1, blocks):
+        quoted = with_block(materialize(quoted), index)
+    return quoted.where(F.lit(offer_count > 0)).select(
+        "subscriber_id",
+        *[
+            F.get("best", place)[field].alias(f"{rank}_{field}")
+            for place, rank in enumerate(("best", "next"))
+            for field in ("plan_id", "price")
+        ],
     )
 
 

@@ -76,7 +76,7 @@ def send_reminders(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 
 def recently_notified(notifications: DataFrame, kind: str, as_of: date, days: int) -> DataFrame:
-    """The subscribers whom a notice of this kind reached in the ``days`` that end with ``as_of``."""
+    """The subscribers whom a notice of this kind reached in the ``days`` through ``as_of``."""
     tomorrow = as_of + timedelta(days=1)
     sent = F.col("sent_date")
     return (

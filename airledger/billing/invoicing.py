@@ -18,6 +18,7 @@ from airledger.billing.usage import Period, rate, read_usage
 from airledger.functions.rules import describe
 from airledger.merging.history import INSERT, record_history
 from airledger.operators.parallel import in_parallel
+from airledger.sources.failures import logged_transaction
 from airledger.sources.tables import (
     ENROLMENTS,
     ERROR_LOG,
@@ -59,7 +60,7 @@ def bill_month(
         whole_last_day: Also charge the usage after the first moment of the month's last day.
     """
     period = Period.month_of(billing_date, whole_last_day)
-    with warehouse.transaction() as tx:
+    with logged_transaction(warehouse, "billing") as tx:
         due = tx.read(SUBSCRIBERS).where(is_active())
         if skip_invoiced:
             invoices = tx.read(INVOICES, [f"{period.start:%Y-%m}"])
@@ -75,7 +76,7 @@ def bill_number(warehouse: Warehouse, msisdn: str, start: date, end: date) -> Da
     """
     period = Period(start, end)
     own = F.col("subscriber_msisdn") == msisdn
-    with warehouse.transaction() as tx:
+    with logged_transaction(warehouse, "billing") as tx:
         subscriber = (
             tx.read(SUBSCRIBERS)
             .where(F.col("msisdn") == msisdn)

@@ -18,6 +18,7 @@ from airledger.operators.drawdown import draw_down
 from airledger.operators.parallel import in_parallel
 from airledger.operators.skew import lookup
 from airledger.quality.constraints import WIDTHS
+from airledger.sources.failures import logged_transaction
 from airledger.sources.scratch import materialize
 from airledger.sources.tables import INVOICES, PAYMENT_REQUESTS, PAYMENTS, Table
 from airledger.sources.warehouse import Transaction, Warehouse
@@ -113,7 +114,7 @@ def book_payments(
     warehouse: Warehouse, requests: DataFrame, payable: DataFrame | None = None
 ) -> DataFrame:
     """Run ``apply_requests`` as a transaction of its own."""
-    with warehouse.transaction() as tx:
+    with logged_transaction(warehouse, "payments") as tx:
         return apply_requests(tx, requests, payable)
 
 
@@ -134,14 +135,14 @@ def apply_requests(
     )
     passed = F.col("outcome") == ACCEPTED
     accepted = tx.number(PAYMENTS, decided.where(passed).orderBy("request_no"))
-    images = accepted.select("payment_id", "balance_after", "status_after", "invoice.*").withColumns(
-        {
-            "total_amount_due": F.col("balance_after"),
-            "status": F.col("status_after"),
-            "updated_at": tx.now,
-            "updated_by": tx.user,
-        }
-    )
+    changes = {
+        "total_amount_due": F.col("balance_after"),
+        "status": F.col("status_after"),
+        "updated_at": tx.now,
+        "updated_by": tx.user,
+    }
+    before = accepted.select("payment_id", "balance_after", "status_after", "invoice.*")
+    images = before.withColumns(changes)
     last_image = F.max_by(F.struct(*INVOICES.columns), "payment_id").alias("last")
     paid_by = accepted.withColumn("subscriber_id", F.col("invoice.subscriber_id"))
     in_parallel(

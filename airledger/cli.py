@@ -17,6 +17,7 @@ from airledger.catalog import jobs
 from airledger.maintenance.deletes import purge_terminated, retire_expired
 from airledger.maintenance.usage_table import archive_billed, remove_copies
 from airledger.merging.core_load import MERGES, load_core, load_core_table
+from airledger.merging.suspense import release_suspense
 from airledger.plans.daily_load import DailyLoad
 from airledger.plans.month_end import run_month_end
 from airledger.session import build_session
@@ -78,7 +79,8 @@ class Commands:
         if "inbox" in given:
             self.inbox = Inbox(spark, given.inbox, given.archive)
         if "requests" in given:
-            self.requests = spark.read.schema(tables.PAYMENT_REQUESTS.schema).parquet(given.requests)
+            reader = spark.read.schema(tables.PAYMENT_REQUESTS.schema)
+            self.requests = reader.parquet(given.requests)
 
     def run(self) -> DataFrame:
         """Run a report, check or other named job on an export."""
@@ -117,6 +119,10 @@ class Commands:
         """Stage and merge all waiting dates, finishing first what an earlier run left open."""
         return self._imports(DailyLoad(self.warehouse, self.inbox, self.given.keep_staging).run())
 
+    def release(self) -> DataFrame:
+        """Store the suspended usage of numbers that the books know by now."""
+        return release_suspense(self.warehouse)
+
     def bill(self) -> DataFrame:
         """Invoice every active subscriber for the month of a date."""
         given = self.given
@@ -182,6 +188,7 @@ _USAGE: dict[Callable[[Commands], DataFrame | None], str] = {
     Commands.stage: "warehouse inbox archive date --feed --clear-staging",
     Commands.merge: "warehouse date --only",
     Commands.load: "warehouse inbox archive --keep-staging",
+    Commands.release: "warehouse",
     Commands.bill: "warehouse date --skip-invoiced --whole-last-day",
     Commands.bill_number: "warehouse msisdn start end",
     Commands.pay: "warehouse invoice amount method --paid-at",

@@ -57,6 +57,7 @@ def top_destinations(cdrs: DataFrame, least_share: float = 0.0015) -> DataFrame:
         # With a key, no records give no group; summaries cannot be united if there are none.
         .groupBy(F.lit(True))
         .agg(counts.alias("counts"), F.sum("records").alias("total_records"))
-        .select(F.inline("counts").alias("destination_number", "estimated_records"), "total_records")
+        .select(F.inline("counts"), "total_records")
+        .toDF("destination_number", "estimated_records", "total_records")
         .where(F.col("estimated_records") >= F.col("total_records") * least_share)
     )

@@ -32,7 +32,7 @@ def daily_reach(cdrs: DataFrame) -> DataFrame:
 
 
 def summarise_days(warehouse: Warehouse, months: Sequence[str] | None = None) -> None:
-    """Store a sketch of each day's active numbers, for all usage or the given ``yyyy-MM`` months."""
+    """Store a sketch of each day's active numbers, for all usage or some ``yyyy-MM`` months."""
     with warehouse.transaction() as tx:
         summaries = (
             tx.read(CDRS, months)

@@ -55,7 +55,8 @@ def open_cases(warehouse: Warehouse, scores: DataFrame, as_of: date) -> DataFram
     Returns the queue; a second run on the same day sends nothing.
     """
     with warehouse.transaction() as tx:
-        warned = recently_notified(tx.read(NOTIFICATIONS), "Fraud alert", as_of, DAYS_BETWEEN_ALERTS)
+        notices = tx.read(NOTIFICATIONS)
+        warned = recently_notified(notices, "Fraud alert", as_of, DAYS_BETWEEN_ALERTS)
         due_alert = (F.col("priority") >= ALERT_PRIORITY) & F.col("warned").isNull()
         cases = materialize(
             weigh(gather_evidence(tx, scores))

@@ -66,7 +66,7 @@ def call_graph(subscribers: DataFrame, cdrs: DataFrame) -> DataFrame:
     )
     for number, end in (("destination_number", "dst"), ("subscriber_msisdn", "src")):
         ids = subscribers.select("msisdn", "subscriber_id").toDF(number, end)
-        edges = lookup(edges, ids, [number], "inner")
+        edges = lookup(edges, ids, [number], "inner", costly=True)
     return edges.select("src", "dst", "weight")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.calendar import date_of, floor_time, minutes, seconds_between
 from airledger.functions.formats import is_foreign
-from airledger.functions.money import as_total, ratio, total, whole_total
+from airledger.functions.money import as_total, or_zero, ratio, total, whole_total
 from airledger.operators.running import with_preceding
 from airledger.operators.skew import reusable
 
@@ -60,16 +60,19 @@ def spend_spikes(cdrs: DataFrame) -> DataFrame:
     A day is judged only if the usage table reaches back over all the days that it is compared to.
     """
     cost, prior = F.col("day_cost"), F.col("prior_cost")
-    days_before = (
-        Window.partitionBy("subscriber_msisdn")
-        .orderBy(F.unix_date("usage_date"))
-        .rangeBetween(-SPIKE_LOOKBACK_DAYS, -1)
-    )
+    by_day = Window.partitionBy("subscriber_msisdn").orderBy("day_number")
+
+    def spent_before(days_back: int) -> Column:
+        earlier = by_day.rangeBetween(Window.unboundedPreceding, -days_back - 1)
+        return or_zero(F.sum(cost).over(earlier))
+
     first_judged = F.date_add(date_of(F.min("call_start_time")), SPIKE_LOOKBACK_DAYS)
     return (
         cdrs.groupBy("subscriber_msisdn", date_of("call_start_time").alias("usage_date"))
         .agg(total("call_cost").alias("day_cost"))
-        .withColumn("prior_cost", as_total(F.sum(cost).over(days_before)))
+        .withColumn("day_number", F.unix_date("usage_date"))
+        .withColumn("prior_cost", as_total(spent_before(0) - spent_before(SPIKE_LOOKBACK_DAYS)))
+        .drop("day_number")
         .where((cost >= SPIKE_FLOOR) & (cost * SPIKE_LOOKBACK_DAYS > prior * SPIKE_FACTOR))
         .where(F.col("usage_date") >= cdrs.agg(first_judged).scalar())
         .withColumn("ratio", ratio(cost * SPIKE_LOOKBACK_DAYS, prior))

@@ -1,12 +1,13 @@
 """The text formats of feed fields.
 
-Every parser gives null for text that is not exactly in its format, and none raises an error.
+Parsing gives null for text that is not exactly in its format, and never raises an error.
 Patterns end in ``\\z`` because ``$`` would let a trailing line break through.
 """
 
 from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,26 +45,31 @@ def has_email_shape(text: Column) -> Column:
     return text.like("%@%.%")
 
 
-def parse_id(text: Column) -> Column:
-    return F.when(_matches(text, ID_PATTERN), text.try_cast("bigint"))
+class Format(NamedTuple):
+    """Text that matches ``pattern`` and, unless the pattern makes that ``certain``, has a value."""
 
+    pattern: str
+    kind: str
+    certain: bool = False
 
-def parse_number(text: Column) -> Column:
-    return F.when(_matches(text, NUMBER_PATTERN), text.try_cast("decimal(38,18)"))
+    def parse(self, text: Column) -> Column:
+        """The value; numbers are rounded to the type's scale, halves away from zero."""
+        return F.when(_matches(text, self.pattern), text.try_cast(self.kind))
 
+    def fits(self, text: Column) -> Column:
+        return _matches(text, self.pattern) if self.certain else self.parse(text).isNotNull()
 
-def parse_money(text: Column) -> Column:
-    """A number rounded to cents, halves away from zero; null from 100000000 up."""
-    return F.when(_matches(text, NUMBER_PATTERN), text.try_cast("decimal(10,2)"))
 
+ID = Format(ID_PATTERN, "bigint", certain=True)
+NUMBER = Format(NUMBER_PATTERN, "decimal(38,18)", certain=True)
+MONEY = Format(NUMBER_PATTERN, "decimal(10,2)")
+DATE = Format(DATE_PATTERN, "date")
+TIME = Format(f"{DATE_PATTERN} {TIME_OF_DAY_PATTERN}", "timestamp_ntz")
 
-def parse_date(text: Column) -> Column:
-    return F.when(_matches(text, DATE_PATTERN), text.try_cast("date"))
 
-
-def parse_time(text: Column) -> Column:
-    pattern = f"{DATE_PATTERN} {TIME_OF_DAY_PATTERN}"
-    return F.when(_matches(text, pattern), text.try_cast("timestamp_ntz"))
+def is_negative(number: Column) -> Column:
+    """Whether the text of a number is below 0 before any rounding, which would make -0.004 a 0."""
+    return number.startswith("-") & number.rlike("[1-9]")
 
 
 def empty_to_null(text: Column) -> Column:

@@ -48,7 +48,7 @@ def train_classifier(warehouse: Warehouse, name: str, examples: DataFrame) -> Da
         model = LogisticRegression(featuresCol="vector", regParam=_SHRINKAGE)
         stages = [model.fit(_training_rows(examples))]
     else:
-        stages = [_always(labels.training_mean)]
+        stages = [always(labels.training_mean)]
 
     def area_under_roc(scored: DataFrame) -> float | None:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
@@ -68,7 +68,7 @@ def train_forecaster(warehouse: Warehouse, name: str, examples: DataFrame) -> Da
         fitted = model.fit(_training_rows(examples).withColumn("label", F.log1p("label")))
         stages = [fitted.setPredictionCol("logged"), _predicting("greatest(expm1(logged), 0)")]
     else:
-        stages = [_always(labels.training_mean)]
+        stages = [always(labels.training_mean)]
 
     def log_error(scored: DataFrame) -> float | None:
         miss = F.log1p("score") - F.log1p("label")
@@ -107,6 +107,11 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("vector", array_to_vector(F.array(*[f"features.{n}" for n in names])))
 
 
+def always(value: float | None) -> Transformer:
+    """The model that is left when the training rows are all alike, or there are none."""
+    return _predicting(repr(value or 0.0))
+
+
 def _apply(path: str, rows: DataFrame) -> DataFrame:
     predicted = PipelineModel.load(path).transform(with_vector(rows))
     gives_chances = "probability" in predicted.columns
@@ -129,10 +134,5 @@ def _training_rows(examples: DataFrame) -> DataFrame:
     return with_vector(examples.where("not held_out"))
 
 
-def _always(value: float | None) -> Transformer:
-    """What is left to predict when the training rows have one label, or there are none."""
-    return _predicting(repr(value or 0.0))
-
-
 def _predicting(expression: str) -> Transformer:
     return SQLTransformer(statement=f"SELECT *, double({expression}) AS prediction FROM __THIS__")

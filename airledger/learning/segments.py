@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.learning.models import publish, with_vector
+from airledger.learning.models import always, publish, with_vector
 from airledger.operators.parallel import in_parallel
 from airledger.sources.scratch import materialize, materialize_counted
 from airledger.sources.tables import CALL_TYPES
@@ -38,19 +38,24 @@ def train_segments(warehouse: Warehouse, name: str, mix: DataFrame, segments: in
     Equal mixes are clustered as one weighted point. There are fewer segments only if there are
     fewer different mixes. Quality is the summed squared distance to the centres.
     """
-    mix, numbers = materialize_counted(mix)
-    if not numbers:
-        return mix.drop("features").withColumn("segment", F.lit(0))
-    points = with_vector(materialize(mix.groupBy("features").count()))
+    mix = materialize(mix)
+    points, different = materialize_counted(mix.groupBy("features").count())
+    model, cost = always(0.0), 0.0
+    if different > 1:
+        model = _best_clustering(with_vector(points), min(segments, different))
+        cost = model.summary.trainingCost
+    scored = publish(warehouse, name, [model], mix, "squared_distance", lambda _: cost)
+    return scored.withColumn("segment", F.col("score").cast("int")).drop("score")
 
+
+def _best_clustering(points: DataFrame, centres: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(featuresCol="vector", weightCol="count", k=segments, seed=seed).fit(points)
+        # With a seeding step per centre, even very few points yield enough different centres.
+        kmeans = KMeans(featuresCol="vector", weightCol="count", k=centres, initSteps=centres)
+        return kmeans.setSeed(seed).fit(points)
 
     def badness(model: KMeansModel) -> tuple[int, float]:
-        return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost
 
-    models = in_parallel(warehouse.spark, *[partial(fit, seed) for seed in range(_STARTS)])
-    best = min(models, key=badness)
-    cost = best.summary.trainingCost
-    scored = publish(warehouse, name, [best], mix, "squared_distance", lambda _: cost)
-    return scored.withColumnRenamed("score", "segment")
+    models = in_parallel(points.sparkSession, *[partial(fit, seed) for seed in range(_STARTS)])
+    return min(models, key=badness)

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.calendar import LONG_AGO, date_of, moment
+from airledger.functions.calendar import LONG_AGO, date_of, moment, month_start
 from airledger.functions.money import total, whole_total
 from airledger.functions.rules import first_that_applies
 from airledger.sources.tables import CDRS, Table, month_of
@@ -39,10 +39,11 @@ def refresh_summary(warehouse: Warehouse, loaded_before: datetime | None = None)
     records without a load time are never left.
     """
     with warehouse.transaction() as tx:
-        cdrs = tx.read(CDRS)
         before = tx.progress.get(DAILY_USAGE.name, _NEVER_REFRESHED)
-        lacking = cdrs.where(~_within(before))
-        top_id, last_load = lacking.agg(F.max("cdr_id"), F.max("created_at")).first()
+        lacking = tx.read(CDRS).where(~_within(before))
+        top_id, last_load, first_days = lacking.agg(
+            F.max("cdr_id"), F.max("created_at"), F.collect_set(month_start("call_start_time"))
+        ).first()
         after = _advanced(before, top_id, loaded_before or _just_after(last_load))
         tx.progress[DAILY_USAGE.name] = after
 
@@ -57,7 +58,7 @@ def refresh_summary(warehouse: Warehouse, loaded_before: datetime | None = None)
             refresh.alias("first_refresh"),
             refresh.alias("last_refresh"),
         )
-        if months := tx.partitions_in(DAILY_USAGE, new):
+        if months := [first_day.isoformat()[:7] for first_day in first_days]:
             merged = _add_up(tx.read(DAILY_USAGE, months).unionByName(new))
             tx.replace(DAILY_USAGE, merged, months)
 

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.calendar import month_label
-from airledger.functions.money import or_zero
+from airledger.functions.money import AMOUNT, or_zero
 from airledger.maintenance.daily_summary import read_summary, refresh_summary
 from airledger.maintenance.deletes import purge_terminated, retire_expired
 from airledger.maintenance.usage_table import archive_billed, month_totals, remove_copies
 from airledger.merging.history import DELETE
 from airledger.operators.parallel import union_all
 from airledger.operators.skew import lookup
+from airledger.quality.constraints import MONEY_COLUMN
 from airledger.sources.dataset import AS_OF, Dataset
 from airledger.sources.tables import (
     CDRS,
@@ -43,6 +44,22 @@ def purge_terminated_subscribers(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def deleted_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge terminated subscribers, and read back what the five history tables kept of them."""
+    warehouse = Dataset(spark, data_dir).open_warehouse(*CORE_TABLES)
+    purge_terminated(warehouse)
+    return union_all(
+        warehouse.read(history).select(
+            F.lit(LABEL_OF[table]).alias("table_name"),
+            F.col(table.key).alias("row_id"),
+            "change_type",
+            "changed_by",
+            F.expr(MONEY_COLUMN.get(table, "null")).cast(AMOUNT).alias("amount"),
+        )
+        for table, history in HISTORY_OF.items()
+    )
+
+
 def retire_expired_tariffs(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Delete expired tariffs; one row per enrolment lost, with how many its number has left."""
     warehouse = Dataset(spark, data_dir).open_warehouse(TARIFFS, ENROLMENTS)

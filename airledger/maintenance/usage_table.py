@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.calendar import date_of, midnight, month_label, month_start
+from airledger.functions.calendar import midnight, month_label, month_start
 from airledger.functions.money import total, whole_total
 from airledger.merging.history import DELETE, record_history
-from airledger.operators.intervals import monthly_cover, months_in, pieces_spanning
+from airledger.operators.intervals import Span, in_segment, monthly_pieces, months_in, segments
 from airledger.operators.parallel import in_parallel
 from airledger.operators.skew import lookup
 from airledger.sources.scratch import materialize
@@ -46,6 +46,12 @@ def month_totals(cdrs: DataFrame) -> DataFrame:
     )
 
 
+def compact_month(warehouse: Warehouse, month: str) -> DataFrame:
+    """Write a ``yyyy-MM`` month again in files of even size; late records leave many small ones."""
+    with warehouse.transaction() as tx:
+        return tx.replace(CDRS, tx.read(CDRS, [month]).hint("rebalance"), [month])
+
+
 def archive_billed(warehouse: Warehouse) -> DataFrame:
     """Move the usage records that an invoice covers to the archive, and return them as stored."""
     with warehouse.transaction() as tx:
@@ -67,33 +73,28 @@ def with_covering_invoices(
 
     A period ends with the first moment of its last day, as in billing.
     """
+    first_day, last_day = "billing_period_start", "billing_period_end"
     periods = lookup(
-        invoices.select("invoice_id", "subscriber_id", "billing_period_start", "billing_period_end"),
+        invoices.select("invoice_id", "subscriber_id", first_day, last_day),
         subscribers.select("subscriber_id", F.col("msisdn").alias("subscriber_msisdn")),
         ["subscriber_id"],
         "inner",
     )
-    cover = monthly_cover(
+    just_after_end = midnight(last_day) + F.expr("INTERVAL 1 MICROSECOND")
+    pieces = monthly_pieces(
         periods,
         "subscriber_msisdn",
-        "billing_period_start",
-        "billing_period_end",
+        Span(midnight(first_day), just_after_end),
         months_in(cdrs, "call_start_time"),
         [F.min("invoice_id").alias("lowest"), F.count("*").alias("invoices")],
     )
+    count = F.aggregate("summaries.invoices", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    found = {"invoice_id": F.array_min("summaries.lowest"), "covering_invoices": count}
+    cover = materialize(segments(pieces).withColumns(found).drop("summaries"))
     start = F.col("call_start_time")
-    next_midnight = F.date_add(date_of(start), (start > midnight(start)).cast("int"))
     dated = cdrs.withColumn("month", month_start(start))
-    count = F.aggregate("covering.invoices", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    return (
-        lookup(dated, materialize(cover), ["subscriber_msisdn", "month"])
-        .withColumn("covering", pieces_spanning(date_of(start), next_midnight))
-        .select(
-            *cdrs.columns,
-            F.array_min("covering.lowest").alias("invoice_id"),
-            count.alias("covering_invoices"),
-        )
-    )
+    covered = lookup(dated, cover, ["subscriber_msisdn", "month"], also=in_segment(start))
+    return covered.select(*cdrs.columns, *found)
 
 
 def remove_copies(warehouse: Warehouse) -> DataFrame:

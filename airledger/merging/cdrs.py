@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.calendar import LONG_AGO, day, midnight
+from airledger.functions.calendar import LONG_AGO, date_of, day, midnight
 from airledger.merging.history import INSERT, record_history
 from airledger.merging.outcome import MergeOutcome, count_by_date, settle_dates
 from airledger.operators.parallel import in_parallel
+from airledger.operators.sieve import possibly_among
 from airledger.operators.skew import lookup
 from airledger.sources.feeds import CDR_FEED
 from airledger.sources.scratch import materialize
@@ -60,7 +61,7 @@ def insert_cdrs_once(tx: Transaction, staged: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("file_date", *others)).alias("record"), F.count("*").alias("copies"))
         .select(*CDR_KEY, "record.*", "copies")
     )
-    stored = _stored_keys(tx, staged).toDF(*[f"stored_{name}" for name in CDR_KEY])
+    stored = _stored_keys(tx, staged).distinct().toDF(*[f"stored_{name}" for name in CDR_KEY])
     same_key = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in CDR_KEY]
     new = tx.number(CDRS, earliest.join(stored, same_key, "left_anti"))
     refused = staged.where(negative).withColumn("outcome", F.lit("NEGATIVE_COST"))
@@ -74,8 +75,13 @@ def insert_cdrs_once(tx: Transaction, staged: DataFrame) -> DataFrame:
 
 
 def _stored_keys(tx: Transaction, staged: DataFrame) -> DataFrame:
-    """The distinct keys of those months of the usage table that ``staged`` has records for."""
-    return tx.read(CDRS, tx.partitions_in(CDRS, staged)).select(CDR_KEY).distinct()
+    """The keys of the usage table that ``staged`` may hold too.
+
+    Only the months that it has records for are read. A few late records make that several whole
+    months, so their keys are sieved before any shuffle.
+    """
+    stored = tx.read(CDRS, tx.partitions_in(CDRS, staged)).select(CDR_KEY)
+    return possibly_among(stored, staged, CDR_KEY, group=date_of("call_start_time"))
 
 
 def _contested_keys(tx: Transaction, staged: DataFrame) -> DataFrame:
@@ -83,12 +89,10 @@ def _contested_keys(tx: Transaction, staged: DataFrame) -> DataFrame:
 
     A stored key counts as delivered long ago.
     """
-    delivered = staged.select(*CDR_KEY, "file_date").dropna()
-    stored = _stored_keys(tx, staged).join(
-        delivered.select(CDR_KEY).distinct(), CDR_KEY, "left_semi"
-    )
     return (
-        delivered.union(stored.select(*CDR_KEY, day(LONG_AGO)))
+        staged.select(*CDR_KEY, "file_date")
+        .union(_stored_keys(tx, staged).select(*CDR_KEY, day(LONG_AGO)))
+        .dropna()
         .groupBy(CDR_KEY)
         .agg(F.collect_set("file_date").alias("dates"))
         .where(F.size("dates") > 1)

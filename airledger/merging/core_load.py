@@ -16,6 +16,7 @@ from airledger.merging.subscribers import upsert_subscribers
 from airledger.merging.tariffs import upsert_tariffs
 from airledger.operators.parallel import in_parallel
 from airledger.sources import tables
+from airledger.sources.failures import logged_transaction
 from airledger.sources.tables import IMPORT_LOG, STAGING_TABLES, Table
 from airledger.sources.warehouse import Transaction, Warehouse
 
@@ -37,7 +38,7 @@ class DateTotal(NamedTuple):
 
 def load_core(warehouse: Warehouse, run_date: date) -> DateTotal:
     """Merge all of staging as the batch of ``run_date``, and clear it if nothing is rolled back."""
-    with warehouse.transaction() as tx:
+    with logged_transaction(warehouse, "core_load") as tx:
         totals = merge_staging(tx, [run_date], whole_staging=True)
         close_dates(tx, totals, whole_staging=True)
     return totals[run_date]
@@ -46,7 +47,7 @@ def load_core(warehouse: Warehouse, run_date: date) -> DateTotal:
 def load_core_table(warehouse: Warehouse, table: Table, run_date: date) -> MergeOutcome:
     """Merge one staging table as the batch of ``run_date``. Staging is left as it is."""
     staging, merge = MERGES[table]
-    with warehouse.transaction() as tx:
+    with logged_transaction(warehouse, "core_load") as tx:
         outcome = merge(tx, _batch(tx, staging, [run_date], whole_staging=True), [run_date])
         log_merges(tx, outcome)
     return outcome

@@ -12,6 +12,7 @@ from airledger.merging.cdrs import insert_cdrs_once, insert_new_cdrs
 from airledger.merging.enrolments import colliding_records, upsert_enrolments
 from airledger.merging.outcome import MergeOutcome, log_merges, merge_action
 from airledger.merging.subscribers import upsert_subscribers, versions
+from airledger.merging.suspense import release_suspense
 from airledger.merging.tariffs import upsert_tariffs
 from airledger.operators.parallel import in_parallel
 from airledger.operators.running import number_without_gaps
@@ -33,6 +34,7 @@ from airledger.sources.tables import (
     TARIFFS,
 )
 from airledger.sources.warehouse import Snapshot
+from airledger.staging.queries import with_suspended_usage
 from airledger.staging.screening import screen_all, staged_rows
 
 _ENROLMENT_FEEDS = (SUBSCRIBER_FEED, TARIFF_FEED, ENROLMENT_FEED)
@@ -113,6 +115,12 @@ def merge_cdrs_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserted.select(*CDR_KEY, "file_date", "copies", "call_duration_sec", "call_cost")
 
 
+def release_suspended_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped usage that can be stored after all, because the books know its number."""
+    released = release_suspense(with_suspended_usage(Dataset(spark, data_dir)))
+    return released.select(*CDR_KEY, "file_date", "copies")
+
+
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gapless ids for all staged usage records, continuing those of the usage table."""
     data = Dataset(spark, data_dir)

@@ -89,11 +89,12 @@ def _slice_openings(sliced: DataFrame, key: str, order: str) -> DataFrame:
 def _up_to_first_exception(ahead: DataFrame, key: str, order: str) -> DataFrame:
     amount = F.col("amount")
     small = amount * 2 <= F.col("_known")
-    small_before = or_zero(F.sum(F.when(small, amount)).over(earlier_rows([key, SLICE], [order])))
+    spent = F.sum(F.when(small, amount))
+    small_before = or_zero(spent.over(earlier_rows([key, SLICE], [order])))
     per_slice = (
         ahead.withColumn("_needed", F.when(~small, small_before + amount))
         .groupBy(key, SLICE, "_known")
-        .agg(or_zero(F.sum(F.when(small, amount))).alias("_spent"), F.min("_needed").alias("_least"))
+        .agg(or_zero(spent).alias("_spent"), F.min("_needed").alias("_least"))
     )
     earlier = earlier_rows([key], [SLICE])
     opening = F.col("_slice_opening")

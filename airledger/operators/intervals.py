@@ -1,63 +1,88 @@
-"""Matching days to date ranges, and joining time spans, without pairing the rows of a key."""
+"""Matching times to time spans, and joining spans, without pairing the rows of a key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.calendar import FOREVER, day, days, month_start
+from airledger.functions.calendar import FOREVER, day, days, midnight, month_start
 from airledger.operators.running import earlier_rows
 
 
+class Span(NamedTuple):
+    """The time from ``since`` up to just before ``until``."""
+
+    since: Column
+    until: Column
+
+    @classmethod
+    def of_days(cls, first: str, last: str) -> Span:
+        """All of the days from one date column through another, which is null for no end."""
+        return cls(midnight(first), midnight(F.date_add(F.coalesce(last, day(FOREVER)), 1)))
+
+    def months_among(self, months: list[date]) -> Column:
+        """Those of ``months`` that the span reaches into."""
+        first = month_start(self.since)
+        return F.filter(days(months), lambda on: (on >= first) & (midnight(on) < self.until))
+
+    def summaries_met(self) -> Column:
+        """The summaries of the ``pieces`` that share some time with the span."""
+        return F.filter(
+            "pieces", lambda piece: (piece["since"] < self.until) & (piece["until"] > self.since)
+        )["summary"]
+
+
 def months_in(rows: DataFrame, time: str) -> list[date]:
     """The first days of the months that occur in a column; the calendar bounds their number."""
     return sorted(row[0] for row in rows.select(month_start(time)).distinct().collect())
 
 
-def months_reached(start: str, end: str, months: list[date]) -> Column:
-    """Those of ``months`` that a date range reaches into; its end is inclusive, null for open."""
-    last_day = F.coalesce(end, day(FOREVER))
-    return F.filter(days(months), lambda month: (month >= month_start(start)) & (month <= last_day))
-
-
-def monthly_cover(
-    ranges: DataFrame,
-    key: str,
-    start: str,
-    end: str,
-    months: list[date],
-    summary: Sequence[Column],
+def monthly_pieces(
+    rows: DataFrame, key: str, span: Span, months: list[date], summary: Sequence[Column]
 ) -> DataFrame:
-    """One row per key and ``month``, with the ``pieces`` of the date ranges that reach into it.
+    """One row per key and ``month``, with the ``pieces`` of the spans that reach into it.
 
-    Each range (end inclusive, null for open) is clipped to the days from the first of the month
-    through the first of the next. Ranges that are then equal become one piece: a struct of
-    ``first_day``, ``last_day`` and ``summary``, which holds the given aggregates over them. A
-    month has room for 527 different pieces, so the array is small however many ranges a key has,
-    and "which ranges hold this day" becomes an equality join and a filter.
+    Each span is clipped to the month. Those that are then equal become one piece: a struct of
+    ``since``, ``until`` and ``summary``, which holds the given aggregates over their rows. Spans
+    that follow from two dates make at most 496 pieces in a month, however many rows a key has.
     """
     return (
-        ranges.withColumn("month", F.explode(months_reached(start, end, months)))
+        rows.withColumn("month", F.explode(span.months_among(months)))
         .groupBy(
             key,
             "month",
-            F.greatest(start, "month").alias("first_day"),
-            F.least(end, F.add_months("month", 1)).alias("last_day"),
+            F.greatest(span.since, midnight("month")).alias("since"),
+            F.least(span.until, midnight(F.add_months("month", 1))).alias("until"),
         )
         .agg(F.struct(*summary).alias("summary"))
         .groupBy(key, "month")
-        .agg(F.collect_list(F.struct("first_day", "last_day", "summary")).alias("pieces"))
+        .agg(F.collect_list(F.struct("since", "until", "summary")).alias("pieces"))
+    )
+
+
+def segments(pieces: DataFrame) -> DataFrame:
+    """Cut ``monthly_pieces`` at all their ends, into rows whose times do not overlap.
+
+    Each has its ``since``, ``until`` and the ``summaries`` of the pieces that cover it. Finding
+    the spans that hold a time is then an equality join on key and month with at most one match.
+    """
+    cuts = F.sort_array(F.array_union("pieces.since", "pieces.until"))
+    return (
+        pieces.withColumn("cuts", cuts)
+        .select("*", F.posexplode("cuts").alias("place", "since"))
+        .withColumn("until", F.get("cuts", F.col("place") + 1))
+        .withColumn("summaries", Span(F.col("since"), F.col("until")).summaries_met())
+        .where(F.size("summaries") > 0)
+        .drop("pieces", "cuts", "place")
     )
 
 
-def pieces_spanning(begun_by: Column, lasting_to: Column) -> Column:
-    """The summaries of the ``pieces`` that begin by one day and last at least to another."""
-    return F.filter(
-        "pieces", lambda piece: (piece["first_day"] <= begun_by) & (piece["last_day"] >= lasting_to)
-    )["summary"]
+def in_segment(time: Column) -> Column:
+    return (time >= F.col("since")) & (time < F.col("until"))
 
 
 def join_spans(

@@ -1,0 +1,36 @@
+"""Thinning out a huge table before it is shuffled to meet a much smaller one."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from airledger.operators.skew import is_small
+from airledger.sources.scratch import materialize
+
+_WORDS_PER_GROUP = 8192
+
+
+def possibly_among(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], group: Column
+) -> DataFrame:
+    """All ``rows`` whose key is also in ``wanted``, null equal to null, and some others.
+
+    Each wanted key sets one bit in the bitmap of its ``group``, which must follow from the key.
+    A bitmap has a fixed size, so a group with very many keys lets all of its rows pass without
+    spoiling the other groups. If the bitmaps are too large to broadcast, all rows pass.
+    """
+    if is_small(rows):
+        return rows
+    fingerprint = F.xxhash64(*keys)
+    word, place = F.pmod(fingerprint, _WORDS_PER_GROUP), F.shiftrightunsigned(fingerprint, 58)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmaps = materialize(
+        wanted.groupBy(group.alias("_group"), word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    )
+    if not is_small(bitmaps):
+        return rows
+    is_set = [group == F.col("_group"), word == F.col("_word"), bit.bitwiseAND(F.col("_bits")) != 0]
+    return rows.join(F.broadcast(bitmaps), is_set, "left_semi")

@@ -64,7 +64,10 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
+    *,
     null_safe: bool = False,
+    also: Column | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be hot, to a ``table`` with one or a few rows per key.
 
@@ -75,12 +78,25 @@ def lookup(
         keys: Columns with the same name and type on both sides.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         null_safe: Whether a null key matches a null key.
+        also: A further condition that a match must meet.
+        costly: Store ``facts`` before they are searched for hot keys, to compute them only once.
     """
+
+    def join(left: DataFrame, right: DataFrame, shared: Sequence[str]) -> DataFrame:
+        renamed = {key: f"_right_{key}" for key in shared}
+        equals = "<=>" if null_safe else "="
+        same_key = F.expr(" AND ".join(f"`{a}` {equals} `{b}`" for a, b in renamed.items()))
+        condition = same_key if also is None else same_key & also
+        return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
     if is_small(table):
-        return _join(facts, F.broadcast(table), keys, how, null_safe)
+        return join(facts, F.broadcast(table), keys)
+    facts = reusable(facts) if costly else facts
     hot = find_hot_keys(facts, keys)
     if hot is None:
-        return _join(facts, table, keys, how, null_safe)
+        return join(facts, table, keys)
+    if facts.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"{keys} must have the same types on both sides, or they hash differently")
     salts = shuffle_partitions(facts.sparkSession)
     # The input partition spreads even identical rows, and is the same when a task is run again.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
@@ -88,13 +104,4 @@ def lookup(
     replicated = table.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     )
-    return _join(salted, replicated, [*keys, "_salt"], how, null_safe).drop("_salt")
-
-
-def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool
-) -> DataFrame:
-    renamed = {key: f"_right_{key}" for key in keys}
-    pairs = [(F.col(key), F.col(other)) for key, other in renamed.items()]
-    condition = [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    return join(salted, replicated, [*keys, "_salt"]).drop("_salt")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from airledger.merging.core_load import DateTotal, close_dates, merge_staging
+from airledger.sources.failures import logged_transaction
 from airledger.sources.feeds import FEEDS
 from airledger.sources.inbox import Inbox
 from airledger.sources.warehouse import Snapshot, Warehouse
@@ -79,7 +80,7 @@ class DailyLoad:
         if done := [on.isoformat() for on in dates if states.get(on) == DONE]:
             raise ValueError(f"already loaded: {', '.join(done)}")
         delivered = {feed.name: self.inbox.dates([feed]) for feed in FEEDS}
-        with self.warehouse.transaction() as tx:
+        with logged_transaction(self.warehouse, "staging") as tx:
             clear = not self.keep_staging
             run = load_staging(tx, self.inbox, dates, FEEDS, clear, self.needs_tariffs)
             for on in dates:
@@ -91,14 +92,14 @@ class DailyLoad:
     def merge(self) -> None:
         """Merge the staged dates into the core tables."""
         if dates := self._dates_in(STAGED):
-            with self.warehouse.transaction() as tx:
+            with logged_transaction(self.warehouse, "core_load") as tx:
                 for on, total in merge_staging(tx, dates, self.keep_staging).items():
                     _entry(tx, on).update(state=MERGED, total=total)
 
     def close(self, through: date = date.max) -> None:
         """Log the totals of the merged dates, tidy staging and record the dates as done."""
         if dates := [on for on in self._dates_in(MERGED) if on <= through]:
-            with self.warehouse.transaction() as tx:
+            with logged_transaction(self.warehouse, "core_load") as tx:
                 totals = {on: DateTotal(*_entry(tx, on)["total"]) for on in dates}
                 close_dates(tx, totals, whole_staging=self.keep_staging)
                 for on in dates:

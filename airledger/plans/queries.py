@@ -12,6 +12,7 @@ from airledger.plans.month_end import run_month_end
 from airledger.sources.dataset import BILLING_DATE, Dataset
 from airledger.sources.tables import (
     CORE_TABLES,
+    ERROR_LOG,
     HISTORY_OF,
     IMPORT_LOG,
     LABEL_OF,
@@ -30,6 +31,15 @@ def load_core_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _import_log(warehouse, TOTAL_SOURCE, *[table.name.upper() for table in STAGING_TABLES])
 
 
+def rolled_back_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage and merge every date's files, and list the merges that were rolled back, and why."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.open_warehouse(*MERGES)
+    DailyLoad(warehouse, data.open_inbox()).run()
+    errors = warehouse.read(ERROR_LOG).where(F.col("process").startswith("merge_"))
+    return errors.select("file_date", "affected_table", "reason", "error_message")
+
+
 def daily_cycle_keeping_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load date by date, retrying what a rollback left in staging; returns each date's totals."""
     data = Dataset(spark, data_dir)

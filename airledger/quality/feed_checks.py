@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.formats import ascii_upper, has_email_shape, parse_id, parse_number
+from airledger.functions.formats import ID, ascii_upper, has_email_shape, is_negative
 from airledger.functions.money import or_zero
 from airledger.operators.parallel import union_all
 from airledger.quality.constraints import DOMAINS, NOT_NEGATIVE, REQUIRED, SPANS, WIDTHS
@@ -98,14 +98,15 @@ def orphans(
         )
 
     numbers = subscribers.select("msisdn").union(records[SUBSCRIBER_FEED].select("msisdn"))
-    plans = tariffs.select("plan_id").union(records[TARIFF_FEED].select(parse_id(F.col("plan_id"))))
+    plans = tariffs.select("plan_id").union(records[TARIFF_FEED].select(ID.parse(F.col("plan_id"))))
+    issued = invoices.select("invoice_id")
     usage, enrolments = records[CDR_FEED], records[ENROLMENT_FEED]
     return union_all(
         [
             unknown("USAGE_SUBSCRIBER", usage.select("subscriber_msisdn"), numbers),
             unknown("ENROLMENT_SUBSCRIBER", enrolments.select("subscriber_msisdn"), numbers),
-            unknown("ENROLMENT_PLAN", enrolments.select("plan_id"), plans, parse_id(value)),
-            unknown("PAYMENT_INVOICE", requests.select("invoice_id"), invoices.select("invoice_id")),
+            unknown("ENROLMENT_PLAN", enrolments.select("plan_id"), plans, ID.parse(value)),
+            unknown("PAYMENT_INVOICE", requests.select("invoice_id"), issued),
         ]
     )
 
@@ -158,11 +159,7 @@ def range_violations(records: Records) -> DataFrame:
     def check(feed: Feed) -> DataFrame:
         amounts = NOT_NEGATIVE.get(_TARGETS[feed], ())
         start, end = SPANS[_TARGETS[feed]]
-        # The sign is taken before rounding, which would turn -0.004 into 0.
-        signs = [
-            (F.col(name).startswith("-") & (parse_number(F.col(name)) < 0)).alias(f"{name}_below_0")
-            for name in amounts
-        ]
+        signs = [is_negative(F.col(name)).alias(f"{name}_below_0") for name in amounts]
         typed = records[feed].select("file_date", *[field.typed() for field in feed.fields], *signs)
         ends_first = F.col(end) < F.col(start)
         rules = [measures(n, F.col(n).isNotNull(), F.col(f"{n}_below_0")) for n in amounts]

@@ -11,7 +11,8 @@ WITH contents AS (
         ('TARIFF_ID', 'tariff_feed', ['plan_id']),
         ('TARIFF_NAME', 'tariff_feed', ['plan_name']),
         ('ENROLMENT', 'plan_feed', ['subscriber_msisdn', 'plan_id', 'plan_start_date']),
-        ('USAGE', 'cdr_feed', ['subscriber_msisdn', 'call_type', 'call_start_time', 'call_end_time'])
+        ('USAGE', 'cdr_feed',
+            ['subscriber_msisdn', 'call_type', 'call_start_time', 'call_end_time'])
     ) AS business_keys(key_name, feed, fields) USING (feed)
     WHERE list_contains(fields, field)
     GROUP BY ALL

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.calendar import date_of, month_label, month_start
+from airledger.functions.calendar import date_of, midnight, month_label, month_start
 from airledger.functions.money import ratio
 from airledger.functions.rating import USAGE, usage_totals
-from airledger.operators.intervals import monthly_cover, months_in, pieces_spanning
-from airledger.operators.skew import lookup
+from airledger.operators.intervals import Span, in_segment, monthly_pieces, months_in, segments
 
 
 def monthly_usage(cdrs: DataFrame) -> DataFrame:
@@ -50,31 +49,35 @@ def usage_by_plan_in_force(cdrs: DataFrame, enrolments: DataFrame) -> DataFrame:
     """Usage totals per number, ``month`` and the plan that applied on each record's day.
 
     Of several enrolments that cover a day, the latest start wins, then the highest id. Usage on
-    days that none covers has a null plan.
+    days that none covers has a null plan. Records are added up per day before they meet the plans.
     """
     precedence = F.struct("plan_start_date", "subscriber_plan_id", "plan_id")
-    cover = monthly_cover(
+    pieces = monthly_pieces(
         enrolments,
         "subscriber_msisdn",
-        "plan_start_date",
-        "plan_end_date",
+        Span.of_days("plan_start_date", "plan_end_date"),
         months_in(cdrs, "call_start_time"),
         [F.max(precedence).alias("best")],
     )
-    records = cdrs.select(
-        "subscriber_msisdn",
-        month_start("call_start_time").alias("month"),
-        date_of("call_start_time").alias("usage_date"),
-        "call_type",
-        "call_duration_sec",
+    plans = segments(pieces).select(
+        F.col("subscriber_msisdn").alias("enrolled"),
+        F.col("month").alias("plan_month"),
+        "since",
+        "until",
+        F.array_max("summaries.best")["plan_id"].alias("plan_id"),
     )
-    on = F.col("usage_date")
-    plan = F.array_max(pieces_spanning(on, on)["best"])["plan_id"]
+    in_force = [
+        F.col("subscriber_msisdn") == F.col("enrolled"),
+        F.col("month") == F.col("plan_month"),
+        in_segment(midnight("usage_date")),
+    ]
     return (
-        lookup(records, cover, ["subscriber_msisdn", "month"])
-        .withColumn("plan_id", plan)
-        .groupBy("subscriber_msisdn", "month", "plan_id")
+        cdrs.groupBy("subscriber_msisdn", date_of("call_start_time").alias("usage_date"))
         .agg(F.count("*").alias("records"), *usage_totals())
+        .withColumn("month", month_start("usage_date"))
+        .join(plans, in_force, "left")
+        .groupBy("subscriber_msisdn", "month", "plan_id")
+        .agg(*[F.sum(name).alias(name) for name in ("records", *USAGE)])
     )
 
 

@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airledger.functions.formats import (
-    empty_to_null,
-    parse_date,
-    parse_money,
-    parse_number,
-    parse_time,
-)
+from airledger.functions.formats import DATE, MONEY, NUMBER, TIME, Format, empty_to_null
 from airledger.functions.rules import any_of
 from airledger.sources import tables
 from airledger.sources.tables import Table
@@ -23,24 +16,24 @@ from airledger.sources.tables import Table
 
 @dataclass(frozen=True)
 class Field:
-    """One CSV field: text of at most ``width`` characters, or text that ``parse`` accepts."""
+    """One CSV field: text of at most ``width`` characters, or text in a ``format``."""
 
     name: str
     width: int | None = None
-    parse: Callable[[Column], Column] | None = None
+    format: Format | None = None
     required: bool = False
 
     def problems(self) -> dict[str, Column]:
         """The ways in which this field can make a record unreadable."""
         text = F.col(self.name)
         problems = {"MISSING": text.isNull()} if self.required else {}
-        if self.parse:
-            return problems | {"BAD_FORMAT": text.isNotNull() & self.parse(text).isNull()}
+        if self.format:
+            return problems | {"BAD_FORMAT": text.isNotNull() & ~self.format.fits(text)}
         return problems | {"TOO_LONG": text.isNotNull() & (F.length(text) > self.width)}
 
     def typed(self) -> Column:
         text = F.col(self.name)
-        return (self.parse(text) if self.parse else text).alias(self.name)
+        return (self.format.parse(text) if self.format else text).alias(self.name)
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,9 +85,9 @@ SUBSCRIBER_FEED = Feed(
         Field("msisdn", width=20, required=True),
         Field("first_name", width=100),
         Field("last_name", width=100),
-        Field("date_of_birth", parse=parse_date),
+        Field("date_of_birth", format=DATE),
         Field("email_address", width=100),
-        Field("registration_date", parse=parse_date),
+        Field("registration_date", format=DATE),
         Field("status", width=20),
         _CLAIMED_SOURCE,
     ),
@@ -108,15 +101,15 @@ TARIFF_FEED = Feed(
         Field("plan_id", width=20, required=True),
         Field("plan_name", width=100),
         Field("description", width=255),
-        Field("monthly_fee", parse=parse_money),
-        Field("call_rate_per_minute", parse=parse_money),
-        Field("sms_rate_per_message", parse=parse_money),
-        Field("data_rate_per_mb", parse=parse_money),
-        Field("data_limit_mb", parse=parse_money),
-        Field("voice_limit_minutes", parse=parse_money),
-        Field("sms_limit", parse=parse_money),
-        Field("valid_from", parse=parse_date),
-        Field("valid_to", parse=parse_date),
+        Field("monthly_fee", format=MONEY),
+        Field("call_rate_per_minute", format=MONEY),
+        Field("sms_rate_per_message", format=MONEY),
+        Field("data_rate_per_mb", format=MONEY),
+        Field("data_limit_mb", format=MONEY),
+        Field("voice_limit_minutes", format=MONEY),
+        Field("sms_limit", format=MONEY),
+        Field("valid_from", format=DATE),
+        Field("valid_to", format=DATE),
         _CLAIMED_SOURCE,
     ),
     ordered=True,
@@ -128,8 +121,8 @@ ENROLMENT_FEED = Feed(
     (
         Field("subscriber_msisdn", width=20, required=True),
         Field("plan_id", width=20, required=True),
-        Field("plan_start_date", parse=parse_date),
-        Field("plan_end_date", parse=parse_date),
+        Field("plan_start_date", format=DATE),
+        Field("plan_end_date", format=DATE),
         _CLAIMED_SOURCE,
     ),
 )
@@ -140,11 +133,11 @@ CDR_FEED = Feed(
     (
         Field("subscriber_msisdn", width=20, required=True),
         Field("call_type", width=20),
-        Field("call_start_time", parse=parse_time),
-        Field("call_end_time", parse=parse_time),
-        Field("call_duration_sec", parse=parse_number),
+        Field("call_start_time", format=TIME),
+        Field("call_end_time", format=TIME),
+        Field("call_duration_sec", format=NUMBER),
         Field("destination_number", width=20),
-        Field("call_cost", parse=parse_number),
+        Field("call_cost", format=NUMBER),
         Field("call_direction", width=10),
         _CLAIMED_SOURCE,
     ),

@@ -137,7 +137,12 @@ ENROLMENTS = Table(
 )
 CDRS = Table(
     "cdrs",
-    {"cdr_id": "bigint", **CDR_DETAILS, "created_at": "timestamp_ntz", "source_file_name": "string"},
+    {
+        "cdr_id": "bigint",
+        **CDR_DETAILS,
+        "created_at": "timestamp_ntz",
+        "source_file_name": "string",
+    },
     generated_id="cdr_id",
     stamped=("created_at",),
     split_by=_BY_CALL_MONTH,

@@ -3,7 +3,7 @@
 Parquet has no update and no transaction, yet an invoice must never appear without its history row
 and its notice. So every write goes to a new folder, and one small commit file then names the
 folders that make up each table. A job that stops before that file exists has changed nothing.
-Nothing is overwritten or deleted, which also keeps every earlier version readable.
+Nothing is overwritten or deleted, so a running report is never disturbed by a load.
 
 A warehouse takes one writer at a time. A second one is refused when it tries to commit.
 """
@@ -58,6 +58,7 @@ class Snapshot:
         self.spark = spark
         self.root = root
         self.progress: dict[str, Any] = deepcopy(commit.get("progress", {}))
+        self._files = Files(spark)
         self._tables = defaultdict(_Contents)
         for name, contents in deepcopy(commit.get("tables", {})).items():
             self._tables[name] = _Contents(**contents)
@@ -84,6 +85,15 @@ class Snapshot:
         """The partitions that have been written to a split table."""
         return sorted({_partition_of(folder) for folder in self._tables[table.name].folders})
 
+    def unused_folders(self) -> list[str]:
+        """What replaced rows and broken runs left behind; safe to delete while no job runs."""
+        return [
+            f"{self.root}/{name}/{batch}"
+            for name in self._files.names(self.root)
+            for batch in self._files.names(f"{self.root}/{name}")
+            if batch not in {folder.partition("/")[0] for folder in self._tables[name].folders}
+        ]
+
     def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = [f"cast(null as {kind}) as {name}" for name, kind in table.columns.items()]
@@ -104,7 +114,6 @@ class Transaction(Snapshot):
         super().__init__(spark, root, commit)
         self.user = F.lit(user)
         self.now = moment(time)
-        self._files = Files(spark)
         self._locks = defaultdict(RLock)
 
     def adopt(self, table: Table, path: str) -> None:
@@ -217,31 +226,32 @@ class Transaction(Snapshot):
 
     def _complete(self, table: Table, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's layout, with the columns that they lack filled in."""
-        given = set(rows.columns)
 
-        def value(name: str) -> Column:
-            if name in given:
-                return F.col(name)
+        def filling(name: str) -> Column:
             if name == table.generated_id:
                 return self._new_id(table)
             if name in table.stamped:
                 return self.now
             return self.user if name in _USER_COLUMNS else F.lit(table.defaults.get(name))
 
-        return rows.select(*[value(n).cast(kind).alias(n) for n, kind in table.columns.items()])
+        lacking = {name: filling(name) for name in table.columns if name not in rows.columns}
+        casts = [f"cast({name} as {kind}) as {name}" for name, kind in table.columns.items()]
+        return rows.withColumns(lacking).selectExpr(*casts)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        rows = self._complete(table, rows)
-        observation = Observation()
+        """Write rows to a new folder, and return its subfolders, or itself, if it holds any."""
+        measures = [F.count("*").alias("rows")]
         if table.generated_id:
-            rows = rows.observe(observation, F.max(table.generated_id).alias("top_id"))
-        batch = uuid4().hex
+            measures.append(F.max(table.generated_id).alias("top_id"))
+        written, batch = Observation(), uuid4().hex
         path = f"{self.root}/{table.name}/{batch}"
-        split = rows.select("*", *[F.expr(sql).alias(n) for n, sql in table.split_by.items()])
-        split.write.partitionBy(*table.split_by).parquet(path)
-        if table.generated_id:
-            self._reserve(table, observation.get["top_id"])
-        return [f"{batch}/{name}" for name in self._files.names(path)] if table.split_by else [batch]
+        folders = [f"{sql} as {name}" for name, sql in table.split_by.items()]
+        rows = self._complete(table, rows).observe(written, *measures).selectExpr("*", *folders)
+        rows.write.partitionBy(*table.split_by).parquet(path)
+        self._reserve(table, written.get.get("top_id"))
+        if table.split_by:
+            return [f"{batch}/{name}" for name in self._files.names(path)]
+        return [batch] if written.get["rows"] else []
 
 
 class Warehouse:
@@ -269,10 +279,9 @@ class Warehouse:
             self._version += 1
         return self._version
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The present state, or the state after an earlier commit."""
-        commit = self._commit(self.version if version is None else version)
-        return Snapshot(self.spark, self.root, commit)
+    def snapshot(self) -> Snapshot:
+        """The present state. It stays as it is, whatever is committed later."""
+        return Snapshot(self.spark, self.root, self._commit(self.version))
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         return self.snapshot().read(table, partitions)

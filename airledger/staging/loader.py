@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.calendar import day
 from airledger.operators.parallel import in_parallel, union_all
+from airledger.sources.failures import logged_transaction
 from airledger.sources.feeds import FEEDS, SUBSCRIBER_FEED, TARIFF_FEED, Feed
 from airledger.sources.inbox import Inbox
 from airledger.sources.scratch import materialize
@@ -80,7 +81,7 @@ def stage_dates(
     needs_tariffs: bool = False,
 ) -> StagingRun:
     """Run ``load_staging`` as a transaction of its own, and archive the clean files."""
-    with warehouse.transaction() as tx:
+    with logged_transaction(warehouse, "staging") as tx:
         run = load_staging(tx, inbox, dates, feeds, clear_staging, needs_tariffs)
     archive_noted_files(warehouse, inbox)
     return run

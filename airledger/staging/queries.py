@@ -19,7 +19,13 @@ from airledger.sources.feeds import (
     Feed,
 )
 from airledger.sources.inbox import ARCHIVE_SUFFIX
-from airledger.sources.tables import IMPORT_LOG, SUBSCRIBER_DETAILS, SUBSCRIBERS, TARIFF_DETAILS
+from airledger.sources.tables import (
+    CDRS,
+    IMPORT_LOG,
+    SUBSCRIBER_DETAILS,
+    SUBSCRIBERS,
+    TARIFF_DETAILS,
+)
 from airledger.sources.warehouse import Warehouse
 from airledger.staging.archive import ARCHIVE_LEDGER
 from airledger.staging.loader import StagingRun, count_outcomes, stage_dates
@@ -104,12 +110,8 @@ def load_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_subscriber_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the usage of numbers that were not staged in suspense, and sum it up by cause."""
     data = Dataset(spark, data_dir)
-    records = data.all_records([SUBSCRIBER_FEED, CDR_FEED])
-    dropped = screen_all(records)[CDR_FEED].where(F.col("outcome") == "UNKNOWN_SUBSCRIBER")
-    with data.open_warehouse().transaction() as tx:
-        quarantine(tx, {CDR_FEED: dropped})
-    in_suspense = quarantined(tx, CDR_FEED)
-    return unknown_usage(in_suspense, records[SUBSCRIBER_FEED], data.read(SUBSCRIBERS))
+    in_suspense = quarantined(with_suspended_usage(data).snapshot(), CDR_FEED)
+    return unknown_usage(in_suspense, data.records(SUBSCRIBER_FEED), data.read(SUBSCRIBERS))
 
 
 def etl_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +119,15 @@ def etl_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_trend(screen_all(Dataset(spark, data_dir).all_records()))
 
 
+def with_suspended_usage(data: Dataset) -> Warehouse:
+    """A warehouse whose quarantine holds the usage that the loads drop for its number."""
+    screened = screen_all(data.all_records([SUBSCRIBER_FEED, CDR_FEED]))[CDR_FEED]
+    warehouse = data.open_warehouse(SUBSCRIBERS, CDRS)
+    with warehouse.transaction() as tx:
+        quarantine(tx, {CDR_FEED: screened.where(F.col("outcome") == "UNKNOWN_SUBSCRIBER")})
+    return warehouse
+
+
 def _stage(
     data: Dataset, feeds: Sequence[Feed], needs_tariffs: bool = False
 ) -> tuple[Warehouse, StagingRun]:

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.formats import is_valid_email, is_valid_msisdn, parse_id
+from airledger.functions.formats import ID, NUMBER, is_negative, is_valid_email, is_valid_msisdn
 from airledger.functions.rules import first_that_applies
 from airledger.operators.running import with_preceding
 from airledger.operators.skew import lookup
@@ -85,7 +85,7 @@ def screen_tariffs(records: DataFrame) -> DataFrame:
         "MISSING_FIELD": F.col("plan_name").isNull() | F.col("valid_from").isNull(),
     }
     counted = with_preceding(
-        records.withColumn("_id", parse_id(F.col("plan_id"))).select("*", _outcome(rules)),
+        records.withColumn("_id", ID.parse(F.col("plan_id"))).select("*", _outcome(rules)),
         ["_id", "file_date"],
         ["position"],
         sums={"_earlier": is_staged().cast("int")},
@@ -97,7 +97,7 @@ def screen_enrolments(records: DataFrame, subscribers: DataFrame, tariffs: DataF
     """``subscribers`` and ``tariffs`` are the staged rows that a record of their date may name."""
     plans = tariffs.select("file_date", F.col("plan_id").alias("_id"), F.lit(True).alias("_priced"))
     matched = lookup(
-        _with_subscriber(records, subscribers).withColumn("_id", parse_id(F.col("plan_id"))),
+        _with_subscriber(records, subscribers).withColumn("_id", ID.parse(F.col("plan_id"))),
         plans,
         ["_id", "file_date"],
     )
@@ -115,18 +115,20 @@ def screen_enrolments(records: DataFrame, subscribers: DataFrame, tariffs: DataF
 
 def screen_cdrs(records: DataFrame, subscribers: DataFrame) -> DataFrame:
     """``subscribers`` are the staged rows that a record of their date may name."""
-    duration = _exact("call_duration_sec")
-    cost_too_large = F.col("call_cost").isNotNull() & _value(CDR_FEED, "call_cost").isNull()
+    duration, cost = F.col("call_duration_sec"), F.col("call_cost")
+    # Parsing decimals is the dearest step of a load, and short texts cannot be too large.
+    too_long = (F.length(duration) > 5) & (F.round(NUMBER.parse(duration)) > MAX_DURATION_SEC)
+    too_dear = (F.length(cost) > 8) & _value(CDR_FEED, "call_cost").isNull()
     rules = {
         "UNREADABLE": CDR_FEED.unreadable(),
         "UNKNOWN_SUBSCRIBER": F.col("_known").isNull(),
         "MISSING_START": F.col("call_start_time").isNull(),
         "BAD_TYPE": ~F.col("call_type").isin(*CALL_TYPES),
-        "NEGATIVE_DURATION": duration < 0,
+        "NEGATIVE_DURATION": is_negative(duration),
         "BAD_DIRECTION": ~F.col("call_direction").isin(*CALL_DIRECTIONS),
         # Readable times have a fixed width, so their texts sort as the times do.
         "BAD_TIMES": F.col("call_end_time") <= F.col("call_start_time"),
-        "OVERFLOW": (F.round(duration) > MAX_DURATION_SEC) | cost_too_large,
+        "OVERFLOW": too_long | too_dear,
     }
     return _with_subscriber(records, subscribers).select(*records.columns, _outcome(rules))
 
@@ -173,12 +175,11 @@ def staged_rows(feed: Feed, screened: DataFrame) -> DataFrame:
 
 def _value(feed: Feed, name: str) -> Column:
     """A readable field in its staging type; numbers are rounded, halves away from zero."""
-    kind = feed.staging.columns[name]
-    return (F.round(_exact(name)) if kind == "int" else F.col(name)).try_cast(kind)
-
-
-def _exact(name: str) -> Column:
-    return F.col(name).try_cast("decimal(38,18)")
+    text, kind = F.col(name), feed.staging.columns[name]
+    if kind != "int":
+        return text.try_cast(kind)
+    rounded = text.try_cast("decimal(9,0)").cast(kind)
+    return F.when(text.contains("."), rounded).otherwise(text.try_cast(kind))
 
 
 def _outcome(rules: Mapping[str, Column]) -> Column:

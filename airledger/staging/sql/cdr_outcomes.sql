@@ -2,16 +2,9 @@ SELECT l.*,
        CASE
            WHEN NOT readable THEN 'UNREADABLE'
            WHEN s.msisdn IS NULL THEN 'UNKNOWN_SUBSCRIBER'
-           WHEN call_start_time IS NULL THEN 'MISSING_START'
-           WHEN call_type NOT IN ('VOICE', 'SMS', 'DATA') THEN 'BAD_TYPE'
-           WHEN try_cast(call_duration_sec AS DECIMAL(38, 18)) < 0 THEN 'NEGATIVE_DURATION'
-           WHEN call_direction NOT IN ('INBOUND', 'OUTBOUND') THEN 'BAD_DIRECTION'
-           WHEN try_cast(call_end_time AS TIMESTAMP) <= try_cast(call_start_time AS TIMESTAMP)
-               THEN 'BAD_TIMES'
-           WHEN round(try_cast(call_duration_sec AS DECIMAL(38, 18))) > 99999
-             OR abs(round(try_cast(call_cost AS DECIMAL(38, 18)), 2)) >= 100000000 THEN 'OVERFLOW'
-           ELSE 'STAGED'
+           ELSE coalesce(fault, 'STAGED')
        END AS outcome
 FROM {read_lines} AS l
+LEFT JOIN {cdr_faults} AS f ON f.line = l.line
 LEFT JOIN {staged_subscribers} AS s ON s.file_date = l.file_date AND s.msisdn = l.subscriber_msisdn
 WHERE feed = 'cdr_feed'

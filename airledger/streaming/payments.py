@@ -84,9 +84,11 @@ def watch_for_receipts(
         batch, months = materialize_measured(batch.where(time.isNotNull()), months_affected)
         is_payment = F.col("payment_id").isNotNull()
         tx.append(RECEIPTS_SEEN, batch.where(~is_payment).withColumn("sent_date", time))
-        booked = batch.where(is_payment).select("payment_id", "invoice_id", time.alias("created_at"))
+        booked = batch.where(is_payment).select("payment_id", "invoice_id", "time")
         owners = tx.read(INVOICES).select("invoice_id", "subscriber_id")
-        new = lookup(booked, owners, ["invoice_id"], "inner").drop("invoice_id")
+        new = lookup(booked, owners, ["invoice_id"], "inner").select(
+            "payment_id", "subscriber_id", time.alias("created_at")
+        )
         waiting = new.unionByName(tx.read(UNCONFIRMED, months).drop("failed_notices"))
         seen = tx.read(RECEIPTS_SEEN, [*months, *map(_following, months)])
         tx.replace(UNCONFIRMED, unconfirmed(waiting, seen), months)

@@ -1,17 +1,18 @@
 from __future__ import annotations
 
-from datetime import datetime
+from contextlib import contextmanager
+from pkgutil import resolve_name
 
 import pytest
 
 from airledger.session import build_session
 from airledger.sources.inbox import Inbox
+from airledger.sources.tables import CORE_TABLES
 from airledger.sources.warehouse import Warehouse
-from tests.support.exports import as_arrow
+from tests.support.exports import as_arrow, write_export
+from tests.support.rows import NOW
 from tests.support.runs import Runs, crowded_session
 
-NOW = datetime(2025, 7, 10, 8, 30)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Tests run each plan once on few rows, where the optimising compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -32,12 +35,12 @@ def crowded(spark):
     return crowded_session(spark)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def runs(spark, tmp_path_factory, request):
-    """Starts the runs that the selected tests will ask for, so that they overlap."""
+    """Starts the runs that the module's selected tests will ask for, so that they overlap."""
     started = Runs(spark, tmp_path_factory.mktemp("exports"))
     for item in request.session.items:
-        if "result" in item.fixturenames:
+        if item.module is request.module and "result" in item.fixturenames:
             started.start(item.callspec.params["job"], item.callspec.params["case"])
     yield started
     started.close()
@@ -59,6 +62,39 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), user="clerk", clock=lambda: NOW)
 
 
+@pytest.fixture
+def stocked(warehouse, tmp_path):
+    """Fills the warehouse's core tables with rows that are given by table name."""
+
+    def stock(**tables):
+        folder = write_export(tmp_path / "stock", tables)
+        with warehouse.transaction() as tx:
+            for table in CORE_TABLES:
+                tx.adopt(table, f"{folder}/{table.name}.parquet")
+        return warehouse
+
+    return stock
+
+
+@pytest.fixture
+def stop_in(monkeypatch):
+    """Within the block, a run must break off right after the named function has done its work."""
+
+    @contextmanager
+    def stopping(name, seen_as=InterruptedError):
+        work = resolve_name(name)
+
+        def work_then_stop(*arguments, **options):
+            work(*arguments, **options)
+            raise InterruptedError("stopped for the test")
+
+        with monkeypatch.context() as patch, pytest.raises(seen_as, match="stopped for the test"):
+            patch.setattr(name, work_then_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     (tmp_path / "inbox").mkdir()

@@ -17,7 +17,7 @@ def assert_same_rows(
         Counter(tuple(row[name] for name in columns) for row in rows) for rows in (actual, expected)
     )
     surplus, lacking = (in_order(rest.elements()) for rest in (ours - theirs, theirs - ours))
-    story = f"{columns}\n{len(surplus)} surplus: {surplus[:4]}\n{len(lacking)} lacking: {lacking[:4]}"
+    story = f"{len(surplus)} surplus: {surplus[:4]}\n{len(lacking)} lacking: {lacking[:4]}"
     assert surplus == [_with_tolerance(row) for row in lacking], story
 
 

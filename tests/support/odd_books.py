@@ -50,8 +50,8 @@ class _Dice(Random):
         return self.pick("0.01", "1.00", "2.50", "10.00", "25.00", "50.00", "100.00")
 
 
-def odd_books(seed: int = 1) -> dict[str, list[dict]]:
-    """Rows by table name. Each seed puts the faults that roll a merge back on other dates."""
+def odd_books(seed: int = 10) -> dict[str, list[dict]]:
+    """Rows by table name. With the default seed, every business rule fires at least once."""
     dice = _Dice(seed)
     books = {
         "subscribers": [_subscriber(dice, *who) for who in zip(_IDS, NUMBERS)],
@@ -218,7 +218,7 @@ def _subscriber_file(dice: _Dice) -> list[dict]:
             "date_of_birth": dice.mostly("1990-01-01", None, "", *_BAD_DAYS, rate=0.08),
             "email_address": dice.mostly(None, "", "a@b.test", "a@b", "é@b.test", "a.b@c"),
             "registration_date": dice.mostly("2020-01-01", None, "2024-02-29"),
-            "status": dice.mostly("ACTIVE", None, "", "INACTIVE", "TERMINATED", " active", "actıve"),
+            "status": dice.mostly("ACTIVE", None, "INACTIVE", "TERMINATED", " active", "actıve"),
         }
         for msisdn in [*[HEAVY] * 20, *NUMBERS[:-2], *NUMBERS[:6], *NEWCOMERS, *malformed]
     ]
@@ -284,6 +284,8 @@ def _plan_file(dice: _Dice, stored: list[dict], sent: list[dict], fault: str | N
 
 def _cdr_file(dice: _Dice, stored: list[dict], sent: list[dict], fault: str | None) -> list[dict]:
     bad_times = [None, "", "2025-06-01 24:00:00", "2025-06-01T10:00:00", "2025-02-29 10:00:00"]
+    odd_durations = [None, "-0.1", "-0", "99999.49", "99999.5", "100000", "x"]
+    odd_costs = ["99999999.994", "99999999.995", "9" * 18, "R"]
     refund = "-0.005" if fault == "bad enrolment and cost" else "-0.004"
 
     def line(like: dict) -> dict:
@@ -292,14 +294,14 @@ def _cdr_file(dice: _Dice, stored: list[dict], sent: list[dict], fault: str | No
             "call_type": dice.mostly(like["call_type"], "", "voice ", "MMS", rate=0.05),
             "call_start_time": dice.mostly(like["call_start_time"], *bad_times, rate=0.05),
             "call_end_time": like["call_end_time"],
-            "call_duration_sec": dice.mostly("59.5", None, "-0.1", "-0", "99999.49", "99999.5", "x"),
+            "call_duration_sec": dice.mostly(dice.pick("59.5", "+007"), *odd_durations),
             "destination_number": dice.mostly(dice.choice(_NAMES[:7]), None, "9" * 21, "é" * 20),
-            "call_cost": dice.mostly(dice.pick("1.005", None, refund), "99999999.995", "9" * 18, "R"),
+            "call_cost": dice.mostly(dice.pick("1.005", None, refund), *odd_costs),
             "call_direction": dice.mostly("OUTBOUND", None, "inbound", "BOTH", rate=0.05),
         }
 
     new = [_cdr(dice) for _ in range(50)]
     lines = [*map(line, new + dice.sample(stored, 15) + dice.sample(sent, min(30, len(sent))))]
     clocks = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"]
-    wrong_clock = {"subscriber_msisdn": dice.choice(NUMBERS), "call_start_time": dice.choice(clocks)}
-    return [*lines, *lines[:8], dict.fromkeys(lines[0]) | wrong_clock]
+    misdated = {"subscriber_msisdn": dice.choice(NUMBERS), "call_start_time": dice.choice(clocks)}
+    return [*lines, *lines[:8], dict.fromkeys(lines[0]) | misdated]

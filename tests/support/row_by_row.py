@@ -33,7 +33,7 @@ class Books:
     def __init__(self, folder: str, keep_staging: bool = False):
         self.given, self.tables = read_export(folder), read_export(folder)
         self.history = defaultdict(list)
-        self.import_log = []
+        self.import_log, self.rollbacks = [], []
         self.dispositions = Counter()
         self._staging = defaultdict(list)
         lines = run_sql(folder, sql_definition("line_outcomes")).to_pylist()
@@ -63,6 +63,7 @@ class Books:
         merged = {source: rows for source, rows in counts.items() if rows is not None}
         for source, rows in merged.items():
             self._log(on, source, rows, 0, "")
+        self.rollbacks += [(on, source) for source in counts if source not in merged]
         rollbacks = len(counts) - len(merged)
         self._log(on, "ALL_STAGING_TABLES", sum(merged.values()), rollbacks, "PARTIAL_SUCCESS")
         if not rollbacks:

@@ -53,7 +53,8 @@ def test_enrolment_history(export, result):
     actual = without_new_ids(result, "subscriber_plan_id", books.given["subscriber_plans"])
     assert_same_rows(actual, books.history["subscriber_plans"], result.column_names)
 
-    ends = {row["subscriber_plan_id"]: row["plan_end_date"] for row in books.given["subscriber_plans"]}
+    stored = books.given["subscriber_plans"]
+    ends = {row["subscriber_plan_id"]: row["plan_end_date"] for row in stored}
     for change in result.sort_by("file_date").to_pylist():
         row_id = change["subscriber_plan_id"]
         assert (row_id in ends) == (change["change_type"] == "UPDATE")
@@ -97,6 +98,16 @@ def test_core_import_log(export, result):
     check(result, [entry for entry in loaded(export).import_log if entry["source"] != "FULL_LOAD"])
 
 
+@pytest.mark.parametrize("job", ["rolled_back_merges"])
+def test_each_rollback_is_logged_once(export, result):
+    labels = {"STAGING_CDR": "CALL_DETAIL_RECORD"}
+    expected = [
+        (on, labels.get(source, source.removeprefix("STAGING_")))
+        for on, source in loaded(export).rollbacks
+    ]
+    check_tuples(result.select(["file_date", "affected_table"]), expected)
+
+
 @pytest.mark.parametrize("job", ["daily_cycle_keeping_staging"])
 def test_cycle_with_leftovers(export, result):
     entries = Books(export, keep_staging=True).import_log
@@ -113,7 +124,8 @@ def test_resumed_load_equals_an_unbroken_one(export, result):
         "cdrs": "CALL_DETAIL_RECORD",
     }
     counted = (books.given, books.tables, books.tables, books.history)
-    check_tuples(result, [(labels[name], *[len(rows[name]) for rows in counted]) for name in labels])
+    expected = [(label, *[len(rows[name]) for rows in counted]) for name, label in labels.items()]
+    check_tuples(result, expected)
 
 
 @pytest.mark.parametrize("job", ["load_bill_pay_run"])
