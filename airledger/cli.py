@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from airledger.billing.dunning import mark_overdue, send_reminders
 from airledger.billing.invoicing import bill_month, bill_number
 from airledger.billing.payments import REFUSED_PAYMENTS, PaymentRefused, book_payments, pay_invoice
-from airledger.catalog import jobs
+from airledger.catalog import Job, jobs
+from airledger.maintenance.compaction import compact
 from airledger.maintenance.deletes import purge_terminated, retire_expired
 from airledger.maintenance.usage_table import archive_billed, remove_copies
 from airledger.merging.core_load import MERGES, load_core, load_core_table
@@ -59,6 +61,8 @@ _ARGUMENTS = {
     "invoice": {"type": int},
     "amount": {"type": Decimal},
     "method": {"help": "how the money came, such as Card"},
+    "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "job parameters"},
+    "--months": {"nargs": "+", "metavar": "YYYY-MM", "help": "only these months"},
     "--paid-at": {"type": datetime.fromisoformat, "help": "the default is now"},
     "--feed": {"choices": _FEEDS, "help": "load only this feed"},
     "--only": {"choices": [table.name for table in MERGES], "help": "merge only this table"},
@@ -84,7 +88,8 @@ class Commands:
 
     def run(self) -> DataFrame:
         """Run a report, check or other named job on an export."""
-        return jobs()[self.given.job](self.spark, self.given.export)
+        job = jobs()[self.given.job]
+        return job(self.spark, self.given.export, **_parameters(job, self.given.set))
 
     def init(self) -> None:
         """Start a new warehouse with a copy of an export's core tables."""
@@ -175,13 +180,17 @@ class Commands:
         """Delete usage records that were stored twice."""
         return remove_copies(self.warehouse)
 
+    def compact(self) -> DataFrame:
+        """Write a table again in files of even size."""
+        return compact(self.warehouse, _TABLES[self.given.table], self.given.months)
+
     def _imports(self, dates: list[date]) -> DataFrame:
         entries = self.warehouse.read(tables.IMPORT_LOG).where(F.col("file_date").isin(dates))
         return entries.orderBy(F.desc("log_id"))
 
 
 _USAGE: dict[Callable[[Commands], DataFrame | None], str] = {
-    Commands.run: "job export",
+    Commands.run: "job export --set",
     Commands.init: "warehouse export",
     Commands.export: "warehouse export",
     Commands.show: "warehouse table",
@@ -200,6 +209,7 @@ _USAGE: dict[Callable[[Commands], DataFrame | None], str] = {
     Commands.retire: "warehouse date",
     Commands.archive_usage: "warehouse",
     Commands.remove_copies: "warehouse",
+    Commands.compact: "warehouse table --months",
 }
 
 
@@ -219,6 +229,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         rows.show(truncate=False)
 
 
+def _parameters(job: Job, assignments: Sequence[str]) -> dict[str, object]:
+    """Values for a job's optional parameters, each read as the type of its default."""
+    kinds = {name: type(it.default) for name, it in list(signature(job).parameters.items())[2:]}
+    texts = dict(assignment.partition("=")[::2] for assignment in assignments)
+    if unknown := sorted(set(texts) - set(kinds)):
+        raise SystemExit(f"{job.__name__} does not take {unknown}, only {list(kinds)}")
+    readers = {name: getattr(kind, "fromisoformat", kind) for name, kind in kinds.items()}
+    return {name: readers[name](text) for name, text in texts.items()}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="airledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -46,12 +46,6 @@ def month_totals(cdrs: DataFrame) -> DataFrame:
     )
 
 
-def compact_month(warehouse: Warehouse, month: str) -> DataFrame:
-    """Write a ``yyyy-MM`` month again in files of even size; late records leave many small ones."""
-    with warehouse.transaction() as tx:
-        return tx.replace(CDRS, tx.read(CDRS, [month]).hint("rebalance"), [month])
-
-
 def archive_billed(warehouse: Warehouse) -> DataFrame:
     """Move the usage records that an invoice covers to the archive, and return them as stored."""
     with warehouse.transaction() as tx:

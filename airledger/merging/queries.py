@@ -56,10 +56,10 @@ def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def subscriber_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscriber_versions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The daily subscriber lists as validity intervals."""
     data = Dataset(spark, data_dir)
-    return versions(data.read(SUBSCRIBERS), _staged(data, SUBSCRIBER_FEED), AS_OF)
+    return versions(data.read(SUBSCRIBERS), _staged(data, SUBSCRIBER_FEED), as_of)
 
 
 def merge_tariff_plans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ def possibly_among(
 ) -> DataFrame:
     """All ``rows`` whose key is also in ``wanted``, null equal to null, and some others.
 
-    Each wanted key sets one bit in the bitmap of its ``group``, which must follow from the key.
-    A bitmap has a fixed size, so a group with very many keys lets all of its rows pass without
-    spoiling the other groups. If the bitmaps are too large to broadcast, all rows pass.
+    Each wanted key sets one bit in the bitmap of its ``group``, a value that follows from the key
+    and is never null. A bitmap has a fixed size, so a group with very many keys lets all of its
+    rows pass without spoiling the others. If the bitmaps are too large to broadcast, all rows pass.
     """
     if is_small(rows):
         return rows

@@ -7,6 +7,7 @@ The common "aggregate, then join back" does not, so such joins go through ``look
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,8 +72,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts``, whose keys may be hot, to a ``table`` with one or a few rows per key.
 
-    A table under the broadcast threshold is broadcast. Beyond it, the rows of each hot key are
-    salted over all shuffle partitions and only the table rows of those keys are replicated.
+    A table under the broadcast threshold is broadcast. If only the facts are that small, their
+    keys are, to thin out the table. Otherwise the rows of each hot key are salted over all shuffle
+    partitions, and only the table rows of those keys are replicated.
 
     Args:
         keys: Columns with the same name and type on both sides.
@@ -81,17 +83,13 @@ def lookup(
         also: A further condition that a match must meet.
         costly: Store ``facts`` before they are searched for hot keys, to compute them only once.
     """
-
-    def join(left: DataFrame, right: DataFrame, shared: Sequence[str]) -> DataFrame:
-        renamed = {key: f"_right_{key}" for key in shared}
-        equals = "<=>" if null_safe else "="
-        same_key = F.expr(" AND ".join(f"`{a}` {equals} `{b}`" for a, b in renamed.items()))
-        condition = same_key if also is None else same_key & also
-        return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
+    join = partial(_join, how=how, null_safe=null_safe, also=also)
     if is_small(table):
         return join(facts, F.broadcast(table), keys)
     facts = reusable(facts) if costly else facts
+    if is_small(facts):
+        needed = _join(table, F.broadcast(facts.select(*keys)), keys, "left_semi", null_safe)
+        return join(facts, needed, keys)
     hot = find_hot_keys(facts, keys)
     if hot is None:
         return join(facts, table, keys)
@@ -105,3 +103,32 @@ def lookup(
         "_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     )
     return join(salted, replicated, [*keys, "_salt"]).drop("_salt")
+
+
+def with_presence(facts: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add a ``flag`` that says whether a row's key is one of the distinct keys of ``table``.
+
+    Made for keys that are nearly all present. If the table is too large to broadcast, the absent
+    keys are looked up instead, which usually spares the facts a shuffle.
+    """
+    listed, present = table.select(*keys), True
+    if not is_small(listed):
+        absent = facts.select(*keys).distinct().join(listed, list(keys), "left_anti")
+        listed, present = materialize(absent), False
+    flagged = lookup(facts, listed.withColumn(flag, F.lit(present)), keys, null_safe=not present)
+    return flagged.withColumn(flag, F.coalesce(flag, F.lit(not present)))
+
+
+def _join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    null_safe: bool,
+    also: Column | None = None,
+) -> DataFrame:
+    renamed = {key: f"_right_{key}" for key in keys}
+    equals = "<=>" if null_safe else "="
+    same_key = F.expr(" AND ".join(f"`{key}` {equals} `{renamed[key]}`" for key in keys))
+    condition = same_key if also is None else same_key & also
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -17,6 +17,9 @@ from airledger.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Write options for a folder that nobody learns of until it is complete, and so needs no marker.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -66,7 +69,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**UNMARKED).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

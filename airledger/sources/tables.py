@@ -44,6 +44,10 @@ class Table:
         """The first column, which in a core table identifies the row."""
         return next(iter(self.columns))
 
+    @property
+    def folder_columns(self) -> list[str]:
+        return [f"{sql} as {name}" for name, sql in self.split_by.items()]
+
     @property
     def partition_expression(self) -> str:
         return next(iter(self.split_by.values()))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.calendar import moment
 from airledger.sources.files import Files
-from airledger.sources.scratch import materialize_measured
+from airledger.sources.scratch import UNMARKED, materialize_measured
 from airledger.sources.tables import Table
 
 _USER_COLUMNS = ("created_by", "changed_by")
@@ -65,6 +65,8 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's rows. With ``partitions``, the folders of other partitions are not opened."""
+        if partitions is not None and not table.split_by:
+            raise ValueError(f"{table.name} has no partitions")
         contents = self._tables[table.name]
         folders = [
             folder
@@ -245,9 +247,9 @@ class Transaction(Snapshot):
             measures.append(F.max(table.generated_id).alias("top_id"))
         written, batch = Observation(), uuid4().hex
         path = f"{self.root}/{table.name}/{batch}"
-        folders = [f"{sql} as {name}" for name, sql in table.split_by.items()]
-        rows = self._complete(table, rows).observe(written, *measures).selectExpr("*", *folders)
-        rows.write.partitionBy(*table.split_by).parquet(path)
+        rows = self._complete(table, rows).observe(written, *measures)
+        writer = rows.selectExpr("*", *table.folder_columns).write.options(**UNMARKED)
+        writer.partitionBy(*table.split_by).parquet(path)
         self._reserve(table, written.get.get("top_id"))
         if table.split_by:
             return [f"{batch}/{name}" for name in self._files.names(path)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from airledger.functions.formats import ID, NUMBER, is_negative, is_valid_email, is_valid_msisdn
 from airledger.functions.rules import first_that_applies
 from airledger.operators.running import with_preceding
-from airledger.operators.skew import lookup
+from airledger.operators.skew import with_presence
 from airledger.sources.feeds import CDR_FEED, ENROLMENT_FEED, SUBSCRIBER_FEED, TARIFF_FEED, Feed
 from airledger.sources.tables import CALL_DIRECTIONS, CALL_TYPES
 
@@ -95,20 +95,20 @@ def screen_tariffs(records: DataFrame) -> DataFrame:
 
 def screen_enrolments(records: DataFrame, subscribers: DataFrame, tariffs: DataFrame) -> DataFrame:
     """``subscribers`` and ``tariffs`` are the staged rows that a record of their date may name."""
-    plans = tariffs.select("file_date", F.col("plan_id").alias("_id"), F.lit(True).alias("_priced"))
-    matched = lookup(
+    matched = with_presence(
         _with_subscriber(records, subscribers).withColumn("_id", ID.parse(F.col("plan_id"))),
-        plans,
+        tariffs.withColumnRenamed("plan_id", "_id"),
         ["_id", "file_date"],
+        "_priced",
     )
     start, end = (_value(ENROLMENT_FEED, name) for name in ("plan_start_date", "plan_end_date"))
     rules = {
         "UNREADABLE": ENROLMENT_FEED.unreadable(),
-        "UNKNOWN_SUBSCRIBER": F.col("_known").isNull(),
+        "UNKNOWN_SUBSCRIBER": ~F.col("_known"),
         "MISSING_START": start.isNull(),
         "BAD_DATES": end <= start,
         "BAD_PLAN_ID": F.col("_id").isNull(),
-        "UNKNOWN_PLAN": F.col("_priced").isNull(),
+        "UNKNOWN_PLAN": ~F.col("_priced"),
     }
     return matched.select(*records.columns, _outcome(rules))
 
@@ -121,7 +121,7 @@ def screen_cdrs(records: DataFrame, subscribers: DataFrame) -> DataFrame:
     too_dear = (F.length(cost) > 8) & _value(CDR_FEED, "call_cost").isNull()
     rules = {
         "UNREADABLE": CDR_FEED.unreadable(),
-        "UNKNOWN_SUBSCRIBER": F.col("_known").isNull(),
+        "UNKNOWN_SUBSCRIBER": ~F.col("_known"),
         "MISSING_START": F.col("call_start_time").isNull(),
         "BAD_TYPE": ~F.col("call_type").isin(*CALL_TYPES),
         "NEGATIVE_DURATION": is_negative(duration),
@@ -156,8 +156,8 @@ def screen_all(records: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
 def reject_held(feed: Feed, screened: DataFrame, held: DataFrame) -> DataFrame:
     """Reject subscriber or tariff records whose key staging ``held`` before this load."""
     key = feed.staging.key
-    keys = held.select(F.col(key).alias("_key"), F.lit(True).alias("_held")).distinct()
-    matched = lookup(screened.withColumn("_key", _value(feed, key)), keys, ["_key"])
+    keys = held.select(F.col(key).alias("_key")).distinct()
+    matched = with_presence(screened.withColumn("_key", _value(feed, key)), keys, ["_key"], "_held")
     others = [name for name in screened.columns if name != "outcome"]
     return matched.select(*others, _overruled(F.col("_held"), "ALREADY_STAGED"))
 
@@ -191,7 +191,5 @@ def _overruled(condition: Column, outcome: str) -> Column:
 
 
 def _with_subscriber(records: DataFrame, subscribers: DataFrame) -> DataFrame:
-    known = subscribers.select(
-        "file_date", F.col("msisdn").alias("subscriber_msisdn"), F.lit(True).alias("_known")
-    )
-    return lookup(records, known, ["subscriber_msisdn", "file_date"])
+    numbers = subscribers.withColumnRenamed("msisdn", "subscriber_msisdn")
+    return with_presence(records, numbers, ["subscriber_msisdn", "file_date"], "_known")

@@ -8,12 +8,17 @@ import pytest
 from airledger.session import build_session
 from airledger.sources.inbox import Inbox
 from airledger.sources.tables import CORE_TABLES
-from airledger.sources.warehouse import Warehouse
+from airledger.sources.warehouse import Transaction, Warehouse
 from tests.support.exports import as_arrow, write_export
 from tests.support.rows import NOW
 from tests.support.runs import Runs, crowded_session
 
 
+def pytest_collection_modifyitems(items):
+    """The tests that wait for a background run go last."""
+    items.sort(key=lambda item: "result" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -35,12 +40,12 @@ def crowded(spark):
     return crowded_session(spark)
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session", autouse=True)
 def runs(spark, tmp_path_factory, request):
-    """Starts the runs that the module's selected tests will ask for, so that they overlap."""
+    """Starts the runs that the selected tests will ask for, to overlap with the other tests."""
     started = Runs(spark, tmp_path_factory.mktemp("exports"))
     for item in request.session.items:
-        if item.module is request.module and "result" in item.fixturenames:
+        if "result" in item.fixturenames:
             started.start(item.callspec.params["job"], item.callspec.params["case"])
     yield started
     started.close()
@@ -77,16 +82,19 @@ def stocked(warehouse, tmp_path):
 
 
 @pytest.fixture
-def stop_in(monkeypatch):
-    """Within the block, a run must break off right after the named function has done its work."""
+def stop_in(monkeypatch, warehouse):
+    """In the block, a run must break off once the named function has worked on the warehouse."""
 
     @contextmanager
     def stopping(name, seen_as=InterruptedError):
         work = resolve_name(name)
 
         def work_then_stop(*arguments, **options):
-            work(*arguments, **options)
-            raise InterruptedError("stopped for the test")
+            outcome = work(*arguments, **options)
+            places = [it.root if isinstance(it, Transaction) else it for it in arguments]
+            if any(isinstance(it, str) and it.startswith(warehouse.root) for it in places):
+                raise InterruptedError("stopped for the test")
+            return outcome
 
         with monkeypatch.context() as patch, pytest.raises(seen_as, match="stopped for the test"):
             patch.setattr(name, work_then_stop)

@@ -9,7 +9,7 @@ import pytest
 from airledger.catalog import jobs
 from airledger.cli import main
 from tests.support.exports import write_export
-from tests.support.rows import DAY_1, deliver_day
+from tests.support.rows import DAY_1, deliver_day, invoice
 
 
 def run(*arguments):
@@ -38,6 +38,15 @@ def test_from_files_to_revenue(spark, inbox, tmp_path, capsys):
         run("init", books, tmp_path / "end")
 
 
+def test_a_job_takes_its_parameters(spark, tmp_path):
+    export = write_export(tmp_path / "export", {"invoices": [invoice(1, 1, 10)]})
+    output = str(tmp_path / "output")
+    run("run", "debt_age_analysis", export, "--set", "as_of=2025-06-19", "--output", output)
+    assert spark.read.parquet(output).first().max_age == 5
+    with pytest.raises(SystemExit, match="as_of"):
+        run("run", "debt_age_analysis", export, "--set", "when=2025-06-19")
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     run("jobs")
     listing = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

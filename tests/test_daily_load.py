@@ -9,6 +9,7 @@ import pytest
 from airledger.merging.cdrs import insert_cdrs_once
 from airledger.merging.core_load import load_core, load_core_table
 from airledger.merging.subscribers import upsert_subscribers
+from airledger.merging.suspense import release_suspense
 from airledger.plans.daily_load import DailyLoad
 from airledger.sources import tables
 from airledger.sources.feeds import CDR_FEED, SUBSCRIBER_FEED
@@ -16,7 +17,7 @@ from airledger.sources.warehouse import Warehouse
 from airledger.staging.loader import stage_all
 from airledger.staging.rejects import quarantined
 from tests.support.compare import values
-from tests.support.rows import ANN, DAY_1, DAY_2, DAY_3, cdr, deliver, deliver_day
+from tests.support.rows import ANN, BEN, DAY_1, DAY_2, DAY_3, cdr, deliver, deliver_day
 
 
 def counts(warehouse, *of):
@@ -77,6 +78,16 @@ def test_a_file_that_comes_after_its_date_is_reported(warehouse, inbox):
         load.stage([DAY_1])
 
 
+def test_suspended_usage_is_released_once_its_number_is_known(warehouse, inbox):
+    deliver(inbox, CDR_FEED, DAY_1, *[f"{who},SMS,2025-06-01 10:00:00" for who in (ANN, BEN)], ANN)
+    deliver(inbox, SUBSCRIBER_FEED, DAY_2, f"{ANN},Ann,Ash")
+    DailyLoad(warehouse, inbox).run()
+    assert [release_suspense(warehouse).count() for _ in range(2)] == [1, 0]
+    assert values(warehouse.read(tables.CDRS), "subscriber_msisdn") == [ANN]
+    kept = values(quarantined(warehouse.snapshot(), CDR_FEED), "subscriber_msisdn", "outcome")
+    assert kept == [(ANN, "MISSING_START"), (BEN, "UNKNOWN_SUBSCRIBER")]
+
+
 def test_history_can_be_limited_to_real_changes(warehouse, frame):
     names = {DAY_1: "Ann", DAY_2: "Ann", DAY_3: "Anne"}
     rows = [{"msisdn": ANN, "file_date": on, "first_name": name} for on, name in names.items()]

@@ -29,3 +29,17 @@ def test_job_matches_its_definition(job, export, result):
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual.to_pylist(), expected.to_pylist(), expected.column_names)
+
+
+@pytest.mark.parametrize("case", CASES)
+@pytest.mark.parametrize(
+    ("job", "taken"),
+    [
+        ("generate_monthly_bills", "SELECT invoice_id FROM invoices"),
+        ("payment_audit_trail", "SELECT payment_id FROM payments"),
+        ("load_error_log", "SELECT NULL"),
+    ],
+)
+def test_generated_ids_are_new_and_distinct(job, taken, export, result):
+    ids = result[FREE_COLUMNS[job][0]].to_pylist()
+    assert len(set(ids) - {None, *run_sql(export, taken)[0].to_pylist()}) == len(ids)

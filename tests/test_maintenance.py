@@ -6,14 +6,10 @@ from datetime import date, datetime
 
 import pytest
 
+from airledger.maintenance.compaction import compact
 from airledger.maintenance.daily_summary import read_summary, refresh_summary
 from airledger.maintenance.deletes import purge_terminated, retire_expired
-from airledger.maintenance.usage_table import (
-    CDR_ARCHIVE,
-    archive_billed,
-    compact_month,
-    remove_copies,
-)
+from airledger.maintenance.usage_table import CDR_ARCHIVE, archive_billed, remove_copies
 from airledger.sources.tables import CDR_HISTORY, CDRS, ENROLMENTS, HISTORY_OF
 from tests.support.compare import values
 from tests.support.odd_books import odd_books
@@ -67,10 +63,11 @@ def test_compacting_a_month_changes_only_its_files(warehouse, frame):
     with warehouse.transaction() as tx:
         for row_id in (1, 2, 3):
             tx.append(CDRS, frame(CDRS, cdr(row_id, "2025-05-05"), cdr(row_id + 3, "2025-06-06")))
-    compact_month(warehouse, "2025-05")
+    compact(warehouse, CDRS, ["2025-05"])
     assert [len(warehouse.read(CDRS, [m]).inputFiles()) for m in ("2025-05", "2025-06")] == [1, 3]
     assert values(warehouse.read(CDRS), "cdr_id") == [1, 2, 3, 4, 5, 6]
-    assert warehouse.read(CDR_HISTORY).isEmpty()
+    with pytest.raises(ValueError, match="no partitions"):
+        compact(warehouse, CDR_HISTORY, ["2025-05"])
 
 
 def test_the_summary_counts_each_record_once_however_it_is_stamped(stocked, frame):

@@ -13,7 +13,7 @@ from airledger.operators.graph import connected_components, nearest_sources
 from airledger.operators.parallel import in_parallel
 from airledger.operators.running import number_without_gaps, with_preceding, with_sums_ahead
 from airledger.operators.sieve import possibly_among
-from airledger.operators.skew import find_hot_keys, lookup
+from airledger.operators.skew import find_hot_keys, lookup, with_presence
 from tests.support.compare import in_order, values
 
 
@@ -40,6 +40,15 @@ def test_a_salted_lookup_equals_a_join(crowded, how, null_safe):
     assert in_order(actual.collect()) == in_order(expected.collect())
 
 
+@pytest.mark.parametrize("size", [3, 5_000_000])
+def test_few_facts_meet_a_table_of_any_size(spark, size):
+    facts = spark.sql("SELECT explode(array(2L, 2L, -1L, NULL)) AS id")
+    table = spark.range(size).withColumn("twice", F.col("id") * 2)
+    assert values(lookup(facts, table, ["id"]), "twice") == [None, None, 4, 4]
+    flagged = values(with_presence(facts, table, ["id"], "listed"), "id", "listed")
+    assert flagged == [(None, False), (-1, False), (2, True), (2, True)]
+
+
 def test_one_key_is_spread_over_several_tasks(crowded):
     rows = crowded.range(3000).selectExpr("0L as key", "id", "1L as amount", "2000L as opening")
     assert largest_share(lookup(rows, crowded.range(5).toDF("key"), ["key"])) < 0.8
