@@ -77,10 +77,12 @@ def bill_number(warehouse: Warehouse, msisdn: str, start: date, end: date) -> Da
     period = Period(start, end)
     own = F.col("subscriber_msisdn") == msisdn
     with logged_transaction(warehouse, "billing") as tx:
+        # An aggregate has one row even if nobody has the number.
         subscriber = (
             tx.read(SUBSCRIBERS)
             .where(F.col("msisdn") == msisdn)
-            .agg(F.max("subscriber_id").alias("subscriber_id"), F.lit(msisdn).alias("msisdn"))
+            .agg(F.max("subscriber_id").alias("subscriber_id"), F.max("msisdn").alias("msisdn"))
+            .fillna({"msisdn": msisdn})
         )
         account = accounts(subscriber, tx.read(ENROLMENTS).where(own), tx.read(TARIFFS))
         unknown = F.when(F.col("subscriber_id").isNull(), "NO_SUBSCRIBER")

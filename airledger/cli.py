@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -32,6 +33,13 @@ from airledger.staging.archive import ARCHIVE_LEDGER
 from airledger.staging.loader import LoadFailed, count_outcomes, stage_all, stage_feed
 from airledger.staging.rejects import QUARANTINE
 
+
+def money(text: str) -> Decimal:
+    if not re.fullmatch(r"-?[0-9]{1,10}(\.[0-9]{1,2})?", text):
+        raise ValueError(text)
+    return Decimal(text)
+
+
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _TABLES = {
     table.name: table
@@ -59,7 +67,7 @@ _ARGUMENTS = {
     "start": {"type": date.fromisoformat, "help": "the first day of the period"},
     "end": {"type": date.fromisoformat, "help": "the last day of the period"},
     "invoice": {"type": int},
-    "amount": {"type": Decimal},
+    "amount": {"type": money, "help": "such as 4.60"},
     "method": {"help": "how the money came, such as Card"},
     "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "job parameters"},
     "--months": {"nargs": "+", "metavar": "YYYY-MM", "help": "only these months"},
@@ -68,6 +76,7 @@ _ARGUMENTS = {
     "--only": {"choices": [table.name for table in MERGES], "help": "merge only this table"},
     "--clear-staging": {"action": "store_true", "help": "empty staging before all four feeds"},
     "--keep-staging": {"action": "store_true", "help": "retry the rows that a rollback left"},
+    "--needs-tariffs": {"action": "store_true", "help": "fail a date without a price list"},
     "--skip-invoiced": {"action": "store_true", "help": "bill nobody twice for the month"},
     "--whole-last-day": {"action": "store_true", "help": "also bill the month's last day"},
 }
@@ -80,6 +89,9 @@ class Commands:
         self.spark, self.given = spark, given
         if "warehouse" in given:
             self.warehouse = Warehouse(spark, given.warehouse, spark.sparkContext.sparkUser())
+            starters = (Commands.init, Commands.stage, Commands.load, Commands.month_end)
+            if not self.warehouse.version and given.method_to_run not in starters:
+                raise SystemExit(f"there is no warehouse at {given.warehouse}")
         if "inbox" in given:
             self.inbox = Inbox(spark, given.inbox, given.archive)
         if "requests" in given:
@@ -122,7 +134,9 @@ class Commands:
 
     def load(self) -> DataFrame:
         """Stage and merge all waiting dates, finishing first what an earlier run left open."""
-        return self._imports(DailyLoad(self.warehouse, self.inbox, self.given.keep_staging).run())
+        given = self.given
+        load = DailyLoad(self.warehouse, self.inbox, given.keep_staging, given.needs_tariffs)
+        return self._imports(load.run())
 
     def release(self) -> DataFrame:
         """Store the suspended usage of numbers that the books know by now."""
@@ -196,7 +210,7 @@ _USAGE: dict[Callable[[Commands], DataFrame | None], str] = {
     Commands.show: "warehouse table",
     Commands.stage: "warehouse inbox archive date --feed --clear-staging",
     Commands.merge: "warehouse date --only",
-    Commands.load: "warehouse inbox archive --keep-staging",
+    Commands.load: "warehouse inbox archive --keep-staging --needs-tariffs",
     Commands.release: "warehouse",
     Commands.bill: "warehouse date --skip-invoiced --whole-last-day",
     Commands.bill_number: "warehouse msisdn start end",

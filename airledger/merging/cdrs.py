@@ -5,14 +5,15 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.calendar import LONG_AGO, date_of, day, midnight
+from airledger.functions.calendar import date_of, days, midnight
+from airledger.functions.money import or_zero
 from airledger.merging.history import INSERT, record_history
 from airledger.merging.outcome import MergeOutcome, count_by_date, settle_dates
-from airledger.operators.parallel import in_parallel
-from airledger.operators.sieve import possibly_among
+from airledger.operators.parallel import in_parallel, union_all
+from airledger.operators.sieve import bit_at, possibly_among
 from airledger.operators.skew import lookup
 from airledger.sources.feeds import CDR_FEED
 from airledger.sources.scratch import materialize
@@ -20,6 +21,9 @@ from airledger.sources.tables import CDR_KEY, CDRS, STAGED_CDRS
 from airledger.sources.warehouse import Transaction
 from airledger.staging.rejects import quarantine
 
+# As many as a positive bigint has bits to spare.
+_DATES_PER_PASS = 62
+
 
 def insert_new_cdrs(tx: Transaction, staged: DataFrame, dates: list[date]) -> MergeOutcome:
     """Insert the records whose key the table did not hold before their date.
@@ -28,22 +32,18 @@ def insert_new_cdrs(tx: Transaction, staged: DataFrame, dates: list[date]) -> Me
     repeats within one date. A date that would insert a negative cost is rolled back. The touched
     rows carry their ``file_date``. ``staged`` is read more than once.
     """
-    candidates = lookup(staged, materialize(_contested_keys(tx, staged)), CDR_KEY)
-
-    def faults(standing: list[date]) -> DataFrame:
-        refused = candidates.where((F.col("call_cost") < 0) & _is_inserted(standing))
-        return refused.select("file_date", F.lit("NEGATIVE_COST").alias("reason"))
-
-    standing, rolled_back = settle_dates(dates, faults)
-    if not standing:
-        return MergeOutcome(CDRS, STAGED_CDRS, _with_file_date(tx.read(CDRS, [])), {}, rolled_back)
-    inserted = _store(tx, candidates.where(_is_inserted(standing)))
-    applied, _ = in_parallel(
-        tx.spark,
-        partial(count_by_date, inserted, standing),
-        partial(record_history, tx, CDRS, inserted, INSERT),
+    dates = sorted(dates)
+    passes = [
+        _insert_dates(tx, staged, dates[start : start + _DATES_PER_PASS])
+        for start in range(0, len(dates), _DATES_PER_PASS)
+    ]
+    return MergeOutcome(
+        CDRS,
+        STAGED_CDRS,
+        union_all([_with_file_date(tx.read(CDRS, [])), *[done.touched for done in passes]]),
+        {on: rows for done in passes for on, rows in done.applied.items()},
+        {on: reason for done in passes for on, reason in done.rolled_back.items()},
     )
-    return MergeOutcome(CDRS, STAGED_CDRS, inserted, applied, rolled_back)
 
 
 def insert_cdrs_once(tx: Transaction, staged: DataFrame) -> DataFrame:
@@ -84,26 +84,44 @@ def _stored_keys(tx: Transaction, staged: DataFrame) -> DataFrame:
     return possibly_among(stored, staged, CDR_KEY, group=date_of("call_start_time"))
 
 
-def _contested_keys(tx: Transaction, staged: DataFrame) -> DataFrame:
-    """The few keys that are stored already or come on several dates, with those ``dates``.
+def _insert_dates(tx: Transaction, staged: DataFrame, dates: list[date]) -> MergeOutcome:
+    """Merge some dates at once. A key's ``deliveries`` have a bit for each date that brought it.
 
-    A stored key counts as delivered long ago.
+    The lowest bit stands for the table itself, which so counts as the earliest delivery. Only the
+    few keys with several bits are joined back to the records.
     """
-    return (
-        staged.select(*CDR_KEY, "file_date")
-        .union(_stored_keys(tx, staged).select(*CDR_KEY, day(LONG_AGO)))
+    own = F.col("own_bit")
+    place = F.array_position(days(dates), F.col("file_date")).cast("int")
+    records = staged.where(F.col("file_date").isin(dates)).withColumn("own_bit", bit_at(place))
+    contested = materialize(
+        records.select(*CDR_KEY, own)
+        .union(_stored_keys(tx, records).select(*CDR_KEY, F.lit(1)))
         .dropna()
         .groupBy(CDR_KEY)
-        .agg(F.collect_set("file_date").alias("dates"))
-        .where(F.size("dates") > 1)
+        .agg(F.bit_or(own).alias("deliveries"))
+        .where(F.bit_count("deliveries") > 1)
     )
+    candidates = lookup(records, contested, CDR_KEY)
 
+    def inserted_if(standing: list[date]) -> DataFrame:
+        counting = 1 + sum(2 << dates.index(on) for on in standing)
+        earlier = or_zero("deliveries").bitwiseAND(own - 1).bitwiseAND(counting)
+        return candidates.where(F.col("file_date").isin(standing) & (earlier == 0))
 
-def _is_inserted(standing: list[date]) -> Column:
-    """Whether a record is inserted if just the ``standing`` dates take effect."""
-    own = F.col("file_date")
-    preceded = F.exists("dates", lambda on: (on < own) & on.isin([LONG_AGO, *standing]))
-    return own.isin(standing) & ~F.coalesce(preceded, F.lit(False))
+    def faults(standing: list[date]) -> DataFrame:
+        refused = inserted_if(standing).where(F.col("call_cost") < 0)
+        return refused.select("file_date", F.lit("NEGATIVE_COST").alias("reason"))
+
+    standing, rolled_back = settle_dates(dates, faults)
+    if not standing:
+        return MergeOutcome(CDRS, STAGED_CDRS, _with_file_date(tx.read(CDRS, [])), {}, rolled_back)
+    inserted = _store(tx, inserted_if(standing))
+    applied, _ = in_parallel(
+        tx.spark,
+        partial(count_by_date, inserted, standing),
+        partial(record_history, tx, CDRS, inserted, INSERT),
+    )
+    return MergeOutcome(CDRS, STAGED_CDRS, inserted, applied, rolled_back)
 
 
 def _store(tx: Transaction, records: DataFrame) -> DataFrame:

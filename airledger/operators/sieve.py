@@ -13,6 +13,11 @@ from airledger.sources.scratch import materialize
 _WORDS_PER_GROUP = 8192
 
 
+def bit_at(place: Column) -> Column:
+    """The bigint in which only one bit is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def possibly_among(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], group: Column
 ) -> DataFrame:
@@ -25,8 +30,7 @@ def possibly_among(
     if is_small(rows):
         return rows
     fingerprint = F.xxhash64(*keys)
-    word, place = F.pmod(fingerprint, _WORDS_PER_GROUP), F.shiftrightunsigned(fingerprint, 58)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    word, bit = F.pmod(fingerprint, _WORDS_PER_GROUP), bit_at(F.shiftrightunsigned(fingerprint, 58))
     bitmaps = materialize(
         wanted.groupBy(group.alias("_group"), word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     )

@@ -47,6 +47,14 @@ def test_a_job_takes_its_parameters(spark, tmp_path):
         run("run", "debt_age_analysis", export, "--set", "when=2025-06-19")
 
 
+def test_typing_mistakes_are_refused(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run("bill", tmp_path / "boks", "2025-06-01")
+    with pytest.raises(SystemExit):
+        run("pay", tmp_path, 1, "4,60", "Card")
+    assert "invalid money value" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     run("jobs")
     listing = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

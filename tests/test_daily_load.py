@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
-from airledger.merging.cdrs import insert_cdrs_once
+from airledger.merging.cdrs import insert_cdrs_once, insert_new_cdrs
 from airledger.merging.core_load import load_core, load_core_table
 from airledger.merging.subscribers import upsert_subscribers
 from airledger.merging.suspense import release_suspense
@@ -96,6 +96,19 @@ def test_history_can_be_limited_to_real_changes(warehouse, frame):
     assert values(warehouse.read(tables.SUBSCRIBER_HISTORY), "file_date") == [DAY_1, DAY_3]
 
 
+def test_a_long_backlog_of_usage_is_merged_as_if_date_by_date(warehouse, frame):
+    dates = [DAY_1 + timedelta(days=offset) for offset in range(70)]
+    sendings = [(0, "SMS", 1), (61, "SMS", 1), (69, "SMS", 1), (61, "DATA", -1), (62, "DATA", 1)]
+    rows = [
+        cdr(0, "2025-06-01", kind, call_end_time="2025-06-02", file_date=dates[n], call_cost=cost)
+        for n, kind, cost in sendings
+    ]
+    with warehouse.transaction() as tx:
+        outcome = insert_new_cdrs(tx, frame(tables.STAGED_CDRS, *rows), dates)
+    assert (list(outcome.rolled_back), len(outcome.applied)) == ([dates[61]], 69)
+    assert values(outcome.touched, "file_date") == [dates[0], dates[62]]
+
+
 def test_the_repeatable_usage_load_inserts_nothing_the_second_time(warehouse, frame):
     rows = [cdr(0, "2025-06-01", kind=None, file_date=DAY_1, call_cost=cost) for cost in (1, 1, -1)]
     with warehouse.transaction() as tx:

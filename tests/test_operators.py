@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import partial
 from random import Random
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,6 +139,17 @@ def test_the_nearest_source_wins_and_then_the_lowest(spark):
     assert values(reached, "node", "hops", "source") == expected
 
 
+def test_parallel_actions_do_not_share_their_job_properties(spark):
+    both_have_set = Barrier(2)
+
+    def label_own_jobs(label):
+        spark.sparkContext.setLocalProperty("label", label)
+        both_have_set.wait(timeout=60)
+        return spark.sparkContext.getLocalProperty("label")
+
+    assert in_parallel(spark, *[partial(label_own_jobs, label) for label in "ab"]) == ["a", "b"]
+
+
 def test_all_parallel_actions_end_before_an_error_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
