@@ -26,8 +26,8 @@ def daily_reach(cdrs: DataFrame) -> DataFrame:
     """Records, and about how many different numbers and destinations, per day and service."""
     return cdrs.groupBy(date_of("call_start_time").alias("usage_date"), "call_type").agg(
         F.count("*").alias("records"),
-        F.hll_sketch_estimate(_sketch("subscriber_msisdn")).alias("subscribers"),
-        F.hll_sketch_estimate(_sketch("destination_number")).alias("destinations"),
+        _estimate(_sketch("subscriber_msisdn")).alias("subscribers"),
+        _estimate(_sketch("destination_number")).alias("destinations"),
     )
 
 
@@ -68,4 +68,9 @@ def _sketch(column: str) -> Column:
 
 
 def _united(sketches: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+    return _estimate(F.hll_union_agg(sketches))
+
+
+def _estimate(sketch: Column) -> Column:
+    """A sketch's estimate depends on the order of its rows until it has been through a union."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -106,8 +106,8 @@ def remove_copies(warehouse: Warehouse) -> DataFrame:
 def surplus_copies(cdrs: DataFrame) -> DataFrame:
     """The records whose key, null equal to null, also has a record with a lower id.
 
-    Adds that ``kept_cdr_id``, and whether the copy ``differs`` from it outside the key. Only keys
-    and ids of the whole table are shuffled; the other fields are fetched for the copies alone.
+    Adds that ``kept_cdr_id``, and whether the copy ``differs`` from it outside the key. Repeats are
+    found by aggregating keys and ids, so any number of copies of one record is no hot spot.
     """
     repeated = materialize(
         cdrs.groupBy(CDR_KEY)

@@ -21,8 +21,11 @@ from airledger.sources.files import Files
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # A line with more fields fails the read, and a lost line ending can join thousands of records.
+    "maxColumns": 1_000_000,
 }
 ARCHIVE_SUFFIX = "_Processed"
 

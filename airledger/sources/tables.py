@@ -26,6 +26,7 @@ class Table:
         defaults: Values for other columns that rows arrive without. An explicit null stays null.
         split_by: SQL expression by folder name. Reads and writes can be limited to some values
             of the first one, which are called the table's partitions.
+        searched_by: The columns that single rows are looked for by, if not the first one.
     """
 
     name: str
@@ -34,6 +35,7 @@ class Table:
     stamped: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     split_by: Mapping[str, str] = field(default_factory=dict)
+    searched_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -138,6 +140,7 @@ ENROLMENTS = Table(
     {"subscriber_plan_id": "bigint", **ENROLMENT_DETAILS, **_AUDIT},
     generated_id="subscriber_plan_id",
     stamped=("created_at",),
+    searched_by=("subscriber_msisdn",),
 )
 CDRS = Table(
     "cdrs",
@@ -150,6 +153,7 @@ CDRS = Table(
     generated_id="cdr_id",
     stamped=("created_at",),
     split_by=_BY_CALL_MONTH,
+    searched_by=("subscriber_msisdn",),
 )
 INVOICES = Table(
     "invoices",
@@ -163,6 +167,7 @@ PAYMENTS = Table(
     {"payment_id": "bigint", **PAYMENT_DETAILS, "reference_number": "string", **_CREATED},
     generated_id="payment_id",
     stamped=("payment_date", "created_at"),
+    searched_by=("invoice_id",),
 )
 NOTIFICATIONS = Table(
     "notifications",

@@ -109,8 +109,7 @@ def charge_as_used(
         plans = billable(priced_plans(tx.read(ENROLMENTS), tx.read(TARIFFS)))
         too_large_to_bill = F.col("charge").isNull()
         charges = materialize(
-            materialize(changed)
-            .join(plans, "subscriber_msisdn")
+            plans.join(materialize(changed), "subscriber_msisdn")
             .withColumn("charge", usage_charge())
             .withColumn("over_limit", too_large_to_bill | (F.col("charge") > limit))
             .select(*RUNNING_CHARGES.columns)

@@ -8,7 +8,7 @@ from math import ceil
 
 import pytest
 
-from airledger.estimates.reach import DAILY_ACTIVITY, summarise_days
+from airledger.estimates.reach import DAILY_ACTIVITY, daily_reach, summarise_days
 from airledger.estimates.sampling import audit_sample
 from airledger.sources.tables import CDRS
 from tests.support.compare import values
@@ -41,6 +41,19 @@ def test_daily_reach(export, result):
     assert keyed(result, 2) == expected
 
 
+def test_order_and_repeats_do_not_change_the_reach(spark):
+    once = spark.range(20_000, numPartitions=1).selectExpr(
+        "string(id) as subscriber_msisdn",
+        "string(id % 9000) as destination_number",
+        "'SMS' as call_type",
+        "timestamp_ntz'2025-06-01' as call_start_time",
+    )
+    reordered = once.sortWithinPartitions("subscriber_msisdn").limit(20_000)
+    versions = (once, reordered, once.union(once).repartition(5))
+    estimates = {values(daily_reach(cdrs), "subscribers", "destinations")[0] for cdrs in versions}
+    assert list(estimates) == [(about(20_000), about(9000))]
+
+
 @on_all_books
 @pytest.mark.parametrize("job", ["approx_rolling_active_subscribers"])
 def test_rolling_activity(export, result):

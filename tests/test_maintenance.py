@@ -5,14 +5,16 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.maintenance.compaction import compact
 from airledger.maintenance.daily_summary import read_summary, refresh_summary
 from airledger.maintenance.deletes import purge_terminated, retire_expired
 from airledger.maintenance.usage_table import CDR_ARCHIVE, archive_billed, remove_copies
 from airledger.sources.tables import CDR_HISTORY, CDRS, ENROLMENTS, HISTORY_OF
+from airledger.sources.warehouse import Warehouse
 from tests.support.compare import values
-from tests.support.odd_books import odd_books
+from tests.support.odd_books import HEAVY, odd_books
 from tests.support.rows import cdr
 
 
@@ -70,6 +72,14 @@ def test_compacting_a_month_changes_only_its_files(warehouse, frame):
         compact(warehouse, CDR_HISTORY, ["2025-05"])
 
 
+def test_compacting_gathers_a_number_but_spreads_a_heavy_one(crowded, books):
+    rows = compact(Warehouse(crowded, books.root), CDRS, ["2025-06"])
+    places = rows.select("subscriber_msisdn", F.input_file_name()).distinct()
+    files = dict(places.groupBy("subscriber_msisdn").count().collect())
+    assert files[HEAVY] > 1
+    assert sum(files.values()) <= len(files) + len(rows.inputFiles()) - 1
+
+
 def test_the_summary_counts_each_record_once_however_it_is_stamped(stocked, frame):
     stamps = [None, "2025-06-02", "2025-06-25"]
     books = stocked(cdrs=[cdr(n, "2025-06-01", created_at=at) for n, at in enumerate(stamps)])

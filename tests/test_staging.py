@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from airledger.sources.dataset import Dataset
-from airledger.sources.feeds import CDR_FEED, FEEDS, SUBSCRIBER_FEED, TARIFF_FEED
+from airledger.sources.feeds import CDR_FEED, ENROLMENT_FEED, FEEDS, SUBSCRIBER_FEED, TARIFF_FEED
 from airledger.sources.inbox import Inbox
 from airledger.sources.tables import ERROR_LOG, IMPORT_LOG, STAGED_CDRS, STAGED_SUBSCRIBERS
 from airledger.staging.archive import ARCHIVE_LEDGER, archive_noted_files
 from airledger.staging.loader import LoadFailed, stage_all, stage_feed
 from airledger.staging.rejects import quarantined
-from tests.support.compare import values
+from tests.support.compare import in_order, values
 from tests.support.exports import write_export
 from tests.support.odd_books import odd_books
 from tests.support.rows import ANN, BEN, DAY_1, DAY_2, NOW, deliver, deliver_day
@@ -25,7 +27,7 @@ def names_in(folder):
     return sorted(path.name for path in Path(folder).glob("[!.]*"))
 
 
-def test_any_text_survives_the_trip_through_a_file(spark, tmp_path):
+def test_the_odd_feeds_survive_the_trip_through_their_files(spark, tmp_path):
     data = Dataset(spark, write_export(tmp_path, odd_books()))
     inbox = data.open_inbox()
     for feed in FEEDS:
@@ -33,6 +35,30 @@ def test_any_text_survives_the_trip_through_a_file(spark, tmp_path):
         assert values(inbox.read(feed), *columns) == values(data.records(feed), *columns)
 
 
+def test_any_mix_of_awkward_characters_survives_a_file(spark, inbox):
+    characters = ['"', ",", "\\", " ", "\t", "#", "\0", "\ufeff", "é"]
+    texts = ["".join(text) for size in (1, 2, 3) for text in product(characters, repeat=size)]
+    lines = [(DAY_1, text, None, text, text, text) for text in texts]
+    lines += [(DAY_1, *ENROLMENT_FEED.field_names), (DAY_1, *[None] * 5)]
+    records = spark.createDataFrame(lines, f"file_date date, {ENROLMENT_FEED.csv_schema}")
+    inbox.deliver(ENROLMENT_FEED, records)
+    assert values(inbox.read(ENROLMENT_FEED), *records.columns) == in_order(lines)
+
+    with open(Path(inbox.folder, ENROLMENT_FEED.file_name(DAY_2)), "w", encoding="utf-8") as file:
+        csv.writer(file).writerows([ENROLMENT_FEED.field_names, *[line[1:] for line in lines]])
+    from_elsewhere = values(inbox.read(ENROLMENT_FEED, [DAY_2]), *ENROLMENT_FEED.field_names)
+    assert from_elsewhere == in_order(line[1:] for line in lines)
+
+
+def test_no_broken_line_fails_the_read_or_swallows_the_next(inbox):
+    # Corrupted on purpose: an open quote, text after a quote, bytes that are no UTF-8, many commas.
+    broken = [b'a,"open', b'a,"shut"more,b', b"\xff\xfe,\x80", b"a" + b"," * 30_000]
+    lines = [b"header", *[line for bad in broken for line in (bad, ANN.encode())]]
+    Path(inbox.folder, CDR_FEED.file_name(DAY_1)).write_bytes(b"\r\n".join(lines))
+    numbers = [number for number, *_ in values(inbox.read(CDR_FEED), *CDR_FEED.field_names)]
+    assert (len(numbers), numbers.count(ANN)) == (8, 4)
+
+
 def test_quotes_short_lines_and_bad_lines(inbox):
     lines = [f'{ANN},"Ann ""A"", Jo", Ash ,1990-01-31', f'{BEN},""', f"{BEN},B,B,31/01/1990"]
     deliver(inbox, SUBSCRIBER_FEED, DAY_1, *lines)
