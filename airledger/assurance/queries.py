@@ -12,7 +12,7 @@ from airledger.assurance.invoice_audit import invoice_findings
 from airledger.billing.accounts import active_accounts
 from airledger.billing.usage import Period
 from airledger.merging.queries import staged_batch
-from airledger.merging.tariffs import accepted_tariffs, latest_tariffs
+from airledger.merging.tariffs import judge_tariffs
 from airledger.sources.dataset import AS_OF, BILLING_DATE, Dataset
 from airledger.sources.feeds import TARIFF_FEED
 from airledger.sources.tables import (
@@ -83,8 +83,7 @@ def tariff_change_impact(
 ) -> DataFrame:
     """What the incoming price lists would do to the month's bills, per plan."""
     data, period = Dataset(spark, data_dir), Period.month_of(billing_date)
-    accepted, _, _ = accepted_tariffs(data.read(TARIFFS), *staged_batch(data, TARIFF_FEED))
-    changed = latest_tariffs(accepted)
+    changed = judge_tariffs(data.read(TARIFFS), *staged_batch(data, TARIFF_FEED)).latest()
     return pricing.repricing_impact(_accounts(data), data.read(CDRS), period, changed)
 
 

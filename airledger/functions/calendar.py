@@ -21,17 +21,17 @@ def _column(value: Column | str) -> Column:
 
 def day(value: date) -> Column:
     """A date literal."""
-    return F.lit(value.isoformat()).cast("date")
+    return F.expr(f"date'{value.isoformat()}'")
 
 
 def days(values: list[date]) -> Column:
     """An array literal of dates."""
-    return F.array(*[F.lit(value.isoformat()) for value in values]).cast("array<date>")
+    return F.array(*map(day, values)).cast("array<date>")
 
 
 def moment(value: date | datetime) -> Column:
     """A time literal; a date stands for the midnight that starts it."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"timestamp_ntz'{value.isoformat()}'")
 
 
 def date_of(time: Column | str) -> Column:

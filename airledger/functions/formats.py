@@ -72,10 +72,6 @@ def is_negative(number: Column) -> Column:
     return number.startswith("-") & number.rlike("[1-9]")
 
 
-def empty_to_null(text: Column) -> Column:
-    return F.when(text != "", text)
-
-
 def ascii_upper(text: Column) -> Column:
     """Raise ASCII letters only; ``upper`` would also fold accented and special letters."""
     return F.translate(text, ascii_lowercase, ascii_uppercase)

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from airledger.functions.calendar import day
 from airledger.merging.cdrs import insert_new_cdrs
-from airledger.merging.enrolments import upsert_enrolments
+from airledger.merging.enrolments import upsert_enrolments, upsert_with_tariffs
 from airledger.merging.outcome import MergeOutcome, log_merges
 from airledger.merging.subscribers import upsert_subscribers
-from airledger.merging.tariffs import upsert_tariffs
+from airledger.merging.tariffs import judge_tariffs, upsert_tariffs
 from airledger.operators.parallel import in_parallel
 from airledger.sources import tables
 from airledger.sources.failures import logged_transaction
@@ -59,19 +59,21 @@ def merge_staging(
     """Run and log the four merges. One that is rolled back does not hold up the others.
 
     With ``whole_staging`` there is one date, and all that staging holds counts as its batch,
-    leftovers included. Only the enrolments have to wait for another merge, that of the tariffs.
+    leftovers included.
     """
 
-    def merge(table: Table, **after: MergeOutcome) -> MergeOutcome:
-        staging, apply = MERGES[table]
-        return apply(tx, _batch(tx, staging, dates, whole_staging), dates, **after)
+    def batch(staging: Table) -> DataFrame:
+        return _batch(tx, staging, dates, whole_staging)
 
     def merge_plans() -> list[MergeOutcome]:
-        tariffs = merge(tables.TARIFFS)
-        return [tariffs, merge(tables.ENROLMENTS, tariffs=tariffs)]
+        change = judge_tariffs(tx.read(tables.TARIFFS), batch(tables.STAGED_TARIFFS), dates)
+        return upsert_with_tariffs(tx, batch(tables.STAGED_ENROLMENTS), dates, change)
 
     subscribers, plans, cdrs = in_parallel(
-        tx.spark, lambda: merge(tables.SUBSCRIBERS), merge_plans, lambda: merge(tables.CDRS)
+        tx.spark,
+        lambda: upsert_subscribers(tx, batch(tables.STAGED_SUBSCRIBERS), dates),
+        merge_plans,
+        lambda: insert_new_cdrs(tx, batch(tables.STAGED_CDRS), dates),
     )
     outcomes = [subscribers, *plans, cdrs]
     log_merges(tx, *outcomes)

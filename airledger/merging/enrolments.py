@@ -13,6 +13,7 @@ from airledger.functions.money import or_zero
 from airledger.functions.rules import first_that_applies
 from airledger.merging.history import INSERT, UPDATE, record_history
 from airledger.merging.outcome import MergeOutcome, count_by_date, settle_dates
+from airledger.merging.tariffs import PriceListChange, write_tariffs
 from airledger.operators.parallel import in_parallel
 from airledger.operators.skew import lookup
 from airledger.sources.scratch import materialize
@@ -20,19 +21,29 @@ from airledger.sources.tables import ENROLMENT_KEY, ENROLMENTS, STAGED_ENROLMENT
 from airledger.sources.warehouse import Transaction
 
 
+def upsert_with_tariffs(
+    tx: Transaction, staged: DataFrame, dates: list[date], change: PriceListChange
+) -> list[MergeOutcome]:
+    """Merge tariffs and enrolments side by side. A new plan counts only from its own date on."""
+    return in_parallel(
+        tx.spark,
+        partial(write_tariffs, tx, change),
+        partial(upsert_enrolments, tx, staged, dates, change.plans_since()),
+    )
+
+
 def upsert_enrolments(
-    tx: Transaction, staged: DataFrame, dates: list[date], tariffs: MergeOutcome | None = None
+    tx: Transaction, staged: DataFrame, dates: list[date], plans: DataFrame | None = None
 ) -> MergeOutcome:
     """Set the end date of every row that a record matches, and insert all unmatched records.
 
     A date is rolled back if two of its records match the same row, or if it would insert a plan
-    that the price list lacks. ``tariffs`` is the tariff merge of the same dates, if there was
-    one: a plan that it introduced counts only from its own date on.
+    that the price list lacks. ``plans`` may say since when the price list has each plan.
     """
     stored = tx.read(ENROLMENTS)
-    keys = materialize(
-        lookup(_deliveries(staged, stored), _plans_since(tx, tariffs), ["plan_id"])
-    )
+    if plans is None:
+        plans = tx.read(TARIFFS).select("plan_id", day(LONG_AGO).alias("plan_since"))
+    keys = materialize(lookup(_deliveries(staged, stored), plans, ["plan_id"], costly=True))
     standing, rolled_back = settle_dates(dates, partial(_faults, keys))
     sent = keys.select(*ENROLMENT_KEY, "is_stored", _sent_on(standing).alias("sent"))
     sent = sent.where(F.size("sent") > 0)
@@ -95,14 +106,6 @@ def _deliveries(staged: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _plans_since(tx: Transaction, tariffs: MergeOutcome | None) -> DataFrame:
-    plans = tx.read(TARIFFS).select("plan_id", day(LONG_AGO).alias("plan_since"))
-    if tariffs is None:
-        return plans
-    introduced = tariffs.touched.where("is_new").select("plan_id", "first_file_date")
-    return plans.union(introduced).groupBy("plan_id").agg(F.max("plan_since").alias("plan_since"))
-
-
 def _sent_on(dates: list[date]) -> Column:
     return F.filter("sent", lambda delivery: delivery["file_date"].isin(dates))
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.merging.cdrs import insert_cdrs_once, insert_new_cdrs
-from airledger.merging.enrolments import colliding_records, upsert_enrolments
+from airledger.merging.enrolments import colliding_records, upsert_with_tariffs
 from airledger.merging.outcome import MergeOutcome, log_merges, merge_action
 from airledger.merging.subscribers import upsert_subscribers, versions
 from airledger.merging.suspense import release_suspense
-from airledger.merging.tariffs import upsert_tariffs
+from airledger.merging.tariffs import judge_tariffs, upsert_tariffs
 from airledger.operators.parallel import in_parallel
 from airledger.operators.running import number_without_gaps
 from airledger.sources.dataset import AS_OF, Dataset
@@ -155,12 +155,12 @@ def _merge_subscribers(data: Dataset) -> tuple[Snapshot, MergeOutcome]:
 
 def _merge_enrolments(data: Dataset) -> tuple[Snapshot, MergeOutcome]:
     with data.open_warehouse(TARIFFS, ENROLMENTS).transaction() as tx:
-        tariffs, batch = in_parallel(
+        change, batch = in_parallel(
             data.spark,
-            lambda: upsert_tariffs(tx, *staged_batch(data, TARIFF_FEED)),
+            lambda: judge_tariffs(tx.read(TARIFFS), *staged_batch(data, TARIFF_FEED)),
             partial(staged_batch, data, *_ENROLMENT_FEEDS),
         )
-        outcome = upsert_enrolments(tx, *batch, tariffs)
+        tariffs, outcome = upsert_with_tariffs(tx, *batch, change)
         log_merges(tx, tariffs, outcome)
     return tx, outcome
 

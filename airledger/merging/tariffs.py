@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -14,64 +16,80 @@ from airledger.functions.rules import first_that_applies
 from airledger.merging.outcome import MergeOutcome, count_by_date, settle_dates
 from airledger.operators.parallel import in_parallel
 from airledger.quality.constraints import WIDTHS
-from airledger.sources.scratch import materialize
 from airledger.sources.tables import ALLOWANCES, STAGED_TARIFFS, TARIFF_DETAILS, TARIFFS
 from airledger.sources.warehouse import Transaction
 
 
-def upsert_tariffs(tx: Transaction, staged: DataFrame, dates: list[date]) -> MergeOutcome:
-    """Overwrite known plans, nulls included, and insert new ones.
+@dataclass(frozen=True)
+class PriceListChange:
+    """What staged tariffs would do to the ``stored`` price list. Nothing is written yet.
 
-    The touched rows also say on which dates they were first and last written.
+    Attributes:
+        accepted: The staged rows of the ``standing`` dates, which take effect.
+        rolled_back: For each other date, the reason.
     """
-    stored = tx.read(TARIFFS)
-    accepted, standing, rolled_back = accepted_tariffs(stored, staged, dates)
-    is_new = F.col("_stored").isNull()
-    overwritten = ~is_new | (F.col("last_file_date") > F.col("first_file_date"))
-    stamps = {
-        "is_new": is_new,
-        "created_at": F.when(is_new, midnight("first_file_date")).otherwise(F.col("created_at")),
-        "created_by": F.when(is_new, tx.user).otherwise(F.col("created_by")),
-        "updated_at": F.when(overwritten, midnight("last_file_date")),
-        "updated_by": F.when(overwritten, tx.user),
-    }
-    origins = stored.select("plan_id", "created_at", "created_by", F.lit(True).alias("_stored"))
 
-    def write() -> DataFrame:
-        merged = latest_tariffs(accepted).join(origins, "plan_id", "left").withColumns(stamps)
-        touched = materialize(merged.drop("_stored"))
-        if standing:
-            tx.upsert(TARIFFS, touched)
-        return touched
+    stored: DataFrame
+    accepted: DataFrame
+    standing: list[date]
+    rolled_back: Mapping[date, str]
+
+    def latest(self) -> DataFrame:
+        """Each written plan's last details, with its ``first_file_date`` and ``last_file_date``."""
+        return (
+            self.accepted.groupBy("plan_id")
+            .agg(
+                F.max_by(F.struct(*TARIFF_DETAILS), "file_date").alias("details"),
+                F.min("file_date").alias("first_file_date"),
+                F.max("file_date").alias("last_file_date"),
+            )
+            .select("plan_id", "details.*", "first_file_date", "last_file_date")
+        )
+
+    def plans_since(self) -> DataFrame:
+        """Every ``plan_id``, with the date from which the price list has it as ``plan_since``."""
+        stored = self.stored.select("plan_id", day(LONG_AGO))
+        listed = self.accepted.select("plan_id", "file_date").union(stored)
+        return listed.groupBy("plan_id").agg(F.min("file_date").alias("plan_since"))
 
-    touched, applied = in_parallel(tx.spark, write, partial(count_by_date, accepted, standing))
-    return MergeOutcome(TARIFFS, STAGED_TARIFFS, touched, applied, rolled_back)
+
+def upsert_tariffs(tx: Transaction, staged: DataFrame, dates: list[date]) -> MergeOutcome:
+    """Overwrite known plans, nulls included, and insert new ones."""
+    return write_tariffs(tx, judge_tariffs(tx.read(TARIFFS), staged, dates))
 
 
-def accepted_tariffs(
-    stored: DataFrame, staged: DataFrame, dates: list[date]
-) -> tuple[DataFrame, list[date], dict[date, str]]:
-    """The staged rows that take effect, their dates, and the other dates with their reasons.
+def judge_tariffs(stored: DataFrame, staged: DataFrame, dates: list[date]) -> PriceListChange:
+    """Find the dates that take effect, after rounding the allowances to whole units.
 
-    Allowances are rounded to whole units. A date is rolled back for a negative rate or allowance,
-    for an overlong name, or if two plans would share a name after it.
+    A date is rolled back for a negative rate or allowance, for an overlong name, or if two plans
+    would share a name after it.
     """
     rounded = staged.withColumns({name: F.round(name).cast("bigint") for name in ALLOWANCES})
     standing, rolled_back = settle_dates(dates, partial(_faults, stored, rounded))
-    return rounded.where(F.col("file_date").isin(standing)), standing, rolled_back
+    accepted = rounded.where(F.col("file_date").isin(standing))
+    return PriceListChange(stored, accepted, standing, rolled_back)
 
 
-def latest_tariffs(accepted: DataFrame) -> DataFrame:
-    """Each plan's last accepted details, with its ``first_file_date`` and ``last_file_date``."""
-    return (
-        accepted.groupBy("plan_id")
-        .agg(
-            F.max_by(F.struct(*TARIFF_DETAILS), "file_date").alias("details"),
-            F.min("file_date").alias("first_file_date"),
-            F.max("file_date").alias("last_file_date"),
+def write_tariffs(tx: Transaction, change: PriceListChange) -> MergeOutcome:
+    """Apply a change. The touched rows also say on which dates they were first and last written."""
+    is_new = F.col("_stored").isNull()
+    overwritten = ~is_new | (F.col("last_file_date") > F.col("first_file_date"))
+    stamps = {
+        "created_at": F.when(is_new, midnight("first_file_date")).otherwise(F.col("created_at")),
+        "created_by": F.when(is_new, tx.user).otherwise(F.col("created_by")),
+        "updated_at": F.when(overwritten, midnight("last_file_date")),
+        "updated_by": F.when(overwritten, tx.user),
+    }
+    origins = change.stored.selectExpr("plan_id", "created_at", "created_by", "true as _stored")
+    touched = change.latest().join(origins, "plan_id", "left").withColumns(stamps).drop("_stored")
+    applied = {}
+    if change.standing:
+        applied, _ = in_parallel(
+            tx.spark,
+            partial(count_by_date, change.accepted, change.standing),
+            partial(tx.upsert, TARIFFS, touched),
         )
-        .select("plan_id", "details.*", "first_file_date", "last_file_date")
-    )
+    return MergeOutcome(TARIFFS, STAGED_TARIFFS, touched, applied, change.rolled_back)
 
 
 def _faults(stored: DataFrame, staged: DataFrame, dates: list[date]) -> DataFrame:

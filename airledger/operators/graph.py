@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +19,22 @@ from airledger.operators.parallel import union_all
 from airledger.operators.skew import lookup
 from airledger.sources.scratch import materialize, materialize_counted, materialize_measured
 
+# A call graph is all but covered after so many steps; what then remains are a few long chains.
+LEVELS_BETWEEN_PRUNINGS = 16
+_EDGES_FOR_ONE_TASK = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node with an edge; a component is named after a member.
 
-    The graph is contracted until no edge is left. In each step every node moves to the node of
+    The graph is collapsed until no edge is left. In each step every node moves to the node of
     lowest rank that it is seen to be connected to. Ranks are hashed anew in each step, so that
     a chain of any length takes a logarithmic number of steps whatever the order of its ids.
     """
     edges, remaining = materialize_counted(edges.select("src", "dst").distinct())
     steps = []
     while remaining or not steps:
-        moves = materialize(_contract(edges, seed=len(steps)))
+        moves = materialize(_collapse(edges, seed=len(steps)))
         steps.append(moves)
         for end in ("src", "dst"):
             moved = lookup(edges, moves.withColumnRenamed("node", end), [end], "inner")
@@ -50,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _collapse(edges: DataFrame, seed: int) -> DataFrame:
     """Solve each Arrow batch of edges by itself, then give every node its best answer."""
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,12 +89,15 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(
+    edges: DataFrame, sources: DataFrame, prune_every: int = LEVELS_BETWEEN_PRUNINGS
+) -> DataFrame:
     """Breadth-first search from all ``sources`` (distinct ``node`` values), along edges both ways.
 
     Returns ``node``, ``hops`` and ``source`` for every node that can be reached, where ``source``
-    is the lowest source at that distance. The search goes on until nothing new is reached. A
-    neighbour that was reached before lies in the last two levels, so no other is read again.
+    is the lowest source at that distance. A neighbour that was reached before lies in the last two
+    levels, so no other is read again. A deep search drops its used edges from time to time, and
+    once their count shows that few are left, one task follows them to the end.
     """
     contacts = materialize(both_ways(edges).withColumnRenamed("src", "node"))
     frontier, found = materialize_counted(
@@ -97,6 +105,11 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     )
     levels = [frontier]
     while found:
+        if len(levels) % prune_every == 0:
+            reached = union_all(levels[-prune_every:]).select(F.col("node").alias("dst"))
+            contacts, left = materialize_counted(lookup(contacts, reached, ["dst"], "left_anti"))
+            if left <= _EDGES_FOR_ONE_TASK:
+                return union_all([*levels, _follow_to_the_end(contacts, frontier, len(levels))])
         offered = lookup(contacts, frontier, ["node"], "inner").select(
             F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops"), "source"
         )
@@ -110,6 +123,29 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return union_all(levels)
 
 
+def _follow_to_the_end(contacts: DataFrame, frontier: DataFrame, next_hops: int) -> DataFrame:
+    """The levels after ``frontier``, from the few ``contacts`` that lead to unreached nodes."""
+
+    def search(edges: pd.DataFrame) -> pd.DataFrame:
+        neighbours = edges.groupby("node")["dst"].agg(list).to_dict()
+        starts = edges[edges["starts"]]
+        level, reached, hops = dict(zip(starts["node"], starts["source"])), {}, next_hops
+        while level:
+            offers = [(source, to) for at, source in level.items() for to in neighbours.get(at, ())]
+            level = {to: source for source, to in sorted(offers, reverse=True) if to not in reached}
+            reached |= {node: (node, hops, source) for node, source in level.items()}
+            hops += 1
+        return pd.DataFrame(list(reached.values()), columns=["node", "hops", "source"])
+
+    starts = F.col("source").isNotNull().alias("starts")
+    return (
+        lookup(contacts, frontier, ["node"])
+        .select("node", "dst", starts, or_zero("source").alias("source"))
+        .groupBy()
+        .applyInPandas(search, "node bigint, hops int, source bigint")
+    )
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``node`` and ``score`` after a fixed number of iterations over edges with a ``weight``.
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airledger.functions.formats import DATE, MONEY, NUMBER, TIME, Format, empty_to_null
+from airledger.functions.formats import DATE, MONEY, NUMBER, TIME, Format
 from airledger.functions.rules import any_of
 from airledger.sources import tables
 from airledger.sources.tables import Table
@@ -29,7 +29,7 @@ class Field:
         problems = {"MISSING": text.isNull()} if self.required else {}
         if self.format:
             return problems | {"BAD_FORMAT": text.isNotNull() & ~self.format.fits(text)}
-        return problems | {"TOO_LONG": text.isNotNull() & (F.length(text) > self.width)}
+        return problems | {"TOO_LONG": F.expr(f"(length({self.name}) > {self.width}) is true")}
 
     def typed(self) -> Column:
         text = F.col(self.name)
@@ -68,7 +68,7 @@ class Feed:
         return F.concat(F.lit(f"{self.stem}_data_"), digits, F.lit(".csv"))
 
     def texts(self) -> list[Column]:
-        return [empty_to_null(F.col(name)).alias(name) for name in self.field_names]
+        return [F.expr(f"nullif({name}, '') as {name}") for name in self.field_names]
 
     def unreadable(self) -> Column:
         """Whether a required field is missing, or any field breaks its format or width."""

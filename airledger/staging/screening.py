@@ -175,11 +175,10 @@ def staged_rows(feed: Feed, screened: DataFrame) -> DataFrame:
 
 def _value(feed: Feed, name: str) -> Column:
     """A readable field in its staging type; numbers are rounded, halves away from zero."""
-    text, kind = F.col(name), feed.staging.columns[name]
-    if kind != "int":
-        return text.try_cast(kind)
-    rounded = text.try_cast("decimal(9,0)").cast(kind)
-    return F.when(text.contains("."), rounded).otherwise(text.try_cast(kind))
+    kind = feed.staging.columns[name]
+    plain = f"try_cast({name} as {kind})"
+    rounded = f"cast(try_cast({name} as decimal(9,0)) as int)"
+    return F.expr(f"if(contains({name}, '.'), {rounded}, {plain})" if kind == "int" else plain)
 
 
 def _outcome(rules: Mapping[str, Column]) -> Column:

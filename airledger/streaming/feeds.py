@@ -1,7 +1,7 @@
 """Loading feed files into the core tables as they land, without a stop in staging.
 
 Each stream remembers the file dates that it has taken, so a file that is delivered again changes
-nothing.
+nothing. A delivery must therefore appear whole, as it does when it is moved into the inbox.
 """
 
 from __future__ import annotations

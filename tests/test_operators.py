@@ -139,6 +139,17 @@ def test_the_nearest_source_wins_and_then_the_lowest(spark):
     assert values(reached, "node", "hops", "source") == expected
 
 
+@pytest.mark.parametrize("prune_every", [1, 3])
+def test_a_chain_of_thousands_is_followed_to_its_middle(spark, prune_every):
+    chain = spark.range(4000).selectExpr("id as src", "id + 1 as dst")
+    apart = spark.sql("SELECT 9000L AS src, 9001L AS dst")
+    ends = spark.sql("SELECT explode(array(4000L, 0L)) AS node")
+    reached = nearest_sources(chain.union(apart), ends, prune_every)
+    expected = [(node, *min((node, 0), (4000 - node, 4000))) for node in range(4001)]
+    assert values(reached, "node", "hops", "source") == expected
+    assert values(nearest_sources(apart, ends, prune_every), "node") == [0, 4000]
+
+
 def test_parallel_actions_do_not_share_their_job_properties(spark):
     both_have_set = Barrier(2)
 
