@@ -2,57 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.billing.accounts import priced_plans
-from airledger.functions.calendar import month_label, month_start
+from airledger.functions.calendar import date_of, month_label, month_start
 from airledger.functions.money import or_zero
-from airledger.operators.running import with_preceding
-from airledger.operators.skew import lookup
+from airledger.operators.running import earlier_rows, with_preceding
+from airledger.operators.skew import lookup, reusable
 from airledger.sources.scratch import materialize
 from airledger.sources.tables import CALL_TYPES
 
+_DAY = ["subscriber_msisdn", "call_type", "usage_date"]
+
 
 def exhausting_records(cdrs: DataFrame, enrolments: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Per number, month and service, the record that first takes usage above the allowance.
 
-    Allowances are those of the number's billing plan, in seconds, megabytes or messages.
+    Allowances are those of the number's billing plan, in seconds, megabytes or messages. Daily
+    totals show on which day that happens, so only the records of that day are put in order.
     """
     kind = F.col("call_type")
-    meter = ["subscriber_msisdn", "month", "call_type"]
     records = (
         cdrs.where(kind.isin(*CALL_TYPES))
-        .withColumn("month", month_start("call_start_time"))
+        .withColumn("usage_date", date_of("call_start_time"))
         .withColumn("units", F.when(kind == "SMS", 1).otherwise(or_zero("call_duration_sec")))
         .where(F.col("units") > 0)
-        .select(*meter, "call_start_time", "cdr_id", "units")
-    )
-    allowance = (
-        F.when(kind == "VOICE", F.col("voice_limit_minutes") * 60)
-        .when(kind == "DATA", F.col("data_limit_mb"))
-        .otherwise(F.col("sms_limit"))
-    )
-    exceeded = materialize(
-        records.groupBy(meter)
-        .agg(F.sum("units").alias("month_total"))
-        .join(priced_plans(enrolments, tariffs), "subscriber_msisdn")
-        .select(*meter, allowance.alias("allowance"), "month_total")
-        .where(F.col("month_total") > F.col("allowance"))
+        .select(*_DAY, "call_start_time", "cdr_id", "units")
     )
+    last_days = materialize(_exhausting_days(records, priced_plans(enrolments, tariffs)))
     metered = with_preceding(
-        lookup(records, exceeded, meter, "inner"),
-        meter,
+        reusable(lookup(records, last_days, _DAY, "inner")),
+        _DAY,
         ["call_start_time", "cdr_id"],
-        sums={"used": F.col("units")},
+        sums={"used_that_day": F.col("units")},
     )
-    left = F.col("allowance") - F.col("used")
-    return metered.where((left >= 0) & (F.col("units") > left)).select(
+    return metered.where(_goes_over(F.col("used_before") + F.col("used_that_day"))).select(
         "subscriber_msisdn",
-        month_label("month").alias("month"),
+        month_label("usage_date").alias("month"),
         "call_type",
         "allowance",
         "cdr_id",
         F.col("call_start_time").alias("exceeded_at"),
         "month_total",
     )
+
+
+def _exhausting_days(records: DataFrame, plans: DataFrame) -> DataFrame:
+    kind, units = F.col("call_type"), F.sum("units")
+    allowance = (
+        F.when(kind == "VOICE", F.col("voice_limit_minutes") * 60)
+        .when(kind == "DATA", F.col("data_limit_mb"))
+        .otherwise(F.col("sms_limit"))
+    )
+    meter = ["subscriber_msisdn", "call_type", "month"]
+    return (
+        records.groupBy(_DAY)
+        .agg(units.alias("units"))
+        .join(plans, "subscriber_msisdn")
+        .withColumns({"allowance": allowance, "month": month_start("usage_date")})
+        .withColumn("used_before", or_zero(units.over(earlier_rows(meter, ["usage_date"]))))
+        .withColumn("month_total", units.over(Window.partitionBy(meter)))
+        .where(_goes_over(F.col("used_before")))
+        .select(*_DAY, "allowance", "used_before", "month_total")
+    )
+
+
+def _goes_over(used: Column) -> Column:
+    return (used <= F.col("allowance")) & (used + F.col("units") > F.col("allowance"))

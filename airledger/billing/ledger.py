@@ -10,7 +10,7 @@ from airledger.functions.calendar import midnight
 from airledger.functions.money import AMOUNT, TOTAL, as_total, total
 from airledger.merging.history import INSERT, UPDATE
 from airledger.operators.running import with_preceding
-from airledger.operators.skew import lookup
+from airledger.operators.skew import lookup, reusable
 from airledger.sources.tables import INVOICE_DETAILS
 
 
@@ -95,7 +95,7 @@ def statements(invoices: DataFrame, payments: DataFrame) -> DataFrame:
         "subscriber_id", F.lit("PAYMENT"), "payment_id", "payment_date", -F.col("payment_amount")
     )
     entries = with_preceding(
-        bills.union(received).withColumn("undated", F.col("entry_time").isNull()),
+        reusable(bills.union(received)).withColumn("undated", F.col("entry_time").isNull()),
         ["subscriber_id"],
         ["undated", "entry_time", "entry_type", "entry_id"],
         sums={"earlier": F.lit(1), "carried": F.col("amount")},

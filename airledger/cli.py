@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -233,6 +234,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:35}{job.__doc__}")
         return
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("airledger").setLevel(logging.INFO)
     try:
         rows = given.method_to_run(Commands(build_session(), given))
     except (LoadFailed, PaymentRefused) as error:

@@ -6,6 +6,7 @@ did on the held-out rows. The model becomes the current one of its name in the s
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -93,6 +94,7 @@ def publish(
     with warehouse.transaction() as tx:
         tx.append_records(MODEL_LOG, [entry])
         tx.progress.setdefault(_CURRENT, {})[name] = folder
+    logging.getLogger(__name__).info("model %(model)s: %(measure)s is %(quality)s", entry)
     return scored
 
 

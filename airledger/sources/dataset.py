@@ -6,6 +6,7 @@ writes gets a new warehouse of its own, so the export itself is never changed.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 from functools import cached_property, partial
@@ -54,7 +55,9 @@ class Dataset:
     @cached_property
     def run_folder(self) -> str:
         """Where a job on this export puts what it writes."""
-        return new_run_folder(self.spark)
+        folder = new_run_folder(self.spark)
+        logging.getLogger(__name__).info("this job writes to %s", folder)
+        return folder
 
     def open_warehouse(self, *tables: Table) -> Warehouse:
         """A new warehouse in which ``tables`` start with the export's rows, the rest empty."""
