@@ -33,6 +33,8 @@ from airledger.sources.warehouse import Warehouse
 from airledger.staging.archive import ARCHIVE_LEDGER
 from airledger.staging.loader import LoadFailed, count_outcomes, stage_all, stage_feed
 from airledger.staging.rejects import QUARANTINE
+from airledger.streaming.feeds import DISPOSITIONS, follow_subscribers, ingest_cdrs
+from airledger.streaming.sink import catch_up
 
 
 def money(text: str) -> Decimal:
@@ -94,7 +96,7 @@ class Commands:
             if not self.warehouse.version and given.method_to_run not in starters:
                 raise SystemExit(f"there is no warehouse at {given.warehouse}")
         if "inbox" in given:
-            self.inbox = Inbox(spark, given.inbox, given.archive)
+            self.inbox = Inbox(spark, given.inbox, getattr(given, "archive", None))
         if "requests" in given:
             reader = spark.read.schema(tables.PAYMENT_REQUESTS.schema)
             self.requests = reader.parquet(given.requests)
@@ -139,6 +141,12 @@ class Commands:
         load = DailyLoad(self.warehouse, self.inbox, given.keep_staging, given.needs_tariffs)
         return self._imports(load.run())
 
+    def follow(self) -> DataFrame:
+        """Stream the subscriber and usage files that have landed straight into the core tables."""
+        catch_up(follow_subscribers(self.warehouse, self.inbox))
+        catch_up(ingest_cdrs(self.warehouse, self.inbox))
+        return self.warehouse.read(DISPOSITIONS).orderBy(F.desc("file_date"), "disposition")
+
     def release(self) -> DataFrame:
         """Store the suspended usage of numbers that the books know by now."""
         return release_suspense(self.warehouse)
@@ -212,6 +220,7 @@ _USAGE: dict[Callable[[Commands], DataFrame | None], str] = {
     Commands.stage: "warehouse inbox archive date --feed --clear-staging",
     Commands.merge: "warehouse date --only",
     Commands.load: "warehouse inbox archive --keep-staging --needs-tariffs",
+    Commands.follow: "warehouse inbox",
     Commands.release: "warehouse",
     Commands.bill: "warehouse date --skip-invoiced --whole-last-day",
     Commands.bill_number: "warehouse msisdn start end",

@@ -11,7 +11,7 @@ from airledger.sources.scratch import materialize
 from airledger.sources.tables import SUBSCRIBERS
 from airledger.sources.warehouse import Warehouse
 from airledger.staging.rejects import QUARANTINE, quarantine, quarantined
-from airledger.staging.screening import screen_cdrs, staged_rows
+from airledger.staging.screening import screen_cdrs_of_customers, staged_rows
 
 
 def release_suspense(warehouse: Warehouse) -> DataFrame:
@@ -23,9 +23,7 @@ def release_suspense(warehouse: Warehouse) -> DataFrame:
     suspended = F.col("outcome") == "UNKNOWN_SUBSCRIBER"
     with warehouse.transaction() as tx:
         waiting = quarantined(tx, CDR_FEED).where(suspended).drop("outcome")
-        named = waiting.select("file_date", F.col("subscriber_msisdn").alias("msisdn")).distinct()
-        known = named.join(tx.read(SUBSCRIBERS), "msisdn", "left_semi")
-        screened = materialize(screen_cdrs(waiting, known))
+        screened = materialize(screen_cdrs_of_customers(waiting, tx.read(SUBSCRIBERS)))
         others = tx.read(QUARANTINE).where(~suspended | (F.col("feed") != CDR_FEED.name))
         tx.replace(QUARANTINE, others)
         quarantine(tx, {CDR_FEED: screened})

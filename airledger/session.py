@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A write's row count and highest id come back as an event, which must not be dropped.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # The loads repeat many small plans; the default of 100 would compile each of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.

@@ -33,10 +33,10 @@ ARCHIVE_SUFFIX = "_Processed"
 class Inbox:
     """Reads, writes and archives the deliveries of one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, archive_folder: str):
+    def __init__(self, spark: SparkSession, folder: str, archive_folder: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.archive_folder = archive_folder.rstrip("/")
+        self.archive_folder = (archive_folder or f"{self.folder}/archive").rstrip("/")
         self._files = Files(spark)
 
     def dates(self, feeds: Iterable[Feed] = FEEDS) -> list[date]:

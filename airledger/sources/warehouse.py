@@ -5,7 +5,8 @@ and its notice. So every write goes to a new folder, and one small commit file t
 folders that make up each table. A job that stops before that file exists has changed nothing.
 Nothing is overwritten or deleted, so a running report is never disturbed by a load.
 
-A warehouse takes one writer at a time. A second one is refused when it tries to commit.
+A warehouse takes one writer at a time. Jobs and streams that share a ``Warehouse`` object take
+turns; any other second writer is refused when it tries to commit.
 """
 
 from __future__ import annotations
@@ -270,6 +271,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.user = user
         self.clock = clock
+        self._turn = RLock()
         self._files = Files(spark)
         commits = self._files.names(f"{self.root}/_commits")
         self._version = int(commits[-1].removesuffix(".json")) if commits else 0
@@ -277,9 +279,11 @@ class Warehouse:
     @property
     def version(self) -> int:
         """The number of commits so far."""
-        while self._files.exists(self._commit_path(self._version + 1)):
-            self._version += 1
-        return self._version
+        version = self._version
+        while self._files.exists(self._commit_path(version + 1)):
+            version += 1
+        self._version = version
+        return version
 
     def snapshot(self) -> Snapshot:
         """The present state. It stays as it is, whatever is committed later."""
@@ -291,13 +295,14 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the writes of the block when it ends, and none of them if it raises."""
-        version = self.version
-        tx = Transaction(self.spark, self.root, self._commit(version), self.user, self.clock())
-        yield tx
-        try:
-            self._files.publish_text(self._commit_path(version + 1), json.dumps(tx.as_commit()))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.root} changed during the transaction") from error
+        with self._turn:
+            version = self.version
+            tx = Transaction(self.spark, self.root, self._commit(version), self.user, self.clock())
+            yield tx
+            try:
+                self._files.publish_text(self._commit_path(version + 1), json.dumps(tx.as_commit()))
+            except FileExistsError as error:
+                raise ConcurrentWriteError(f"{self.root} changed during the transaction") from error
 
     def _commit(self, version: int) -> dict[str, Any]:
         return json.loads(self._files.read_text(self._commit_path(version))) if version else {}

@@ -133,6 +133,12 @@ def screen_cdrs(records: DataFrame, subscribers: DataFrame) -> DataFrame:
     return _with_subscriber(records, subscribers).select(*records.columns, _outcome(rules))
 
 
+def screen_cdrs_of_customers(records: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Like ``screen_cdrs``, but any row of the subscriber table may be named on any date."""
+    named = records.select("file_date", F.col("subscriber_msisdn").alias("msisdn")).distinct()
+    return screen_cdrs(records, named.join(subscribers, "msisdn", "left_semi"))
+
+
 def screen(feed: Feed, records: DataFrame, staged: Mapping[Feed, DataFrame]) -> DataFrame:
     """Screen any feed; ``staged`` holds the staged rows of the feeds that it depends on."""
     if feed is SUBSCRIBER_FEED:

@@ -21,10 +21,16 @@ from airledger.operators.parallel import in_parallel
 from airledger.sources.feeds import CDR_FEED, SUBSCRIBER_FEED, Feed
 from airledger.sources.inbox import Inbox, positioned
 from airledger.sources.scratch import materialize
-from airledger.sources.tables import Table
+from airledger.sources.tables import SUBSCRIBERS, Table
 from airledger.sources.warehouse import Transaction, Warehouse
 from airledger.staging.rejects import log_rejects, quarantine
-from airledger.staging.screening import STAGED, screen_cdrs, screen_subscribers, staged_rows
+from airledger.staging.screening import (
+    STAGED,
+    screen_cdrs,
+    screen_cdrs_of_customers,
+    screen_subscribers,
+    staged_rows,
+)
 from airledger.streaming.sink import into_warehouse
 
 DISPOSITIONS = Table(
@@ -38,19 +44,26 @@ LISTINGS = Table(
 Counts = dict[tuple[date, str], int]
 
 
-def ingest_cdrs(warehouse: Warehouse, inbox: Inbox, subscribers: DataFrame) -> DataStreamWriter:
+def ingest_cdrs(
+    warehouse: Warehouse, inbox: Inbox, listed: DataFrame | None = None
+) -> DataStreamWriter:
     """Screen usage files and add their new records, keeping count of what became of each line.
 
-    ``subscribers`` lists the ``msisdn`` that each ``file_date`` may name. Files must land in date
-    order; no record is too late.
+    A record may name any number of the subscriber table, unless ``listed`` gives the ``msisdn``
+    values for each ``file_date``. Files must land in date order; no record is too late.
     """
 
+    def screen(records: DataFrame) -> DataFrame:
+        if listed is None:
+            return screen_cdrs_of_customers(records, warehouse.read(SUBSCRIBERS))
+        return screen_cdrs(records, listed)
+
     def merge(tx: Transaction, staged: DataFrame, counts: Counts) -> MergeOutcome:
         outcome = insert_new_cdrs(tx, staged, _dates(counts))
         tx.append_records(DISPOSITIONS, _dispositions(counts, outcome))
         return outcome
 
-    return _load(warehouse, inbox, CDR_FEED, partial(screen_cdrs, subscribers=subscribers), merge)
+    return _load(warehouse, inbox, CDR_FEED, screen, merge)
 
 
 def follow_subscribers(warehouse: Warehouse, inbox: Inbox) -> DataStreamWriter:

@@ -153,7 +153,7 @@ def _land_files(
     newest_first: bool = False,
 ) -> None:
     sender = data.open_inbox([feed])
-    inbox = Inbox(data.spark, f"{data.run_folder}/watched", sender.archive_folder)
+    inbox = Inbox(data.spark, f"{data.run_folder}/watched")
     names = sorted(map(feed.file_name, sender.dates()), reverse=newest_first)
     half = len(names) // 2
     for part in (names[:half], names[half:]):

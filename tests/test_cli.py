@@ -9,8 +9,9 @@ import pytest
 
 from airledger.catalog import jobs
 from airledger.cli import main
+from tests.support import rows
 from tests.support.exports import write_export
-from tests.support.rows import DAY_1, deliver_day, invoice
+from tests.support.rows import ANN, BEN, DAY_1, deliver_day
 
 
 def run(*arguments):
@@ -39,8 +40,37 @@ def test_from_files_to_revenue(spark, inbox, tmp_path, capsys):
         run("init", books, tmp_path / "end")
 
 
+def test_the_other_commands_reach_their_jobs(stocked, inbox, tmp_path, capsys):
+    books = stocked(
+        subscribers=[rows.subscriber(1, ANN), rows.subscriber(2, BEN, "TERMINATED")],
+        tariff_plans=[rows.tariff(), rows.tariff(2, valid_to="2025-02-01")],
+        subscriber_plans=[rows.enrolment(1, ANN)],
+        cdrs=[rows.cdr(1, "2025-05-05"), rows.cdr(2, "2025-05-05")],
+        invoices=[rows.invoice(1, 1, 10)],
+    ).root
+    requests = [rows.payment_request(1, 1, 3)]
+    export = write_export(tmp_path / "export", {"payment_requests": requests})
+    deliver_day(inbox, DAY_1)
+    expectations = [
+        ("follow", [inbox.folder], "INSERTED"),
+        ("bill-number", [ANN, "2025-06-01", "2025-06-02"], "2025-06-16"),
+        ("book", [f"{export}/payment_requests.parquet"], "PARTIALLY_PAID"),
+        ("mark-overdue", ["2025-06-15"], "OVERDUE"),
+        ("remind", ["2025-06-15"], "R7.00 is overdue"),
+        ("purge", [], BEN),
+        ("retire", ["2025-06-30"], "Plan 2"),
+        ("remove-copies", [], "2025-05-05"),
+        ("compact", ["cdrs", "--months", "2025-05"], "2025-05-05"),
+        ("archive-usage", [], "2025-05-05"),
+        ("show", ["cdr_history"], "DELETE"),
+    ]
+    for command, arguments, shown in expectations:
+        run(command, books, *arguments)
+        assert shown in capsys.readouterr().out, command
+
+
 def test_a_job_takes_its_parameters(spark, tmp_path):
-    export = write_export(tmp_path / "export", {"invoices": [invoice(1, 1, 10)]})
+    export = write_export(tmp_path / "export", {"invoices": [rows.invoice(1, 1, 10)]})
     output = str(tmp_path / "output")
     run("run", "debt_age_analysis", export, "--set", "as_of=2025-06-19", "--output", output)
     assert spark.read.parquet(output).first().max_age == 5

@@ -53,10 +53,10 @@ def stumble_through(stop_in):
     return run
 
 
-def test_a_usage_file_is_ingested_once(spark, warehouse, inbox, stumble_through):
-    known = spark.createDataFrame([(DAY_1, ANN)], "file_date date, msisdn string")
+def test_a_usage_file_is_ingested_once(stocked, inbox, stumble_through):
+    warehouse = stocked(subscribers=[rows.subscriber(1, ANN)])
     deliver(inbox, CDR_FEED, DAY_1, f"{ANN},SMS,2025-06-01 10:00:00", f"{ANN},SMS")
-    stumble_through(feeds.ingest_cdrs(warehouse, inbox, known))
+    stumble_through(feeds.ingest_cdrs(warehouse, inbox))
     written = (CDRS, tables.CDR_HISTORY, tables.IMPORT_LOG, tables.ERROR_LOG, QUARANTINE)
     assert [warehouse.read(table).count() for table in written] == [1] * 5
     dispositions = values(warehouse.read(feeds.DISPOSITIONS), "disposition")
@@ -100,6 +100,13 @@ def test_minutes_are_rounded_per_month_and_the_limit_alerts_once(stocked, source
     assert values(books.read(alerts.USAGE_ALERTS), "period_start") == [datetime(2025, 6, 1)]
 
 
+def test_streams_on_one_warehouse_take_turns(warehouse, source):
+    cdrs = source(CDRS)
+    cdrs.land(cdr(1, "2025-06-01", "DATA"))
+    catch_up(*[job(warehouse, cdrs.stream) for job in (usage.total_by_hour, usage.join_sessions)])
+    assert [warehouse.read(t).count() for t in (usage.HOURLY_USAGE, usage.SESSIONS)] == [1, 1]
+
+
 def test_late_records_are_set_aside_whole(spark, warehouse, source, tmp_path):
     cdrs, folder = source(CDRS), str(tmp_path / "late")
     stamps = [None, "2025-06-03 00:00:00", "2025-06-03 00:00:01"]
