@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.skew import is_small
+from airledger.operators.skew import broadcast_limit, is_small
 from airledger.sources.scratch import materialize
 
-_WORDS_PER_GROUP = 8192
+# Bitmaps are sized so that this many groups, four months of days, fill the broadcast threshold.
+_USUAL_GROUPS = 128
 
 
 def bit_at(place: Column) -> Column:
@@ -27,10 +28,11 @@ def possibly_among(
     and is never null. A bitmap has a fixed size, so a group with very many keys lets all of its
     rows pass without spoiling the others. If the bitmaps are too large to broadcast, all rows pass.
     """
-    if is_small(rows):
+    words = broadcast_limit(rows.sparkSession) // 8 // _USUAL_GROUPS
+    if words < 1 or is_small(rows):
         return rows
     fingerprint = F.xxhash64(*keys)
-    word, bit = F.pmod(fingerprint, _WORDS_PER_GROUP), bit_at(F.shiftrightunsigned(fingerprint, 58))
+    word, bit = F.pmod(fingerprint, words), bit_at(F.shiftrightunsigned(fingerprint, 58))
     bitmaps = materialize(
         wanted.groupBy(group.alias("_group"), word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     )
