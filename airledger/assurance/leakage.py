@@ -17,7 +17,7 @@ from airledger.functions.rules import first_that_applies
 from airledger.operators.intervals import months_in
 from airledger.reports.usage import monthly_usage
 from airledger.sources import tables
-from airledger.sources.tables import CALL_TYPES, Table, month_of
+from airledger.sources.tables import CALL_TYPES, Split, Table
 from airledger.sources.warehouse import Warehouse
 
 RATED_MONTHS = Table(
@@ -30,7 +30,7 @@ RATED_MONTHS = Table(
         "invoiced_amount": TOTAL,
         "difference": TOTAL,
     },
-    split_by={"billing_month": month_of("billing_period_start")},
+    split_by={"billing_month": Split("billing_period_start")},
 )
 
 # A bill and the network's cost are far apart if the gap is above this and above half the larger.

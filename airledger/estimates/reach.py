@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.calendar import date_of
 from airledger.functions.money import or_zero
-from airledger.sources.tables import CDRS, Table, month_of
+from airledger.sources.tables import CDRS, Split, Table
 from airledger.sources.warehouse import Warehouse
 
 # A sketch has 2 ** 14 buckets: at most 16 KB, for a standard error of 0.8 percent.
@@ -18,7 +18,7 @@ SKETCH_BITS = 14
 DAILY_ACTIVITY = Table(
     "daily_activity",
     {"usage_date": "date", "records": "bigint", "numbers": "binary"},
-    split_by={"usage_month": month_of("usage_date")},
+    split_by={"usage_month": Split("usage_date")},
 )
 
 

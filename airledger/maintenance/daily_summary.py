@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airledger.functions.calendar import LONG_AGO, date_of, moment, month_start
 from airledger.functions.money import total, whole_total
 from airledger.functions.rules import first_that_applies
-from airledger.sources.tables import CDRS, Table, month_of
+from airledger.sources.tables import CDRS, Split, Table
 from airledger.sources.warehouse import Snapshot, Warehouse
 
 DAILY_USAGE = Table(
@@ -25,7 +25,7 @@ DAILY_USAGE = Table(
         "first_refresh": "int",
         "last_refresh": "int",
     },
-    split_by={"usage_month": month_of("usage_date")},
+    split_by={"usage_month": Split("usage_date")},
 )
 
 _NEVER_REFRESHED = {"refreshes": 0, "top_id": None, "loaded_before": LONG_AGO.isoformat()}

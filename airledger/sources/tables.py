@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 # The values that the core tables allow in their coded columns.
@@ -15,6 +15,28 @@ NOTICE_STATUSES = ("SENT", "READ", "FAILED")
 NOTICE_CHANNELS = ("SMS", "EMAIL", "APP")
 
 
+@dataclass(frozen=True)
+class Split:
+    """A folder for each ``month`` or ``day`` of a date or time column. All results are SQL."""
+
+    column: str
+    unit: str = "month"
+
+    @property
+    def label(self) -> str:
+        pattern = "yyyy-MM" if self.unit == "month" else "yyyy-MM-dd"
+        return f"date_format(cast({self.column} as date), '{pattern}')"
+
+    def holds(self, labels: Iterable[str]) -> str:
+        """Whether a row belongs to one of these folders, as ranges that a scan can use."""
+        length = f"interval 1 {self.unit}"
+        ranges = [
+            f"{self.column} >= date'{label}' and {self.column} < date'{label}' + {length}"
+            for label in labels
+        ]
+        return " or ".join(ranges) or "false"
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name and columns, and what a write fills in.
@@ -24,7 +46,7 @@ class Table:
         generated_id: The column that is given new ids when rows arrive without it.
         stamped: Time columns that are given the time of the write when rows arrive without them.
         defaults: Values for other columns that rows arrive without. An explicit null stays null.
-        split_by: SQL expression by folder name. Reads and writes can be limited to some values
+        split_by: The levels of folders, by name. Reads and writes can be limited to some labels
             of the first one, which are called the table's partitions.
         searched_by: The columns that single rows are looked for by, if not the first one.
     """
@@ -34,7 +56,7 @@ class Table:
     generated_id: str | None = None
     stamped: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
-    split_by: Mapping[str, str] = field(default_factory=dict)
+    split_by: Mapping[str, Split] = field(default_factory=dict)
     searched_by: tuple[str, ...] = ()
 
     @property
@@ -48,23 +70,13 @@ class Table:
 
     @property
     def folder_columns(self) -> list[str]:
-        return [f"{sql} as {name}" for name, sql in self.split_by.items()]
+        return [f"{split.label} as {name}" for name, split in self.split_by.items()]
 
     @property
-    def partition_expression(self) -> str:
+    def partitioning(self) -> Split:
         return next(iter(self.split_by.values()))
 
 
-def month_of(column: str) -> str:
-    """The SQL expression that splits a table by the calendar month of a date or time column."""
-    return f"date_format(cast({column} as date), 'yyyy-MM')"
-
-
-def day_of(column: str) -> str:
-    """The SQL expression that splits a table by the day of a date or time column."""
-    return f"cast(cast({column} as date) as string)"
-
-
 SUBSCRIBER_DETAILS = {
     "first_name": "string",
     "last_name": "string",
@@ -123,7 +135,7 @@ CDR_KEY = ["subscriber_msisdn", "call_type", "call_start_time", "call_end_time"]
 
 _CREATED = {"created_at": "timestamp_ntz", "created_by": "string"}
 _AUDIT = {**_CREATED, "updated_at": "timestamp_ntz", "updated_by": "string"}
-_BY_CALL_MONTH = {"call_month": month_of("call_start_time")}
+_BY_CALL_MONTH = {"call_month": Split("call_start_time")}
 
 SUBSCRIBERS = Table(
     "subscribers",
@@ -160,7 +172,7 @@ INVOICES = Table(
     {"invoice_id": "bigint", **INVOICE_DETAILS, **_AUDIT},
     generated_id="invoice_id",
     stamped=("generated_date", "created_at"),
-    split_by={"billing_month": month_of("billing_period_start")},
+    split_by={"billing_month": Split("billing_period_start")},
 )
 PAYMENTS = Table(
     "payments",
@@ -188,13 +200,13 @@ CORE_TABLES = (SUBSCRIBERS, TARIFFS, ENROLMENTS, CDRS, INVOICES, PAYMENTS, NOTIF
 PAYMENT_REQUESTS = Table("payment_requests", {"request_no": "bigint", **PAYMENT_DETAILS})
 
 
-def _staging(name: str, columns: Mapping[str, str], **split_by: str) -> Table:
+def _staging(name: str, columns: Mapping[str, str], **split_by: Split) -> Table:
     lineage = {"source_file_name": "string", "file_date": "date", "load_timestamp": "timestamp_ntz"}
     return Table(
         name,
         {**columns, **lineage},
         stamped=("load_timestamp",),
-        split_by={"load_date": day_of("file_date"), **split_by},
+        split_by={"load_date": Split("file_date", "day"), **split_by},
     )
 
 

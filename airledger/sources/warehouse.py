@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.calendar import moment
+from airledger.functions.calendar import date_of, moment
 from airledger.sources.files import Files
 from airledger.sources.scratch import UNMARKED, materialize_measured
 from airledger.sources.tables import Table
@@ -78,9 +78,9 @@ class Snapshot:
             return self._read_folders(table, folders)
         rows = self.spark.read.schema(table.schema).parquet(contents.adopted)
         if partitions is not None:
-            rows = rows.where(F.expr(table.partition_expression).isin(list(partitions)))
+            rows = rows.where(table.partitioning.holds(partitions))
         if contents.superseded:
-            rows = rows.where(~F.expr(table.partition_expression).isin(contents.superseded))
+            rows = rows.where(~F.expr(table.partitioning.holds(contents.superseded)))
         rows = rows.select(*table.columns)
         return rows.union(self._read_folders(table, folders)) if folders else rows
 
@@ -205,7 +205,9 @@ class Transaction(Snapshot):
         """The partitions (days or months) that ``rows`` fall into; None for an unsplit table."""
         if not table.split_by:
             return None
-        return [row[0] for row in rows.selectExpr(table.partition_expression).distinct().collect()]
+        split = table.partitioning
+        dates = rows.select(date_of(split.column).alias(split.column)).distinct()
+        return sorted({label for (label,) in dates.selectExpr(split.label).collect()})
 
     def as_commit(self) -> dict[str, Any]:
         tables = {name: asdict(contents) for name, contents in sorted(self._tables.items())}

@@ -14,7 +14,7 @@ from airledger.functions.messages import fraud_message
 from airledger.operators.parallel import in_parallel
 from airledger.operators.skew import lookup
 from airledger.sources.scratch import materialize
-from airledger.sources.tables import Table, month_of
+from airledger.sources.tables import Split, Table
 from airledger.sources.warehouse import Transaction, Warehouse
 from airledger.streaming.sink import into_warehouse
 
@@ -37,7 +37,7 @@ DIALLED = Table(
         "destination_number": "string",
         "calls": "bigint",
     },
-    split_by={"slot_month": month_of("slot")},
+    split_by={"slot_month": Split("slot")},
 )
 CALL_BURSTS = Table(
     "call_bursts",

@@ -13,7 +13,7 @@ from airledger.merging.history import INSERT
 from airledger.operators.running import with_sums_ahead
 from airledger.operators.skew import lookup
 from airledger.sources.scratch import materialize_measured
-from airledger.sources.tables import INVOICES, PAYMENT_HISTORY, Table, month_of
+from airledger.sources.tables import INVOICES, PAYMENT_HISTORY, Split, Table
 from airledger.sources.warehouse import Snapshot, Transaction, Warehouse
 from airledger.streaming.sink import into_warehouse
 
@@ -22,7 +22,7 @@ RECEIPT_WITHIN_MINUTES = 60
 RECEIPTS_SEEN = Table(
     "receipts_seen",
     {"subscriber_id": "bigint", "sent_date": "timestamp_ntz", "status": "string"},
-    split_by={"sent_month": month_of("sent_date")},
+    split_by={"sent_month": Split("sent_date")},
 )
 UNCONFIRMED = Table(
     "unconfirmed_payments",
@@ -32,7 +32,7 @@ UNCONFIRMED = Table(
         "created_at": "timestamp_ntz",
         "failed_notices": "bigint",
     },
-    split_by={"booking_month": month_of("created_at")},
+    split_by={"booking_month": Split("created_at")},
 )
 
 

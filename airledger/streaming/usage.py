@@ -23,7 +23,7 @@ from airledger.operators.intervals import join_spans
 from airledger.operators.parallel import in_parallel
 from airledger.reports.usage import monthly_usage
 from airledger.sources.scratch import materialize, materialize_measured
-from airledger.sources.tables import ENROLMENTS, TARIFFS, Table, month_of
+from airledger.sources.tables import ENROLMENTS, TARIFFS, Split, Table
 from airledger.sources.warehouse import Transaction, Warehouse
 from airledger.streaming.alerts import raise_once
 from airledger.streaming.sink import checkpointed, into_warehouse
@@ -53,7 +53,7 @@ RUNNING_CHARGES = Table(
         "charge": AMOUNT,
         "over_limit": "boolean",
     },
-    split_by={"charge_month": month_of("month")},
+    split_by={"charge_month": Split("month")},
 )
 SESSIONS = Table(
     "data_sessions",
@@ -64,7 +64,7 @@ SESSIONS = Table(
         "records": "bigint",
         "data_mb": "bigint",
     },
-    split_by={"last_month": month_of("last_start")},
+    split_by={"last_month": Split("last_start")},
 )
 
 

@@ -9,6 +9,7 @@ import pytest
 from airledger.billing.usage import Period, read_usage, usage_per_number
 from airledger.catalog import jobs
 from airledger.sources.tables import CDRS
+from tests.support.compare import values
 from tests.support.exports import given_export
 from tests.support.rows import JUNE, cdr
 
@@ -35,6 +36,13 @@ def test_billing_reads_four_columns_of_one_month(warehouse, frame, plan_of):
     assert "partial_sum" in plan
 
 
+def test_a_month_of_an_unsplit_export_is_filtered_in_the_scan(stocked, plan_of):
+    starts = ["2025-04-30 23:59:59.999999", "2025-05-01", "2025-05-31 23:59:59.9", "2025-06-01"]
+    may = stocked(cdrs=[cdr(*row) for row in enumerate(starts)]).read(CDRS, ["2025-05"])
+    assert values(may, "cdr_id") == [1, 2]
+    assert re.search("PushedFilters: .*LessThan.call_start_time,2025-06-01", plan_of(may))
+
+
 @pytest.mark.parametrize(
     "name",
     [
