@@ -80,6 +80,7 @@ _ARGUMENTS = {
     "--clear-staging": {"action": "store_true", "help": "empty staging before all four feeds"},
     "--keep-staging": {"action": "store_true", "help": "retry the rows that a rollback left"},
     "--needs-tariffs": {"action": "store_true", "help": "fail a date without a price list"},
+    "--usage-once": {"action": "store_true", "help": "store no usage key twice, roll none back"},
     "--skip-invoiced": {"action": "store_true", "help": "bill nobody twice for the month"},
     "--whole-last-day": {"action": "store_true", "help": "also bill the month's last day"},
 }
@@ -138,8 +139,8 @@ class Commands:
     def load(self) -> DataFrame:
         """Stage and merge all waiting dates, finishing first what an earlier run left open."""
         given = self.given
-        load = DailyLoad(self.warehouse, self.inbox, given.keep_staging, given.needs_tariffs)
-        return self._imports(load.run())
+        options = (given.keep_staging, given.needs_tariffs, given.usage_once)
+        return self._imports(DailyLoad(self.warehouse, self.inbox, *options).run())
 
     def follow(self) -> DataFrame:
         """Stream the subscriber and usage files that have landed straight into the core tables."""
@@ -219,7 +220,7 @@ _USAGE: dict[Callable[[Commands], DataFrame | None], str] = {
     Commands.show: "warehouse table",
     Commands.stage: "warehouse inbox archive date --feed --clear-staging",
     Commands.merge: "warehouse date --only",
-    Commands.load: "warehouse inbox archive --keep-staging --needs-tariffs",
+    Commands.load: "warehouse inbox archive --keep-staging --needs-tariffs --usage-once",
     Commands.follow: "warehouse inbox",
     Commands.release: "warehouse",
     Commands.bill: "warehouse date --skip-invoiced --whole-last-day",

@@ -16,7 +16,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from airledger.sources.scratch import materialize_measured
@@ -121,7 +121,7 @@ def _apply(path: str, rows: DataFrame) -> DataFrame:
     return predicted.select(*rows.columns, value.alias("score")).drop("features")
 
 
-def _with_label_summary(examples: DataFrame) -> tuple[DataFrame, tuple]:
+def _with_label_summary(examples: DataFrame) -> tuple[DataFrame, Row]:
     label = F.col("label").cast("double")
     training, held_out = F.when(~F.col("held_out"), label), F.when(F.col("held_out"), label)
     summary = F.struct(

@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from airledger.functions.calendar import day
-from airledger.merging.cdrs import insert_new_cdrs
+from airledger.merging.cdrs import insert_cdrs_once, insert_new_cdrs
 from airledger.merging.enrolments import upsert_enrolments, upsert_with_tariffs
-from airledger.merging.outcome import MergeOutcome, log_merges
+from airledger.merging.outcome import MergeOutcome, count_by_date, log_merges
 from airledger.merging.subscribers import upsert_subscribers
 from airledger.merging.tariffs import judge_tariffs, upsert_tariffs
 from airledger.operators.parallel import in_parallel
@@ -54,12 +54,12 @@ def load_core_table(warehouse: Warehouse, table: Table, run_date: date) -> Merge
 
 
 def merge_staging(
-    tx: Transaction, dates: list[date], whole_staging: bool = False
+    tx: Transaction, dates: list[date], whole_staging: bool = False, usage_once: bool = False
 ) -> dict[date, DateTotal]:
     """Run and log the four merges. One that is rolled back does not hold up the others.
 
     With ``whole_staging`` there is one date, and all that staging holds counts as its batch,
-    leftovers included.
+    leftovers included. With ``usage_once`` the usage is merged by ``insert_cdrs_once``.
     """
 
     def batch(staging: Table) -> DataFrame:
@@ -69,11 +69,17 @@ def merge_staging(
         change = judge_tariffs(tx.read(tables.TARIFFS), batch(tables.STAGED_TARIFFS), dates)
         return upsert_with_tariffs(tx, batch(tables.STAGED_ENROLMENTS), dates, change)
 
+    def merge_usage() -> MergeOutcome:
+        if not usage_once:
+            return insert_new_cdrs(tx, batch(tables.STAGED_CDRS), dates)
+        new = insert_cdrs_once(tx, batch(tables.STAGED_CDRS))
+        return MergeOutcome(tables.CDRS, tables.STAGED_CDRS, new, count_by_date(new, dates), {})
+
     subscribers, plans, cdrs = in_parallel(
         tx.spark,
         lambda: upsert_subscribers(tx, batch(tables.STAGED_SUBSCRIBERS), dates),
         merge_plans,
-        lambda: insert_new_cdrs(tx, batch(tables.STAGED_CDRS), dates),
+        merge_usage,
     )
     outcomes = [subscribers, *plans, cdrs]
     log_merges(tx, *outcomes)

@@ -34,6 +34,8 @@ class DailyLoad:
         keep_staging: Do not clear staging before a date, so that the rows left by a rolled-back
             merge are tried again with it. Dates are then loaded one at a time.
         needs_tariffs: Fail a date whose tariff file has no readable record, merging nothing.
+        usage_once: Never store a usage key twice, and quarantine a record with a negative cost
+            instead of rolling back its date.
         dates_per_batch: How many dates of a backlog are loaded in one pass.
     """
 
@@ -41,6 +43,7 @@ class DailyLoad:
     inbox: Inbox
     keep_staging: bool = False
     needs_tariffs: bool = False
+    usage_once: bool = False
     dates_per_batch: int = 31
 
     def run(self, through: date = date.max) -> list[date]:
@@ -93,7 +96,8 @@ class DailyLoad:
         """Merge the staged dates into the core tables."""
         if dates := self._dates_in(STAGED):
             with logged_transaction(self.warehouse, "core_load") as tx:
-                for on, total in merge_staging(tx, dates, self.keep_staging).items():
+                totals = merge_staging(tx, dates, self.keep_staging, self.usage_once)
+                for on, total in totals.items():
                     _entry(tx, on).update(state=MERGED, total=total)
 
     def close(self, through: date = date.max) -> None:

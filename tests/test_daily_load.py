@@ -49,6 +49,15 @@ def test_a_rolled_back_merge_is_logged_and_does_not_hold_up_the_others(warehouse
     assert errors == [("CALL_DETAIL_RECORD", "NEGATIVE_COST")]
 
 
+def test_a_bad_usage_record_can_be_quarantined_instead(warehouse, inbox):
+    deliver_day(inbox, DAY_1)
+    deliver(inbox, CDR_FEED, DAY_1, *[f"{ANN},SMS,2025-06-01 10:00:00,,,,{n}" for n in (1, 1, -1)])
+    DailyLoad(warehouse, inbox, usage_once=True).run()
+    assert counts(warehouse, tables.CDRS, tables.ERROR_LOG, tables.STAGED_CDRS) == [1, 0, 0]
+    assert ("STAGING_CDR", 1) in values(warehouse.read(tables.IMPORT_LOG), "source", "record_count")
+    assert values(quarantined(warehouse.snapshot(), CDR_FEED), "outcome") == ["NEGATIVE_COST"]
+
+
 def test_a_load_that_stops_in_every_step_still_applies_each_file_once(warehouse, inbox, stop_in):
     for on in (DAY_1, DAY_2):
         deliver_day(inbox, on)
