@@ -31,7 +31,13 @@ from airledger.sources.feeds import FEEDS
 from airledger.sources.inbox import Inbox
 from airledger.sources.warehouse import Warehouse
 from airledger.staging.archive import ARCHIVE_LEDGER
-from airledger.staging.loader import LoadFailed, count_outcomes, stage_all, stage_feed
+from airledger.staging.loader import (
+    LoadFailed,
+    count_outcomes,
+    empty_staging,
+    stage_all,
+    stage_feed,
+)
 from airledger.staging.rejects import QUARANTINE
 from airledger.streaming.feeds import DISPOSITIONS, follow_subscribers, ingest_cdrs
 from airledger.streaming.sink import catch_up
@@ -136,6 +142,10 @@ class Commands:
             load_core(self.warehouse, self.given.date)
         return self._imports([self.given.date])
 
+    def empty_staging(self) -> None:
+        """Give up whatever staging holds."""
+        empty_staging(self.warehouse)
+
     def load(self) -> DataFrame:
         """Stage and merge all waiting dates, finishing first what an earlier run left open."""
         given = self.given
@@ -220,6 +230,7 @@ _USAGE: dict[Callable[[Commands], DataFrame | None], str] = {
     Commands.show: "warehouse table",
     Commands.stage: "warehouse inbox archive date --feed --clear-staging",
     Commands.merge: "warehouse date --only",
+    Commands.empty_staging: "warehouse",
     Commands.load: "warehouse inbox archive --keep-staging --needs-tariffs --usage-once",
     Commands.follow: "warehouse inbox",
     Commands.release: "warehouse",

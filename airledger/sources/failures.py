@@ -8,10 +8,19 @@ from contextlib import contextmanager
 from airledger.sources.tables import ERROR_LOG
 from airledger.sources.warehouse import ConcurrentWriteError, Transaction, Warehouse
 
+# What the error log names as affected when each process fails.
+_AFFECTED = {
+    "staging": "ALL_STAGING_TABLES",
+    "core_load": "ALL_CORE_TABLES",
+    "billing": "INVOICE",
+    "payments": "PAYMENT",
+}
+
 
 @contextmanager
 def logged_transaction(warehouse: Warehouse, process: str) -> Iterator[Transaction]:
     """A transaction that, if it fails, commits only an error log entry and raises the error."""
+    entry = {"process": process, "affected_table": _AFFECTED[process], "reason": "RUN_FAILED"}
     try:
         with warehouse.transaction() as tx:
             yield tx
@@ -19,7 +28,6 @@ def logged_transaction(warehouse: Warehouse, process: str) -> Iterator[Transacti
         # An entry would make the writer that won fail in its turn.
         raise
     except Exception as error:
-        entry = {"process": process, "reason": "RUN_FAILED", "error_message": str(error)}
         with warehouse.transaction() as tx:
-            tx.append_records(ERROR_LOG, [entry])
+            tx.append_records(ERROR_LOG, [entry | {"error_message": str(error)}])
         raise

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterable
 from datetime import date
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,10 +90,16 @@ class Inbox:
                 )
 
     def archive(self, file_name: str) -> None:
-        """Move a delivery to the archive folder, unless an earlier attempt already did."""
+        """Move a delivery to the archive folder, unless an earlier attempt already did.
+
+        A second delivery of the same name gets a number, so that neither is lost.
+        """
         source = f"{self.folder}/{file_name}"
-        target = f"{self.archive_folder}/{file_name}{ARCHIVE_SUFFIX}"
-        if self._files.exists(source) or not self._files.exists(target):
+        target = first = f"{self.archive_folder}/{file_name}{ARCHIVE_SUFFIX}"
+        numbers = count(2)
+        while self._files.exists(target):
+            target = f"{first}_{next(numbers)}"
+        if self._files.exists(source) or target == first:
             self._files.move(source, target)
 
 

@@ -87,6 +87,13 @@ def stage_dates(
     return run
 
 
+def empty_staging(warehouse: Warehouse) -> None:
+    """Give up whatever staging holds, such as leftovers that would be rolled back every day."""
+    with warehouse.transaction() as tx:
+        for table in STAGING_TABLES:
+            tx.clear(table)
+
+
 def load_staging(
     tx: Transaction,
     inbox: Inbox,

@@ -9,7 +9,9 @@ import pytest
 
 from airledger.catalog import jobs
 from airledger.cli import main
+from airledger.sources.tables import CDRS, INVOICES
 from tests.support import rows
+from tests.support.compare import values
 from tests.support.exports import write_export
 from tests.support.rows import ANN, BEN, DAY_1, deliver_day
 
@@ -40,6 +42,21 @@ def test_from_files_to_revenue(spark, inbox, tmp_path, capsys):
         run("init", books, tmp_path / "end")
 
 
+def test_a_rolled_back_date_is_repaired_and_the_month_is_closed(warehouse, inbox, tmp_path):
+    folders = (warehouse.root, inbox.folder, inbox.archive_folder)
+    deliver_day(inbox, DAY_1, cost="-1")
+    run("load", *folders)
+    assert warehouse.read(CDRS).isEmpty()
+
+    deliver_day(inbox, DAY_1)
+    run("empty-staging", warehouse.root)
+    run("stage", *folders, DAY_1)
+    run("merge", warehouse.root, DAY_1, "--only", "cdrs")
+    requests = f"{write_export(tmp_path / 'export', {})}/payment_requests.parquet"
+    run("month-end", *folders, "2025-06-01", requests)
+    assert values(warehouse.read(INVOICES), "total_amount_due") == [2]
+
+
 def test_the_other_commands_reach_their_jobs(stocked, inbox, tmp_path, capsys):
     books = stocked(
         subscribers=[rows.subscriber(1, ANN), rows.subscriber(2, BEN, "TERMINATED")],

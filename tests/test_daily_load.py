@@ -14,7 +14,7 @@ from airledger.plans.daily_load import DailyLoad
 from airledger.sources import tables
 from airledger.sources.feeds import CDR_FEED, SUBSCRIBER_FEED
 from airledger.sources.warehouse import Warehouse
-from airledger.staging.loader import stage_all
+from airledger.staging.loader import empty_staging, stage_all
 from airledger.staging.rejects import quarantined
 from tests.support.compare import values
 from tests.support.rows import ANN, BEN, DAY_1, DAY_2, DAY_3, cdr, deliver, deliver_day
@@ -48,6 +48,9 @@ def test_a_rolled_back_merge_is_logged_and_does_not_hold_up_the_others(warehouse
     errors = values(warehouse.read(tables.ERROR_LOG), "affected_table", "reason")
     assert errors == [("CALL_DETAIL_RECORD", "NEGATIVE_COST")]
 
+    empty_staging(warehouse)
+    assert counts(warehouse, *tables.STAGING_TABLES) == [0, 0, 0, 0]
+
 
 def test_a_bad_usage_record_can_be_quarantined_instead(warehouse, inbox):
     deliver_day(inbox, DAY_1)

@@ -145,12 +145,20 @@ def test_a_single_feed_is_checked_against_what_staging_holds(warehouse, inbox):
 
 def test_a_failed_move_is_recorded_and_tried_again(spark, warehouse, inbox, tmp_path):
     file = deliver(inbox, SUBSCRIBER_FEED, DAY_1, f"{ANN},Ann,Ash")
-    in_the_way = Path(inbox.archive_folder) / f"{file.name}_Processed"
-    in_the_way.parent.mkdir()
-    in_the_way.write_text("older")
+    Path(inbox.archive_folder).write_text("a file where the folder should be")
     stage_feed(warehouse, inbox, SUBSCRIBER_FEED, DAY_1)
-    assert "already exists" in warehouse.read(ARCHIVE_LEDGER).first().error_message
-    assert (file.exists(), in_the_way.read_text()) == (True, "older")
+    assert warehouse.read(ARCHIVE_LEDGER).first().error_message
+    assert file.exists()
 
     assert archive_noted_files(warehouse, Inbox(spark, inbox.folder, str(tmp_path / "other"))) == []
     assert not file.exists()
+
+
+def test_a_second_delivery_does_not_replace_the_archived_one(inbox):
+    for number in (ANN, BEN):
+        name = deliver(inbox, CDR_FEED, DAY_1, number).name
+        inbox.archive(name)
+        inbox.archive(name)
+    kept = {n: Path(inbox.archive_folder, n).read_text() for n in names_in(inbox.archive_folder)}
+    assert list(kept) == [f"{name}_Processed", f"{name}_Processed_2"]
+    assert [text.split()[-1] for text in kept.values()] == [ANN, BEN]

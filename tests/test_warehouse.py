@@ -27,12 +27,12 @@ def test_writes_are_invisible_until_they_are_committed(spark, warehouse, frame):
 
 
 def test_a_failed_run_leaves_only_an_error_entry(warehouse, frame):
-    with pytest.raises(OSError), logged_transaction(warehouse, "loading") as tx:
+    with pytest.raises(OSError), logged_transaction(warehouse, "core_load") as tx:
         tx.append(CDRS, frame(CDRS, *THREE_MONTHS))
         raise OSError("disk gone")
     assert warehouse.read(CDRS).isEmpty()
-    errors = values(warehouse.read(ERROR_LOG), "process", "error_message")
-    assert errors == [("loading", "disk gone")]
+    errors = values(warehouse.read(ERROR_LOG), "process", "affected_table", "error_message")
+    assert errors == [("core_load", "ALL_CORE_TABLES", "disk gone")]
     assert [Path(path).parent.name for path in warehouse.snapshot().unused_folders()] == ["cdrs"]
 
 
