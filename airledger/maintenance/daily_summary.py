@@ -36,7 +36,7 @@ def refresh_summary(warehouse: Warehouse, loaded_before: datetime | None = None)
 
     The summary remembers the load time and the highest id that it has reached, so each record is
     counted once however often this runs. ``loaded_before`` leaves later records for another run;
-    records without a load time are never left.
+    records without a load time are never left. A record stays counted if it is removed later.
     """
     with warehouse.transaction() as tx:
         before = tx.progress.get(DAILY_USAGE.name, _NEVER_REFRESHED)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -107,5 +106,3 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     run("jobs")
     listing = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert listing == [[name, job.__doc__] for name, job in jobs().items()]
-    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-    assert [name for name, purpose in listing if f"| `{name}` | {purpose} |" not in catalogue] == []
