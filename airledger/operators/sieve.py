@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.skew import broadcast_limit, is_small
-from airledger.sources.scratch import materialize
+from airledger.operators.skew import broadcast_limit, is_small, lookup
+from airledger.sources.scratch import materialize_measured
 
 # Bitmaps are sized so that this many groups, four months of days, fill the broadcast threshold.
 _USUAL_GROUPS = 128
+# Keys without a natural group fill every word, so they are dealt to fewer groups to be sure to fit.
+_DEALT_GROUPS = 32
+_USELESSLY_FULL = 0.9
 
 
 def bit_at(place: Column) -> Column:
@@ -28,15 +32,38 @@ def possibly_among(
     and is never null. A bitmap has a fixed size, so a group with very many keys lets all of its
     rows pass without spoiling the others. If the bitmaps are too large to broadcast, all rows pass.
     """
+    sift = _sieve(rows, wanted, keys, group)
+    return sift("left_semi") if sift else rows
+
+
+def split_by_match(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The few ``rows`` that have a match in ``table``, joined to it, and all the others.
+
+    If the table is too large to broadcast, only the rows that pass its sieve are shuffled.
+    """
+    group = F.pmod(F.hash(*keys), _DEALT_GROUPS)
+    sift = None if is_small(table) else _sieve(rows, table, keys, group)
+    join = partial(lookup, sift("left_semi") if sift else rows, table, keys)
+    unmatched = join("left_anti")
+    return join("inner"), sift("left_anti").union(unmatched) if sift else unmatched
+
+
+def _sieve(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], group: Column
+) -> Callable[[str], DataFrame] | None:
+    """A join of ``rows`` to the bitmaps that lacks only its type; None if it would not pay."""
     words = broadcast_limit(rows.sparkSession) // 8 // _USUAL_GROUPS
     if words < 1 or is_small(rows):
-        return rows
+        return None
     fingerprint = F.xxhash64(*keys)
     word, bit = F.pmod(fingerprint, words), bit_at(F.shiftrightunsigned(fingerprint, 58))
-    bitmaps = materialize(
-        wanted.groupBy(group.alias("_group"), word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    per_word = wanted.groupBy(group.alias("_group"), word.alias("_word"))
+    bitmaps, filled = materialize_measured(
+        per_word.agg(F.bit_or(bit).alias("_bits")), F.avg(F.bit_count("_bits") / 64)
     )
-    if not is_small(bitmaps):
-        return rows
+    if (filled or 0) > _USELESSLY_FULL or not is_small(bitmaps):
+        return None
     is_set = [group == F.col("_group"), word == F.col("_word"), bit.bitwiseAND(F.col("_bits")) != 0]
-    return rows.join(F.broadcast(bitmaps), is_set, "left_semi")
+    return partial(rows.join, F.broadcast(bitmaps), is_set)

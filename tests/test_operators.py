@@ -14,7 +14,7 @@ from airledger.operators.drawdown import draw_down
 from airledger.operators.graph import connected_components, nearest_sources
 from airledger.operators.parallel import in_parallel
 from airledger.operators.running import number_without_gaps, with_preceding, with_sums_ahead
-from airledger.operators.sieve import possibly_among
+from airledger.operators.sieve import possibly_among, split_by_match
 from airledger.operators.skew import find_hot_keys, lookup, with_presence
 from tests.support.compare import in_order, values
 
@@ -121,6 +121,25 @@ def test_the_sieve_keeps_every_match_and_little_else(spark):
     assert passed.count() < 5000
 
 
+def test_a_sieved_split_is_exact(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    rows = session.range(300_000).selectExpr("if(id % 3 = 0, 10, nullif(id, 1)) as key", "id")
+    table = session.range(0, 300_000, 10).selectExpr("id as key", "-id as found")
+    matched, others = split_by_match(rows, table, ["key"])
+    assert values(matched, "id", "found") == values(rows.join(table, "key"), "id", "found")
+    assert values(others, "id") == values(rows.join(table, "key", "left_anti"), "id")
+    others.explain()
+    assert "_bits" in capsys.readouterr().out
+
+
+def test_a_sieve_that_would_let_everything_pass_is_not_used(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    rows = session.range(300_000)
+    assert possibly_among(rows, rows, ["id"], group=F.col("id") % 2) is rows
+
+
 def test_long_chains_and_large_stars_are_each_one_component(crowded):
     chain = Random(0).sample(range(1000), 120)
     edges = [*zip(chain, chain[1:]), *[(leaf, 2000) for leaf in range(2001, 2060)], (3000, 3000)]
