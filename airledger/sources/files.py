@@ -76,12 +76,15 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = f"{posixpath.dirname(path)}/_{uuid4().hex}"
         system, located = self._locate(draft)
         stream = system.create(located, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
