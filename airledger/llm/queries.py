@@ -12,13 +12,33 @@ from pyspark.sql import functions as F
 
 from airledger.llm import bpe
 from airledger.llm.byte_level import ByteLevelVocabulary
+from airledger.llm.embedding_dedup import find_near_duplicates
+from airledger.llm.jaccard import JaccardJoin
 from airledger.llm.language_model import fit_language_model
+from airledger.llm.mixing import fit_mixture
+from airledger.llm.quality_rules import QualityRules, fit_quality_rules
+from airledger.llm.subword_classifier import SubwordClassifier, fit_subword_classifier
 from airledger.llm.tasks import batch_function
 from airledger.llm.text import offsets_of
+from airledger.llm.toxicity import fit_toxicity
+from airledger.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_template_tree, host_and_path
+from airledger.operators.skew import lookup
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 FOLDS = 5
+CLASSIFIER_FOLD = 0
 LANGUAGE_MODEL_FOLD = 1
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
+# The shares of the tokens that the mixed corpus gives each language.
+DOMAIN_WEIGHTS = {"en": 0.50, "fr": 0.20, "de": 0.17, "es": 0.13}
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +55,30 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> ByteLevelVocabulary:
     return ByteLevelVocabulary.from_file(os.path.join(folder, TOKENIZER_FILE))
 
 
+def training_tables(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
+    """The documents, and one column of their labels without the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(CLASSIFIER_FOLD))
+    docs = read_table(spark, data_dir, "documents")
+    return docs, labels.select("doc_id", F.col(label).alias("label"))
+
+
+def quality_score(spark: SparkSession, data_dir: str) -> Column:
+    """The probability that a row's ``text`` is good, as learned from the folder's labels."""
+    classifier = fit_subword_classifier(*training_tables(spark, data_dir, "quality"))
+    return classifier.probability("text", 1)
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> QualityRules:
+    return fit_quality_rules(*training_tables(spark, data_dir, "quality"))
+
+
+def domain_classifier(spark: SparkSession, data_dir: str) -> SubwordClassifier:
+    """Tells the languages apart, as learned from the folder's documents that state theirs."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = docs.select("doc_id", F.col("lang").alias("label"))
+    return fit_subword_classifier(docs, labels, steps=5000, max_rows=2000)
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -56,6 +100,64 @@ def _digest_ids(lists: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in bounds], pa.string())
 
 
+def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document, so that every language gets its share of the tokens."""
+    classifier = domain_classifier(spark, data_dir)
+    mixture = fit_mixture(read_table(spark, data_dir, "documents"), classifier, DOMAIN_WEIGHTS)
+    domains = F.lit(list(classifier.classes)).cast("array<string>")
+    named = F.arrays_zip(F.col("posteriors").alias("posterior"), domains.alias("domain"))
+    return mixture.plan().withColumns({"posteriors": named, "domain": F.array_max(named)["domain"]})
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, as learned from four fifths of the labels."""
+    docs, labels = training_tables(spark, data_dir, "toxic")
+    return _predictions(docs, fit_toxicity(docs, labels).score("text"), MIN_TOXICITY)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good text, as learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    return _predictions(docs, quality_score(spark, data_dir), MIN_QUALITY)
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", in_fold(CLASSIFIER_FOLD).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of each document, and whether the fixed and the learned rules keep it."""
+    verdicts = quality_rules(spark, data_dir).judge(read_table(spark, data_dir, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of a label whose cosine is 0.93 or more, and keep one of each group."""
+    return find_near_duplicates(read_table(spark, data_dir, "embeddings"), min_cosine=0.93).vectors
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block the URL of each page, by the listed rules and else by its path template.
+
+    The last number in a page's path is the id of the document that it shows. The page is bad if
+    that document is labelled toxic or of low quality, and unlabelled if there is no such label.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    shown = F.try_element_at(F.regexp_extract_all(host_and_path("url")[1], F.lit("([0-9]+)")), F.lit(-1))
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", bad.alias("bad"))
+    labelled = lookup(pages.select("url", shown.try_cast("long").alias("doc_id")), labels, ["doc_id"])
+    return fit_template_tree(labelled).judge(pages, URL_RULES)
+
+
+def shingle_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles have a similarity of 0.9 or more."""
+    docs = read_table(spark, data_dir, "documents")
+    return JaccardJoin(docs, shingle_words=3, threshold=0.9).groups()
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every document under a model that learned from four fifths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(LANGUAGE_MODEL_FOLD)

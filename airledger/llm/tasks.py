@@ -19,9 +19,14 @@ from airledger.llm.text import slices
 from airledger.sources.files import Files
 from airledger.sources.scratch import materialize_counted, shared_folder
 
+BROADCAST_ROWS = 1_000_000
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -101,15 +106,23 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    with _freeing_shuffles(rows.sparkSession):
+    with _settings(rows.sparkSession, _WHILE_STORING):
         return materialize_counted(rows)
 
 
+def store_for_join(rows: DataFrame) -> DataFrame:
+    """Store narrow ``rows``. They are broadcast if their count allows it, and else shuffled."""
+    stored, count = store_counted(rows)
+    return F.broadcast(stored) if count <= BROADCAST_ROWS else stored
+
+
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
