@@ -6,19 +6,19 @@ is merged once, and its ids are joined back to the positions at which it stands.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.byte_level import ByteLevelVocabulary
 from airledger.llm.tasks import batch_function, prepare_workers, store
-from airledger.llm.text import Words, as_bytes, as_lists, offsets_of, ranges, slices
+from airledger.llm.text import Words, as_bytes, as_lists, as_strings, offsets_of, slices
 from airledger.llm.word_table import (
     BROADCAST_WORDS,
     ROW_KEY,
@@ -29,8 +29,6 @@ from airledger.llm.word_table import (
     keyed_texts,
 )
 
-_PIECES_PER_BATCH = 200_000
-
 
 def encode(
     docs: DataFrame, vocabulary: ByteLevelVocabulary, broadcast_words: int = BROADCAST_WORDS
@@ -97,47 +95,46 @@ def _in_place(words: Words, frequent: WordIndex, rare_ids: pa.Array) -> pa.Array
     return as_lists(ids, firsts[words.bounds])
 
 
-def decode(tokens: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
-    """Replace the column ``ids`` of every row by the ``text`` that they spell.
+def decode(ids: Column | str, vocabulary: ByteLevelVocabulary) -> Column:
+    """The text that a list of token ids spells.
 
-    The ids are joined to the vocabulary's pieces. That table is broadcast, so the pieces of a row
-    stay together and in order, and are put end to end without a shuffle. Null and unknown ids
-    spell nothing, as does a null list. Bytes that form no character become U+FFFD. An earlier
-    column ``text`` is replaced; all others are kept.
+    Null and unknown ids spell nothing, as does a null list. Bytes that form no character become
+    U+FFFD.
     """
-    spark = tokens.sparkSession
-    prepare_workers(spark)
-    others = tokens.drop("ids", "text")
-    names = [f"`{name.replace('`', '``')}`" for name in others.columns]
-    row = F.struct(*names, F.lit("").alias("text"))
-    opens = F.coalesce("position", F.lit(0)) == 0
-    pieces = (
-        tokens.select(row.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(spark.createDataFrame(vocabulary.pieces())), "id", "left")
-        .select(F.when(opens, F.array("row")).alias("opened"), "position", "piece")
-    )
-    return pieces.mapInArrow(_join_pieces, pieces.schema["opened"].dataType.elementType)
-
-
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, held = [], 0
-    for batch in batches:
-        if held >= _PIECES_PER_BATCH and batch["opened"].null_count < len(batch):
-            next_row = pc.index(batch["opened"].is_valid(), True).as_py()
-            yield _whole_rows(pa.concat_batches([*pending, batch[:next_row]]))
-            pending, held, batch = [], 0, batch[next_row:]
-        pending.append(batch)
-        held += len(batch)
-    if held:
-        yield _whole_rows(pa.concat_batches(pending))
-
-
-def _whole_rows(pieces: pa.RecordBatch) -> pa.RecordBatch:
-    positions = pieces["position"].fill_null(0).to_numpy()
-    bounds = np.append(np.flatnonzero(positions == 0), len(pieces))
-    if not np.array_equal(positions, ranges(0, np.diff(bounds))):
-        raise RuntimeError("the join with the pieces did not keep the order of the ids")
-    data, offsets = as_bytes(pieces["piece"])
-    texts = [str(data[start:end], "utf-8", "replace") for start, end in pairwise(offsets[bounds])]
-    rows = pa.RecordBatch.from_struct_array(pieces["opened"].flatten())
-    return rows.drop_columns("text").append_column("text", pa.array(texts, pa.string()))
+    return batch_function(_piece_join(vocabulary), "string")(ids)
+
+
+def round_trip(docs: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
+    """``encode`` and ``decode`` in one pass: ``doc_id``, ``n_tokens``, ``tokens`` and ``text``.
+
+    ``tokens`` holds the ids as little-endian 32-bit numbers, ready to be put into a training file.
+    """
+    join_pieces = _piece_join(vocabulary)
+
+    def pack_and_decode(lists: pa.Array) -> pa.Array:
+        lengths = lists.value_lengths().to_numpy().astype(np.int64)
+        data = lists.flatten().to_numpy().astype("<u4").view(np.uint8)
+        tokens = as_strings(data, 4 * offsets_of(lengths)).cast(pa.binary())
+        fields = {"n_tokens": lengths, "tokens": tokens, "text": join_pieces(lists)}
+        return pa.record_batch(fields).to_struct_array()
+
+    both = batch_function(pack_and_decode, "n_tokens bigint, tokens binary, text string")("ids")
+    return encode(docs, vocabulary).withColumn("both", both).select("doc_id", "both.*")
+
+
+def _piece_join(vocabulary: ByteLevelVocabulary) -> Callable[[pa.Array], pa.Array]:
+    """A hash join of lists of ids to the broadcast table of the vocabulary's pieces.
+
+    It runs on whole Arrow batches, in which the pieces of a list come to lie end to end. No token
+    has to become a row of its own, or be shuffled back to its text.
+    """
+    pieces = SparkSession.active().sparkContext.broadcast(vocabulary.pieces())
+
+    def join_pieces(lists: pa.Array) -> pa.Array:
+        matches = pc.index_in(lists.flatten(), value_set=pieces.value["id"])
+        data, offsets = as_bytes(pieces.value["piece"].take(matches).combine_chunks())
+        bounds = offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+        texts = [str(data[start:end], "utf-8", "replace") for start, end in pairwise(bounds)]
+        return pa.array(texts, pa.string())
+
+    return join_pieces

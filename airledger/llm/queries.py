@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +15,6 @@ from airledger.llm.language_model import fit_language_model
 from airledger.llm.mixing import fit_mixture
 from airledger.llm.quality_rules import QualityRules, fit_quality_rules
 from airledger.llm.subword_classifier import SubwordClassifier, fit_subword_classifier
-from airledger.llm.tasks import batch_function
-from airledger.llm.text import offsets_of
 from airledger.llm.toxicity import fit_toxicity
 from airledger.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_template_tree, host_and_path
 from airledger.operators.skew import lookup
@@ -83,21 +78,13 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    vocabulary = default_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": batch_function(_digest_ids, "string")("ids"),
-        }
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, default_vocabulary(tokenizer_dir)).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(encoded, vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
-
-
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    ids = lists.flatten().to_numpy().astype("<u4")
-    bounds = pairwise(offsets_of(lists.value_lengths().to_numpy()))
-    return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in bounds], pa.string())
 
 
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
