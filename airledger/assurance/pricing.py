@@ -111,19 +111,24 @@ def cheapest_offers(
 def repricing_impact(
     accounts: DataFrame, cdrs: DataFrame, period: Period, new_tariffs: DataFrame
 ) -> DataFrame:
-    """Per plan, what new rates would do to a period's bills. Without all three, a bill stays."""
-    new_rates = new_tariffs.select("plan_id", F.struct(*RATES).alias("new_rates"))
+    """Per plan, what new rates would do to a period's bills. Without all three, a bill stays.
+
+    A bill that would become too large for an invoice counts as raised, and adds to no new amount.
+    """
+    complete = new_tariffs.dropna(subset=RATES)
+    new_rates = complete.select("plan_id", F.struct(*RATES).alias("new_rates"))
     bills = billable(rate(accounts, cdrs, period)).select("plan_id", *USAGE, "total_amount_due")
     old, new = F.col("total_amount_due"), F.col("repriced")
+    rates = F.col("new_rates")
     return (
         lookup(bills, new_rates, ["plan_id"])
-        .withColumn("repriced", F.coalesce(usage_charge(F.col("new_rates")), old))
+        .withColumn("repriced", F.when(rates.isNull(), old).otherwise(usage_charge(rates)))
         .groupBy("plan_id")
         .agg(
             F.count("*").alias("bills"),
             total(old).alias("old_total"),
             total(new).alias("new_total"),
-            F.count_if(new > old).alias("raised"),
+            F.count_if(new.isNull() | (new > old)).alias("raised"),
             F.count_if(new < old).alias("lowered"),
             F.max(new - old).cast(AMOUNT).alias("max_increase"),
         )

@@ -60,9 +60,11 @@ def fraud_examples(subscribers: DataFrame, cdrs: DataFrame, notifications: DataF
 
 def churn_examples(subscribers: DataFrame, cdrs: DataFrame, month: date) -> DataFrame:
     """Those who used the network the month before; the label says that they are now silent."""
+    tenure = _damped(F.datediff(day(month.replace(day=1)), "registration_date"))
     return (
         _usage_history(subscribers, cdrs, month)
         .where(F.col("records_1_back") > 0)
+        .withColumn("features", F.col("features").withField("tenure", tenure))
         .withColumn("label", (F.col("records_now") == 0).cast("int"))
         .select("subscriber_id", "held_out", "label", "features")
     )
@@ -153,9 +155,13 @@ def _usage_history(subscribers: DataFrame, cdrs: DataFrame, month: date) -> Data
     now = in_month(start, month)
     outcomes = {"records_now": F.count_if(now), "cost_now": total(F.when(now, cost))}
     features = {name: _damped(name) for name in past}
-    features["tenure"] = _damped(F.datediff(first, "registration_date"))
     return subscribers.join(_per_number(cdrs, past | outcomes), "msisdn").select(
-        "subscriber_id", _held_out_by_id(), *past, *outcomes, _features(features)
+        "subscriber_id",
+        "registration_date",
+        _held_out_by_id(),
+        *past,
+        *outcomes,
+        _features(features),
     )
 
 

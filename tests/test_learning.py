@@ -141,3 +141,10 @@ def test_no_feature_looks_into_the_predicted_month(stocked):
     known = F.when(F.col("payment_date") < moment(datetime(2025, 6, 1)), F.col("payment_date"))
     blinded = payment_features(payments.withColumn("payment_date", known))
     assert payment_features(payments) == pytest.approx(blinded)
+
+
+def test_the_spend_forecast_sees_nothing_but_usage(stocked):
+    subscribers, cdrs = map(stocked(**odd_books()).read, (SUBSCRIBERS, CDRS))
+    older = subscribers.withColumn("registration_date", F.to_date(F.lit("1999-01-01")))
+    given, changed = (examples.spend_examples(rows, cdrs, JUNE) for rows in (subscribers, older))
+    assert values(given, "subscriber_id", "features") == values(changed, "subscriber_id", "features")
