@@ -1,18 +1,17 @@
 """Draw amounts from a balance in order, refusing each one that the balance cannot cover.
 
 A refusal leaves the balance as it was, so whether a request passes depends on which earlier ones
-did. No running sum can express that. The requests of a key are folded in order instead, and a key
-with very many of them is cut into slices that are folded side by side.
+did. A running sum settles a key's requests up to the first refusal, which mostly means all of
+them. The rest are folded in order, and a key with very many is cut into slices of bounded size that
+are worked on side by side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from airledger.functions.money import or_zero
 from airledger.operators.parallel import union_all
@@ -20,6 +19,9 @@ from airledger.operators.running import SLICE, earlier_rows, range_slices
 from airledger.operators.skew import find_hot_keys, lookup
 from airledger.sources.scratch import materialize, materialize_counted
 
+_ROWS_PER_SLICE = 100_000
+_ROWS_PER_CHUNK = 128
+
 
 def draw_down(requests: DataFrame, key: str, order: str) -> DataFrame:
     """Add ``balance``, what is left of the key's opening balance when a request has its turn.
@@ -31,31 +33,48 @@ def draw_down(requests: DataFrame, key: str, order: str) -> DataFrame:
     hot = find_hot_keys(requests, [key])
     if hot is None:
         return _fold(requests, [key], order, "opening")
-    sliced = range_slices(requests.where(hot), [key, order])
+    heavy = requests.where(hot)
+    sliced = range_slices(heavy, [key, order], at_least=heavy.count() // _ROWS_PER_SLICE)
     started = lookup(sliced, _slice_openings(sliced, key, order), [key, SLICE], "inner")
     spread = _fold(started, [key, SLICE], order, "_slice_opening").drop(SLICE, "_slice_opening")
     return _fold(requests.where(~hot), [key], order, "opening").unionByName(spread)
 
 
 def _fold(requests: DataFrame, group: Sequence[str], order: str, opening: str) -> DataFrame:
-    """Walk through each group in order. Only one Arrow batch is in memory at a time."""
-    turn = F.row_number().over(Window.partitionBy(*group).orderBy(order))
-    marked = requests.withColumn("_restart", F.when(turn == 1, F.col(opening)))
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        balance = 0
-        for batch in batches:
-            balances = []
-            for restart, amount in zip(batch["_restart"].to_pylist(), batch["amount"].to_pylist()):
-                if restart is not None:
-                    balance = restart
-                balances.append(balance)
-                if amount <= balance:
-                    balance -= amount
-            yield batch.append_column("balance", pa.array(balances, pa.int64()))
-
-    schema = StructType(list(marked.schema.fields)).add("balance", LongType())
-    return marked.sortWithinPartitions(*group, order).mapInArrow(walk, schema).drop("_restart")
+    """Add the ``balance`` within groups of bounded size, in one shuffle."""
+    possible = F.when(F.col("amount") <= F.col(opening), F.col("amount")).otherwise(0)
+    spent = or_zero(F.sum(possible).over(earlier_rows(group, [order])))
+    summed = requests.withColumn("balance", F.col(opening) - spent)
+    before_any_refusal = possible <= F.col("balance")
+
+    # Listing the balance after every request copies the list each time, so it is done by chunks.
+    turns = F.sort_array(F.collect_list(F.struct(order, F.struct(*requests.columns).alias("row"))))
+    starts = F.sequence(F.lit(1), F.size("_rows"), F.lit(_ROWS_PER_CHUNK))
+    chunks = F.transform(starts, lambda start: F.slice("_rows", start, _ROWS_PER_CHUNK))
+    folded = (
+        summed.where(~before_any_refusal)
+        .groupBy(*group)
+        .agg(turns["row"].alias("_rows"), F.max("balance").alias("balance"))
+        .select(chunks.alias("_items"), "balance")
+        .select(_in_turn(lambda balance, chunk: F.aggregate(chunk, balance, _draw)))
+        .select(_in_turn(_draw))
+        .select("_items.*", "balance")
+    )
+    return summed.where(before_any_refusal).union(folded)
+
+
+def _draw(balance: Column, request: Column) -> Column:
+    return balance - F.when(request["amount"] <= balance, request["amount"]).otherwise(0)
+
+
+def _in_turn(step: Callable[[Column, Column], Column]) -> Column:
+    """A row for each of the ``_items``, with the ``balance`` that the steps before it leave."""
+    balances = F.aggregate(
+        "_items",
+        F.array("balance").cast("array<bigint>"),
+        lambda seen, item: F.array_append(seen, step(F.element_at(seen, -1), item)),
+    )
+    return F.inline(F.arrays_zip("_items", F.slice(balances, 1, F.size("_items")).alias("balance")))
 
 
 def _slice_openings(sliced: DataFrame, key: str, order: str) -> DataFrame:

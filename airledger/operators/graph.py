@@ -9,20 +9,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.money import or_zero
 from airledger.operators.parallel import union_all
-from airledger.operators.skew import lookup
+from airledger.operators.skew import lookup, repeated_lookup
 from airledger.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# A call graph is all but covered after so many steps; what then remains are a few long chains.
-LEVELS_BETWEEN_PRUNINGS = 16
-_EDGES_FOR_ONE_TASK = 200_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node with an edge; a component is named after a member.
@@ -89,61 +84,64 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
 
 
-def nearest_sources(
-    edges: DataFrame, sources: DataFrame, prune_every: int = LEVELS_BETWEEN_PRUNINGS
-) -> DataFrame:
-    """Breadth-first search from all ``sources`` (distinct ``node`` values), along edges both ways.
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Search from all ``sources`` (distinct ``node`` values) at once, along edges both ways.
 
     Returns ``node``, ``hops`` and ``source`` for every node that can be reached, where ``source``
-    is the lowest source at that distance. A neighbour that was reached before lies in the last two
-    levels, so no other is read again. A deep search drops its used edges from time to time, and
-    once their count shows that few are left, one task follows them to the end.
+    is the lowest source at that distance. In each step, the nodes whose answer has just improved
+    offer it to their neighbours. Every node of a chain first gets a shortcut to both its ends, so
+    the number of steps follows the forks on a path and not its length.
     """
-    contacts = materialize(both_ways(edges).withColumnRenamed("src", "node"))
-    frontier, found = materialize_counted(
-        sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+    contacts = materialize(both_ways(edges.where("src != dst")).distinct().toDF("node", "dst"))
+    shortcuts = _chain_ends(contacts, sources)
+    back = shortcuts.selectExpr("dst AS node", "node AS dst", "length")
+    routes = union_all([contacts.withColumn("length", F.lit(1)), shortcuts, back])
+    best, improved = materialize_counted(
+        sources.selectExpr("node", "0 AS hops", "node AS source", "true AS fresh")
     )
-    levels = [frontier]
-    while found:
-        if len(levels) % prune_every == 0:
-            reached = union_all(levels[-prune_every:]).select(F.col("node").alias("dst"))
-            contacts, left = materialize_counted(lookup(contacts, reached, ["dst"], "left_anti"))
-            if left <= _EDGES_FOR_ONE_TASK:
-                return union_all([*levels, _follow_to_the_end(contacts, frontier, len(levels))])
-        offered = lookup(contacts, frontier, ["node"], "inner").select(
-            F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops"), "source"
-        )
-        frontier, found = materialize_counted(
-            union_all([offered, *levels[-2:]])
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-            .where(F.col("hops") == len(levels))
-        )
-        levels.append(frontier)
-    return union_all(levels)
-
+    with repeated_lookup(routes, ["node"]) as routes_from:
+        while improved:
+            offers = routes_from(best.where("fresh")).selectExpr(
+                "dst AS node", "hops + length AS hops", "source", "true AS fresh"
+            )
+            best, improved = materialize_measured(
+                offers.union(best.withColumn("fresh", F.lit(False)))
+                .groupBy("node")
+                .agg(F.min(F.struct("hops", "source", "fresh")).alias("best"))
+                .select("node", "best.*"),
+                F.count_if("fresh"),
+            )
+    return best.drop("fresh")
 
-def _follow_to_the_end(contacts: DataFrame, frontier: DataFrame, next_hops: int) -> DataFrame:
-    """The levels after ``frontier``, from the few ``contacts`` that lead to unreached nodes."""
 
-    def search(edges: pd.DataFrame) -> pd.DataFrame:
-        neighbours = edges.groupby("node")["dst"].agg(list).to_dict()
-        starts = edges[edges["starts"]]
-        level, reached, hops = dict(zip(starts["node"], starts["source"])), {}, next_hops
-        while level:
-            offers = [(source, to) for at, source in level.items() for to in neighbours.get(at, ())]
-            level = {to: source for source, to in sorted(offers, reverse=True) if to not in reached}
-            reached |= {node: (node, hops, source) for node, source in level.items()}
-            hops += 1
-        return pd.DataFrame(list(reached.values()), columns=["node", "hops", "source"])
+def _chain_ends(contacts: DataFrame, stops: DataFrame) -> DataFrame:
+    """For each ``node`` with just two neighbours, either end ``dst`` of its chain, and how far.
 
-    starts = F.col("source").isNotNull().alias("starts")
-    return (
-        lookup(contacts, frontier, ["node"])
-        .select("node", "dst", starts, or_zero("source").alias("source"))
-        .groupBy()
-        .applyInPandas(search, "node bigint, hops int, source bigint")
+    A walk leaves each such node in both directions. In every step it takes over the onward walk of
+    the node at which it stands, which doubles its length. Only rings are left once no walk ends.
+    """
+    neighbours = F.min("dst").alias("low"), F.max("dst").alias("high"), F.count("*").alias("degree")
+    walks, going = materialize_counted(
+        contacts.groupBy("node")
+        .agg(*neighbours)
+        .where(F.col("degree") == 2)
+        .join(stops, "node", "left_anti")
+        .selectExpr("node", "explode(array(low, high)) AS via")
+        .selectExpr("node", "via", "node AS before", "via AS dst", "1 AS length")
     )
+    before = going + 1
+    while 0 < going < before:
+        onward = walks.selectExpr("node AS dst", "struct(via, before, dst, length) AS next")
+        extended = lookup(walks, onward, ["dst"], also=F.expr("next.via != before")).selectExpr(
+            "node",
+            "via",
+            "coalesce(next.before, before) AS before",
+            "coalesce(next.dst, dst) AS dst",
+            "length + coalesce(next.length, 0) AS length",
+            "next IS NOT NULL AS moved",
+        )
+        before, (walks, going) = going, materialize_measured(extended, F.count_if("moved"))
+    return walks.where(F.col("length") > 1).select("node", "dst", "length")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -158,17 +156,18 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     scores, shared = materialize_measured(
         nodes.join(outgoing, "node", "left").withColumn("score", F.lit(1.0)), pool_per_node
     )
-    for _ in range(iterations):
-        sent = lookup(edges, scores, ["node"], "inner").select(
-            F.col("dst").alias("node"),
-            (F.col("score") * F.col("weight") / F.col("outgoing")).alias("received"),
-        )
-        score = (1 - damping) + damping * (or_zero(F.sum("received")) + (shared or 0.0))
-        # A row for every node joins the shuffle, so that one aggregation also keeps the silent.
-        scores, shared = materialize_measured(
-            sent.unionByName(scores.select("node", "outgoing"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("outgoing").alias("outgoing"), score.alias("score")),
-            pool_per_node,
-        )
+    with repeated_lookup(edges, ["node"]) as edges_from:
+        for _ in range(iterations):
+            sent = edges_from(scores).select(
+                F.col("dst").alias("node"),
+                (F.col("score") * F.col("weight") / F.col("outgoing")).alias("received"),
+            )
+            score = (1 - damping) + damping * (or_zero(F.sum("received")) + (shared or 0.0))
+            # A row for every node joins the shuffle, so that one aggregation also keeps the silent.
+            scores, shared = materialize_measured(
+                sent.unionByName(scores.select("node", "outgoing"), allowMissingColumns=True)
+                .groupBy("node")
+                .agg(F.max("outgoing").alias("outgoing"), score.alias("score")),
+                pool_per_node,
+            )
     return scores.select("node", "score")

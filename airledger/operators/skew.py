@@ -6,7 +6,8 @@ The common "aggregate, then join back" does not, so such joins go through ``look
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # A key that is not among the heaviest 2000 holds under a 2000th of the rows.
 MAX_HOT_KEYS = 2000
 _SIGHTINGS_OF_A_HOT_KEY = 50
+_MAX_LISTED_KEYS = 200
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -100,14 +102,53 @@ def lookup(
         return join(facts, table, keys)
     if facts.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides, or they hash differently")
-    salts = shuffle_partitions(facts.sparkSession)
+    return join(_salted(facts, hot), _replicated(table, hot), [*keys, "_salt"]).drop("_salt")
+
+
+@contextmanager
+def repeated_lookup(
+    facts: DataFrame, keys: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup`` of the same stored ``facts`` in one table after another.
+
+    The facts are searched for hot keys, shuffled and sorted only once. They are then cached, and a
+    partition that an executor takes with it is read from storage again.
+    """
+    if is_small(facts):
+        yield partial(lookup, facts, keys=keys, how="inner")
+        return
+    hot, on = find_hot_keys(facts, keys), [*keys, "_salt"]
+    if hot is None:
+        on = list(keys)
+    else:
+        facts = _salted(facts, hot)
+    dealt = facts.repartition(shuffle_partitions(facts.sparkSession), *on).sortWithinPartitions(*on)
+    dealt.persist()
+    try:
+        yield lambda table: dealt.join(table if hot is None else _replicated(table, hot), on)
+    finally:
+        dealt.unpersist()
+
+
+def scan_filter(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for every ``key`` of ``rows``, for skipping most of a large table.
+
+    A few keys are listed, so that the scan can pass over whole files. Many exclude nothing.
+    """
+    keys = rows.select(key).dropna().distinct().limit(_MAX_LISTED_KEYS + 1).collect()
+    return F.col(key).isin([row[0] for row in keys]) if len(keys) <= _MAX_LISTED_KEYS else F.lit(True)
+
+
+def _salted(facts: DataFrame, hot: Column) -> DataFrame:
     # The input partition spreads even identical rows, and is the same when a task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    salted = facts.withColumn("_salt", F.when(hot, salt).otherwise(0))
-    replicated = table.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
-    )
-    return join(salted, replicated, [*keys, "_salt"]).drop("_salt")
+    mixed = F.hash(F.spark_partition_id(), *facts.columns)
+    salt = F.pmod(mixed, F.lit(shuffle_partitions(facts.sparkSession)))
+    return facts.withColumn("_salt", F.when(hot, salt).otherwise(0))
+
+
+def _replicated(table: DataFrame, hot: Column) -> DataFrame:
+    last = F.when(hot, shuffle_partitions(table.sparkSession) - 1).otherwise(0)
+    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
 
 def with_presence(facts: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -14,8 +14,7 @@ from airledger.operators.drawdown import draw_down
 from airledger.operators.graph import connected_components, nearest_sources
 from airledger.operators.parallel import in_parallel
 from airledger.operators.running import number_without_gaps, with_preceding, with_sums_ahead
-from airledger.operators.sieve import possibly_among, split_by_match
-from airledger.operators.skew import find_hot_keys, lookup, with_presence
+from airledger.operators.skew import find_hot_keys, lookup, repeated_lookup, with_presence
 from tests.support.compare import in_order, values
 
 
@@ -113,31 +112,26 @@ def test_drawing_down_in_slices_equals_drawing_in_turn(crowded, seed):
     assert values(draw_down(requests, "key", "turn"), "turn", "balance") == expected
 
 
-def test_the_sieve_keeps_every_match_and_little_else(spark):
-    stored = spark.range(2_000_000).selectExpr("id", "if(id % 2 = 0, null, 'x') as kind")
-    wanted = stored.where("id % 4001 = 0")
-    passed = possibly_among(stored, wanted, ["id", "kind"], group=F.col("id") % 3)
-    assert set(values(wanted, "id")) <= set(values(passed, "id"))
-    assert passed.count() < 5000
-
-
-def test_a_sieved_split_is_exact(spark, capsys):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
-    rows = session.range(300_000).selectExpr("if(id % 3 = 0, 10, nullif(id, 1)) as key", "id")
-    table = session.range(0, 300_000, 10).selectExpr("id as key", "-id as found")
-    matched, others = split_by_match(rows, table, ["key"])
-    assert values(matched, "id", "found") == values(rows.join(table, "key"), "id", "found")
-    assert values(others, "id") == values(rows.join(table, "key", "left_anti"), "id")
-    others.explain()
-    assert "_bits" in capsys.readouterr().out
+def test_a_long_run_of_refusals_is_folded_across_chunks(spark):
+    dice, balance, rows, expected = Random(0), 20_000, [], []
+    for turn in range(1000):
+        amount = balance + 1 if turn % 3 == 1 else dice.randrange(100)
+        rows.append((0, turn, amount, 20_000))
+        expected.append((turn, balance))
+        balance -= amount if amount <= balance else 0
+    requests = spark.createDataFrame(rows, "key int, turn int, amount bigint, opening bigint")
+    assert values(draw_down(requests, "key", "turn"), "turn", "balance") == expected
 
 
-def test_a_sieve_that_would_let_everything_pass_is_not_used(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
-    rows = session.range(300_000)
-    assert possibly_among(rows, rows, ["id"], group=F.col("id") % 2) is rows
+@pytest.mark.parametrize("key", ["id", "if(id < 40, 0, id)"])
+def test_a_repeated_lookup_shuffles_only_the_tables(crowded, capsys, key):
+    facts = crowded.range(60).selectExpr(f"{key} as key", "id")
+    with repeated_lookup(facts, ["key"]) as look_up:
+        for step in (2, 7):
+            table = crowded.range(0, 60, step).toDF("key")
+            assert values(look_up(table), "id") == values(facts.join(table, "key"), "id")
+        look_up(table).explain()
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
 
 
 def test_long_chains_and_large_stars_are_each_one_component(crowded):
@@ -158,15 +152,32 @@ def test_the_nearest_source_wins_and_then_the_lowest(spark):
     assert values(reached, "node", "hops", "source") == expected
 
 
-@pytest.mark.parametrize("prune_every", [1, 3])
-def test_a_chain_of_thousands_is_followed_to_its_middle(spark, prune_every):
+def test_a_chain_of_thousands_is_followed_to_its_middle_beside_many_other_edges(spark):
     chain = spark.range(4000).selectExpr("id as src", "id + 1 as dst")
-    apart = spark.sql("SELECT 9000L AS src, 9001L AS dst")
+    apart = spark.range(10_000, 111_000).selectExpr("id as src", "-1 - id div 50 as dst")
     ends = spark.sql("SELECT explode(array(4000L, 0L)) AS node")
-    reached = nearest_sources(chain.union(apart), ends, prune_every)
+    reached = nearest_sources(chain.union(apart), ends)
     expected = [(node, *min((node, 0), (4000 - node, 4000))) for node in range(4001)]
     assert values(reached, "node", "hops", "source") == expected
-    assert values(nearest_sources(apart, ends, prune_every), "node") == [0, 4000]
+    assert values(nearest_sources(apart, ends), "node") == [0, 4000]
+
+
+def test_chains_forks_and_rings_give_the_distances_of_a_plain_search(crowded):
+    dice = Random(1)
+    ring = [(100 + n, 100 + (n + 1) % 5) for n in range(5)]
+    loop = [(0, 200), (200, 201), (201, 202), (202, 0), (0, 0), (200, 0)]
+    edges = [*[(dice.randrange(60), dice.randrange(60)) for _ in range(62)], *ring, *loop]
+    expected = {source: (0, source) for source in (0, 7, 31)}
+    for _ in edges:
+        for start, end in [*edges, *[edge[::-1] for edge in edges]]:
+            if start in expected:
+                offer = (expected[start][0] + 1, expected[start][1])
+                expected[end] = min(offer, expected.get(end, offer))
+    reached = nearest_sources(
+        crowded.createDataFrame(edges, "src bigint, dst bigint"),
+        crowded.sql("SELECT explode(array(0L, 7L, 31L)) AS node"),
+    )
+    assert {node: (hops, source) for node, hops, source in reached.collect()} == expected
 
 
 def test_parallel_actions_do_not_share_their_job_properties(spark):

@@ -5,10 +5,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from airledger.billing.payments import decide_requests
 from airledger.billing.usage import Period, read_usage, usage_per_number
 from airledger.catalog import jobs
-from airledger.sources.tables import CDRS
+from airledger.maintenance.usage_table import archive_billed, remove_copies
+from airledger.sources.dataset import Dataset
+from airledger.sources.tables import CDRS, CORE_TABLES, INVOICES, PAYMENT_REQUESTS
 from tests.support.compare import values
 from tests.support.exports import given_export
 from tests.support.rows import JUNE, cdr
@@ -62,3 +66,24 @@ def test_large_tables_are_neither_broadcast_nor_paired(crowded, plan_of, name):
 def test_top_debtors_are_cut_down_before_the_shuffle(crowded, plan_of):
     plan = plan_of(jobs()["top_debtors_per_plan"](crowded, given_export("sf0.001")))
     assert "row_number(), 10, Partial" in plan
+
+
+def test_payments_are_decided_without_python(spark, plan_of):
+    data = Dataset(spark, given_export("sf0.001"))
+    plan = plan_of(decide_requests(*data.read_all(PAYMENT_REQUESTS, INVOICES)))
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
+@pytest.mark.parametrize("tidy", [archive_billed, remove_copies])
+def test_housekeeping_shuffles_whole_usage_rows_once(spark, plan_of, monkeypatch, tidy):
+    session, plans, write = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def explain_and_write(writer, path):
+        if writer._spark is session:
+            plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    assert tidy(Dataset(session, given_export("sf0.001")).open_warehouse(*CORE_TABLES)).count()
+    assert len(re.findall(r"\) Exchange\nInput .*source_file_name", "".join(plans))) == 1
