@@ -8,21 +8,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.calendar import date_of, days, midnight
+from airledger.functions.calendar import days, midnight
 from airledger.functions.money import or_zero
 from airledger.merging.history import INSERT, record_history
 from airledger.merging.outcome import MergeOutcome, count_by_date, settle_dates
 from airledger.operators.parallel import in_parallel, union_all
-from airledger.operators.sieve import bit_at, possibly_among
-from airledger.operators.skew import lookup
+from airledger.operators.skew import is_small, lookup
 from airledger.sources.feeds import CDR_FEED
 from airledger.sources.scratch import materialize
-from airledger.sources.tables import CDR_KEY, CDRS, STAGED_CDRS
+from airledger.sources.tables import CDR_KEY, CDRS, STAGED_CDRS, Split
 from airledger.sources.warehouse import Transaction
 from airledger.staging.rejects import quarantine
 
 # As many as a positive bigint has bits to spare.
 _DATES_PER_PASS = 62
+# A day with less than this share of a batch's records has only stragglers in it.
+_SHARE_OF_A_MAIN_DAY = 0.02
+_CALL_DAY = Split("call_start_time", "day")
 
 
 def insert_new_cdrs(tx: Transaction, staged: DataFrame, dates: list[date]) -> MergeOutcome:
@@ -77,11 +79,20 @@ def insert_cdrs_once(tx: Transaction, staged: DataFrame) -> DataFrame:
 def _stored_keys(tx: Transaction, staged: DataFrame) -> DataFrame:
     """The keys of the usage table that ``staged`` may hold too.
 
-    Only the months that it has records for are read. A few late records make that several whole
-    months, so their keys are sieved before any shuffle.
+    Only the days that it has records for are read. A few late records can name months of days, so
+    those days are first cut down to the late keys, which are few enough to broadcast as a rule.
     """
-    stored = tx.read(CDRS, tx.partitions_in(CDRS, staged)).select(CDR_KEY)
-    return possibly_among(stored, staged, CDR_KEY, group=date_of("call_start_time"))
+    stored = tx.read(CDRS).select(CDR_KEY)
+    if is_small(stored):
+        return stored
+    counts = dict(staged.groupBy(F.expr(_CALL_DAY.label)).count().collect())
+    least = _SHARE_OF_A_MAIN_DAY * sum(counts.values())
+    main = _CALL_DAY.holds(label for label, records in counts.items() if records >= least)
+    late = _CALL_DAY.holds(label for label, records in counts.items() if records < least)
+    stored = tx.read(CDRS, {label[:-3] for label in counts}).select(CDR_KEY)
+    late_keys = materialize(staged.where(late).select(CDR_KEY).distinct())
+    met = lookup(stored.where(late), late_keys, CDR_KEY, "left_semi", null_safe=True)
+    return stored.where(main).union(met)
 
 
 def _insert_dates(tx: Transaction, staged: DataFrame, dates: list[date]) -> MergeOutcome:
@@ -92,7 +103,8 @@ def _insert_dates(tx: Transaction, staged: DataFrame, dates: list[date]) -> Merg
     """
     own = F.col("own_bit")
     place = F.array_position(days(dates), F.col("file_date")).cast("int")
-    records = staged.where(F.col("file_date").isin(dates)).withColumn("own_bit", bit_at(place))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    records = staged.where(F.col("file_date").isin(dates)).withColumn("own_bit", bit)
     contested = materialize(
         records.select(*CDR_KEY, own)
         .union(_stored_keys(tx, records).select(*CDR_KEY, F.lit(1)))

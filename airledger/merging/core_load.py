@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from airledger.functions.calendar import day
 from airledger.merging.cdrs import insert_cdrs_once, insert_new_cdrs
-from airledger.merging.enrolments import upsert_enrolments, upsert_with_tariffs
+from airledger.merging.enrolments import upsert_enrolments
 from airledger.merging.outcome import MergeOutcome, count_by_date, log_merges
 from airledger.merging.subscribers import upsert_subscribers
-from airledger.merging.tariffs import judge_tariffs, upsert_tariffs
+from airledger.merging.tariffs import plans_since, upsert_tariffs
 from airledger.operators.parallel import in_parallel
 from airledger.sources import tables
 from airledger.sources.failures import logged_transaction
-from airledger.sources.tables import IMPORT_LOG, STAGING_TABLES, Table
+from airledger.sources.tables import HISTORY_OF, IMPORT_LOG, STAGING_TABLES, Table
 from airledger.sources.warehouse import Transaction, Warehouse
+from airledger.staging.rejects import QUARANTINE
 
 MERGES = {
     tables.SUBSCRIBERS: (tables.STAGED_SUBSCRIBERS, upsert_subscribers),
@@ -28,6 +30,10 @@ MERGES = {
 }
 TOTAL_SOURCE = "ALL_STAGING_TABLES"
 
+Merge = Callable[[Transaction, DataFrame, list[date]], MergeOutcome]
+
+_SOME_ROLLED_BACK = "Some merges were rolled back; the error log says why."
+
 
 class DateTotal(NamedTuple):
     """The rows that one date's merges wrote, and how many of the merges were rolled back."""
@@ -56,36 +62,53 @@ def load_core_table(warehouse: Warehouse, table: Table, run_date: date) -> Merge
 def merge_staging(
     tx: Transaction, dates: list[date], whole_staging: bool = False, usage_once: bool = False
 ) -> dict[date, DateTotal]:
-    """Run and log the four merges. One that is rolled back does not hold up the others.
+    """Run and log the four merges. One that is rolled back or fails does not hold up the others.
 
     With ``whole_staging`` there is one date, and all that staging holds counts as its batch,
     leftovers included. With ``usage_once`` the usage is merged by ``insert_cdrs_once``.
     """
 
-    def batch(staging: Table) -> DataFrame:
-        return _batch(tx, staging, dates, whole_staging)
+    def merge(table: Table, method: Merge | None = None, *also: Table) -> list[MergeOutcome]:
+        staging, usual = MERGES[table]
+        written = [table, *also, *([HISTORY_OF[table]] if table in HISTORY_OF else [])]
 
-    def merge_plans() -> list[MergeOutcome]:
-        change = judge_tariffs(tx.read(tables.TARIFFS), batch(tables.STAGED_TARIFFS), dates)
-        return upsert_with_tariffs(tx, batch(tables.STAGED_ENROLMENTS), dates, change)
+        def attempt(some: list[date]) -> list[MergeOutcome]:
+            try:
+                with tx.attempt(*written):
+                    return [(method or usual)(tx, _batch(tx, staging, some, whole_staging), some)]
+            except Exception as error:
+                if len(some) > 1:
+                    # One date may be to blame, and must not take the others with it.
+                    return [outcome for on in some for outcome in attempt([on])]
+                failed = [dict.fromkeys(some, text) for text in ("MERGE_FAILED", str(error))]
+                return [MergeOutcome(table, staging, tx.read(table).limit(0), {}, *failed)]
 
-    def merge_usage() -> MergeOutcome:
-        if not usage_once:
-            return insert_new_cdrs(tx, batch(tables.STAGED_CDRS), dates)
-        new = insert_cdrs_once(tx, batch(tables.STAGED_CDRS))
-        return MergeOutcome(tables.CDRS, tables.STAGED_CDRS, new, count_by_date(new, dates), {})
+        return attempt(dates)
+
+    def merge_plans() -> list[MergeOutcome]:
+        before = tx.read(tables.TARIFFS)
+        tariffs = merge(tables.TARIFFS)
+        applied = [on for outcome in tariffs for on in outcome.applied]
+        added = _batch(tx, tables.STAGED_TARIFFS, applied, whole_staging and bool(applied))
+        enrol = partial(upsert_enrolments, plans=plans_since(before, added))
+        return [*tariffs, *merge(tables.ENROLMENTS, enrol)]
 
     subscribers, plans, cdrs = in_parallel(
         tx.spark,
-        lambda: upsert_subscribers(tx, batch(tables.STAGED_SUBSCRIBERS), dates),
+        partial(merge, tables.SUBSCRIBERS),
         merge_plans,
-        merge_usage,
+        partial(merge, tables.CDRS, _merge_usage_once if usage_once else None, QUARANTINE),
     )
-    outcomes = [subscribers, *plans, cdrs]
+    outcomes = [*subscribers, *plans, *cdrs]
     log_merges(tx, *outcomes)
     return {on: _total(on, outcomes) for on in dates}
 
 
+def _merge_usage_once(tx: Transaction, staged: DataFrame, dates: list[date]) -> MergeOutcome:
+    new = insert_cdrs_once(tx, staged)
+    return MergeOutcome(tables.CDRS, tables.STAGED_CDRS, new, count_by_date(new, dates), {})
+
+
 def close_dates(
     tx: Transaction, totals: Mapping[date, DateTotal], whole_staging: bool = False
 ) -> None:
@@ -100,6 +123,7 @@ def close_dates(
             "record_count": total.rows,
             "error_count": total.rollbacks,
             "status": "PARTIAL_SUCCESS" if total.rollbacks else "SUCCESS",
+            "error_message": _SOME_ROLLED_BACK if total.rollbacks else None,
         }
         for on, total in totals.items()
     ]

@@ -13,7 +13,7 @@ from airledger.functions.money import or_zero
 from airledger.functions.rules import first_that_applies
 from airledger.merging.history import INSERT, UPDATE, record_history
 from airledger.merging.outcome import MergeOutcome, count_by_date, settle_dates
-from airledger.merging.tariffs import PriceListChange, write_tariffs
+from airledger.merging.tariffs import PriceListChange, plans_since, write_tariffs
 from airledger.operators.parallel import in_parallel
 from airledger.operators.skew import lookup
 from airledger.sources.scratch import materialize
@@ -28,7 +28,7 @@ def upsert_with_tariffs(
     return in_parallel(
         tx.spark,
         partial(write_tariffs, tx, change),
-        partial(upsert_enrolments, tx, staged, dates, change.plans_since()),
+        partial(upsert_enrolments, tx, staged, dates, plans_since(change.stored, change.accepted)),
     )
 
 

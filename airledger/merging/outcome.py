@@ -7,7 +7,7 @@ date by date would have. A date that would break a rule of the core table is rol
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
@@ -26,6 +26,7 @@ ROLLBACK_REASONS = {
     "AMBIGUOUS_UPDATE": "several records would update one enrolment",
     "UNKNOWN_PLAN": "an enrolment names a plan that the price list lacks",
     "NEGATIVE_COST": "a new usage record has a negative cost",
+    "MERGE_FAILED": "the merge broke off",
 }
 
 
@@ -37,6 +38,7 @@ class MergeOutcome:
         touched: The table rows that were inserted or overwritten, as they are now.
         applied: For each date that took effect, how many table rows it inserted or overwrote.
         rolled_back: For each other date, the reason.
+        failures: For each date on which the merge broke off, the error.
     """
 
     table: Table
@@ -44,6 +46,11 @@ class MergeOutcome:
     touched: DataFrame
     applied: Mapping[date, int]
     rolled_back: Mapping[date, str]
+    failures: Mapping[date, str] = field(default_factory=dict)
+
+    def explain(self, on: date) -> str:
+        cause = f"The date was rolled back: {ROLLBACK_REASONS[self.rolled_back[on]]}."
+        return f"{cause} {self.failures.get(on, '')}".rstrip()
 
 
 def settle_dates(
@@ -97,7 +104,7 @@ def log_merges(tx: Transaction, *outcomes: MergeOutcome) -> None:
             "file_date": on,
             "affected_table": LABEL_OF[outcome.table],
             "reason": reason,
-            "error_message": f"The date was rolled back: {ROLLBACK_REASONS[reason]}.",
+            "error_message": outcome.explain(on),
             "source_file": outcome.staging.name,
         }
         for outcome in outcomes

@@ -1,4 +1,4 @@
-"""A second chance for usage whose number was missing from its day's subscriber list."""
+"""A second chance for usage that came late, or whose number its day's subscriber list lacked."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from airledger.sources.feeds import CDR_FEED
 from airledger.sources.scratch import materialize
 from airledger.sources.tables import SUBSCRIBERS
 from airledger.sources.warehouse import Warehouse
+from airledger.staging.late_files import LATE
 from airledger.staging.rejects import QUARANTINE, quarantine, quarantined
 from airledger.staging.screening import screen_cdrs_of_customers, staged_rows
 
@@ -20,7 +21,7 @@ def release_suspense(warehouse: Warehouse) -> DataFrame:
     Records of numbers that are still unknown stay in suspense, and those that now break a rule
     stay in the quarantine under that rule. Returns the stored records; safe to run again.
     """
-    suspended = F.col("outcome") == "UNKNOWN_SUBSCRIBER"
+    suspended = F.col("outcome").isin("UNKNOWN_SUBSCRIBER", LATE)
     with warehouse.transaction() as tx:
         waiting = quarantined(tx, CDR_FEED).where(suspended).drop("outcome")
         screened = materialize(screen_cdrs_of_customers(waiting, tx.read(SUBSCRIBERS)))

@@ -46,11 +46,11 @@ class PriceListChange:
             .select("plan_id", "details.*", "first_file_date", "last_file_date")
         )
 
-    def plans_since(self) -> DataFrame:
-        """Every ``plan_id``, with the date from which the price list has it as ``plan_since``."""
-        stored = self.stored.select("plan_id", day(LONG_AGO))
-        listed = self.accepted.select("plan_id", "file_date").union(stored)
-        return listed.groupBy("plan_id").agg(F.min("file_date").alias("plan_since"))
+
+def plans_since(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Every ``plan_id``, with the date from which the price list has it as ``plan_since``."""
+    listed = accepted.select("plan_id", "file_date").union(stored.select("plan_id", day(LONG_AGO)))
+    return listed.groupBy("plan_id").agg(F.min("file_date").alias("plan_since"))
 
 
 def upsert_tariffs(tx: Transaction, staged: DataFrame, dates: list[date]) -> MergeOutcome:

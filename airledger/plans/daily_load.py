@@ -2,21 +2,25 @@
 
 A date is first *staged*, then *merged*, then *done*. Each step records its progress in the same
 commit as its rows. A run may therefore stop anywhere: the next one needs only what is on storage,
-and neither loses a file nor applies one twice.
+and neither loses a file nor applies one twice. A file that lands after its date is done goes to the
+quarantine, from where late usage can be released.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from airledger.merging.core_load import DateTotal, close_dates, merge_staging
+from airledger.operators.parallel import in_parallel
 from airledger.sources.failures import logged_transaction
 from airledger.sources.feeds import FEEDS
 from airledger.sources.inbox import Inbox
 from airledger.sources.warehouse import Snapshot, Warehouse
 from airledger.staging.archive import archive_noted_files
-from airledger.staging.loader import load_staging
+from airledger.staging.late_files import Landed, landed, note_taken, quarantine_late, untaken
+from airledger.staging.loader import load_staging, unstage
 
 STAGED = "STAGED"
 MERGED = "MERGED"
@@ -36,7 +40,8 @@ class DailyLoad:
         needs_tariffs: Fail a date whose tariff file has no readable record, merging nothing.
         usage_once: Never store a usage key twice, and quarantine a record with a negative cost
             instead of rolling back its date.
-        dates_per_batch: How many dates of a backlog are loaded in one pass.
+        dates_per_batch: How many dates of a backlog are loaded in one pass. No result depends
+            on it.
     """
 
     warehouse: Warehouse
@@ -49,6 +54,7 @@ class DailyLoad:
     def run(self, through: date = date.max) -> list[date]:
         """Finish what an earlier run left open, then load the waiting dates and return them."""
         self._finish()
+        self.quarantine_late_files()
         waiting = [on for on in self.waiting_dates() if on <= through]
         size = 1 if self.keep_staging else self.dates_per_batch
         for start in range(0, len(waiting), size):
@@ -62,18 +68,21 @@ class DailyLoad:
         return {date.fromisoformat(on): entry["state"] for on, entry in entries.items()}
 
     def waiting_dates(self) -> list[date]:
+        """The dates not yet begun, up to the first of which a delivery is still landing."""
         begun = self.states()
-        return [on for on in self.inbox.dates() if on not in begun]
+        arrivals = [it for feed in FEEDS for it in self.inbox.arrivals(feed).items()]
+        landing = [on for on, complete in arrivals if not complete and on not in begun]
+        new = {on for on, _ in arrivals} - set(begun)
+        return sorted(on for on in new if all(on < later for later in landing))
 
     def late_files(self) -> list[str]:
-        """Files that arrived after their date was loaded. No run picks them up by itself."""
-        entries = self.warehouse.snapshot().progress.get(_PROGRESS, {})
-        return [
-            feed.file_name(on)
-            for feed in FEEDS
-            for on in self.inbox.dates([feed])
-            if on.isoformat() in entries and feed.name not in entries[on.isoformat()]["feeds"]
-        ]
+        """Files that landed after their date was done, and that no run has dealt with yet."""
+        return [file.name for file in self._late()]
+
+    def quarantine_late_files(self) -> None:
+        if late := self._late():
+            with logged_transaction(self.warehouse, "staging") as tx:
+                quarantine_late(tx, self.inbox, _PROGRESS, late)
 
     def stage(self, dates: list[date]) -> None:
         """Stage the files of ``dates``. This also gives a failed date another try."""
@@ -82,14 +91,20 @@ class DailyLoad:
             raise RuntimeError("an earlier batch is still open; run the load to finish it")
         if done := [on.isoformat() for on in dates if states.get(on) == DONE]:
             raise ValueError(f"already loaded: {', '.join(done)}")
-        delivered = {feed.name: self.inbox.dates([feed]) for feed in FEEDS}
+        files = [file for feed in FEEDS for file in landed(self.inbox, feed, dates, complete=True)]
         with logged_transaction(self.warehouse, "staging") as tx:
-            clear = not self.keep_staging
-            run = load_staging(tx, self.inbox, dates, FEEDS, clear, self.needs_tariffs)
+            options = FEEDS, not self.keep_staging, self.needs_tariffs
+            run, _ = in_parallel(
+                tx.spark,
+                partial(load_staging, tx, self.inbox, dates, *options),
+                partial(note_taken, tx, _PROGRESS, files),
+            )
+            failed = run.failed_dates if self.needs_tariffs else []
+            unstage(tx, set(failed) - {max(dates)})
             for on in dates:
                 tx.progress.setdefault(_PROGRESS, {})[on.isoformat()] = {
-                    "state": FAILED if self.needs_tariffs and on in run.failed_dates else STAGED,
-                    "feeds": [name for name in delivered if on in delivered[name]],
+                    "state": FAILED if on in failed else STAGED,
+                    "followed": on < max(dates),
                 }
 
     def merge(self) -> None:
@@ -101,11 +116,15 @@ class DailyLoad:
                     _entry(tx, on).update(state=MERGED, total=total)
 
     def close(self, through: date = date.max) -> None:
-        """Log the totals of the merged dates, tidy staging and record the dates as done."""
+        """Log the totals of the merged dates, tidy staging and record the dates as done.
+
+        What a rollback leaves in staging is cleared by the next date, also within one batch.
+        """
         if dates := [on for on in self._dates_in(MERGED) if on <= through]:
             with logged_transaction(self.warehouse, "core_load") as tx:
                 totals = {on: DateTotal(*_entry(tx, on)["total"]) for on in dates}
                 close_dates(tx, totals, whole_staging=self.keep_staging)
+                unstage(tx, [on for on in dates if _entry(tx, on).get("followed")])
                 for on in dates:
                     _entry(tx, on)["state"] = DONE
 
@@ -114,6 +133,12 @@ class DailyLoad:
         self.merge()
         self.close()
 
+    def _late(self) -> list[Landed]:
+        done = set(self._dates_in(DONE))
+        present = {feed: done & set(self.inbox.arrivals(feed)) for feed in FEEDS if done}
+        files = [file for feed, dates in present.items() for file in landed(self.inbox, feed, dates)]
+        return untaken(self.warehouse.snapshot(), _PROGRESS, files)
+
     def _dates_in(self, state: str) -> list[date]:
         return sorted(on for on, reached in self.states().items() if reached == state)
 

@@ -73,7 +73,7 @@ def load_bill_pay_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _import_log(warehouse: Warehouse, *sources: str) -> DataFrame:
     entries = warehouse.read(IMPORT_LOG).where(F.col("source").isin(*sources))
-    return entries.drop("log_id", "import_time")
+    return entries.drop("log_id", "import_time", "error_message")
 
 
 def _row_counts(data: Dataset, warehouse: Warehouse, table: Table) -> DataFrame:

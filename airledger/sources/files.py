@@ -25,6 +25,10 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def is_file(self, path: str) -> bool:
+        system, located = self._locate(path)
+        return system.isFile(located)
+
     def names(self, folder: str) -> list[str]:
         """The visible entries of a folder, sorted; none if the folder is missing."""
         system, located = self._locate(folder)

@@ -1,14 +1,16 @@
 """The folder in which the dated feed files arrive.
 
 A delivery is named ``<stem>_data_YYYYMMDD.csv``. It is a single CSV file or, where one writer
-would be too slow, a folder of that name with CSV parts that follow each other in name order. Every
-file starts with a header line. No field holds a line break, so large files are read in parallel.
+would be too slow, a folder of that name with CSV parts that follow each other in name order. Parts
+may land one by one, so a folder counts only once it also holds an empty file named ``COMPLETE``.
+Every CSV file starts with a header line. No field holds a line break, so large files are read in
+parallel.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from itertools import count
 
@@ -25,10 +27,15 @@ CSV_OPTIONS = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    # A line with more fields fails the read, and a lost line ending can join thousands of records.
-    "maxColumns": 1_000_000,
 }
 ARCHIVE_SUFFIX = "_Processed"
+COMPLETE = "COMPLETE"
+
+# A lost line ending can join any number of records, and the CSV parser fails on too many fields.
+# So files are read as whole lines, by a separator that no text has, and split afterwards.
+_WHOLE_LINES = {**CSV_OPTIONS, "sep": "\uffff\ufffe\ufdd0", "quote": "\ufdd1", "escape": "\ufdd1"}
+_PARSED_FIELDS = 20_000
+_LISTED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class Inbox:
@@ -41,20 +48,53 @@ class Inbox:
         self._files = Files(spark)
 
     def dates(self, feeds: Iterable[Feed] = FEEDS) -> list[date]:
-        """The dates for which any of ``feeds`` has a delivery waiting, in order."""
-        name = re.compile(rf"(?:{'|'.join(feed.stem for feed in feeds)})_data_([0-9]{{8}})\.csv")
+        """The dates for which any of ``feeds`` has a complete delivery waiting, in order."""
+        return sorted({on for feed in feeds for on, done in self.arrivals(feed).items() if done})
+
+    def arrivals(self, feed: Feed) -> dict[date, bool]:
+        """For each date of which something has landed, whether the delivery is complete."""
+        name = re.compile(rf"{feed.stem}_data_([0-9]{{8}})\.csv")
         matches = map(name.fullmatch, self._files.names(self.folder))
-        return sorted({_real_date(match[1]) for match in matches if match} - {None})
+        dates = sorted({_real_date(match[1]) for match in matches if match} - {None})
+        return {on: self.is_complete(feed, on) for on in dates}
+
+    def is_complete(self, feed: Feed, on: date) -> bool:
+        path = f"{self.folder}/{feed.file_name(on)}"
+        return self._files.is_file(path) or self._files.is_file(f"{path}/{COMPLETE}")
+
+    def files(self, feed: Feed, on: date) -> list[str]:
+        """The CSV files that have landed for a date, by their paths within the inbox."""
+        name = feed.file_name(on)
+        if self._files.is_file(f"{self.folder}/{name}"):
+            return [name]
+        parts = self._files.names(f"{self.folder}/{name}")
+        return [f"{name}/{part}" for part in parts if part != COMPLETE]
 
     def read(self, feed: Feed, dates: Collection[date] | None = None) -> DataFrame:
-        """The records of the given dates, or of all. A missing delivery has no records."""
-        paths = [
-            f"{self.folder}/{feed.file_name(file_date)}"
-            for file_date in self.dates([feed])
-            if dates is None or file_date in dates
-        ]
-        lines = self.spark.read.options(**CSV_OPTIONS).csv(paths, schema=feed.csv_schema)
-        return positioned(feed, lines.select(*_origin(), *feed.texts()))
+        """The records of the given dates, or of all. A missing or incomplete delivery has none."""
+        dates = self.arrivals(feed) if dates is None else dates
+        names = [feed.file_name(on) for on in dates if self.is_complete(feed, on)]
+        return self.read_files(feed, names)
+
+    def read_files(self, feed: Feed, names: Sequence[str]) -> DataFrame:
+        """The records of files or folders in the inbox.
+
+        A ``position`` is the part, the block and the place in the block.
+        """
+        header = ",".join(feed.field_names)
+        lines = self.spark.read.options(**_WHOLE_LINES).csv(
+            [f"{self.folder}/{name}" for name in names], schema=f"`{header}` string"
+        )
+        # As a generator the line is parsed once, however many conditions test its fields.
+        records = lines.select(
+            _file_date("_metadata.file_path"),
+            F.col("_metadata.file_name").alias("_part"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.inline(F.array(_fields(feed, F.col(f"`{header}`")))),
+        )
+        place = F.monotonically_increasing_id().alias("place")
+        position = [F.struct("_part", "_block", place).alias("position")] if feed.ordered else []
+        return records.select("file_date", *feed.texts(), *position)
 
     def read_typed(self, feed: Feed, dates: Collection[date] | None = None) -> DataFrame:
         """The readable records as a typed table, with no business rule applied."""
@@ -62,15 +102,15 @@ class Inbox:
         return readable.select("file_date", *[field.typed() for field in feed.fields])
 
     def watch(self, feed: Feed) -> DataFrame:
-        """The lines of a feed as a stream; ``positioned`` turns each micro-batch into records.
+        """A stream that moves on whenever a file of the feed lands, with that file's ``file_date``.
 
-        A micro-batch takes all that has landed, so a delivery is never cut in two.
+        The parts of a delivery may fall into several micro-batches, so its lines are left to
+        ``read`` once it is complete.
         """
         self._files.make_folder(self.folder)
-        lines = self.spark.readStream.options(**CSV_OPTIONS, maxFileAge="36500d").csv(
-            f"{self.folder}/{feed.stem}_data_{'[0-9]' * 8}.csv", schema=feed.csv_schema
-        )
-        return lines.select(*_origin(), *feed.texts()).where(F.col("file_date").isNotNull())
+        reader = self.spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
+        pattern = f"{self.folder}/{feed.stem}_data_{'[0-9]' * 8}.csv"
+        return reader.schema(_LISTED_FILE).load(pattern).select(_file_date("path")).dropna()
 
     def deliver(self, feed: Feed, records: DataFrame) -> None:
         """Lay records out as one delivery per ``file_date``. Each appears whole, by a rename."""
@@ -84,6 +124,8 @@ class Inbox:
                 folder = f"{draft}/lines/{name}"
                 parts = self._files.names(folder)
                 file_date = date.fromisoformat(name.removeprefix("file_date="))
+                if len(parts) > 1:
+                    self._files.publish_text(f"{folder}/{COMPLETE}", "")
                 self._files.move(
                     f"{folder}/{parts[0]}" if len(parts) == 1 else folder,
                     f"{self.folder}/{feed.file_name(file_date)}",
@@ -103,21 +145,19 @@ class Inbox:
             self._files.move(source, target)
 
 
-def positioned(feed: Feed, lines: DataFrame) -> DataFrame:
-    """Give lines that were just read their ``position``: part, block and place in the block."""
-    if feed.ordered:
-        place = F.monotonically_increasing_id().alias("place")
-        lines = lines.withColumn("position", F.struct("_part", "_block", place))
-    return lines.drop("_part", "_block")
+def _fields(feed: Feed, line: Column) -> Column:
+    """A line with too many fields to parse stays whole in its first, which makes it unreadable."""
+    first, *others = feed.field_names
+    whole = F.struct(F.lit(None).alias("_"), line.alias(first), *[F.lit(None).alias(n) for n in others])
+    long = F.octet_length(line) >= _PARSED_FIELDS
+    # The parser would drop a byte order mark at the very start, so an empty field goes first.
+    parsed = F.from_csv(F.concat(F.lit(","), line), f"_ string, {feed.csv_schema}", CSV_OPTIONS)
+    return F.when(long & (F.substring_index(line, ",", _PARSED_FIELDS) != line), whole).otherwise(parsed)
 
 
-def _origin() -> list[Column]:
-    digits = F.substring(F.substring_index("_metadata.file_path", "_data_", -1), 1, 8)
-    return [
-        F.try_to_date(digits, "yyyyMMdd").alias("file_date"),
-        F.col("_metadata.file_name").alias("_part"),
-        F.col("_metadata.file_block_start").alias("_block"),
-    ]
+def _file_date(path: str) -> Column:
+    digits = F.substring(F.substring_index(path, "_data_", -1), 1, 8)
+    return F.try_to_date(digits, "yyyyMMdd").alias("file_date")
 
 
 def _real_date(digits: str) -> date | None:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from functools import cached_property
+from itertools import groupby
 
 # The values that the core tables allow in their coded columns.
 SUBSCRIBER_STATUSES = ("ACTIVE", "SUSPENDED", "INACTIVE", "TERMINATED")
@@ -29,13 +32,20 @@ class Split:
 
     def holds(self, labels: Iterable[str]) -> str:
         """Whether a row belongs to one of these folders, as ranges that a scan can use."""
-        length = f"interval 1 {self.unit}"
-        ranges = [
-            f"{self.column} >= date'{label}' and {self.column} < date'{label}' + {length}"
-            for label in labels
-        ]
+        ranges = []
+        for _, run in groupby(enumerate(sorted(labels)), lambda it: self._number(it[1]) - it[0]):
+            adjoining = [label for _, label in run]
+            end = f"date'{adjoining[-1]}' + interval 1 {self.unit}"
+            ranges.append(f"{self.column} >= date'{adjoining[0]}' and {self.column} < {end}")
         return " or ".join(ranges) or "false"
 
+    def _number(self, label: str) -> int:
+        if self.unit == "month":
+            return 12 * int(label[:-3]) + int(label[-2:])
+        # The calendar repeats every 400 years, and Python knows no year before 1.
+        cycles, year = divmod(int(label[:-6]), 400)
+        return 146_097 * cycles + date(400 + year, int(label[-5:-3]), int(label[-2:])).toordinal()
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -49,6 +59,7 @@ class Table:
         split_by: The levels of folders, by name. Reads and writes can be limited to some labels
             of the first one, which are called the table's partitions.
         searched_by: The columns that single rows are looked for by, if not the first one.
+        identified_by: The columns that say which row a revision is about, if not the first one.
     """
 
     name: str
@@ -58,6 +69,7 @@ class Table:
     defaults: Mapping[str, object] = field(default_factory=dict)
     split_by: Mapping[str, Split] = field(default_factory=dict)
     searched_by: tuple[str, ...] = ()
+    identified_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -68,6 +80,12 @@ class Table:
         """The first column, which in a core table identifies the row."""
         return next(iter(self.columns))
 
+    @cached_property
+    def revisions(self) -> Table:
+        """Where new versions of single rows wait until their partition is next written whole."""
+        columns = {**self.columns, "revision": "bigint", "present": "boolean"}
+        return Table(f"{self.name}_revisions", columns, split_by=self.split_by)
+
     @property
     def folder_columns(self) -> list[str]:
         return [f"{split.label} as {name}" for name, split in self.split_by.items()]
@@ -245,6 +263,7 @@ IMPORT_LOG = Table(
         "record_count": "bigint",
         "error_count": "bigint",
         "status": "string",
+        "error_message": "string",
     },
     generated_id="log_id",
     stamped=("import_time",),

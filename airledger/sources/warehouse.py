@@ -27,7 +27,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.calendar import date_of, moment
+from airledger.operators.running import close_gaps
+from airledger.operators.skew import is_small
 from airledger.sources.files import Files
+from airledger.sources.revisions import apply_revisions, differences
 from airledger.sources.scratch import UNMARKED, materialize_measured
 from airledger.sources.tables import Table
 
@@ -47,6 +50,14 @@ class _Contents:
     superseded: list[str] = field(default_factory=list)
     next_id: int | None = None
 
+    def clear(self, partitions: Collection[str] | None) -> None:
+        if partitions is None:
+            self.folders, self.adopted, self.superseded = [], None, []
+            return
+        self.folders = [it for it in self.folders if _partition_of(it) not in partitions]
+        if self.adopted:
+            self.superseded = sorted({*self.superseded, *partitions})
+
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
@@ -64,8 +75,22 @@ class Snapshot:
         for name, contents in deepcopy(commit.get("tables", {})).items():
             self._tables[name] = _Contents(**contents)
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """A table's rows. With ``partitions``, the folders of other partitions are not opened."""
+    def read(
+        self,
+        table: Table,
+        partitions: Collection[str] | None = None,
+        choose: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """A table's rows. With ``partitions``, the folders of other partitions are not opened.
+
+        ``choose`` keeps some rows by their identifying columns, before any revision is applied.
+        """
+        rows = choose(self._read_stored(table, partitions))
+        if not self._tables[table.revisions.name].folders:
+            return rows
+        return apply_revisions(table, rows, choose(self._read_stored(table.revisions, partitions)))
+
+    def _read_stored(self, table: Table, partitions: Collection[str] | None) -> DataFrame:
         if partitions is not None and not table.split_by:
             raise ValueError(f"{table.name} has no partitions")
         contents = self._tables[table.name]
@@ -86,16 +111,21 @@ class Snapshot:
 
     def partitions(self, table: Table) -> list[str]:
         """The partitions that have been written to a split table."""
-        return sorted({_partition_of(folder) for folder in self._tables[table.name].folders})
+        folders = self._tables[table.name].folders + self._tables[table.revisions.name].folders
+        return sorted(set(map(_partition_of, folders)))
 
     def unused_folders(self) -> list[str]:
         """What replaced rows and broken runs left behind; safe to delete while no job runs."""
-        return [
-            f"{self.root}/{name}/{batch}"
-            for name in self._files.names(self.root)
-            for batch in self._files.names(f"{self.root}/{name}")
-            if batch not in {folder.partition("/")[0] for folder in self._tables[name].folders}
-        ]
+        unused = []
+        for name in self._files.names(self.root):
+            live, place = set(self._tables[name].folders), f"{self.root}/{name}"
+            partly_live = {folder.partition("/")[0] for folder in live} - live
+            for batch in self._files.names(place):
+                folders = [batch]
+                if batch in partly_live:
+                    folders = [f"{batch}/{part}" for part in self._files.names(f"{place}/{batch}")]
+                unused += [f"{place}/{folder}" for folder in folders if folder not in live]
+        return unused
 
     def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -122,6 +152,17 @@ class Transaction(Snapshot):
     def adopt(self, table: Table, path: str) -> None:
         """Take existing Parquet data as a table's contents, without copying or changing it."""
         self._tables[table.name] = _Contents(adopted=path)
+        self._tables[table.revisions.name] = _Contents()
+
+    @contextmanager
+    def attempt(self, *tables: Table) -> Iterator[None]:
+        """Take back what the block did to ``tables`` if it raises; nobody else may write to them."""
+        before = {it.name: deepcopy(self._tables[it.name]) for t in tables for it in (t, t.revisions)}
+        try:
+            yield
+        except BaseException:
+            self._tables.update(before)
+            raise
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored: with their ids, stamps and defaults."""
@@ -139,27 +180,63 @@ class Transaction(Snapshot):
     def clear(self, table: Table, partitions: Collection[str] | None = None) -> None:
         """Empty a table, or some of its partitions. Its ids are not given out again."""
         with self._locks[table.name]:
-            contents = self._tables[table.name]
             if table.generated_id:
                 self.next_id(table)
-            if partitions is None:
-                contents.folders, contents.adopted, contents.superseded = [], None, []
-                return
-            contents.folders = [f for f in contents.folders if _partition_of(f) not in partitions]
-            if contents.adopted:
-                contents.superseded = sorted({*contents.superseded, *partitions})
+            for stored in (table, table.revisions):
+                self._tables[stored.name].clear(partitions)
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        *,
+        rebalance: bool = True,
     ) -> DataFrame:
-        """Make ``rows`` the whole table, or the whole of the named partitions."""
+        """Make ``rows`` the whole table, or the whole of the named partitions.
+
+        Without ``rebalance``, rows that already come partition by partition are spared a shuffle.
+        """
         with self._locks[table.name]:
-            folders = self._write(table, rows)
-            if partitions is not None and (stray := {*map(_partition_of, folders)} - {*partitions}):
-                raise ValueError(f"{table.name}: rows belong to other partitions: {sorted(stray)}")
-            self.clear(table, partitions)
-            self._tables[table.name].folders += folders
-        return self._read_folders(table, folders)
+            return self._install(table, self._write(table, rows, rebalance), partitions)
+
+    def move(
+        self, source: Table, target: Table, rows: DataFrame, leaves: Column, partitions: list[str]
+    ) -> DataFrame:
+        """Write partitions of ``source`` again from ``rows``, but add those that leave to ``target``.
+
+        ``rows`` is computed and written once. ``target`` must be split like ``source`` and have all
+        its columns. Returns the rows that left, as stored.
+        """
+        tagged = self._complete(target, rows).withColumn("leaves", leaves)
+        batch, folders = uuid4().hex, {}
+        with self._files.draft_folder(self.root) as draft:
+            writer = tagged.selectExpr("*", *source.folder_columns).write.options(**UNMARKED)
+            writer.partitionBy("leaves", *source.split_by).parquet(f"{draft}/rows")
+            for table, half in ((source, "false"), (target, "true")):
+                if self._files.exists(written := f"{draft}/rows/leaves={half}"):
+                    self._files.move(written, f"{self.root}/{table.name}/{batch}")
+                folders[table] = self._partition_folders(table, batch)
+        with self._locks[source.name], self._locks[target.name]:
+            self._install(source, folders[source], partitions)
+            self._tables[target.name].folders += folders[target]
+        return self._read_folders(target, folders[target])
+
+    def revise(self, table: Table, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
+        """Like ``upsert``, but write only ``rows``; reads put them in place of the stored ones.
+
+        ``instead_of`` are stored rows that go unless ``rows`` has them too, and then only what
+        differs is written. Writing the partitions whole, as compaction does, absorbs the revisions.
+        """
+        rows = self._complete(table, rows)
+        if instead_of is None:
+            changes = rows.withColumn("present", F.lit(True))
+        else:
+            changes = differences(instead_of.select(*table.columns), rows)
+        with self._locks[table.name]:
+            revision = self.next_id(table.revisions)
+            self.append(table.revisions, changes.withColumn("revision", F.lit(revision)))
+            self._reserve(table.revisions, revision)
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> None:
         """Put ``rows`` in place of the stored rows with the same key, null matching null.
@@ -167,27 +244,33 @@ class Transaction(Snapshot):
         The key must be unique, and a row must stay in its partition: only the partitions that
         ``rows`` touch are written again. ``rows`` is read more than once.
         """
-        partitions = self.partitions_in(table, rows)
-        kept = self._without(table, rows, keys, partitions)
+        partitions, keys = self.partitions_in(table, rows), keys or [table.key]
+        gone = rows.select(*[F.col(key).alias(f"_gone_{key}") for key in keys])
+        same_key = [F.col(key).eqNullSafe(F.col(f"_gone_{key}")) for key in keys]
+        kept = self.read(table, partitions).join(gone, same_key, "left_anti")
         self.replace(table, kept.unionByName(self._complete(table, rows)), partitions)
 
-    def delete(self, table: Table, rows: DataFrame) -> None:
-        """Remove stored rows, writing only the partitions that held them again."""
-        partitions = self.partitions_in(table, rows)
-        self.replace(table, self._without(table, rows, (), partitions), partitions)
-
     def number(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Give new ids to the rows that have none, before the rows go to several tables.
+        """Give the next ids, without gaps and in row order, to the rows that have none.
 
-        The result is stored, so an id stays with its row whichever executors are lost later.
+        The rows are stored first, so an id stays with its row whichever executors are lost later.
         """
-        column = table.generated_id
+        column, place = table.generated_id, F.monotonically_increasing_id()
+        given = F.col(column) if column in rows.columns else F.lit(None)
+        if column in rows.columns:
+            rows = rows.sortWithinPartitions(given.isNotNull())
+        placed = rows.withColumn("_place", place).withColumn(
+            "_place", F.when(given.isNull(), F.col("_place"))
+        )
+        stored, (count, last) = materialize_measured(
+            placed, F.array(F.count("_place"), F.coalesce(F.max("_place"), F.lit(-1)))
+        )
         with self._locks[table.name]:
-            new_id = self._new_id(table)
-            row_id = F.coalesce(column, new_id) if column in rows.columns else new_id
-            numbered, top = materialize_measured(rows.withColumn(column, row_id), F.max(column))
-            self._reserve(table, top)
-        return numbered
+            first = self.next_id(table)
+            gapless = last + 1 == count
+            new_id = F.col("_place") + first if gapless else close_gaps(stored, "_place", first)
+            self._reserve(table, first + count - 1)
+        return stored.withColumn(column, F.coalesce(given, new_id)).drop("_place")
 
     def next_id(self, table: Table) -> int:
         """The lowest id above all that the table has ever held."""
@@ -210,20 +293,17 @@ class Transaction(Snapshot):
         return sorted({label for (label,) in dates.selectExpr(split.label).collect()})
 
     def as_commit(self) -> dict[str, Any]:
-        tables = {name: asdict(contents) for name, contents in sorted(self._tables.items())}
+        tables = {name: asdict(it) for name, it in sorted(self._tables.items()) if it != _Contents()}
         return {"tables": tables, "progress": self.progress}
 
-    def _without(
-        self, table: Table, rows: DataFrame, keys: Sequence[str], partitions: list[str] | None
+    def _install(
+        self, table: Table, folders: list[str], partitions: Collection[str] | None
     ) -> DataFrame:
-        keys = keys or [table.key]
-        gone = rows.select(*[F.col(key).alias(f"_gone_{key}") for key in keys])
-        same_key = [F.col(key).eqNullSafe(F.col(f"_gone_{key}")) for key in keys]
-        return self.read(table, partitions).join(gone, same_key, "left_anti")
-
-    def _new_id(self, table: Table) -> Column:
-        """Distinct ids with gaps, rising in row order. They cost no shuffle and no extra pass."""
-        return F.monotonically_increasing_id() + self.next_id(table)
+        if partitions is not None and (stray := {*map(_partition_of, folders)} - {*partitions}):
+            raise ValueError(f"{table.name}: rows belong to other partitions: {sorted(stray)}")
+        self.clear(table, partitions)
+        self._tables[table.name].folders += folders
+        return self._read_folders(table, folders)
 
     def _reserve(self, table: Table, top_id: int | None) -> None:
         if top_id is not None:
@@ -233,8 +313,6 @@ class Transaction(Snapshot):
         """``rows`` in the table's layout, with the columns that they lack filled in."""
 
         def filling(name: str) -> Column:
-            if name == table.generated_id:
-                return self._new_id(table)
             if name in table.stamped:
                 return self.now
             return self.user if name in _USER_COLUMNS else F.lit(table.defaults.get(name))
@@ -243,21 +321,32 @@ class Transaction(Snapshot):
         casts = [f"cast({name} as {kind}) as {name}" for name, kind in table.columns.items()]
         return rows.withColumns(lacking).selectExpr(*casts)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> list[str]:
         """Write rows to a new folder, and return its subfolders, or itself, if it holds any."""
+        if table.generated_id and table.generated_id not in rows.columns:
+            if is_small(rows):
+                # One task numbers its rows without gaps, and writes one file per partition.
+                new_id = F.monotonically_increasing_id() + self.next_id(table)
+                rows, rebalance = rows.coalesce(1).withColumn(table.generated_id, new_id), False
+            else:
+                rows = self.number(table, rows)
+        rows = self._complete(table, rows).selectExpr("*", *table.folder_columns)
+        if table.split_by and rebalance:
+            rows = rows.hint("rebalance", *table.split_by)
         measures = [F.count("*").alias("rows")]
         if table.generated_id:
             measures.append(F.max(table.generated_id).alias("top_id"))
         written, batch = Observation(), uuid4().hex
-        path = f"{self.root}/{table.name}/{batch}"
-        rows = self._complete(table, rows).observe(written, *measures)
-        writer = rows.selectExpr("*", *table.folder_columns).write.options(**UNMARKED)
-        writer.partitionBy(*table.split_by).parquet(path)
+        writer = rows.observe(written, *measures).write.options(**UNMARKED)
+        writer.partitionBy(*table.split_by).parquet(f"{self.root}/{table.name}/{batch}")
         self._reserve(table, written.get.get("top_id"))
         if table.split_by:
-            return [f"{batch}/{name}" for name in self._files.names(path)]
+            return self._partition_folders(table, batch)
         return [batch] if written.get["rows"] else []
 
+    def _partition_folders(self, table: Table, batch: str) -> list[str]:
+        return [f"{batch}/{name}" for name in self._files.names(f"{self.root}/{table.name}/{batch}")]
+
 
 class Warehouse:
     """The tables under one folder. ``user`` and ``clock`` supply the audit stamps."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -23,6 +23,7 @@ from airledger.staging.rejects import log_rejects, quarantine
 from airledger.staging.screening import is_rejected, is_staged, reject_held, screen, staged_rows
 
 _PARENT_FEEDS = (SUBSCRIBER_FEED, TARIFF_FEED)
+_SOME_REJECTED = "Some records were rejected; the error log says why."
 
 
 class LoadFailed(RuntimeError):
@@ -80,9 +81,13 @@ def stage_dates(
     clear_staging: bool = True,
     needs_tariffs: bool = False,
 ) -> StagingRun:
-    """Run ``load_staging`` as a transaction of its own, and archive the clean files."""
+    """Run ``load_staging`` as a transaction of its own, and archive the clean files.
+
+    Each date clears staging for itself, so of several only the last is left there.
+    """
     with logged_transaction(warehouse, "staging") as tx:
         run = load_staging(tx, inbox, dates, feeds, clear_staging, needs_tariffs)
+        unstage(tx, sorted(dates)[:-1])
     archive_noted_files(warehouse, inbox)
     return run
 
@@ -94,6 +99,12 @@ def empty_staging(warehouse: Warehouse) -> None:
             tx.clear(table)
 
 
+def unstage(tx: Transaction, dates: Iterable[date]) -> None:
+    labels = [on.isoformat() for on in dates]
+    for table in STAGING_TABLES:
+        tx.clear(table, labels)
+
+
 def load_staging(
     tx: Transaction,
     inbox: Inbox,
@@ -214,6 +225,7 @@ def _import_entries(
             "record_count": sum(tally.staged for tally in counted),
             "error_count": rejects,
             "status": "COMPLETED_WITH_ERRORS" if rejects else "SUCCESS",
+            "error_message": _SOME_REJECTED if rejects else None,
         }
 
     entries = []

@@ -65,7 +65,7 @@ def stage_cdr_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full staging load for every date, and return the import log."""
     warehouse, _ = _stage(Dataset(spark, data_dir), FEEDS, needs_tariffs=True)
-    return warehouse.read(IMPORT_LOG).drop("log_id", "import_time")
+    return warehouse.read(IMPORT_LOG).drop("log_id", "import_time", "error_message")
 
 
 def archive_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,8 @@ _LOGGED = {
 }
 
 
-def quarantine(tx: Transaction, screened: Mapping[Feed, DataFrame]) -> None:
-    """Keep every record that is not staged, with its outcome."""
+def quarantine(tx: Transaction, screened: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Keep every record that is not staged, with its outcome, and return the entries."""
 
     def entries(feed: Feed, records: DataFrame) -> DataFrame:
         texts = F.array(*[F.col(name).cast("string") for name in feed.field_names])
@@ -49,7 +49,7 @@ def quarantine(tx: Transaction, screened: Mapping[Feed, DataFrame]) -> None:
             F.lit(feed.name).alias("feed"), "file_date", "outcome", record.alias("record")
         )
 
-    tx.append(QUARANTINE, union_all(entries(feed, records) for feed, records in screened.items()))
+    return tx.append(QUARANTINE, union_all(entries(*pair) for pair in screened.items()))
 
 
 def quarantined(books: Snapshot, feed: Feed) -> DataFrame:

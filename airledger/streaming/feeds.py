@@ -1,12 +1,13 @@
 """Loading feed files into the core tables as they land, without a stop in staging.
 
-Each stream remembers the file dates that it has taken, so a file that is delivered again changes
-nothing. A delivery must therefore appear whole, as it does when it is moved into the inbox.
+A date is loaded as a whole once its delivery is complete, so it does not matter how its parts fall
+into micro-batches. Each stream remembers the files that it has taken: one that is delivered again
+changes nothing, and a new one for a date that is already loaded goes to the quarantine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -19,10 +20,11 @@ from airledger.merging.outcome import MergeOutcome, log_merges
 from airledger.merging.subscribers import upsert_subscribers
 from airledger.operators.parallel import in_parallel
 from airledger.sources.feeds import CDR_FEED, SUBSCRIBER_FEED, Feed
-from airledger.sources.inbox import Inbox, positioned
+from airledger.sources.inbox import Inbox
 from airledger.sources.scratch import materialize
 from airledger.sources.tables import SUBSCRIBERS, Table
 from airledger.sources.warehouse import Transaction, Warehouse
+from airledger.staging.late_files import LATE, landed, note_taken, quarantine_late, untaken
 from airledger.staging.rejects import log_rejects, quarantine
 from airledger.staging.screening import (
     STAGED,
@@ -63,7 +65,10 @@ def ingest_cdrs(
         tx.append_records(DISPOSITIONS, _dispositions(counts, outcome))
         return outcome
 
-    return _load(warehouse, inbox, CDR_FEED, screen, merge)
+    def count_late(tx: Transaction, lines: Mapping[date, int]) -> None:
+        tx.append_records(DISPOSITIONS, _as_records({(on, LATE): n for on, n in lines.items()}))
+
+    return _load(warehouse, inbox, CDR_FEED, screen, merge, count_late)
 
 
 def follow_subscribers(warehouse: Warehouse, inbox: Inbox) -> DataStreamWriter:
@@ -95,10 +100,11 @@ def _load(
     feed: Feed,
     screen: Callable[[DataFrame], DataFrame],
     merge: Callable[[Transaction, DataFrame, Counts], MergeOutcome],
+    count_late: Callable[[Transaction, Mapping[date, int]], None] = lambda tx, lines: None,
 ) -> DataStreamWriter:
-    def apply(tx: Transaction, lines: DataFrame) -> None:
-        taken = tx.progress.setdefault(f"streamed_{feed.name}", [])
-        records = positioned(feed, lines.where(~F.col("file_date").cast("string").isin(taken)))
+    process = f"streamed_{feed.name}"
+
+    def load(tx: Transaction, records: DataFrame) -> None:
         screened = materialize(screen(records))
         tally = screened.groupBy("file_date", "outcome").count().collect()
         if counts := {(on, outcome): count for on, outcome, count in tally}:
@@ -108,7 +114,21 @@ def _load(
                 partial(quarantine, tx, {feed: screened}),
                 partial(log_rejects, tx, {feed: screened}),
             )
-            taken += [on.isoformat() for on in _dates(counts)]
+
+    def apply(tx: Transaction, arrived: DataFrame) -> None:
+        loaded, landing = (
+            set(map(date.fromisoformat, tx.progress.get(name, [])))
+            for name in (process, f"{process}_landing")
+        )
+        stirred = landing | {row.file_date for row in arrived.distinct().collect()}
+        if late := untaken(tx, process, landed(inbox, feed, stirred & loaded)):
+            count_late(tx, quarantine_late(tx, inbox, process, late))
+        if files := landed(inbox, feed, stirred - loaded, complete=True):
+            records = inbox.read_files(feed, [file.name for file in files])
+            in_parallel(tx.spark, partial(load, tx, records), partial(note_taken, tx, process, files))
+        loaded |= {file.file_date for file in files}
+        tx.progress[process] = sorted(map(date.isoformat, loaded))
+        tx.progress[f"{process}_landing"] = sorted(map(date.isoformat, stirred - loaded))
 
     return into_warehouse(warehouse, feed.name, inbox.watch(feed), apply)
 
@@ -125,8 +145,12 @@ def _dispositions(counts: Counts, outcome: MergeOutcome) -> list[dict]:
     for on, inserted in outcome.applied.items():
         final[on, "INSERTED"] = inserted
         final[on, "SKIPPED"] = final.pop((on, STAGED), 0) - inserted
+    return _as_records(final)
+
+
+def _as_records(counts: Counts) -> list[dict]:
     return [
         {"file_date": on, "disposition": disposition, "records": records}
-        for (on, disposition), records in final.items()
+        for (on, disposition), records in counts.items()
         if records
     ]

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 from airledger.sources.feeds import CDR_FEED, ENROLMENT_FEED, SUBSCRIBER_FEED, TARIFF_FEED, Feed
-from airledger.sources.inbox import Inbox
+from airledger.sources.inbox import COMPLETE, Inbox
 
 NOW = datetime(2025, 7, 10, 8, 30)
 JUNE = date(2025, 6, 1)
@@ -52,6 +52,17 @@ def deliver(inbox: Inbox, feed: Feed, on: date, *lines: str) -> Path:
     return path
 
 
+def deliver_part(inbox: Inbox, feed: Feed, on: date, number: int, *lines: str) -> None:
+    folder = Path(inbox.folder) / feed.file_name(on)
+    folder.mkdir(exist_ok=True)
+    text = "\n".join([",".join(feed.field_names), *lines, ""])
+    (folder / f"part-{number}.csv").write_text(text, encoding="utf-8")
+
+
+def complete_delivery(inbox: Inbox, feed: Feed, on: date) -> None:
+    Path(inbox.folder, feed.file_name(on), COMPLETE).touch()
+
+
 def deliver_day(inbox: Inbox, on: date, cost: str = "1.00") -> None:
     """Four sound files. The usage record has no end, so a merge run twice would store it twice."""
     deliver(inbox, SUBSCRIBER_FEED, on, f"{ANN},Ann,Ash,,,,ACTIVE")

@@ -3,21 +3,40 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.merging.cdrs import insert_cdrs_once, insert_new_cdrs
-from airledger.merging.core_load import load_core, load_core_table
+from airledger.merging.core_load import MERGES, TOTAL_SOURCE, load_core, load_core_table
 from airledger.merging.subscribers import upsert_subscribers
 from airledger.merging.suspense import release_suspense
+from airledger.operators.parallel import in_parallel
 from airledger.plans.daily_load import DailyLoad
 from airledger.sources import tables
-from airledger.sources.feeds import CDR_FEED, SUBSCRIBER_FEED
+from airledger.sources.feeds import CDR_FEED, SUBSCRIBER_FEED, TARIFF_FEED
+from airledger.sources.inbox import Inbox
 from airledger.sources.warehouse import Warehouse
+from airledger.staging.late_files import LATE
 from airledger.staging.loader import empty_staging, stage_all
-from airledger.staging.rejects import quarantined
-from tests.support.compare import values
-from tests.support.rows import ANN, BEN, DAY_1, DAY_2, DAY_3, cdr, deliver, deliver_day
+from airledger.staging.rejects import QUARANTINE, quarantined
+from tests.support.compare import in_order, values
+from tests.support.rows import (
+    ANN,
+    BEN,
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    NOW,
+    cdr,
+    complete_delivery,
+    deliver,
+    deliver_day,
+    deliver_part,
+    enrolment,
+    tariff,
+)
 
 
 def counts(warehouse, *of):
@@ -80,15 +99,106 @@ def test_a_load_that_stops_in_every_step_still_applies_each_file_once(warehouse,
     assert inbox.dates() == []
 
 
-def test_a_file_that_comes_after_its_date_is_reported(warehouse, inbox):
+def test_the_size_of_a_batch_changes_nothing(spark, tmp_path):
+    def books_after(dates_per_batch):
+        folder = tmp_path / str(dates_per_batch)
+        (folder / "inbox").mkdir(parents=True)
+        inbox = Inbox(spark, str(folder / "inbox"))
+        books = Warehouse(spark, str(folder / "books"), clock=lambda: NOW)
+        for on, name, cost in ((DAY_1, "Old", "-1"), (DAY_2, "Lost", "1"), (DAY_3, "New", "1")):
+            deliver_day(inbox, on, cost)
+            deliver(inbox, SUBSCRIBER_FEED, on, f"{ANN},{name},Ash")
+        deliver(inbox, TARIFF_FEED, DAY_2)
+        DailyLoad(books, inbox, needs_tariffs=True, dates_per_batch=dates_per_batch).run()
+        assert counts(books, *tables.STAGING_TABLES) == [0, 0, 0, 0]
+        load_core(books, DAY_3)
+        assert values(books.read(tables.SUBSCRIBERS), "first_name") == ["New"]
+        written = [*MERGES, *tables.HISTORY_OF.values(), tables.IMPORT_LOG, tables.ERROR_LOG]
+        free = ("log_id", "audit_id", "subscriber_plan_id")
+        return [in_order(books.read(table).drop(*free).collect()) for table in written]
+
+    date_by_date, at_once = in_parallel(spark, partial(books_after, 1), partial(books_after, 31))
+    assert date_by_date == at_once
+
+
+def test_only_the_last_date_of_a_batch_leaves_its_rollback_in_staging(warehouse, inbox):
+    for on in (DAY_1, DAY_2):
+        deliver_day(inbox, on, cost="-1")
+    DailyLoad(warehouse, inbox).run()
+    assert values(warehouse.read(tables.STAGED_SUBSCRIBERS), "file_date") == [DAY_2]
+
+
+def test_a_merge_that_breaks_off_costs_only_its_own_table_and_date(warehouse, inbox, monkeypatch):
+    def insert_then_break(tx, staged, dates):
+        outcome = insert_new_cdrs(tx, staged, dates)
+        if DAY_2 in dates:
+            raise OSError("disk gone")
+        return outcome
+
+    monkeypatch.setitem(MERGES, tables.CDRS, (tables.STAGED_CDRS, insert_then_break))
+    for on in (DAY_1, DAY_2):
+        deliver_day(inbox, on)
+    DailyLoad(warehouse, inbox).run()
+    assert counts(warehouse, *MERGES, tables.CDR_HISTORY, tables.STAGED_CDRS) == [1, 1, 2, 1, 1, 1]
+    (error,) = warehouse.read(tables.ERROR_LOG).collect()
+    assert (error.file_date, error.reason) == (DAY_2, "MERGE_FAILED")
+    assert "disk gone" in error.error_message
+    totals = warehouse.read(tables.IMPORT_LOG).where(F.col("source") == TOTAL_SOURCE)
+    explained = values(totals, "file_date", "status", F.col("error_message").isNotNull())
+    assert explained == [(DAY_1, "SUCCESS", False), (DAY_2, "PARTIAL_SUCCESS", True)]
+
+
+@pytest.mark.parametrize(
+    ("reason", "table", "staged"),
+    [
+        ("NEGATIVE_RATE", tables.TARIFFS, [tariff(data_rate_per_mb=-1)]),
+        ("NEGATIVE_LIMIT", tables.TARIFFS, [tariff(sms_limit=-1)]),
+        ("NAME_TOO_LONG", tables.TARIFFS, [tariff(plan_name="n" * 100)]),
+        ("DUPLICATE_NAME", tables.TARIFFS, [tariff(2, plan_name="Plan 1")]),
+        ("AMBIGUOUS_UPDATE", tables.ENROLMENTS, [enrolment(0, ANN)] * 2),
+        ("UNKNOWN_PLAN", tables.ENROLMENTS, [enrolment(0, ANN, plan_id=2)]),
+        ("NEGATIVE_COST", tables.CDRS, [cdr(0, "2025-06-01", call_cost=-1)]),
+    ],
+)
+def test_a_rollback_is_logged_with_its_reason(stocked, frame, reason, table, staged):
+    books = stocked(tariff_plans=[tariff()], subscriber_plans=[enrolment(1, ANN)])
+    staging, before = MERGES[table][0], books.read(table).collect()
+    with books.transaction() as tx:
+        tx.append(staging, frame(staging, *[row | {"file_date": DAY_1} for row in staged]))
+    load_core_table(books, table, DAY_1)
+    errors = values(books.read(tables.ERROR_LOG), "affected_table", "reason")
+    assert (errors, books.read(table).collect()) == ([(tables.LABEL_OF[table], reason)], before)
+
+
+def test_a_file_that_comes_after_its_date_is_kept_counted_and_released(warehouse, inbox):
     load = DailyLoad(warehouse, inbox)
     deliver(inbox, SUBSCRIBER_FEED, DAY_1, f"{ANN},Ann,Ash")
     load.run()
-    late = deliver(inbox, CDR_FEED, DAY_1)
-    assert (load.run(), load.late_files()) == ([], [late.name])
+    deliver(inbox, SUBSCRIBER_FEED, DAY_1, f"{ANN},Again,Ash")
+    late = deliver(inbox, CDR_FEED, DAY_1, f"{ANN},SMS,2025-06-01 10:00:00", f"{ANN},SMS")
+    assert load.late_files() == [late.name]
+    assert [load.run(), load.run(), load.late_files()] == [[], [], []]
+    assert values(quarantined(warehouse.snapshot(), CDR_FEED), "outcome") == [LATE, LATE]
+    errors = warehouse.read(tables.ERROR_LOG).where(F.col("reason") == LATE)
+    assert values(errors, "source_file") == [late.name]
+    assert ("LATE_CDR_FILE", 2) in values(warehouse.read(tables.IMPORT_LOG), "source", "error_count")
     with pytest.raises(ValueError, match="already loaded"):
         load.stage([DAY_1])
 
+    assert release_suspense(warehouse).count() == 1
+    assert values(quarantined(warehouse.snapshot(), CDR_FEED), "outcome") == ["MISSING_START"]
+
+
+def test_a_load_waits_until_a_delivery_in_parts_is_complete(warehouse, inbox):
+    deliver(inbox, SUBSCRIBER_FEED, DAY_1, f"{ANN},Ann,Ash")
+    deliver(inbox, SUBSCRIBER_FEED, DAY_2, f"{ANN},Ann,Ash")
+    deliver_part(inbox, CDR_FEED, DAY_1, 0, f"{ANN},SMS,2025-06-01 10:00:00")
+    assert DailyLoad(warehouse, inbox).run() == []
+    deliver_part(inbox, CDR_FEED, DAY_1, 1, f"{ANN},SMS,2025-06-01 11:00:00")
+    complete_delivery(inbox, CDR_FEED, DAY_1)
+    assert DailyLoad(warehouse, inbox).run() == [DAY_1, DAY_2]
+    assert counts(warehouse, tables.CDRS, QUARANTINE) == [2, 0]
+
 
 def test_suspended_usage_is_released_once_its_number_is_known(warehouse, inbox):
     deliver(inbox, CDR_FEED, DAY_1, *[f"{who},SMS,2025-06-01 10:00:00" for who in (ANN, BEN)], ANN)

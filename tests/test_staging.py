@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from airledger.sources.dataset import Dataset
 from airledger.sources.feeds import CDR_FEED, ENROLMENT_FEED, FEEDS, SUBSCRIBER_FEED, TARIFF_FEED
 from airledger.sources.inbox import Inbox
-from airledger.sources.tables import ERROR_LOG, IMPORT_LOG, STAGED_CDRS, STAGED_SUBSCRIBERS
+from airledger.sources.tables import (
+    ERROR_LOG,
+    IMPORT_LOG,
+    STAGED_CDRS,
+    STAGED_SUBSCRIBERS,
+    STAGING_TABLES,
+)
 from airledger.staging.archive import ARCHIVE_LEDGER, archive_noted_files
-from airledger.staging.loader import LoadFailed, stage_all, stage_feed
+from airledger.staging.loader import LoadFailed, stage_all, stage_dates, stage_feed
 from airledger.staging.rejects import quarantined
 from tests.support.compare import in_order, values
 from tests.support.exports import write_export
@@ -59,6 +65,12 @@ def test_no_broken_line_fails_the_read_or_swallows_the_next(inbox):
     assert (len(numbers), numbers.count(ANN)) == (8, 4)
 
 
+def test_a_line_of_over_a_million_fields_is_just_unreadable(inbox):
+    deliver(inbox, CDR_FEED, DAY_1, ANN, "a," * 1_100_000, BEN)
+    assert inbox.read(CDR_FEED).where(CDR_FEED.unreadable()).count() == 1
+    assert values(inbox.read_typed(CDR_FEED), "subscriber_msisdn") == [ANN, BEN]
+
+
 def test_quotes_short_lines_and_bad_lines(inbox):
     lines = [f'{ANN},"Ann ""A"", Jo", Ash ,1990-01-31', f'{BEN},""', f"{BEN},B,B,31/01/1990"]
     deliver(inbox, SUBSCRIBER_FEED, DAY_1, *lines)
@@ -135,6 +147,13 @@ def test_staging_is_cleared_only_on_request(warehouse, inbox, clear, staged_on,
     assert values(warehouse.read(ERROR_LOG), "reason") == ["ALREADY_STAGED"] * rejects
 
 
+def test_of_several_dates_only_the_last_stays_in_staging(warehouse, inbox):
+    for on in (DAY_1, DAY_2):
+        deliver_day(inbox, on)
+    stage_dates(warehouse, inbox, [DAY_1, DAY_2])
+    assert [values(warehouse.read(table), "file_date") for table in STAGING_TABLES] == [[DAY_2]] * 4
+
+
 def test_a_single_feed_is_checked_against_what_staging_holds(warehouse, inbox):
     deliver_day(inbox, DAY_1)
     for feed in (SUBSCRIBER_FEED, CDR_FEED):
