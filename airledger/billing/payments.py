@@ -149,7 +149,7 @@ def apply_requests(
         tx.spark,
         partial(tx.append, PAYMENTS, accepted),
         partial(record_history, tx, PAYMENTS, accepted, INSERT),
-        partial(tx.upsert, INVOICES, images.groupBy("invoice_id").agg(last_image).select("last.*")),
+        partial(tx.revise, INVOICES, images.groupBy("invoice_id").agg(last_image).select("last.*")),
         partial(record_history, tx, INVOICES, images, UPDATE),
         partial(send_notices, tx, receipts(paid_by)),
         partial(tx.append, REFUSED_PAYMENTS, decided.where(~passed)),

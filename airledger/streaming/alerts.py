@@ -28,6 +28,7 @@ USAGE_ALERTS = Table(
         "raised_at": "timestamp_ntz",
     },
     stamped=("raised_at",),
+    split_by={"period_month": Split("period_start")},
 )
 DIALLED = Table(
     "dialled_per_slot",
@@ -37,7 +38,7 @@ DIALLED = Table(
         "destination_number": "string",
         "calls": "bigint",
     },
-    split_by={"slot_month": Split("slot")},
+    split_by={"slot_day": Split("slot", "day")},
 )
 CALL_BURSTS = Table(
     "call_bursts",
@@ -48,6 +49,7 @@ CALL_BURSTS = Table(
         "calls": "bigint",
         "foreign_calls": "bigint",
     },
+    identified_by=("subscriber_msisdn", "window_start"),
 )
 
 _WINDOW = ["subscriber_msisdn", "window_start"]
@@ -60,15 +62,16 @@ def raise_once(tx: Transaction, rows: DataFrame, kind: str, period: str, message
         F.lit(kind).alias("notification_type"),
         F.col(period).cast("timestamp_ntz").alias("period_start"),
     )
-    new = alerts.join(tx.read(USAGE_ALERTS), alerts.columns, "left_anti")
+    raised = tx.read(USAGE_ALERTS, tx.partitions_in(USAGE_ALERTS, alerts)).select(alerts.columns)
+    new = lookup(alerts, raised, alerts.columns, "left_anti")
     tx.append(USAGE_ALERTS, new.withColumn("message", message))
 
 
 def watch_for_bursts(warehouse: Warehouse, cdrs: DataFrame) -> DataStreamWriter:
     """Keep the call bursts current, and raise one fraud alert for each.
 
-    No window ever closes, so who dialled whom is kept in a table by month and not in the stream's
-    state. A batch counts again only the windows that it adds to, from the months around them.
+    No window ever closes, so who dialled whom is kept in a table by day and not in the stream's
+    state. A batch counts and writes again only the windows that it adds to, from their own days.
     """
     step = minutes(SLOT_MINUTES)
 
@@ -81,7 +84,7 @@ def watch_for_bursts(warehouse: Warehouse, cdrs: DataFrame) -> DataStreamWriter:
         message = fraud_message(F.lit("many calls in a short time"))
         in_parallel(
             tx.spark,
-            partial(tx.upsert, CALL_BURSTS, found, _WINDOW),
+            partial(tx.revise, CALL_BURSTS, found),
             partial(raise_once, tx, found, "Fraud alert", "window_start", message),
         )
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airledger.billing.payments import REFUSED_PAYMENTS, apply_requests
-from airledger.functions.calendar import minutes, month_label
+from airledger.functions.calendar import minutes
 from airledger.functions.money import AMOUNT, total
 from airledger.merging.history import INSERT
+from airledger.operators.parallel import in_parallel
 from airledger.operators.running import with_sums_ahead
-from airledger.operators.skew import lookup
-from airledger.sources.scratch import materialize_measured
+from airledger.operators.skew import lookup, scan_filter
+from airledger.sources.scratch import materialize
 from airledger.sources.tables import INVOICES, PAYMENT_HISTORY, Split, Table
 from airledger.sources.warehouse import Snapshot, Transaction, Warehouse
 from airledger.streaming.sink import into_warehouse
@@ -22,7 +25,7 @@ RECEIPT_WITHIN_MINUTES = 60
 RECEIPTS_SEEN = Table(
     "receipts_seen",
     {"subscriber_id": "bigint", "sent_date": "timestamp_ntz", "status": "string"},
-    split_by={"sent_month": Split("sent_date")},
+    split_by={"sent_day": Split("sent_date", "day")},
 )
 UNCONFIRMED = Table(
     "unconfirmed_payments",
@@ -32,13 +35,18 @@ UNCONFIRMED = Table(
         "created_at": "timestamp_ntz",
         "failed_notices": "bigint",
     },
-    split_by={"booking_month": Split("created_at")},
+    split_by={"booking_day": Split("created_at", "day")},
 )
 
 
 def book_as_requested(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
     """Book requests that land in ``request_no`` order. The invoice table holds the balances."""
-    return into_warehouse(warehouse, "payment_requests", requests, apply_requests)
+
+    def book(tx: Transaction, batch: DataFrame) -> None:
+        batch = materialize(batch)
+        apply_requests(tx, batch, tx.read(INVOICES).where(scan_filter(batch, "invoice_id")))
+
+    return into_warehouse(warehouse, "payment_requests", requests, book)
 
 
 def request_totals(books: Snapshot) -> DataFrame:
@@ -67,7 +75,8 @@ def watch_for_receipts(
 
     A payment is listed at once, and leaves the list whenever its receipt turns up. Joining the
     two streams would pair all payments and notices of a busy account, and would need a watermark
-    that drops late rows. They are merged into one stream instead.
+    that drops late rows. They are merged into one stream instead. A batch looks only at its own
+    subscribers on the days around its rows, and writes only the payments whose standing changes.
     """
     wait, time = minutes(RECEIPT_WITHIN_MINUTES), F.col("time")
     receipts = notifications.where(F.col("notification_type") == "Payment alert")
@@ -76,22 +85,21 @@ def watch_for_receipts(
         receipts.select("subscriber_id", "status", F.col("sent_date").alias("time")),
         allowMissingColumns=True,
     )
-    months_affected = F.array_union(
-        F.collect_set(month_label(time)), F.collect_set(month_label(time - wait))
-    )
 
     def store(tx: Transaction, batch: DataFrame) -> None:
-        batch, months = materialize_measured(batch.where(time.isNotNull()), months_affected)
-        is_payment = F.col("payment_id").isNotNull()
-        tx.append(RECEIPTS_SEEN, batch.where(~is_payment).withColumn("sent_date", time))
-        booked = batch.where(is_payment).select("payment_id", "invoice_id", "time")
-        owners = tx.read(INVOICES).select("invoice_id", "subscriber_id")
-        new = lookup(booked, owners, ["invoice_id"], "inner").select(
-            "payment_id", "subscriber_id", time.alias("created_at")
+        batch = materialize(batch.where(time.isNotNull()))
+        sent = batch.where("payment_id is null").withColumn("sent_date", time)
+        answered = sent.select("subscriber_id", F.explode(F.array(time - wait, time)).alias("time"))
+        new, listed, _ = in_parallel(
+            tx.spark,
+            partial(_with_payers, tx, batch.where("payment_id is not null")),
+            lambda: materialize(_on_same_days(tx, UNCONFIRMED, answered)),
+            partial(tx.append, RECEIPTS_SEEN, sent),
         )
-        waiting = new.unionByName(tx.read(UNCONFIRMED, months).drop("failed_notices"))
-        seen = tx.read(RECEIPTS_SEEN, [*months, *map(_following, months)])
-        tx.replace(UNCONFIRMED, unconfirmed(waiting, seen), months)
+        waiting = new.unionByName(listed.drop("failed_notices"))
+        hour = F.explode(F.array("created_at", F.col("created_at") + wait)).alias("time")
+        seen = _on_same_days(tx, RECEIPTS_SEEN, waiting.select("subscriber_id", hour))
+        tx.revise(UNCONFIRMED, unconfirmed(waiting, seen), instead_of=listed)
 
     return into_warehouse(warehouse, UNCONFIRMED.name, events, store)
 
@@ -113,6 +121,15 @@ def unconfirmed(payments: DataFrame, receipts: DataFrame) -> DataFrame:
     return counted.where(F.col("delivered") == 0).drop("delivered")
 
 
-def _following(month: str) -> str:
-    year, number = map(int, month.split("-"))
-    return f"{year + number // 12:04d}-{number % 12 + 1:02d}"
+def _with_payers(books: Snapshot, booked: DataFrame) -> DataFrame:
+    invoices = books.read(INVOICES).where(scan_filter(booked, "invoice_id"))
+    payments = booked.select("payment_id", "invoice_id", F.col("time").alias("created_at"))
+    paid = lookup(payments, invoices.select("invoice_id", "subscriber_id"), ["invoice_id"], "inner")
+    return materialize(paid.drop("invoice_id"))
+
+
+def _on_same_days(tx: Transaction, table: Table, moments: DataFrame) -> DataFrame:
+    """A table's rows of the subscribers of ``moments``, on the days of their ``time``."""
+    days = tx.partitions_in(table, moments.withColumnRenamed("time", table.partitioning.column))
+    subscribers = moments.select("subscriber_id").distinct()
+    return tx.read(table, days, lambda rows: lookup(rows, subscribers, ["subscriber_id"], "left_semi"))

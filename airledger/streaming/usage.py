@@ -2,7 +2,8 @@
 
 Records arrive weeks late and must still be billed, so no watermark may drop any. Totals are kept
 as the state of a streaming aggregation, which has a row per hour, or per number and month.
-Sessions grow with the records, and are kept in a table of which a batch opens only some months.
+Sessions grow with the records, and are kept in a table of which a batch opens only some days.
+A batch writes only the rows that it changes, as revisions that compaction later absorbs.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airledger.billing.accounts import billable, priced_plans
-from airledger.functions.calendar import floor_time, minutes, month_label
+from airledger.functions.calendar import floor_time, minutes
 from airledger.functions.messages import spending_message
 from airledger.functions.money import AMOUNT, TOTAL, total, whole_total
 from airledger.functions.rating import usage_charge
 from airledger.operators.intervals import join_spans
 from airledger.operators.parallel import in_parallel
+from airledger.operators.skew import lookup, scan_filter
 from airledger.reports.usage import monthly_usage
 from airledger.sources.scratch import materialize, materialize_measured
 from airledger.sources.tables import ENROLMENTS, TARIFFS, Split, Table
@@ -54,6 +56,7 @@ RUNNING_CHARGES = Table(
         "over_limit": "boolean",
     },
     split_by={"charge_month": Split("month")},
+    identified_by=("subscriber_msisdn", "month"),
 )
 SESSIONS = Table(
     "data_sessions",
@@ -64,7 +67,8 @@ SESSIONS = Table(
         "records": "bigint",
         "data_mb": "bigint",
     },
-    split_by={"last_month": Split("last_start")},
+    split_by={"last_day": Split("last_start", "day")},
+    identified_by=("subscriber_msisdn", "first_start", "last_start"),
 )
 
 
@@ -106,10 +110,14 @@ def charge_as_used(
     """
 
     def store(tx: Transaction, changed: DataFrame) -> None:
-        plans = billable(priced_plans(tx.read(ENROLMENTS), tx.read(TARIFFS)))
+        changed = materialize(changed)
+        numbers = changed.select("subscriber_msisdn").distinct()
+        enrolments = tx.read(ENROLMENTS).where(scan_filter(numbers, "subscriber_msisdn"))
+        enrolments = lookup(enrolments, numbers, numbers.columns, "left_semi")
+        plans = billable(priced_plans(enrolments, tx.read(TARIFFS)))
         too_large_to_bill = F.col("charge").isNull()
         charges = materialize(
-            plans.join(materialize(changed), "subscriber_msisdn")
+            plans.join(changed, "subscriber_msisdn")
             .withColumn("charge", usage_charge())
             .withColumn("over_limit", too_large_to_bill | (F.col("charge") > limit))
             .select(*RUNNING_CHARGES.columns)
@@ -117,7 +125,7 @@ def charge_as_used(
         over = charges.where("over_limit")
         in_parallel(
             tx.spark,
-            partial(tx.upsert, RUNNING_CHARGES, charges, ["subscriber_msisdn", "month"]),
+            partial(tx.revise, RUNNING_CHARGES, charges),
             partial(raise_once, tx, over, "Billing alert", "month", spending_message(F.lit(limit))),
         )
 
@@ -145,12 +153,31 @@ def join_sessions(warehouse: Warehouse, cdrs: DataFrame) -> DataStreamWriter:
             )
             .select(*SESSIONS.columns)
         )
-        spans, reached = materialize_measured(spans, month_label(F.min("first_start") - gap))
-        if reached:
-            months = [month for month in tx.partitions(SESSIONS) if month >= reached]
-            pieces = spans.union(tx.read(SESSIONS, months))
+        reach = F.array(F.min("first_start") - gap, F.max("last_start") + gap)
+        spans, (since, until) = materialize_measured(spans, reach.cast("array<string>"))
+        if since:
+            near = materialize(_sessions_near(tx, spans, since, until))
             bounds, sums = ("first_start", "last_start"), ("records", "data_mb")
-            tx.clear(SESSIONS, months)
-            tx.append(SESSIONS, join_spans(pieces, ["subscriber_msisdn"], *bounds, gap, sums))
+            joined = join_spans(spans.unionByName(near), ["subscriber_msisdn"], *bounds, gap, sums)
+            tx.revise(SESSIONS, joined, instead_of=near)
 
     return into_warehouse(warehouse, SESSIONS.name, cdrs, store)
+
+
+def _sessions_near(tx: Transaction, spans: DataFrame, since: str, until: str) -> DataFrame:
+    """The stored sessions that a number's ``spans`` may join, all of which lie between two times.
+
+    A session may end on any later day, but the scan skips the files whose sessions all begin later.
+    """
+    first, last, gap = F.col("first_start"), F.col("last_start"), minutes(SESSION_GAP_MINUTES)
+    reach = spans.groupBy("subscriber_msisdn").agg(
+        (F.min(first) - gap).alias("since"), (F.max(last) + gap).alias("until")
+    )
+    within = (last >= F.col("since")) & (first <= F.col("until"))
+
+    def near(sessions: DataFrame) -> DataFrame:
+        begun = sessions.where(first <= F.lit(until).cast("timestamp_ntz"))
+        return lookup(begun, reach, ["subscriber_msisdn"], "left_semi", also=within)
+
+    days = [label for label in tx.partitions(SESSIONS) if label >= since.partition(" ")[0]]
+    return tx.read(SESSIONS, days, near)

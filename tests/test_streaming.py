@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from uuid import uuid4
@@ -11,16 +12,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger.billing.payments import REFUSED_PAYMENTS
+from airledger.maintenance.compaction import compact
 from airledger.sources import tables
 from airledger.sources.feeds import CDR_FEED, SUBSCRIBER_FEED
 from airledger.sources.tables import CDRS, NOTIFICATIONS, PAYMENT_REQUESTS, PAYMENTS
+from airledger.staging.late_files import LATE
 from airledger.staging.rejects import QUARANTINE
 from airledger.streaming import alerts, feeds, payments, usage
 from airledger.streaming.sink import catch_up
 from tests.support import rows
 from tests.support.compare import values
 from tests.support.exports import as_arrow
-from tests.support.rows import ANN, DAY_1, DAY_2, cdr, deliver
+from tests.support.rows import ANN, BEN, DAY_1, DAY_2, cdr, complete_delivery, deliver, deliver_part
 
 
 class Source:
@@ -63,6 +66,21 @@ def test_a_usage_file_is_ingested_once(stocked, inbox, stumble_through):
     assert dispositions == ["INSERTED", "MISSING_START"]
 
 
+def test_a_delivery_in_parts_is_taken_whole_and_a_later_part_is_kept(stocked, inbox):
+    books = stocked(subscribers=[rows.subscriber(1, ANN)])
+
+    def land_and_restart(part):
+        deliver_part(inbox, CDR_FEED, DAY_1, part, f"{ANN},SMS,2025-06-01 1{part}:00:00")
+        catch_up(feeds.ingest_cdrs(books, inbox))
+        return values(books.read(feeds.DISPOSITIONS), "disposition", "records")
+
+    assert land_and_restart(0) == land_and_restart(1) == []
+    complete_delivery(inbox, CDR_FEED, DAY_1)
+    assert land_and_restart(1) == [("INSERTED", 2)]
+    assert land_and_restart(2) == land_and_restart(2) == [("INSERTED", 2), (LATE, 1)]
+    assert [books.read(table).count() for table in (CDRS, QUARANTINE, tables.ERROR_LOG)] == [2, 1, 1]
+
+
 def test_an_older_or_repeated_list_overwrites_nothing(warehouse, inbox, tmp_path):
     writer = feeds.follow_subscribers(warehouse, inbox)
     newer = deliver(inbox, SUBSCRIBER_FEED, DAY_2, f"{ANN},New,Ash")
@@ -72,6 +90,7 @@ def test_an_older_or_repeated_list_overwrites_nothing(warehouse, inbox, tmp_path
     first_delivery = newer.rename(tmp_path / "first delivery")
     newer.mkdir()
     Path(newer, "part-0.csv").write_text(first_delivery.read_text().replace("New", "Again"))
+    complete_delivery(inbox, SUBSCRIBER_FEED, DAY_2)
     deliver(inbox, SUBSCRIBER_FEED, DAY_1, f"{ANN},Old,Ash")
     catch_up(writer)
     assert values(warehouse.read(tables.SUBSCRIBERS), "first_name") == ["New"]
@@ -157,3 +176,73 @@ def test_a_receipt_may_land_before_or_after_its_payment(stocked, source):
     sent.land(receipt("2025-01-01 00:30", "SENT"))
     catch_up(writer)
     assert books.read(payments.UNCONFIRMED).isEmpty()
+
+
+STORED_DAYS = [f"2025-{month}-{day}" for month in ("04", "05") for day in ("10", "11", "12")]
+STORED_TIMES = [f"{day} {hour}:00" for day in STORED_DAYS for hour in range(10, 20, 2)]
+
+
+def rows_written_by(writer, books):
+    """How many rows a run of the stream writes to each table."""
+    before = set(Path(books.root).rglob("part-*.parquet"))
+    catch_up(writer)
+    written = Counter()
+    for file in set(Path(books.root).rglob("part-*.parquet")) - before:
+        written[file.relative_to(books.root).parts[0]] += pq.read_metadata(file).num_rows
+    return +written
+
+
+def test_one_late_record_writes_one_session(warehouse, source):
+    cdrs = source(CDRS)
+    writer = usage.join_sessions(warehouse, cdrs.stream)
+    cdrs.land(*[cdr(0, at, "DATA", subscriber_msisdn=n) for at in STORED_TIMES for n in (ANN, BEN)])
+    catch_up(writer)
+    cdrs.land(cdr(0, "2025-04-10 10:20", "DATA"))
+    assert rows_written_by(writer, warehouse) == {usage.SESSIONS.revisions.name: 2}
+    assert values(warehouse.read(usage.SESSIONS), "records") == [1] * 59 + [2]
+    assert values(compact(warehouse, usage.SESSIONS), "records") == [1] * 59 + [2]
+
+
+def test_one_late_call_writes_its_own_windows(warehouse, source):
+    cdrs = source(CDRS)
+    writer = alerts.watch_for_bursts(warehouse, cdrs.stream)
+    cdrs.land(*[cdr(0, at, destination_number=to) for at in STORED_TIMES for to in "123456"])
+    catch_up(writer)
+    cdrs.land(cdr(0, STORED_TIMES[0], destination_number="7"))
+    expected = {alerts.DIALLED.name: 1, alerts.CALL_BURSTS.revisions.name: 2}
+    assert rows_written_by(writer, warehouse) == expected
+    assert values(warehouse.read(alerts.CALL_BURSTS), "destinations") == [6] * 58 + [7] * 2
+
+
+def test_one_late_record_writes_one_charge(stocked, source):
+    numbers = [f"+271{number:08d}" for number in range(50)]
+    enrolments = [rows.enrolment(*row) for row in enumerate(numbers)]
+    books, cdrs = stocked(tariff_plans=[rows.tariff()], subscriber_plans=enrolments), source(CDRS)
+    writer = usage.charge_as_used(books, cdrs.stream)
+    cdrs.land(*[cdr(0, on, subscriber_msisdn=number) for on in STORED_DAYS for number in numbers])
+    catch_up(writer)
+    cdrs.land(cdr(0, STORED_DAYS[0]))
+    assert rows_written_by(writer, books) == {usage.RUNNING_CHARGES.revisions.name: 1}
+    assert values(books.read(usage.RUNNING_CHARGES), "charge") == [3] * 99 + [4]
+
+
+def test_one_payment_writes_one_invoice(stocked, source):
+    books = stocked(invoices=[rows.invoice(number, 1, 10) for number in range(100)])
+    requests = source(PAYMENT_REQUESTS)
+    requests.land(rows.payment_request(1, 7, 3))
+    written = rows_written_by(payments.book_as_requested(books, requests.stream), books)
+    assert set(written.values()) == {1}
+    assert values(books.read(tables.INVOICES), "total_amount_due") == [7] + [10] * 99
+
+
+def test_one_late_receipt_writes_one_payment(stocked, source):
+    books = stocked(invoices=[rows.invoice(1, 1, 0)])
+    booked, sent = source(PAYMENTS), source(NOTIFICATIONS)
+    writer = payments.watch_for_receipts(books, booked.stream, sent.stream)
+    booked.land(*[{"payment_id": n, "invoice_id": 1, "created_at": at} for n, at in enumerate(STORED_TIMES)])
+    catch_up(writer)
+    receipt = {"subscriber_id": 1, "notification_type": "Payment alert", "status": "SENT"}
+    sent.land(receipt | {"sent_date": STORED_TIMES[0]})
+    expected = {payments.RECEIPTS_SEEN.name: 1, payments.UNCONFIRMED.revisions.name: 1}
+    assert rows_written_by(writer, books) == expected
+    assert values(books.read(payments.UNCONFIRMED), "payment_id") == list(range(1, 30))
