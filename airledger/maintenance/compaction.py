@@ -14,9 +14,10 @@ def compact(warehouse: Warehouse, table: Table, months: Sequence[str] | None = N
     """Write a table, or some ``yyyy-MM`` months of a split one, again in files of even size.
 
     Each file then holds a narrow range of the column that the table is searched by, so that a
-    job about one number or invoice can skip nearly all of them.
+    job about one number or invoice can skip nearly all of them. The revisions that payments and
+    streams have added are absorbed, so that reads no longer have to apply them.
     """
     order = [*table.split_by, *table.searched_by, table.key]
     with warehouse.transaction() as tx:
         rows = tx.read(table, months).selectExpr("*", *table.folder_columns)
-        return tx.replace(table, rows.repartitionByRange(*order), months)
+        return tx.replace(table, rows.repartitionByRange(*order), months, rebalance=False)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airledger.functions.calendar import day
 from airledger.merging.history import DELETE, record_history
 from airledger.operators.parallel import in_parallel
-from airledger.operators.sieve import split_by_match
+from airledger.operators.skew import is_small, lookup
 from airledger.quality.constraints import FOREIGN_KEYS, ForeignKey
 from airledger.sources.scratch import materialize
 from airledger.sources.tables import HISTORY_OF, SUBSCRIBERS, TARIFFS, Table
@@ -50,10 +50,13 @@ def _delete(
 
     def follow(key: ForeignKey) -> None:
         parents = deleted[table].select(F.col(key.parent_column).alias(key.column), "root_id")
-        halves = split_by_match(tx.read(key.child), parents, [key.column])
-        deleted.update(_delete(tx, key.child, *halves))
+        children = lookup(tx.read(key.child), parents, [key.column])
+        if not is_small(parents):
+            children = materialize(children)
+        taken = F.col("root_id").isNotNull()
+        deleted.update(_delete(tx, key.child, children.where(taken), children.where(~taken)))
 
-    actions = [partial(tx.replace, table, survivors)]
+    actions = [partial(tx.replace, table, survivors, rebalance=False)]
     actions += [partial(follow, key) for key in FOREIGN_KEYS if key.parent is table]
     if table in HISTORY_OF:
         actions.append(partial(record_history, tx, table, deleted[table], DELETE))

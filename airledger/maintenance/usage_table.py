@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.calendar import midnight, month_label, month_start
 from airledger.functions.money import total, whole_total
 from airledger.merging.history import DELETE, record_history
 from airledger.operators.intervals import Span, in_segment, monthly_pieces, months_in, segments
-from airledger.operators.parallel import in_parallel
 from airledger.operators.skew import lookup
-from airledger.sources.scratch import materialize
+from airledger.sources.scratch import materialize_measured
 from airledger.sources.tables import CDR_DETAILS, CDR_KEY, CDRS, INVOICES, SUBSCRIBERS, Table
 from airledger.sources.warehouse import Warehouse
 
@@ -28,6 +27,11 @@ CDR_ARCHIVE = Table(
     stamped=("archived_at",),
     split_by=CDRS.split_by,
 )
+REMOVED_COPIES = Table(
+    "removed_cdr_copies",
+    {**CDRS.columns, "kept_cdr_id": "bigint", "differs": "boolean"},
+    split_by=CDRS.split_by,
+)
 
 
 def month_totals(cdrs: DataFrame) -> DataFrame:
@@ -47,23 +51,26 @@ def month_totals(cdrs: DataFrame) -> DataFrame:
 
 
 def archive_billed(warehouse: Warehouse) -> DataFrame:
-    """Move the usage records that an invoice covers to the archive, and return them as stored."""
-    with warehouse.transaction() as tx:
-        records = with_covering_invoices(tx.read(CDRS), tx.read(SUBSCRIBERS), tx.read(INVOICES))
-        billed = F.col("invoice_id").isNotNull()
+    """Move the usage records that an invoice covers to the archive, and return them as stored.
 
-        def move_out() -> DataFrame:
-            archived = tx.append(CDR_ARCHIVE, records.where(billed))
-            record_history(tx, CDRS, archived, DELETE)
-            return archived
-
-        return in_parallel(tx.spark, move_out, partial(tx.replace, CDRS, records.where(~billed)))[0]
+    Only the months that have such an invoice are written again, from a single join.
+    """
+    start = F.col("call_start_time")
+    with warehouse.transaction() as tx:
+        used = months_in(tx.read(CDRS), "call_start_time")
+        cover, months = materialize_measured(
+            invoiced_times(tx.read(SUBSCRIBERS), tx.read(INVOICES), used),
+            F.collect_set(month_label("month")),
+        )
+        dated = tx.read(CDRS, months).withColumn("month", month_start(start))
+        records = lookup(dated, cover, ["subscriber_msisdn", "month"], also=in_segment(start))
+        archived = tx.move(CDRS, CDR_ARCHIVE, records, F.col("invoice_id").isNotNull(), months)
+        record_history(tx, CDRS, archived, DELETE)
+    return archived
 
 
-def with_covering_invoices(
-    cdrs: DataFrame, subscribers: DataFrame, invoices: DataFrame
-) -> DataFrame:
-    """Add the lowest ``invoice_id`` whose period holds a record, and how many do; null if none.
+def invoiced_times(subscribers: DataFrame, invoices: DataFrame, months: list[date]) -> DataFrame:
+    """The disjoint times of ``months`` that a number's invoices cover, with the lowest and count.
 
     A period ends with the first moment of its last day, as in billing.
     """
@@ -79,48 +86,43 @@ def with_covering_invoices(
         periods,
         "subscriber_msisdn",
         Span(midnight(first_day), just_after_end),
-        months_in(cdrs, "call_start_time"),
+        months,
         [F.min("invoice_id").alias("lowest"), F.count("*").alias("invoices")],
     )
     count = F.aggregate("summaries.invoices", F.lit(0).cast("bigint"), lambda a, b: a + b)
     found = {"invoice_id": F.array_min("summaries.lowest"), "covering_invoices": count}
-    cover = materialize(segments(pieces).withColumns(found).drop("summaries"))
-    start = F.col("call_start_time")
-    dated = cdrs.withColumn("month", month_start(start))
-    covered = lookup(dated, cover, ["subscriber_msisdn", "month"], also=in_segment(start))
-    return covered.select(*cdrs.columns, *found)
+    return segments(pieces).withColumns(found).drop("summaries")
 
 
 def remove_copies(warehouse: Warehouse) -> DataFrame:
-    """Delete the usage records that were stored twice, and return them. Safe to run again."""
+    """Move out the records whose key, null equal to null, also has a record with a lower id.
+
+    Returns them with that ``kept_cdr_id``, and whether the copy ``differs`` from it outside the
+    key. Repeats are found by aggregating keys, so any number of copies of one record is no hot
+    spot. Only their months are written again, from a single join. Safe to run again.
+    """
     with warehouse.transaction() as tx:
-        surplus = materialize(surplus_copies(tx.read(CDRS)))
-        in_parallel(
-            tx.spark,
-            partial(tx.delete, CDRS, surplus),
-            partial(record_history, tx, CDRS, surplus, DELETE),
+        repeated, months = materialize_measured(
+            tx.read(CDRS)
+            .groupBy(CDR_KEY)
+            .agg(
+                F.min("cdr_id").alias("kept_cdr_id"),
+                F.min_by(_content_hash(), "cdr_id").alias("kept_content"),
+                F.count("*").alias("copies"),
+            )
+            .where(F.col("copies") > 1),
+            F.collect_set(month_label("call_start_time")),
         )
-    return surplus
-
+        records = lookup(tx.read(CDRS, months), repeated, CDR_KEY, null_safe=True).withColumn(
+            "differs", _content_hash() != F.col("kept_content")
+        )
+        is_copy = F.coalesce(F.col("cdr_id") != F.col("kept_cdr_id"), F.lit(False))
+        removed = tx.move(CDRS, REMOVED_COPIES, records, is_copy, months)
+        record_history(tx, CDRS, removed, DELETE)
+    return removed
 
-def surplus_copies(cdrs: DataFrame) -> DataFrame:
-    """The records whose key, null equal to null, also has a record with a lower id.
 
-    Adds that ``kept_cdr_id``, and whether the copy ``differs`` from it outside the key. Repeats are
-    found by aggregating keys and ids, so any number of copies of one record is no hot spot.
-    """
-    repeated = materialize(
-        cdrs.groupBy(CDR_KEY)
-        .agg(F.min("cdr_id").alias("kept_cdr_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
-    )
-    copies = materialize(lookup(cdrs, repeated, CDR_KEY, "inner", null_safe=True))
-    content = F.struct(*[name for name in CDR_DETAILS if name not in CDR_KEY])
-    is_kept = F.col("cdr_id") == F.col("kept_cdr_id")
-    kept = copies.where(is_kept).select("kept_cdr_id", content.alias("kept"))
-    return (
-        lookup(copies.where(~is_kept), kept, ["kept_cdr_id"])
-        .withColumn("differs", ~content.eqNullSafe(F.col("kept")))
-        .drop("kept")
-    )
+def _content_hash() -> Column:
+    """Stands for the fields outside the key. The hash skips nulls, so it is told where they are."""
+    fields = [F.col(name) for name in CDR_DETAILS if name not in CDR_KEY]
+    return F.xxhash64(*fields, *[field.isNull() for field in fields])

@@ -8,6 +8,7 @@ the slices before it add up to.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,13 +19,16 @@ from airledger.sources.scratch import materialize
 
 SLICE = "_slice"
 
+# ``monotonically_increasing_id`` counts a partition's rows in so many bits, below its number.
+_BITS_OF_A_PLACE = 33
 
-def range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+
+def range_slices(rows: DataFrame, order: Sequence[str], at_least: int = 1) -> DataFrame:
     """Add the number of each row's slice; every row of a slice sorts before all of the next.
 
     Spark picks the slice bounds from a random sample, so the result is stored to fix them.
     """
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    ranged = rows.repartitionByRange(max(at_least, shuffle_partitions(rows.sparkSession)), *order)
     return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
@@ -131,13 +135,19 @@ def number_without_gaps(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(shuffle_partitions(rows.sparkSession), *tie_broken)
         .sortWithinPartitions(*tie_broken)
-        .withColumns({SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        .withColumn("_place", F.monotonically_increasing_id())
     )
-    # One row per shuffle partition.
-    slices = placed.groupBy(SLICE).agg(F.count("*"), F.min("_place")).collect()
-    shifts = [0] * shuffle_partitions(rows.sparkSession)
-    for index, size, first_place in sorted(slices):
-        shifts[index] = first - first_place
-        first += size
-    shift = F.lit(shifts).cast("array<bigint>")[F.col(SLICE)]
-    return placed.select((F.col("_place") + shift).alias(name), *rows.columns)
+    return placed.select(close_gaps(placed, "_place", first).alias(name), *rows.columns)
+
+
+def close_gaps(stored: DataFrame, place: str, first: int) -> Column:
+    """Consecutive numbers from ``first`` on for a stored ``monotonically_increasing_id``.
+
+    Rows whose place is null get none, and must have come last in their partition. Only one count
+    per partition is collected.
+    """
+    partition = F.shiftright(place, _BITS_OF_A_PLACE).cast("int")
+    sizes = dict(stored.where(F.col(place).isNotNull()).groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=first)
+    start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[partition]
+    return start + F.col(place) % (1 << _BITS_OF_A_PLACE)

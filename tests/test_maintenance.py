@@ -15,7 +15,7 @@ from airledger.sources.tables import CDR_HISTORY, CDRS, ENROLMENTS, HISTORY_OF
 from airledger.sources.warehouse import Warehouse
 from tests.support.compare import values
 from tests.support.odd_books import HEAVY, odd_books
-from tests.support.rows import cdr
+from tests.support.rows import ANN, cdr, invoice, subscriber
 
 
 @pytest.fixture
@@ -55,6 +55,15 @@ def test_archived_and_remaining_records_are_the_original_ones(books):
     assert_split(before, books, CDRS, books.read(CDR_ARCHIVE))
 
 
+def test_a_month_without_invoices_is_not_written_again(stocked, frame):
+    books = stocked(subscribers=[subscriber(1, ANN)], invoices=[invoice(1, 1, 0)])
+    with books.transaction() as tx:
+        tx.append(CDRS, frame(CDRS, cdr(1, "2025-05-05"), cdr(2, "2025-06-06")))
+    june = books.read(CDRS, ["2025-06"]).inputFiles()
+    assert values(archive_billed(books), "cdr_id") == [1]
+    assert books.read(CDRS).inputFiles() == june
+
+
 def test_copies_are_removed_once(books):
     before, removed = books.snapshot(), remove_copies(books)
     assert remove_copies(books).isEmpty()

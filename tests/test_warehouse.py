@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from airledger.maintenance.compaction import compact
 from airledger.operators.parallel import in_parallel
 from airledger.sources.failures import logged_transaction
 from airledger.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
@@ -52,15 +53,44 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark, warehouse):
     assert stored == [("omitted", "ACTIVE", NOW, "clerk"), ("with null", None, NOW, "clerk")]
 
 
-def test_ids_are_never_given_out_twice(spark, warehouse):
-    rows, given = spark.range(9, numPartitions=3).toDF("invoice_id"), []
+@pytest.mark.parametrize("session", ["spark", "crowded"])
+def test_ids_follow_each_other_and_are_never_given_out_twice(request, session, warehouse):
+    spark = request.getfixturevalue(session)
+    rows, given = spark.range(12, numPartitions=4).where("id > 2").toDF("invoice_id"), []
     for _ in range(2):
-        with warehouse.transaction() as tx:
-            given += values(tx.append(PAYMENTS, rows), "payment_id")
-            given += values(tx.number(PAYMENTS, rows), "payment_id")
+        with Warehouse(spark, warehouse.root).transaction() as tx:
+            given += values(tx.append(PAYMENTS, rows), "payment_id", "invoice_id")
+            given += values(tx.number(PAYMENTS, rows), "payment_id", "invoice_id")
             tx.clear(PAYMENTS)
-    assert given == sorted(set(given))
-    assert len(given) == 36
+    assert given == list(enumerate([*range(3, 12)] * 4, 1))
+
+
+def test_only_rows_without_an_id_use_one_up(spark, warehouse):
+    rows = spark.range(8, numPartitions=3).selectExpr("if(id % 2 = 0, -id, null) as payment_id")
+    with warehouse.transaction() as tx:
+        assert values(tx.number(PAYMENTS, rows), "payment_id") == [-6, -4, -2, 0, 1, 2, 3, 4]
+        assert tx.next_id(PAYMENTS) == 5
+
+
+def test_rows_of_many_tasks_are_gathered_by_partition(warehouse, frame):
+    scattered = frame(CDRS, *THREE_MONTHS * 8).repartition(8)
+    with warehouse.transaction() as tx:
+        assert [len(write(CDRS, scattered).inputFiles()) for write in (tx.append, tx.replace)] == [3, 3]
+
+
+def test_revisions_show_at_once_and_go_when_their_month_is_written_whole(stocked, frame):
+    books = stocked(cdrs=THREE_MONTHS)
+    with books.transaction() as tx:
+        for kind in ("DATA", "SMS"):
+            tx.revise(CDRS, frame(CDRS, cdr(2, "2025-05-01", kind)))
+        kept = frame(CDRS, THREE_MONTHS[0], cdr(4, "2025-06-16"))
+        tx.revise(CDRS, kept, instead_of=tx.read(CDRS, ["2025-04", "2025-06"]))
+    assert values(books.read(CDRS.revisions), "cdr_id") == [2, 2, 3, 4]
+    revised = [(1, "VOICE"), (2, "SMS"), (4, "VOICE")]
+    assert values(books.read(CDRS), "cdr_id", "call_type") == revised
+    compact(books, CDRS, ["2025-06"])
+    assert values(books.read(CDRS.revisions), "cdr_id") == [2, 2]
+    assert values(books.read(CDRS), "cdr_id", "call_type") == revised
 
 
 def test_a_month_is_read_and_replaced_by_itself(warehouse, frame):
@@ -76,13 +106,22 @@ def test_a_month_is_read_and_replaced_by_itself(warehouse, frame):
     assert set(others) < set(warehouse.read(CDRS).inputFiles())
 
 
+def test_a_replaced_month_is_unused_while_its_siblings_live_on(warehouse, frame):
+    with warehouse.transaction() as tx:
+        tx.append(CDRS, frame(CDRS, *THREE_MONTHS))
+        tx.replace(CDRS, frame(CDRS, cdr(9, "2025-05-31")), ["2025-05"])
+    (unused,) = warehouse.snapshot().unused_folders()
+    assert Path(unused).name == "call_month=2025-05"
+    assert not any(unused in path for path in warehouse.read(CDRS).inputFiles())
+
+
 def test_adopted_data_is_never_changed(warehouse, frame, tmp_path):
     source = Path(write_export(tmp_path / "export", {"cdrs": THREE_MONTHS})) / "cdrs.parquet"
     content = source.read_bytes()
     with warehouse.transaction() as tx:
         tx.adopt(CDRS, str(source))
         tx.upsert(CDRS, frame(CDRS, cdr(2, "2025-05-01", kind="SMS")))
-        tx.delete(CDRS, frame(CDRS, THREE_MONTHS[2]))
+        tx.clear(CDRS, ["2025-06"])
     assert values(warehouse.read(CDRS), "cdr_id", "call_type") == [(1, "VOICE"), (2, "SMS")]
     assert source.read_bytes() == content
 
