@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.byte_level import ByteLevelVocabulary
-from airledger.llm.tasks import batch_function, prepare_workers, store
+from airledger.llm.tasks import batch_function, store
 from airledger.llm.text import Words, as_bytes, as_lists, as_strings, offsets_of, slices
 from airledger.llm.word_table import (
     BROADCAST_WORDS,
@@ -62,9 +62,8 @@ def encode(
 
     def place_ids(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
         texts = _unpack(packed)
-        return pa.concat_arrays(
-            [_in_place(split(texts[part]), frequent.value, rare_ids[part]) for part in slices(texts)]
-        )
+        parts = [_in_place(split(texts[it]), frequent.value, rare_ids[it]) for it in slices(texts)]
+        return pa.concat_arrays(parts)
 
     packed = texts.select(*ROW_KEY, batch_function(_pack, "binary")("text").alias("packed"))
     ids = batch_function(place_ids, "array<int>")("packed", "rare_ids")
@@ -84,7 +83,8 @@ def _unpack(packed: pa.Array) -> pa.Array:
 def _in_place(words: Words, frequent: WordIndex, rare_ids: pa.Array) -> pa.Array:
     """The ids of each text: the broadcast's where it has the word, else the next rare word's."""
     rows = frequent.find(words)
-    halves = [(rows >= 0, frequent.columns["ids"].take(rows[rows >= 0])), (rows < 0, rare_ids.flatten())]
+    known = rows >= 0
+    halves = [(known, frequent.columns["ids"].take(rows[known])), (~known, rare_ids.flatten())]
     sizes = np.zeros(len(rows), np.int64)
     for places, lists in halves:
         sizes[places] = lists.value_lengths().to_numpy()

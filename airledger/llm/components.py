@@ -14,4 +14,5 @@ def with_group_minimum(nodes: DataFrame, components: DataFrame, value: str) -> D
     placed = nodes.join(components, "node")
     least = store(placed.groupBy("component").agg(F.min(value).alias("least")))
     named = lookup(components, least, ["component"], "inner").select("node", "least")
-    return nodes.join(named, "node", "left").withColumn(value, F.coalesce("least", value)).drop("least")
+    joined = nodes.join(named, "node", "left")
+    return joined.withColumn(value, F.coalesce("least", value)).drop("least")

@@ -68,16 +68,17 @@ def find_near_duplicates(
         .agg(F.count("*").alias("weight"), F.min("vec_id").alias("component_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    found = store(_search_shards(_index_shards(nodes, shard_rows, min_cosine), min_cosine, min_recall))
+    indexed = _index_shards(nodes, shard_rows, min_cosine)
+    found = store(_search_shards(indexed, min_cosine, min_recall))
     linked = found.where(F.col("node").isNotNull())
     forest = linked.where("node != root").selectExpr("node AS src", "root AS dst")
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
     copies = nodes.select("node", "key", "weight", "component_id")
     named = with_group_minimum(copies, connected_components(forest), "component_id")
     component_id = F.coalesce("component_id", "vec_id")
-    vectors = lookup(rows.select("vec_id", "key"), store(named.join(links, "node", "left")), ["key"])
+    per_node = store(named.join(links, "node", "left"))
     return NearDuplicates(
-        vectors.select(
+        lookup(rows.select("vec_id", "key"), per_node, ["key"]).select(
             "vec_id",
             (F.coalesce("weight", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
             component_id.alias("component_id"),
@@ -152,7 +153,7 @@ def _search_shards(indexed: DataFrame, min_cosine: float, min_recall: float) ->
 
 
 def _search(askers: pa.Table, shard: pa.Table, min_cosine: float, min_recall: float) -> pa.Table:
-    """A row for each node with links between the two shards, and one without a node for the audit."""
+    """A row for each node with links between the shards, and one without a node for the audit."""
     queries, vectors = _unit_vectors(askers), _unit_vectors(shard)
     graph = _stored_graph(shard, vectors)
     own = askers["node"][0] == shard["node"][0]
@@ -182,7 +183,7 @@ def _audited_beam(
     shard that are turned in a random direction until they only just link.
     """
     random = np.random.default_rng(0)
-    real, origins = (rows[random.permutation(len(rows))[:AUDIT_QUERIES]] for rows in (queries, vectors))
+    real, origins = (it[random.permutation(len(it))[:AUDIT_QUERIES]] for it in (queries, vectors))
     aside = random.normal(size=origins.shape)
     aside -= origins * np.einsum("nd,nd->n", aside, origins)[:, None]
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
@@ -208,10 +209,11 @@ def _verified(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The true links among the anchors that were hit and their leaves, in blocks of queries."""
     asked, anchors = (side[np.argsort(hits[0])] for side in hits)
-    askers, firsts = np.unique(asked, return_index=True)
-    for start, hit in enumerate(np.split(anchors, firsts[_QUERIES_PER_PRODUCT::_QUERIES_PER_PRODUCT])):
-        block = askers[start * _QUERIES_PER_PRODUCT :][:_QUERIES_PER_PRODUCT]
-        candidates = np.flatnonzero(np.isin(graph.anchors, hit))
+    askers = np.unique(asked)
+    for start in range(0, len(askers), _QUERIES_PER_PRODUCT):
+        block = askers[start : start + _QUERIES_PER_PRODUCT]
+        first, last = np.searchsorted(asked, [block[0], block[-1] + 1])
+        candidates = np.flatnonzero(np.isin(graph.anchors, anchors[first:last]))
         rows, columns = np.nonzero(queries[block] @ vectors[candidates].T >= min_cosine)
         yield block[rows], candidates[columns]
 

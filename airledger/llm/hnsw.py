@@ -90,7 +90,9 @@ class Hnsw:
         for start in range(0, len(queries), step):
             block = slice(start, start + step)
             asked = queries[block].astype(np.float32)
-            starts = np.tile(anchors, (len(asked), 1)) if beam >= len(anchors) else hints[block, None]
+            starts = hints[block, None]
+            if beam >= len(anchors):
+                starts = np.tile(anchors, (len(asked), 1))
             yield block, *self._descend(asked, starts, beam)
 
     def _descend(
@@ -132,12 +134,13 @@ class Hnsw:
         return nodes, cosines
 
     def _insert(self, wave: np.ndarray, leaf_cosine: float) -> None:
-        """Add nodes to the lowest layer so far. They cannot find each other in it, so are compared."""
+        """Add nodes to the lowest layer so far, comparing them directly with each other."""
         vectors = self.vectors[wave]
         earlier, to_earlier = self._descend(vectors, np.zeros((len(wave), 1), np.int32), BUILD_BEAM)
         mutual = vectors @ vectors.T
         np.fill_diagonal(mutual, -np.inf)
-        doubtful = (to_earlier.max(axis=1) >= leaf_cosine) | np.tril(mutual >= leaf_cosine).any(axis=1)
+        # A node that could become a leaf itself must not be made an anchor.
+        doubtful = np.hstack([to_earlier, np.tril(mutual)]).max(axis=1) >= leaf_cosine
         options = np.hstack([earlier, np.tile(wave, (len(wave), 1))])
         to_anchors = np.hstack([to_earlier, np.where(doubtful, -np.inf, mutual)])
         leaf = to_anchors.max(axis=1) >= leaf_cosine
@@ -152,7 +155,7 @@ class Hnsw:
         self._link_back(chosen[rows, columns], wave[~leaf][rows])
 
     def _link_back(self, targets: np.ndarray, sources: np.ndarray) -> None:
-        """Link each target to its source. A target without room keeps only its most diverse links."""
+        """Link each target to its source. One without room keeps only its most diverse links."""
         links, order = self.layers[-1], np.argsort(targets, kind="stable")
         targets, sources = targets[order], sources[order]
         while len(targets):

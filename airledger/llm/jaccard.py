@@ -46,7 +46,7 @@ class JaccardJoin:
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
 
     def groups(self) -> DataFrame:
-        """For each row, ``doc_id``, ``n_shingles`` and the least id it can reach: ``component_id``."""
+        """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id it can reach."""
         return self._grouped_rows().select(
             "doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id")
         )
@@ -69,7 +69,8 @@ class JaccardJoin:
 
     def members(self) -> DataFrame:
         """For each row, ``doc_id`` and the ``node`` of its set; null for the empty set."""
-        return lookup(self._rows, self._nodes.select("key", "node"), ["key"]).select("doc_id", "node")
+        nodes = self._nodes.select("key", "node")
+        return lookup(self._rows, nodes, ["key"]).select("doc_id", "node")
 
     def links(self) -> DataFrame:
         """Every linked pair of nodes once: ``src``, ``dst`` and their ``similarity``.
@@ -132,7 +133,7 @@ class JaccardJoin:
         backwards = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
         suffix = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         hash_class = F.pmod("shingle", F.lit(SUFFIX_CLASSES))
-        classes = [F.count_if(hash_class == number).over(suffix) for number in range(SUFFIX_CLASSES)]
+        classes = [F.count_if(hash_class == n).over(suffix) for n in range(SUFFIX_CLASSES)]
         rest, size = F.col("rest"), F.col("size")
         return store(
             lookup(occurrences, shared, ["shingle"], "inner")
@@ -197,19 +198,21 @@ class JaccardJoin:
             .agg(
                 F.count("*").alias("components"),
                 F.max_by("component", "sets").alias("main"),
-                F.ceil(F.max(sets) / SETS_PER_TILE).cast("int").alias("main_tiles"),
-                F.ceil((F.sum(sets) - F.max(sets)) / SETS_PER_TILE).cast("int").alias("other_tiles"),
+                _tiles(F.max(sets)).alias("main_tiles"),
+                _tiles(F.sum(sets) - F.max(sets)).alias("other_tiles"),
             )
             .where((F.col("components") > 1) & (F.col("main_tiles") > 0))
         )
         entries = store(lookup(prefixes, layouts, ["shingle"], "inner"))
-        in_main, main, others = component == F.col("main"), F.col("main_tiles"), F.col("other_tiles")
+        in_main = component == F.col("main")
+        main, others = F.col("main_tiles"), F.col("other_tiles")
         dealt = F.pmod(F.hash("node"), F.when(in_main, main).otherwise(others))
         home = dealt + F.when(in_main, others).otherwise(0)
         visited = F.array_repeat(F.lit(True), others + F.when(in_main, 0).otherwise(main))
         entry = _entry().withField("component", component)
         index = entries.where("indexed").select("shingle", home.alias("tile"), entry.alias("right"))
-        probes = entries.select("shingle", F.posexplode(visited).alias("tile", "_"), entry.alias("left"))
+        tiles = F.posexplode(visited).alias("tile", "visited")
+        probes = entries.select("shingle", tiles, entry.alias("left"))
         pairs = probes.join(index, ["shingle", "tile"])
         return self._candidates(
             pairs.where("left.component != right.component").where(
@@ -261,3 +264,7 @@ def _precedence() -> Column:
 
 def _entry() -> Column:
     return F.struct("node", "size", "rest", "classes")
+
+
+def _tiles(sets: Column) -> Column:
+    return F.ceil(sets / SETS_PER_TILE).cast("int")

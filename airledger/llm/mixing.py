@@ -55,7 +55,7 @@ class Rates:
 
 @dataclass(frozen=True)
 class Mixture:
-    """``targets`` and ``expected`` give, by domain, the tokens aimed at and those the rates yield."""
+    """``targets`` and ``expected`` give, by domain, the tokens aimed at and those reached."""
 
     classifier: SubwordClassifier
     rates: Rates
@@ -64,7 +64,7 @@ class Mixture:
     measured: DataFrame
 
     def plan(self) -> DataFrame:
-        """``doc_id``, ``n_tokens``, ``posteriors``, ``rate`` and ``n_copies`` of each fitted row."""
+        """``doc_id``, ``n_tokens``, ``posteriors``, ``rate`` and ``n_copies`` of each row."""
         rated = self.measured.withColumn("rate", self.rates.of(F.col("posteriors")))
         return rated.withColumn("n_copies", _copies(F.col("rate"), F.col("luck"))).drop("luck")
 
@@ -114,7 +114,8 @@ def fit_mixture(
     shares = shares if shares.any() else available
     shares = shares / (shares.sum() or 1)
     if total_tokens is None:
-        total_tokens = min([available.sum(), *max_rate * available[shares > 0] / shares[shares > 0]])
+        reachable = max_rate * available[shares > 0] / shares[shares > 0]
+        total_tokens = reachable.min(initial=available.sum())
     start = min(total_tokens / available.sum() if available.any() else 1.0, max_rate)
     targets = total_tokens * shares
     rates, expected = _descend(

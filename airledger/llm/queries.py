@@ -132,10 +132,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     that document is labelled toxic or of low quality, and unlabelled if there is no such label.
     """
     pages = read_table(spark, data_dir, "pages")
-    shown = F.try_element_at(F.regexp_extract_all(host_and_path("url")[1], F.lit("([0-9]+)")), F.lit(-1))
+    numbers = F.regexp_extract_all(host_and_path("url")[1], F.lit("([0-9]+)"))
+    shown = F.try_element_at(numbers, F.lit(-1)).try_cast("long").alias("doc_id")
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     labels = read_table(spark, data_dir, "labels").select("doc_id", bad.alias("bad"))
-    labelled = lookup(pages.select("url", shown.try_cast("long").alias("doc_id")), labels, ["doc_id"])
+    labelled = lookup(pages.select("url", shown), labels, ["doc_id"])
     return fit_template_tree(labelled).judge(pages, URL_RULES)
 
 

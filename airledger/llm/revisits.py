@@ -80,22 +80,23 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     usable = F.col("canonical_url").isNotNull() & F.col("time").isNotNull() & F.isnull("damage")
     candidate = F.when(F.col("full"), F.struct("time", "record_id", "digest", "number"))
     # Bodies stay out of the timeline; each is fetched once its revisits are known.
+    slim = captures.drop("payload").withColumn("headers", F.expr("if(full, null, headers)"))
     timeline = with_preceding(
-        captures.where(usable).drop("payload").withColumn("headers", F.expr("if(full, null, headers)")),
+        slim.where(usable),
         ["canonical_url"],
         ["time", "full", "number"],
         sums={},
         maxima={"latest": candidate},
     )
     revisits = store(
-        timeline.where(~F.col("full")).unionByName(
-            captures.where(~usable & ~F.col("full")).drop("payload"), allowMissingColumns=True
-        )
+        timeline.unionByName(slim.where(~usable), allowMissingColumns=True)
+        .where(~F.col("full"))
+        .withColumn("original", F.col("latest.number"))
     )
     originals = captures.where("full").select(
         F.col("number").alias("original"), F.col("headers").alias("stored"), "payload"
     )
-    paired = lookup(revisits.withColumn("original", F.col("latest.number")), originals, ["original"])
+    paired = lookup(revisits, originals, ["original"])
     outcome = (
         F.when(~usable, "unusable")
         .when(F.col("original").isNull(), "no_original")

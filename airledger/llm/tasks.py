@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from importlib.resources import files
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,13 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_SENDING = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send this package to the executors, and keep batches of long texts small unless told else."""
-    _send_package(spark.sparkContext)
+    with _SENDING:
+        _send_package(spark.sparkContext)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
@@ -118,10 +121,11 @@ def store_for_join(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+    """Only what is changed here is put back, so jobs on several threads leave nothing behind."""
+    before = {name: old for name, new in settings.items() if (old := spark.conf.get(name)) != new}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():

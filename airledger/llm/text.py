@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Work arrays take some dozens of times the text's size, so batches are cut into slices of this size.
+# Work arrays take dozens of times the text's size, so batches are cut into slices of this size.
 SLICE_BYTES = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -185,7 +185,9 @@ def distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return select(values, bounds, first[:-1])
 
 
-def select(values: np.ndarray, bounds: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def select(
+    values: np.ndarray, bounds: np.ndarray, kept: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The values that are marked ``kept``, and the new bounds of their groups."""
     places = np.flatnonzero(kept)
     return values[places], np.searchsorted(places, bounds)

@@ -85,12 +85,13 @@ def fit_toxicity(
     max_rows: int = 30_000,
     max_features: int = 5_000_000,
 ) -> ToxicityModel:
-    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``; 1 is toxic).
+    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``).
 
-    The sample holds at most ``max_rows`` documents, chosen as by ``labelled_texts``. Spark finds
-    the ``max_terms`` terms that depend most on its labels. The machine, with ``rank`` factors per
-    term, is fitted on at most ``max_features`` occurrences of those. Without any labelled document
-    every text scores one half; with one class only, every text is given that class.
+    The label 1 means toxic. The sample holds at most ``max_rows`` documents, chosen as by
+    ``labelled_texts``. Spark finds the ``max_terms`` terms that depend most on its labels. The
+    machine, with ``rank`` factors per term, is fitted on at most ``max_features`` occurrences of
+    those. Without any labelled document every text scores one half; with one class only, every
+    text is given that class.
     """
     sample = labelled_texts(docs, labels, max_rows).withColumn("label", F.col("label") == 1)
     terms = _telling_terms(sample, max_terms)

@@ -28,6 +28,8 @@ _BANDS = 4
 _SPARSE_BAND = -1
 # Chi-square with one degree of freedom at the 5 percent level.
 _SIGNIFICANT = 3.841
+# A long run of hexadecimal digits and dashes, with both a number and a letter in it.
+_IDENTIFIER = r"(?i)\b(?=[a-f-]{0,64}[0-9])(?=[0-9-]{0,64}[a-f])[0-9a-f-]{16,128}\b"
 _PARENT = ("host", "template")
 
 
@@ -53,8 +55,8 @@ def host_and_path(url: Column | str) -> tuple[Column, Column]:
 class TemplateTree:
     """``branches`` name, level by level, the child of each template that is no wildcard.
 
-    ``templates`` has the ``n_labelled`` and ``n_bad`` paths of each ``host`` and ``template``, their
-    smoothed ratio ``purity``, and whether it is ``rejected``.
+    ``templates`` has the ``n_labelled`` and ``n_bad`` paths of each ``host`` and ``template``,
+    their smoothed ratio ``purity``, and whether it is ``rejected``.
     """
 
     branches: Sequence[DataFrame]
@@ -105,7 +107,7 @@ def fit_template_tree(
 
     Args:
         min_purity: The smoothed share of bad pages from which a template is rejected.
-        smoothing: How many pages' worth of the overall share of bad pages each template starts with.
+        smoothing: How many pages' worth of the overall share of bad pages a template starts with.
         min_paths: A branch with fewer paths is sparse.
         min_fanout: So many sparse branches of one template become a wildcard.
         min_labelled: A branch needs so many labelled paths to be merged with similar ones.
@@ -124,7 +126,8 @@ def fit_template_tree(
         )
         levels.append(store(_name_branches(found, min_paths, min_fanout, min_labelled)))
         rows = store(_descend(rows, levels[-1], level))
-    purity = F.try_divide(F.col("n_bad") + smoothing * (overall or 0), F.col("n_labelled") + smoothing)
+    assumed_bad = smoothing * (overall or 0)
+    purity = F.try_divide(F.col("n_bad") + assumed_bad, F.col("n_labelled") + smoothing)
     templates = rows.groupBy(*_PARENT).agg(*counts).withColumns(
         {"purity": purity, "rejected": (F.col("n_bad") > 0) & (purity >= min_purity)}
     )
@@ -134,7 +137,7 @@ def fit_template_tree(
 def _at_root(rows: DataFrame, max_depth: int) -> DataFrame:
     """Add the masked ``segments`` of each ``path``, and the empty ``template``."""
     path = F.regexp_replace("path", "^/+|/+\\z", "")
-    path = F.regexp_replace(path, "(?i)\\b(?=[a-f-]{0,64}[0-9])(?=[0-9-]{0,64}[a-f])[0-9a-f-]{16,}+\\b", "{id}")
+    path = F.regexp_replace(path, _IDENTIFIER, "{id}")
     segments = F.split(F.regexp_replace(path, "[0-9]+", "{n}"), "/+", max_depth)
     return rows.withColumns({"segments": F.array_remove(segments, ""), "template": F.lit("")})
 
@@ -147,7 +150,9 @@ def _descend(rows: DataFrame, branches: DataFrame, level: int) -> DataFrame:
     return rows.withColumn("template", F.concat_ws("/", "template", child)).drop("segment", "child")
 
 
-def _name_branches(found: DataFrame, min_paths: int, min_fanout: int, min_labelled: int) -> DataFrame:
+def _name_branches(
+    found: DataFrame, min_paths: int, min_fanout: int, min_labelled: int
+) -> DataFrame:
     """The ``child`` that each branch leads to. Those that join the wildcard need no row."""
     labelled, bad, band = F.col("n_labelled"), F.col("n_bad"), F.col("band")
     branches = store(
@@ -171,7 +176,8 @@ def _name_branches(found: DataFrame, min_paths: int, min_fanout: int, min_labell
     siblings, expected = F.col("siblings"), labelled * F.col("pooled")
     alike = (bad - expected) ** 2 <= _SIGNIFICANT * expected * (1 - F.col("pooled"))
     variable = band.eqNullSafe(_SPARSE_BAND) & (siblings >= min_fanout)
-    child = F.when((band >= 0) & (siblings > 1) & alike, F.col("merged")).otherwise(F.col("segment"))
+    merges = (band != _SPARSE_BAND) & (siblings > 1) & alike
+    child = F.when(merges, F.col("merged")).otherwise(F.col("segment"))
     named = lookup(branches, bands, [*_PARENT, "band"]).where(~variable)
     return named.select(*_PARENT, "segment", child.alias("child"))
 

@@ -95,7 +95,7 @@ def _records(content: pa.Buffer) -> Iterator[dict[str, Any]]:
 
 def _record(stream: BinaryIO) -> dict[str, Any]:
     fields = {name.lower(): value for name, value in _header_fields(stream, "utf-8")}
-    record = {column: fields[name].strip("<>") for column, name in _FIELDS.items() if name in fields}
+    record = {column: fields[it].strip("<>") for column, it in _FIELDS.items() if it in fields}
     length = fields.get("content-length", "")
     if not _LENGTH.fullmatch(length):
         return record | {"damage": "no length"}

@@ -26,7 +26,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for columns of their own.
-CLASHING = ("count", "version", "word", "ids", "size", "key", "node", "stays", "rate", "score", "a.b")
+CLASHING = ("count", "version", "word", "ids", "size", "key", "node", "stays", "rate", "a.b")
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sha", "vé", "on", "dri", "ul", "pe", "ga")

@@ -20,7 +20,7 @@ from tests.llm.corpora import documents, odd_rows, prose
 from tests.support.compare import in_order, values
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
-AWKWARD = ["'", "s", "ll", "re", "S", " ", "\n", "\u3000", "\x1c", "7", "é", "!", "<|endoftext|>", "<|"]
+AWKWARD = [*"'sS \n\u3000\x1cé7!", "ll", "re", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,7 @@ def test_the_ids_of_the_words_are_those_of_the_text(library, vocabulary, texts):
 
 
 @pytest.mark.parametrize("broadcast_words", [0, 30, 100_000])
-def test_either_half_of_the_join_puts_ids_in_their_place(crowded, library, vocabulary, broadcast_words):
+def test_either_half_of_the_join_puts_ids_in_place(crowded, library, vocabulary, broadcast_words):
     rows = [*[(n, prose(Random(n), 80)) for n in range(20)], *odd_rows()]
     encoded = bpe.encode(documents(crowded, rows), vocabulary, broadcast_words)
     expected = [(doc_id, library.encode(text or "").ids) for doc_id, text in rows]
@@ -63,7 +63,8 @@ def test_a_round_trip_returns_every_text(spark, library, vocabulary):
 def test_any_ids_decode_as_in_the_library(spark, library, vocabulary):
     dice = Random(0)
     lists = [list(range(50_260)), [], *[dice.choices(range(300), k=9) for _ in range(200)]]
-    rows = spark.createDataFrame([*enumerate([*lists, None, [64, None, -1]])], "n int, ids array<int>")
+    numbered = [*enumerate([*lists, None, [64, None, -1]])]
+    rows = spark.createDataFrame(numbered, "n int, ids array<int>")
     decoded = [text for _, text in values(rows, "n", bpe.decode("ids", vocabulary))]
     assert decoded == [*[library.decode(ids, skip_special_tokens=False) for ids in lists], "", "a"]
 

@@ -1,4 +1,4 @@
-"""Toxicity and quality are learned from labels and judged on other texts. The insults are made up."""
+"""Toxicity and quality are learned from labels and judged on other texts. Insults are made up."""
 
 from __future__ import annotations
 
@@ -78,7 +78,7 @@ def test_too_few_labels_give_one_score_to_all(spark, examples, expected):
 
 
 def test_a_sample_has_each_text_once_and_keeps_its_bounds(spark):
-    rows = [(1, "copy"), (1, "copy"), (2, "copy"), (3, "disputed"), (4, "disputed"), (5, "unlabelled")]
+    rows = [(1, "copy"), (1, "copy"), (2, "copy"), (3, "disputed"), (4, "disputed"), (5, "bare")]
     docs = documents(spark, [*rows, (None, "nameless"), *[(n, f"text {n}") for n in range(10, 90)]])
     given = [(1, 1), (2, 1), (3, 0), (4, 1), (5, None), (None, 1), (6, 1)]
     assert values(labelled_texts(docs, labels(spark, given), 9), "text", "label") == [("copy", 1)]

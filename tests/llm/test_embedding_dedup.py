@@ -59,7 +59,8 @@ def test_recall_against_brute_force(spark, shard_rows):
     vectors = np.vstack([spread, near(random, spread[:400], 0.37), crowd, cloud])
     rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
     result = find_near_duplicates(embeddings(spark, rows), THRESHOLD, shard_rows=shard_rows)
-    found, true = np.array(values(result.vectors, *result.vectors.columns)), np.array(brute_force(rows))
+    found = np.array(values(result.vectors, *result.vectors.columns))
+    true = np.array(brute_force(rows))
     linked = true[:, 1] > 0
     assert (found[:, 1] <= true[:, 1]).all()
     assert (found[linked, 1] / true[linked, 1]).mean() >= 0.97

@@ -38,8 +38,8 @@ def test_groups_and_links_equal_those_of_all_pairs(crowded, monkeypatch, words,
     expected = zip(ids, map(len, sets), least_reachable(ids, links))
     assert values(join.groups(), "doc_id", "n_shingles", "component_id") == in_order(expected)
 
-    between_sets = {frozenset(map(frozenset, (sets[a], sets[b]))) for a, b in links}
-    similarities = [len(a & b) / len(a | b) for a, b in filter(lambda it: len(it) > 1, between_sets)]
+    pairs = {frozenset(map(frozenset, (sets[a], sets[b]))) for a, b in links if sets[a] != sets[b]}
+    similarities = [len(a & b) / len(a | b) for a, b in pairs]
     assert values(join.links(), "similarity") == sorted(similarities)
     copies = Counter(values(join.members(), "node"))
     assert sorted(copies.values()) == sorted(Counter(map(frozenset, sets)).values())
@@ -62,7 +62,7 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(Random(0), 100)
-    rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text.upper().replace("É", "é"))]
+    rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text.title())]
     docs = documents(spark, [*rows, (7, None), (8, None), (None, "alone"), (3, "another text")])
     kept = JaccardJoin(docs).keep_one_of_each_group()
     assert kept.dtypes == docs.dtypes

@@ -57,8 +57,8 @@ def test_without_repeats_the_scarcest_domain_sets_the_total(spark, classifier):
 
 
 def test_a_target_out_of_reach_is_approached_within_the_bounds(spark, classifier):
-    docs = documents(spark, PURE)
-    mixture = fit_mixture(docs, classifier, {"north": 1, "east": 1}, total_tokens=20_000, max_rate=2)
+    docs, weights = documents(spark, PURE), {"north": 1, "east": 1}
+    mixture = fit_mixture(docs, classifier, weights, total_tokens=20_000, max_rate=2)
     assert mixture.expected["north"] == pytest.approx(10_000, rel=0.03)
     east = sum(20 + n % 7 for n in range(9, 600, 10))
     assert mixture.expected["east"] == pytest.approx(2 * east, rel=0.03)

@@ -1,12 +1,12 @@
-"""The corpus jobs and the pipeline on the sample tables, against brute force and held-out labels."""
+"""The corpus jobs and the pipeline on the samples, against brute force and held-out labels."""
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
+from hashlib import sha256
 from importlib.resources import files
 
 import duckdb
@@ -62,7 +62,7 @@ def output_of(spark):
 def test_token_digests(output_of):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
     expected = [
-        [len(ids), *[hashlib.sha256(it).hexdigest() for it in (np.array(ids, "<u4"), text.encode())]]
+        [len(ids), sha256(np.array(ids, "<u4")).hexdigest(), sha256(text.encode()).hexdigest()]
         for text in table("documents").text
         for ids in [library.encode(text, add_special_tokens=False).ids]
     ]
@@ -78,7 +78,10 @@ def test_the_true_languages_get_their_shares(output_of):
 
 @pytest.mark.parametrize(
     ("job", "label", "threshold", "rare", "min_recall"),
-    [(queries.toxicity_scores, "toxic", 0.5, 1, 0.8), (queries.quality_scores, "quality", 0.3, 0, 0.97)],
+    [
+        (queries.toxicity_scores, "toxic", 0.5, 1, 0.8),
+        (queries.quality_scores, "quality", 0.3, 0, 0.97),
+    ],
 )
 def test_held_out_labels_are_predicted(output_of, job, label, threshold, rare, min_recall):
     scored = output_of(job)
@@ -160,7 +163,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
 def test_every_stage_takes_odd_rows(spark, rows):
     docs, folder = documents(spark, rows), given_export("sf0.001")
     with ThreadPoolExecutor(3) as pool:
-        results = list(pool.map(lambda it: store(it[1](spark, docs, folder)), corpus_pipeline.STAGES))
+        stages = dict(corpus_pipeline.STAGES).values()
+        results = list(pool.map(lambda stage: store(stage(spark, docs, folder)), stages))
     for kept in results[:-1]:
         assert kept.dtypes == docs.dtypes
         assert set(values(kept, "doc_id", "text")) <= set(rows)

@@ -53,8 +53,10 @@ def test_new_urls_are_judged_by_their_hosts_templates(crowded, capsys):
         "https://c.test/tag/other-host/1": ("/*/*/*", "allow"),
         None: ("", "allow"),
     }
-    judged = fit_template_tree(site(crowded)).judge(pages(crowded, [(url, None) for url in expected]))
-    assert [row[1:] for row in values(judged, "page_id", "template", "verdict")] == [*expected.values()]
+    new = pages(crowded, [(url, None) for url in expected])
+    judged = fit_template_tree(site(crowded)).judge(new)
+    found = values(judged, "page_id", "template", "verdict")
+    assert [row[1:] for row in found] == list(expected.values())
     judged.explain()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
 
@@ -81,6 +83,7 @@ def test_the_longest_listed_rule_decides(spark, urls):
 
 
 def test_a_listed_rule_overrules_the_tree(spark):
-    table = pages(spark, [(f"http://{host}/{n}", True) for host in ("a.org", "a.net") for n in range(9)])
+    urls = [f"http://{host}/{n}" for host in ("a.org", "a.net") for n in range(9)]
+    table = pages(spark, [(url, True) for url in urls])
     judged = fit_template_tree(table).judge(table, URL_RULES)
     assert set(values(judged, "host", "verdict")) == {("a.org", "allow"), ("a.net", "block")}

@@ -38,8 +38,9 @@ def revisit(name: str, second: int, *headers: str, **others: str) -> bytes:
 
 
 def resolved(spark, *archives: bytes | None):
-    files = spark.createDataFrame([("f", it, 0) for it in archives], "path string, content binary, url int")
-    return resolve_revisits(parse_warc(files.coalesce(2)).selectExpr("*", "0 as full", "0 as outcome"))
+    rows = [("file", content, 0) for content in archives]
+    files = spark.createDataFrame(rows, "path string, content binary, url int").coalesce(2)
+    return resolve_revisits(parse_warc(files).selectExpr("*", "0 as full", "0 as outcome"))
 
 
 def test_plain_gzipped_and_broken_files_are_read(spark, tmp_path):
@@ -47,15 +48,16 @@ def test_plain_gzipped_and_broken_files_are_read(spark, tmp_path):
     first = record("a", "response", 1, http(200, ("X: 1,", "\t2", "X: é"), inner))
     (tmp_path / "plain.warc").write_bytes(first + record("b", "warcinfo", 2, b""))
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(gzip.compress(response(n, 3)) for n in "cd"))
-    # Corrupted on purpose: a record without a length, one that is cut short, and half a gzip member.
-    broken = b"junk\nWARC/1.0\r\nWARC-Record-ID: e\r\n\r\n" + response("f", 4) + response("ggg", 5)[:-6]
-    (tmp_path / "broken.warc").write_bytes(broken)
+    # Corrupted on purpose: a record without a length, one cut short, and half a gzip member.
+    unmeasured = b"junk\nWARC/1.0\r\nWARC-Record-ID: e\r\n\r\n"
+    (tmp_path / "broken.warc").write_bytes(unmeasured + response("f", 4) + response("ggg", 5)[:-6])
     (tmp_path / "broken.warc.gz").write_bytes(gzip.compress(first)[:500])
     records = {row.record_id: row for row in read_warc(spark, str(tmp_path)).collect()}
     damaged = {name: row.damage for name, row in records.items() if row.damage}
     assert damaged == {"e": "no length", "ggg": "cut short", None: "broken compression"}
     assert [records[name].payload for name in "abcdf"] == [inner, b"", b"c", b"d", b"f"]
-    assert (records["a"].status, records["a"].headers[0], records["b"].status) == (200, ("X", "1, 2"), None)
+    assert [records[name].status for name in "ab"] == [200, None]
+    assert records["a"].headers[0] == ("X", "1, 2")
 
 
 def test_spellings_of_one_address_agree(spark):
@@ -99,7 +101,8 @@ def test_only_permitted_headers_are_updated(spark):
 
 def test_odd_records_have_defined_outcomes(spark):
     archives = [
-        *[response("a", 5), response("b", 5), response("b", 5), response("same time", 9), None, b""],
+        *[response("a", 5), response("b", 5), response("b", 5), response("same time", 9)],
+        *[None, b""],
         *[response("partial", 6, status=206), response("cut", 7, Truncated="length")],
         *[revisit("early", 5), revisit("twice", 9), revisit("twice", 9)],
         *[revisit("no url", 9, url=""), revisit("no time", 9, Date="never")],
@@ -121,7 +124,8 @@ def test_a_much_visited_url_is_resolved_across_slices(crowded):
     dice = Random(0)
     fetched = dice.sample(range(1000), 6)
     visits = dice.choices(range(1000), k=200)
-    archive = b"".join([*[response(str(t), t) for t in fetched], *[revisit(str(t), t) for t in visits]])
+    records = [response(str(at), at) for at in fetched] + [revisit(str(at), at) for at in visits]
+    archive = b"".join(records)
     found = resolved(crowded, archive).selectExpr("int(record_id) as at", "int(original_id) as of")
     latest = [(at, max((time for time in fetched if time < at), default=None)) for at in visits]
     assert values(found, "at", "of") == sorted(latest, key=lambda pair: pair[0])
