@@ -9,7 +9,6 @@ further columns included. An empty table stays empty.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airledger.llm import bpe, queries
 from airledger.llm.jaccard import JaccardJoin
