@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.calendar import LONG_AGO, date_of, moment, month_start
+from airledger.functions.calendar import LONG_AGO, date_of, moment
 from airledger.functions.money import total, whole_total
 from airledger.functions.rules import first_that_applies
 from airledger.sources.tables import CDRS, Split, Table
@@ -32,7 +32,7 @@ _NEVER_REFRESHED = {"refreshes": 0, "top_id": None, "loaded_before": LONG_AGO.is
 
 
 def refresh_summary(warehouse: Warehouse, loaded_before: datetime | None = None) -> None:
-    """Add the usage records that the summary lacks, rewriting only the months they belong to.
+    """Add the usage records that the summary lacks, adding up only their own days again.
 
     The summary remembers the load time and the highest id that it has reached, so each record is
     counted once however often this runs. ``loaded_before`` leaves later records for another run;
@@ -41,8 +41,8 @@ def refresh_summary(warehouse: Warehouse, loaded_before: datetime | None = None)
     with warehouse.transaction() as tx:
         before = tx.progress.get(DAILY_USAGE.name, _NEVER_REFRESHED)
         lacking = tx.read(CDRS).where(~_within(before))
-        top_id, last_load, first_days = lacking.agg(
-            F.max("cdr_id"), F.max("created_at"), F.collect_set(month_start("call_start_time"))
+        top_id, last_load, days = lacking.agg(
+            F.max("cdr_id"), F.max("created_at"), F.collect_set(date_of("call_start_time"))
         ).first()
         after = _advanced(before, top_id, loaded_before or _just_after(last_load))
         tx.progress[DAILY_USAGE.name] = after
@@ -58,9 +58,12 @@ def refresh_summary(warehouse: Warehouse, loaded_before: datetime | None = None)
             refresh.alias("first_refresh"),
             refresh.alias("last_refresh"),
         )
-        if months := [first_day.isoformat()[:7] for first_day in first_days]:
-            merged = _add_up(tx.read(DAILY_USAGE, months).unionByName(new))
-            tx.replace(DAILY_USAGE, merged, months)
+        if months := {on.isoformat()[:7] for on in days}:
+            stored = tx.read(DAILY_USAGE, months)
+            touched = F.expr(Split("usage_date", "day").holds(on.isoformat() for on in days))
+            added = _add_up(stored.where(touched).unionByName(new)).hint("rebalance", "usage_date")
+            rows = stored.where(~touched).unionByName(added)
+            tx.replace(DAILY_USAGE, rows, months, rebalance=False)
 
 
 def read_summary(books: Snapshot) -> DataFrame:

@@ -136,7 +136,7 @@ def scan_filter(rows: DataFrame, key: str) -> Column:
     A few keys are listed, so that the scan can pass over whole files. Many exclude nothing.
     """
     keys = rows.select(key).dropna().distinct().limit(_MAX_LISTED_KEYS + 1).collect()
-    return F.col(key).isin([row[0] for row in keys]) if len(keys) <= _MAX_LISTED_KEYS else F.lit(True)
+    return F.lit(True) if len(keys) > _MAX_LISTED_KEYS else F.col(key).isin([it for (it,) in keys])
 
 
 def _salted(facts: DataFrame, hot: Column) -> DataFrame:

@@ -136,7 +136,7 @@ class DailyLoad:
     def _late(self) -> list[Landed]:
         done = set(self._dates_in(DONE))
         present = {feed: done & set(self.inbox.arrivals(feed)) for feed in FEEDS if done}
-        files = [file for feed, dates in present.items() for file in landed(self.inbox, feed, dates)]
+        files = [it for feed, dates in present.items() for it in landed(self.inbox, feed, dates)]
         return untaken(self.warehouse.snapshot(), _PROGRESS, files)
 
     def _dates_in(self, state: str) -> list[date]:

@@ -147,12 +147,13 @@ class Inbox:
 
 def _fields(feed: Feed, line: Column) -> Column:
     """A line with too many fields to parse stays whole in its first, which makes it unreadable."""
-    first, *others = feed.field_names
-    whole = F.struct(F.lit(None).alias("_"), line.alias(first), *[F.lit(None).alias(n) for n in others])
+    names = ["_", *feed.field_names]
+    whole = F.struct(*[(line if name == names[1] else F.lit(None)).alias(name) for name in names])
     long = F.octet_length(line) >= _PARSED_FIELDS
+    endless = long & (F.substring_index(line, ",", _PARSED_FIELDS) != line)
     # The parser would drop a byte order mark at the very start, so an empty field goes first.
     parsed = F.from_csv(F.concat(F.lit(","), line), f"_ string, {feed.csv_schema}", CSV_OPTIONS)
-    return F.when(long & (F.substring_index(line, ",", _PARSED_FIELDS) != line), whole).otherwise(parsed)
+    return F.when(endless, whole).otherwise(parsed)
 
 
 def _file_date(path: str) -> Column:

@@ -10,15 +10,20 @@ from airledger.sources.tables import Table
 
 def differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that only one of two sets has; ``present`` marks those of ``after``."""
-    both = before.withColumn("present", F.lit(False)).union(after.withColumn("present", F.lit(True)))
-    sides = both.groupBy(*after.columns).agg(F.max("present").alias("present"), F.count("*").alias("n"))
-    return sides.where(F.col("n") == 1).drop("n")
+    return (
+        before.withColumn("present", F.lit(False))
+        .union(after.withColumn("present", F.lit(True)))
+        .groupBy(*after.columns)
+        .agg(F.max("present").alias("present"), F.count("*").alias("sides"))
+        .where(F.col("sides") == 1)
+        .drop("sides")
+    )
 
 
 def apply_revisions(table: Table, stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """The stored rows without a revision, and the last revision of each row if it is present."""
     keys = list(table.identified_by or [table.key])
-    version = F.struct(*table.columns, "present")
-    last = revisions.groupBy(keys).agg(F.max_by(version, F.struct("revision", "present")).alias("last"))
+    latest = F.max_by(F.struct(*table.columns, "present"), F.struct("revision", "present"))
+    last = revisions.groupBy(keys).agg(latest.alias("last"))
     untouched = stored.join(revisions.select(keys).distinct(), keys, "left_anti")
     return last.where("last.present").select("last.*").drop("present").unionByName(untouched)

@@ -3,7 +3,7 @@
 Parquet has no update and no transaction, yet an invoice must never appear without its history row
 and its notice. So every write goes to a new folder, and one small commit file then names the
 folders that make up each table. A job that stops before that file exists has changed nothing.
-Nothing is overwritten or deleted, so a running report is never disturbed by a load.
+No committed file is overwritten or deleted, so a running report is never disturbed by a load.
 
 A warehouse takes one writer at a time. Jobs and streams that share a ``Warehouse`` object take
 turns; any other second writer is refused when it tries to commit.
@@ -156,8 +156,9 @@ class Transaction(Snapshot):
 
     @contextmanager
     def attempt(self, *tables: Table) -> Iterator[None]:
-        """Take back what the block did to ``tables`` if it raises; nobody else may write to them."""
-        before = {it.name: deepcopy(self._tables[it.name]) for t in tables for it in (t, t.revisions)}
+        """If the block raises, take back its writes to ``tables``, which only it may write to."""
+        names = [it.name for table in tables for it in (table, table.revisions)]
+        before = {name: deepcopy(self._tables[name]) for name in names}
         try:
             yield
         except BaseException:
@@ -203,7 +204,7 @@ class Transaction(Snapshot):
     def move(
         self, source: Table, target: Table, rows: DataFrame, leaves: Column, partitions: list[str]
     ) -> DataFrame:
-        """Write partitions of ``source`` again from ``rows``, but add those that leave to ``target``.
+        """Write partitions of ``source`` anew from ``rows``, adding those that leave to ``target``.
 
         ``rows`` is computed and written once. ``target`` must be split like ``source`` and have all
         its columns. Returns the rows that left, as stored.
@@ -293,7 +294,7 @@ class Transaction(Snapshot):
         return sorted({label for (label,) in dates.selectExpr(split.label).collect()})
 
     def as_commit(self) -> dict[str, Any]:
-        tables = {name: asdict(it) for name, it in sorted(self._tables.items()) if it != _Contents()}
+        tables = {name: asdict(it) for name, it in self._tables.items() if it != _Contents()}
         return {"tables": tables, "progress": self.progress}
 
     def _install(
@@ -345,7 +346,7 @@ class Transaction(Snapshot):
         return [batch] if written.get["rows"] else []
 
     def _partition_folders(self, table: Table, batch: str) -> list[str]:
-        return [f"{batch}/{name}" for name in self._files.names(f"{self.root}/{table.name}/{batch}")]
+        return [f"{batch}/{it}" for it in self._files.names(f"{self.root}/{table.name}/{batch}")]
 
 
 class Warehouse:

@@ -66,7 +66,7 @@ def quarantine_late(
         feed: inbox.read_files(feed, [file.name for file in files if file.feed is feed])
         for feed in {file.feed for file in files}
     }
-    kept = quarantine(tx, {feed: it.withColumn("outcome", F.lit(LATE)) for feed, it in lines.items()})
+    kept = quarantine(tx, {feed: lines[feed].withColumn("outcome", F.lit(LATE)) for feed in lines})
     counts = {(feed, on): n for feed, on, n in kept.groupBy("feed", "file_date").count().collect()}
     by_date, imports = Counter(), []
     for feed, on in dict.fromkeys(file[:2] for file in files):

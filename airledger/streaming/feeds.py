@@ -24,7 +24,7 @@ from airledger.sources.inbox import Inbox
 from airledger.sources.scratch import materialize
 from airledger.sources.tables import SUBSCRIBERS, Table
 from airledger.sources.warehouse import Transaction, Warehouse
-from airledger.staging.late_files import LATE, landed, note_taken, quarantine_late, untaken
+from airledger.staging.late_files import LATE, Landed, landed, note_taken, quarantine_late, untaken
 from airledger.staging.rejects import log_rejects, quarantine
 from airledger.staging.screening import (
     STAGED,
@@ -104,8 +104,8 @@ def _load(
 ) -> DataStreamWriter:
     process = f"streamed_{feed.name}"
 
-    def load(tx: Transaction, records: DataFrame) -> None:
-        screened = materialize(screen(records))
+    def load(tx: Transaction, files: list[Landed]) -> None:
+        screened = materialize(screen(inbox.read_files(feed, [file.name for file in files])))
         tally = screened.groupBy("file_date", "outcome").count().collect()
         if counts := {(on, outcome): count for on, outcome, count in tally}:
             in_parallel(
@@ -124,8 +124,7 @@ def _load(
         if late := untaken(tx, process, landed(inbox, feed, stirred & loaded)):
             count_late(tx, quarantine_late(tx, inbox, process, late))
         if files := landed(inbox, feed, stirred - loaded, complete=True):
-            records = inbox.read_files(feed, [file.name for file in files])
-            in_parallel(tx.spark, partial(load, tx, records), partial(note_taken, tx, process, files))
+            in_parallel(tx.spark, partial(load, tx, files), partial(note_taken, tx, process, files))
         loaded |= {file.file_date for file in files}
         tx.progress[process] = sorted(map(date.isoformat, loaded))
         tx.progress[f"{process}_landing"] = sorted(map(date.isoformat, stirred - loaded))

@@ -131,5 +131,5 @@ def _with_payers(books: Snapshot, booked: DataFrame) -> DataFrame:
 def _on_same_days(tx: Transaction, table: Table, moments: DataFrame) -> DataFrame:
     """A table's rows of the subscribers of ``moments``, on the days of their ``time``."""
     days = tx.partitions_in(table, moments.withColumnRenamed("time", table.partitioning.column))
-    subscribers = moments.select("subscriber_id").distinct()
-    return tx.read(table, days, lambda rows: lookup(rows, subscribers, ["subscriber_id"], "left_semi"))
+    payers = moments.select("subscriber_id").distinct()
+    return tx.read(table, days, lambda rows: lookup(rows, payers, payers.columns, "left_semi"))

@@ -181,7 +181,8 @@ def test_a_file_that_comes_after_its_date_is_kept_counted_and_released(warehouse
     assert values(quarantined(warehouse.snapshot(), CDR_FEED), "outcome") == [LATE, LATE]
     errors = warehouse.read(tables.ERROR_LOG).where(F.col("reason") == LATE)
     assert values(errors, "source_file") == [late.name]
-    assert ("LATE_CDR_FILE", 2) in values(warehouse.read(tables.IMPORT_LOG), "source", "error_count")
+    imports = values(warehouse.read(tables.IMPORT_LOG), "source", "error_count")
+    assert ("LATE_CDR_FILE", 2) in imports
     with pytest.raises(ValueError, match="already loaded"):
         load.stage([DAY_1])
 

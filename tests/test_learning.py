@@ -146,5 +146,8 @@ def test_no_feature_looks_into_the_predicted_month(stocked):
 def test_the_spend_forecast_sees_nothing_but_usage(stocked):
     subscribers, cdrs = map(stocked(**odd_books()).read, (SUBSCRIBERS, CDRS))
     older = subscribers.withColumn("registration_date", F.to_date(F.lit("1999-01-01")))
-    given, changed = (examples.spend_examples(rows, cdrs, JUNE) for rows in (subscribers, older))
-    assert values(given, "subscriber_id", "features") == values(changed, "subscriber_id", "features")
+    given, changed = (
+        values(examples.spend_examples(rows, cdrs, JUNE), "subscriber_id", "features")
+        for rows in (subscribers, older)
+    )
+    assert given == changed

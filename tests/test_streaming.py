@@ -78,7 +78,7 @@ def test_a_delivery_in_parts_is_taken_whole_and_a_later_part_is_kept(stocked, in
     complete_delivery(inbox, CDR_FEED, DAY_1)
     assert land_and_restart(1) == [("INSERTED", 2)]
     assert land_and_restart(2) == land_and_restart(2) == [("INSERTED", 2), (LATE, 1)]
-    assert [books.read(table).count() for table in (CDRS, QUARANTINE, tables.ERROR_LOG)] == [2, 1, 1]
+    assert [books.read(it).count() for it in (CDRS, QUARANTINE, tables.ERROR_LOG)] == [2, 1, 1]
 
 
 def test_an_older_or_repeated_list_overwrites_nothing(warehouse, inbox, tmp_path):
@@ -239,7 +239,8 @@ def test_one_late_receipt_writes_one_payment(stocked, source):
     books = stocked(invoices=[rows.invoice(1, 1, 0)])
     booked, sent = source(PAYMENTS), source(NOTIFICATIONS)
     writer = payments.watch_for_receipts(books, booked.stream, sent.stream)
-    booked.land(*[{"payment_id": n, "invoice_id": 1, "created_at": at} for n, at in enumerate(STORED_TIMES)])
+    times = enumerate(STORED_TIMES)
+    booked.land(*[{"payment_id": n, "invoice_id": 1, "created_at": at} for n, at in times])
     catch_up(writer)
     receipt = {"subscriber_id": 1, "notification_type": "Payment alert", "status": "SENT"}
     sent.land(receipt | {"sent_date": STORED_TIMES[0]})

@@ -75,7 +75,8 @@ def test_only_rows_without_an_id_use_one_up(spark, warehouse):
 def test_rows_of_many_tasks_are_gathered_by_partition(warehouse, frame):
     scattered = frame(CDRS, *THREE_MONTHS * 8).repartition(8)
     with warehouse.transaction() as tx:
-        assert [len(write(CDRS, scattered).inputFiles()) for write in (tx.append, tx.replace)] == [3, 3]
+        for write in (tx.append, tx.replace):
+            assert len(write(CDRS, scattered).inputFiles()) == 3
 
 
 def test_revisions_show_at_once_and_go_when_their_month_is_written_whole(stocked, frame):
