@@ -58,7 +58,7 @@ def fit_factorization_machine(
     steps: int = 800,
     learning_rate: float = 0.2,
     weight_penalty: float = 0.3,
-    factor_penalty: float = 3.0,
+    factor_penalty: float = 30.0,
 ) -> FactorizationMachine:
     """Minimise the summed log loss of shuffled rows with Adam. Without rows, the odds are even.
 

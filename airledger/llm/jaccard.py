@@ -240,7 +240,7 @@ class JaccardJoin:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         for end in ("src", "dst"):
-            sets = self._sets.select(F.col("node").alias(end), F.col("shingles").alias(f"{end}_set"))
+            sets = self._sets.select("node", "shingles").toDF(end, f"{end}_set")
             pairs = lookup(pairs, sets, [end], "inner")
         overlap = F.size(F.array_intersect("src_set", "dst_set"))
         union = F.size("src_set") + F.size("dst_set") - F.col("overlap")

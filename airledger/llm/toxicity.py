@@ -26,27 +26,29 @@ from airledger.llm.text import (
     distinct,
     mix,
     offsets_of,
+    ranges,
     read_numbers,
     runs,
     select,
 )
 
-STEM_BYTES = 5
+STEM_BYTES = (4, 5, 6, 7, 8)
 
 
 def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed terms of the texts, with repeats, and the bounds between the texts.
 
-    A term is a lower-cased run of letters and digits. A long one also counts as its stem, which
+    A term is a lower-cased run of letters and digits. Its beginnings count as terms too, which
     lets a rare inflection profit from the common ones.
     """
     data, offsets = as_bytes(pc.utf8_lower(texts))
     words = runs(data, offsets, classify_bytes(data, _is_part_of_term).view(bool))
-    stems = mix(read_numbers(data, words.starts, STEM_BYTES))
-    present = np.ones((len(stems), 2), bool)
-    present[:, 1] = words.ends - words.starts > STEM_BYTES
-    terms = np.stack([words.hashes(), stems], axis=1).view(np.int64)
-    return select(terms.ravel(), 2 * words.bounds, present.ravel())
+    stem_counts = np.searchsorted(STEM_BYTES, words.ends - words.starts)
+    sizes = np.take(STEM_BYTES, ranges(0, stem_counts))
+    stems = mix(read_numbers(data, np.repeat(words.starts, stem_counts), sizes))
+    before = offsets_of(stem_counts)
+    terms = np.insert(stems, before[:-1], words.hashes())
+    return terms.view(np.int64), words.bounds + before[words.bounds]
 
 
 def _is_part_of_term(character: str) -> bool:
