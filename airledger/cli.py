@@ -19,7 +19,12 @@ from airledger.billing.payments import REFUSED_PAYMENTS, PaymentRefused, book_pa
 from airledger.catalog import Job, jobs
 from airledger.maintenance.compaction import compact
 from airledger.maintenance.deletes import purge_terminated, retire_expired
-from airledger.maintenance.usage_table import archive_billed, remove_copies
+from airledger.maintenance.usage_table import (
+    CDR_ARCHIVE,
+    REMOVED_COPIES,
+    archive_billed,
+    remove_copies,
+)
 from airledger.merging.core_load import MERGES, load_core, load_core_table
 from airledger.merging.suspense import release_suspense
 from airledger.plans.daily_load import DailyLoad
@@ -31,6 +36,7 @@ from airledger.sources.feeds import FEEDS
 from airledger.sources.inbox import Inbox
 from airledger.sources.warehouse import Warehouse
 from airledger.staging.archive import ARCHIVE_LEDGER
+from airledger.staging.late_files import FILES_TAKEN
 from airledger.staging.loader import (
     LoadFailed,
     count_outcomes,
@@ -39,6 +45,7 @@ from airledger.staging.loader import (
     stage_feed,
 )
 from airledger.staging.rejects import QUARANTINE
+from airledger.streaming import alerts, payments, usage
 from airledger.streaming.feeds import DISPOSITIONS, follow_subscribers, ingest_cdrs
 from airledger.streaming.sink import catch_up
 
@@ -61,6 +68,16 @@ _TABLES = {
         ARCHIVE_LEDGER,
         QUARANTINE,
         REFUSED_PAYMENTS,
+        FILES_TAKEN,
+        CDR_ARCHIVE,
+        REMOVED_COPIES,
+        alerts.CALL_BURSTS,
+        alerts.DIALLED,
+        alerts.USAGE_ALERTS,
+        payments.RECEIPTS_SEEN,
+        payments.UNCONFIRMED,
+        usage.RUNNING_CHARGES,
+        usage.SESSIONS,
     )
 }
 _ARGUMENTS = {
@@ -79,7 +96,7 @@ _ARGUMENTS = {
     "amount": {"type": money, "help": "such as 4.60"},
     "method": {"help": "how the money came, such as Card"},
     "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "job parameters"},
-    "--months": {"nargs": "+", "metavar": "YYYY-MM", "help": "only these months"},
+    "--months": {"nargs": "+", "metavar": "YYYY-MM", "help": "only these months, or days"},
     "--paid-at": {"type": datetime.fromisoformat, "help": "the default is now"},
     "--feed": {"choices": _FEEDS, "help": "load only this feed"},
     "--only": {"choices": [table.name for table in MERGES], "help": "merge only this table"},
@@ -159,7 +176,7 @@ class Commands:
         return self.warehouse.read(DISPOSITIONS).orderBy(F.desc("file_date"), "disposition")
 
     def release(self) -> DataFrame:
-        """Store the suspended usage of numbers that the books know by now."""
+        """Store the suspended and late usage of numbers that the books know by now."""
         return release_suspense(self.warehouse)
 
     def bill(self) -> DataFrame:
@@ -215,7 +232,7 @@ class Commands:
         return remove_copies(self.warehouse)
 
     def compact(self) -> DataFrame:
-        """Write a table again in files of even size."""
+        """Write a table again in files of even size, absorbing its revisions."""
         return compact(self.warehouse, _TABLES[self.given.table], self.given.months)
 
     def _imports(self, dates: list[date]) -> DataFrame:
