@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.tasks import clean_text, store
+from airledger.llm.tasks import clean_text, store, store_counted
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -16,9 +16,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     ``labels`` has ``doc_id`` and ``label``. Null ids and labels, labels of absent documents and
     texts whose labels disagree are left out. Copies of a text count once.
     """
-    ids = docs.select("doc_id")
-    usable = labels.select("doc_id", "label").dropna().distinct().join(ids, "doc_id", "left_semi")
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "label").limit(max_rows)
+    given = labels.select("doc_id", "label").dropna().distinct()
+    usable, count = store_counted(given.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    # Thinned first, or every partition would send its own best rows to the one task that picks.
+    lot, share = F.xxhash64("doc_id"), (2 * max_rows + 100) / max(count, 1)
+    chosen = usable.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, "label").limit(max_rows)
     return store(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
