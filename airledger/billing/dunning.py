@@ -41,7 +41,7 @@ def mark_overdue(warehouse: Warehouse, as_of: date) -> DataFrame:
         marked = invoices.where(overdue)
         in_parallel(
             tx.spark,
-            partial(tx.replace, INVOICES, invoices),
+            partial(tx.replace, INVOICES, invoices, rebalance=False),
             partial(record_history, tx, INVOICES, marked, UPDATE),
         )
     return marked

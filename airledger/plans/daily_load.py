@@ -8,6 +8,7 @@ quarantine, from where late usage can be released.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -72,6 +73,8 @@ class DailyLoad:
         begun = self.states()
         arrivals = [it for feed in FEEDS for it in self.inbox.arrivals(feed).items()]
         landing = [on for on, complete in arrivals if not complete and on not in begun]
+        if landing:
+            logging.getLogger(__name__).warning("waiting for a delivery of %s", min(landing))
         new = {on for on, _ in arrivals} - set(begun)
         return sorted(on for on in new if all(on < later for later in landing))
 

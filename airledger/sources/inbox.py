@@ -3,6 +3,7 @@
 A delivery is named ``<stem>_data_YYYYMMDD.csv``. It is a single CSV file or, where one writer
 would be too slow, a folder of that name with CSV parts that follow each other in name order. Parts
 may land one by one, so a folder counts only once it also holds an empty file named ``COMPLETE``.
+Spark's ``_SUCCESS`` does too, but is hidden from streams, which notice it only with the next file.
 Every CSV file starts with a header line. No field holds a line break, so large files are read in
 parallel.
 """
@@ -60,7 +61,7 @@ class Inbox:
 
     def is_complete(self, feed: Feed, on: date) -> bool:
         path = f"{self.folder}/{feed.file_name(on)}"
-        return self._files.is_file(path) or self._files.is_file(f"{path}/{COMPLETE}")
+        return any(map(self._files.is_file, [path, f"{path}/{COMPLETE}", f"{path}/_SUCCESS"]))
 
     def files(self, feed: Feed, on: date) -> list[str]:
         """The CSV files that have landed for a date, by their paths within the inbox."""

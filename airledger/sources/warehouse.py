@@ -209,7 +209,8 @@ class Transaction(Snapshot):
         ``rows`` is computed and written once. ``target`` must be split like ``source`` and have all
         its columns. Returns the rows that left, as stored.
         """
-        tagged = self._complete(target, rows).withColumn("leaves", leaves)
+        own = {name: F.when(leaves, F.col(name)) for name in {*target.columns} - {*source.columns}}
+        tagged = self._complete(target, rows).withColumns({"leaves": leaves, **own})
         batch, folders = uuid4().hex, {}
         with self._files.draft_folder(self.root) as draft:
             writer = tagged.selectExpr("*", *source.folder_columns).write.options(**UNMARKED)
