@@ -35,10 +35,11 @@ def encode(
 ) -> DataFrame:
     """``doc_id`` and the token ``ids`` of its whole ``text``, one row per row of ``docs``.
 
-    The ids are those of the ``tokenizers`` library: nothing is added, cut or padded, and an added
-    token that a text spells out gets its own id. A null or empty text has no ids. Rows with a null
-    or repeated id are encoded like any other. Further columns are ignored. ``broadcast_words``
-    decides only which half of the join finds a word.
+    The ids are those of the ``tokenizers`` library: nothing is added, padded or cut, however long
+    the text, and an added token that a text spells out gets its own id. A null or empty text has no
+    ids. Rows with a null or repeated id are encoded like any other. Further columns are ignored,
+    and an empty table stays empty. ``broadcast_words`` decides only which half of the join finds a
+    word.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -47,7 +47,7 @@ def find_near_duplicates(
     min_recall: float = 0.98,
     shard_rows: int = 30_000,
 ) -> NearDuplicates:
-    """Link the rows (``vec_id``, ``embedding``, ``label``) of a label by their cosine.
+    """Link the rows (``vec_id``, ``embedding``, ``label``) of a label from ``min_cosine`` up.
 
     Each row gets ``n_links``, the number of other rows linked to it, ``component_id``, the least
     id that it can reach, and ``kept`` if that is its own. Every link is verified in double
@@ -56,7 +56,8 @@ def find_near_duplicates(
     A null label, and a vector that is null, empty, zero or has a null or non-finite component, link
     with nothing; nor do vectors of different lengths. Repeated rows link with each other. A row
     with a null id links like any other, but never names a group and is not kept. Further columns
-    are ignored. A task holds two shards, so lower ``shard_rows`` for very long vectors.
+    are ignored, and an empty table stays empty. A task holds two shards, so lower ``shard_rows``
+    for very long vectors.
     """
     prepare_workers(embeddings.sparkSession)
     rows = embeddings.select(

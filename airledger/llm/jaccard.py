@@ -33,10 +33,11 @@ _SEARCHED_PREFIXES = 2.5
 class JaccardJoin:
     """Links the rows of ``docs`` (``doc_id``, ``text``) whose similarity is ``threshold`` or more.
 
-    A text's set is that of ``shingle_set``. Rows with the same set, repeated rows among them, are
-    linked and are joined as one ``node``, however many they are. A null or wordless text links
-    with nothing. A row with a null id links like any other, but never names its group. Rows with
-    the same id count apart. Further columns play no part.
+    A text's set is that of ``shingle_set``, however long the text. Rows with the same set, repeated
+    rows among them, are linked and are joined as one ``node``, however many they are. A null or
+    wordless text links with nothing. A row with a null id links like any other, but never names its
+    group. Rows with the same id count apart; if they tie for first in a group, the hash of the text
+    decides. Further columns play no part, and an empty table gives empty results.
     """
 
     def __init__(self, docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8):

@@ -97,6 +97,7 @@ def fit_mixture(
     A null or empty text has no tokens, and gets the rate of its posteriors like any other. Equal
     texts get equal rates, a repeated row counts each time, and ids may be null. Further columns
     play no part. A rate is rounded up or down by a hash of the row, so a rerun gives the same rows.
+    An empty table has targets of 0 and stays empty.
     """
     if min(weights.values(), default=0) < 0 or max_rate <= 0:
         raise ValueError("weights must not be negative, and the highest rate must be above 0")

@@ -58,9 +58,10 @@ class QualityRules:
     def judge(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``, from its ``doc_id`` and its whole ``text``.
 
-        Returns ``doc_id``, the text's statistics, ``base_failed``, the learned ``rule`` that
-        objects, and ``kept`` if there is neither. A null or empty text has no words and fails. Rows
-        with a null or repeated id are judged like any other. Further columns are ignored.
+        Returns ``doc_id``, the text's statistics, ``base_failed``, the first learned ``rule`` that
+        objects, and ``kept`` if there is neither. A null or empty text has no words and fails, and
+        a text exactly at a fixed limit passes. Rows with a null or repeated id are judged like any
+        other. Further columns are ignored, and an empty table stays empty.
         """
         statistics = F.col("statistics")
         measured = docs.select("doc_id", text_statistics("text").alias("statistics"))

@@ -61,7 +61,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     A full response has status 200 and is whole. Of several at one time, the one with the highest
     id counts, and then that with the highest hash. A repeated revisit gets a row each time.
-    Further columns are ignored. A URL with very many captures is cut into ranges of time.
+    Further columns are ignored, and a table without revisits gives no rows. A URL with very many
+    captures is cut into ranges of time.
     """
     is_revisit = (F.col("type") == "revisit") & (
         F.col("profile").endswith("/server-not-modified") | (F.col("status") == 304)

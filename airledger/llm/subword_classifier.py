@@ -110,7 +110,11 @@ class SubwordClassifier:
     output: np.ndarray
 
     def posteriors(self, text: Column | str) -> Column:
-        """The probability of each class, from nothing but the whole text; null counts as empty."""
+        """The probability of each class, from nothing but the whole text, however long.
+
+        A null text counts as empty, and an empty one is judged by the vector of its end. Equal
+        texts score equally, whatever else their rows hold.
+        """
         # The output layer is linear, so the executors need only each bucket's vote for each class.
         votes = self.output @ self.embeddings.T
 
@@ -143,6 +147,7 @@ def fit_subword_classifier(
 
     The sample holds at most ``max_rows`` documents, chosen as by ``labelled_texts``, and at most
     ``max_bytes`` of text. Stochastic gradient descent takes one of them in each of its ``steps``.
+    The classes are the labels that occur in the sample; an empty table gives none.
     """
     sample = labelled_texts(docs, labels, max_rows)
     examples = collect_sample(sample, max_rows, F.octet_length("text"), max_bytes)

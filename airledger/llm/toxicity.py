@@ -69,7 +69,8 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is toxic, from nothing but its distinct terms.
 
-        A null or empty text has no terms and scores like any text without a telling one.
+        A null or empty text has no terms and scores like any text without a telling one. Length
+        dilutes nothing. Equal texts score equally, whatever else their rows hold.
         """
 
         def toxicity(texts: pa.Array) -> pa.Array:

@@ -70,7 +70,8 @@ class TemplateTree:
         among equals), the ``verdict``, and the URL's ``template`` with its ``purity``. A rule's
         verdict goes before the tree's. An unknown template has no purity and is allowed. A null or
         malformed URL has an empty host and path, and is judged by those. Rows with a null or
-        repeated id are judged like any other. Further columns are ignored.
+        repeated id are judged like any other. Further columns are ignored, and an empty table stays
+        empty.
         """
         rows = _at_root(pages.select("page_id", *host_and_path("url")), self.max_depth)
         for level, branches in enumerate(self.branches):

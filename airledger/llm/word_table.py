@@ -2,7 +2,8 @@
 
 Word counts are as skewed as keys get, so the join has two halves. The most frequent words, whose
 number and length are bounded, are broadcast and cover most of any text. Each other occurrence goes
-through a shuffle join, which thereby has no hot words left. Every word is found by one of the two.
+through a shuffle join, where only an overlong word can still be hot, and Spark splits that. Every
+word is found by one of the two.
 """
 
 from __future__ import annotations
