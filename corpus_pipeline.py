@@ -3,7 +3,9 @@
 Every stage takes ``(spark, docs, sf_dir)`` and decides about the ``docs`` that it is given. Its
 model, if it has one, learns from the labelled tables in the folder ``sf_dir``, since the earlier
 stages have removed the bad examples. All stages but the last return rows of ``docs`` as they are,
-further columns included. An empty table stays empty.
+further columns included, whatever their names. Only ``doc_id`` and the whole ``text`` are looked at,
+and either may be null. Repeated rows share one fate, except that the third stage keeps just one of
+them. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -32,13 +34,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the most text that has the target shares of the languages without repeating any."""
+    """Keep the most text that has the target shares of the languages without repeating any.
+
+    A null or empty text has no tokens, and is drawn at the rate of the language that it is given.
+    """
     classifier = queries.domain_classifier(spark, sf_dir)
     return fit_mixture(docs, classifier, queries.DOMAIN_WEIGHTS, max_rate=1.0).resample(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``tokens`` of each row, and the ``text`` that they decode to."""
+    """``doc_id``, ``n_tokens`` and ``tokens`` of each row, and the ``text`` that they decode to.
+
+    A null or empty text has no tokens and decodes to the empty text.
+    """
     return bpe.round_trip(docs, queries.default_vocabulary())
 
 
