@@ -19,7 +19,7 @@ from airledger.sources.scratch import materialize
 from airledger.sources.tables import ERROR_LOG, IMPORT_LOG, STAGING_TABLES
 from airledger.sources.warehouse import Transaction, Warehouse
 from airledger.staging.archive import archive_noted_files, note_clean_files
-from airledger.staging.rejects import log_rejects, quarantine
+from airledger.staging.rejects import set_aside
 from airledger.staging.screening import is_rejected, is_staged, reject_held, screen, staged_rows
 
 _PARENT_FEEDS = (SUBSCRIBER_FEED, TARIFF_FEED)
@@ -149,8 +149,7 @@ def load_staging(
         tx.spark,
         log_imports,
         *[partial(tx.append, feed.staging, staged_rows(feed, screened[feed])) for feed in feeds],
-        partial(quarantine, tx, screened),
-        partial(log_rejects, tx, screened),
+        partial(set_aside, tx, screened),
     )
     tx.append_records(ERROR_LOG, [_failure_entry(on) for on in failed])
     for feed in feeds:

@@ -39,6 +39,12 @@ _LOGGED = {
 }
 
 
+def set_aside(tx: Transaction, screened: Mapping[Feed, DataFrame]) -> None:
+    """Quarantine what is not staged, and log the rejects from those few entries."""
+    entries = quarantine(tx, screened)
+    log_rejects(tx, {feed: _as_records(entries, feed) for feed in screened})
+
+
 def quarantine(tx: Transaction, screened: Mapping[Feed, DataFrame]) -> DataFrame:
     """Keep every record that is not staged, with its outcome, and return the entries."""
 
@@ -54,9 +60,12 @@ def quarantine(tx: Transaction, screened: Mapping[Feed, DataFrame]) -> DataFrame
 
 def quarantined(books: Snapshot, feed: Feed) -> DataFrame:
     """A feed's quarantined records with their ``outcome``, in the feed's own columns."""
+    return _as_records(books.read(QUARANTINE), feed)
+
+
+def _as_records(entries: DataFrame, feed: Feed) -> DataFrame:
     fields = [F.col("record")[name].alias(name) for name in feed.field_names]
-    kept = books.read(QUARANTINE).where(F.col("feed") == feed.name)
-    return kept.select("file_date", *fields, "outcome")
+    return entries.where(F.col("feed") == feed.name).select("file_date", *fields, "outcome")
 
 
 def log_rejects(tx: Transaction, screened: Mapping[Feed, DataFrame]) -> DataFrame:

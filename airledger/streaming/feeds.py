@@ -25,7 +25,7 @@ from airledger.sources.scratch import materialize
 from airledger.sources.tables import SUBSCRIBERS, Table
 from airledger.sources.warehouse import Transaction, Warehouse
 from airledger.staging.late_files import LATE, Landed, landed, note_taken, quarantine_late, untaken
-from airledger.staging.rejects import log_rejects, quarantine
+from airledger.staging.rejects import set_aside
 from airledger.staging.screening import (
     STAGED,
     screen_cdrs,
@@ -111,8 +111,7 @@ def _load(
             in_parallel(
                 tx.spark,
                 lambda: log_merges(tx, merge(tx, staged_rows(feed, screened), counts)),
-                partial(quarantine, tx, {feed: screened}),
-                partial(log_rejects, tx, {feed: screened}),
+                partial(set_aside, tx, {feed: screened}),
             )
 
     def apply(tx: Transaction, arrived: DataFrame) -> None:
