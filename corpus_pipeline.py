@@ -3,8 +3,8 @@
 Every stage takes ``(spark, docs, sf_dir)`` and decides about the ``docs`` that it is given. Its
 model, if it has one, learns from the labelled tables in the folder ``sf_dir``, since the earlier
 stages have removed the bad examples. All stages but the last return rows of ``docs`` as they are,
-further columns included, whatever their names. Only ``doc_id`` and the whole ``text`` are looked at,
-and either may be null. Repeated rows share one fate, except that the third stage keeps just one of
+further columns included, whatever their names. Only ``doc_id`` and the whole ``text`` count, and
+either may be null. Repeated rows share one fate, except that the third stage keeps just one of
 them. An empty table stays empty.
 """
 
