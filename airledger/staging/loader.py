@@ -27,7 +27,7 @@ _SOME_REJECTED = "Some records were rejected; the error log says why."
 
 
 class LoadFailed(RuntimeError):
-    """A date's tariff file has no readable record. The failure is in the error log."""
+    """A date's files cannot be loaded as they are. The failure is in the error log."""
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,15 @@ def stage_dates(
     """Run ``load_staging`` as a transaction of its own, and archive the clean files.
 
     Each date clears staging for itself, so of several only the last is left there.
+
+    Raises:
+        LoadFailed: A delivery in parts lacks its marker. Nothing is loaded.
     """
     with logged_transaction(warehouse, "staging") as tx:
+        for feed in feeds:
+            arrivals = inbox.arrivals(feed)
+            if landing := [on for on in dates if arrivals.get(on) is False]:
+                raise LoadFailed(f"{feed.file_name(landing[0])} is not complete yet")
         run = load_staging(tx, inbox, dates, feeds, clear_staging, needs_tariffs)
         unstage(tx, sorted(dates)[:-1])
     archive_noted_files(warehouse, inbox)

@@ -26,7 +26,7 @@ from airledger.staging.rejects import quarantined
 from tests.support.compare import in_order, values
 from tests.support.exports import write_export
 from tests.support.odd_books import odd_books
-from tests.support.rows import ANN, BEN, DAY_1, DAY_2, NOW, deliver, deliver_day
+from tests.support.rows import ANN, BEN, DAY_1, DAY_2, NOW, deliver, deliver_day, deliver_part
 
 
 def names_in(folder):
@@ -154,6 +154,13 @@ def test_of_several_dates_only_the_last_stays_in_staging(warehouse, inbox):
     assert [values(warehouse.read(table), "file_date") for table in STAGING_TABLES] == [[DAY_2]] * 4
 
 
+def test_a_delivery_that_is_still_landing_is_not_taken_for_a_missing_one(warehouse, inbox):
+    deliver_part(inbox, CDR_FEED, DAY_1, 0, ANN)
+    with pytest.raises(LoadFailed, match="not complete"):
+        stage_feed(warehouse, inbox, CDR_FEED, DAY_1)
+    assert warehouse.read(IMPORT_LOG).isEmpty()
+
+
 def test_a_single_feed_is_checked_against_what_staging_holds(warehouse, inbox):
     deliver_day(inbox, DAY_1)
     for feed in (SUBSCRIBER_FEED, CDR_FEED):
