@@ -39,6 +39,14 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(estimate)) <= broadcast_limit(rows.sparkSession)
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are computed from is small, so that one task may do the work."""
+    sources, size = rows._jdf.queryExecution().optimizedPlan().collectLeaves().iterator(), 0
+    while sources.hasNext():
+        size += int(str(sources.next().stats().sizeInBytes()))
+    return size <= broadcast_limit(rows.sparkSession)
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Store ``rows`` for being read several times, unless they are small enough to compute anew."""
     return rows if is_small(rows) else materialize(rows)

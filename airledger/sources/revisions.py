@@ -14,9 +14,9 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
         before.withColumn("present", F.lit(False))
         .union(after.withColumn("present", F.lit(True)))
         .groupBy(*after.columns)
-        .agg(F.max("present").alias("present"), F.count("*").alias("sides"))
-        .where(F.col("sides") == 1)
-        .drop("sides")
+        .agg(F.max("present").alias("present"), F.min("present").alias("only_after"))
+        .where(F.col("present") == F.col("only_after"))
+        .drop("only_after")
     )
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.calendar import date_of, moment
 from airledger.operators.running import close_gaps
-from airledger.operators.skew import is_small
+from airledger.operators.skew import reads_little
 from airledger.sources.files import Files
 from airledger.sources.revisions import apply_revisions, differences
 from airledger.sources.scratch import UNMARKED, materialize_measured
@@ -326,7 +326,7 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> list[str]:
         """Write rows to a new folder, and return its subfolders, or itself, if it holds any."""
         if table.generated_id and table.generated_id not in rows.columns:
-            if is_small(rows):
+            if reads_little(rows):
                 # One task numbers its rows without gaps, and writes one file per partition.
                 new_id = F.monotonically_increasing_id() + self.next_id(table)
                 rows, rebalance = rows.coalesce(1).withColumn(table.generated_id, new_id), False
