@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, lru_cache
 from importlib.resources import files
 from threading import Lock
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from airledger.sources.scratch import materialize_counted, shared_folder
 BROADCAST_ROWS = 1_000_000
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -57,6 +58,18 @@ def _send_package(context: SparkContext) -> None:
     context.addPyFile(path)
 
 
+def _start_task() -> None:
+    _release_memory(TaskContext.get().stageId())
+
+
+@lru_cache(maxsize=1)
+def _release_memory(stage: int) -> None:
+    """Workers outlive their jobs, so each gives back what earlier stages left in its allocators."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def clean_text(text: Column | str) -> Column:
     """A null text is empty, and bytes that are no UTF-8 become the replacement character."""
     text = F.col(text) if isinstance(text, str) else text
@@ -68,6 +81,7 @@ def batch_function(compute: Callable[..., pa.Array], returns: str) -> Callable[.
     prepare_workers(SparkSession.active())
 
     def on_batch(*columns):
+        _start_task()
         return compute(*columns)
 
     on_batch.__name__ = compute.__name__
@@ -86,6 +100,7 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str, text: Colu
 
 def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of a task, cut into slices by the size of their ``text``."""
+    _start_task()
     return (batch[part] for batch in batches for part in slices(batch["text"]))
 
 
