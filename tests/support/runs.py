@@ -42,7 +42,9 @@ class Runs:
             "crowded": odd,
             "empty": write_export(folder / "empty", {}),
         }
-        self._sessions = dict.fromkeys(self.exports, spark) | {"crowded": crowded_session(spark)}
+        # Sessions of their own keep the runs apart from the settings that other tests change.
+        self._sessions = dict.fromkeys(self.exports, spark.newSession())
+        self._sessions["crowded"] = crowded_session(spark)
         self._pool = ThreadPoolExecutor(4)
         self._started: dict[tuple[str, str], Future] = {}
 
