@@ -102,9 +102,11 @@ class JaccardJoin:
         the shingles in one part of the range of hashes. The sets that remain are read in full.
         """
         searched = float(_SEARCHED_PREFIXES * (1 - self._threshold))
+        # Before a plain explode, Spark would compute every set once more to test that it has rows.
         alone = store(
             self._texts.select(shingle_set("text", self._words, searched).alias("set"))
-            .select("set.key.high", F.explode("set.shingles").alias("shingle"))
+            .select("set.key.high", F.explode_outer("set.shingles").alias("shingle"))
+            .where(F.col("shingle").isNotNull())
             .groupBy("shingle")
             .agg(F.min("high").alias("high"), F.max("high").alias("other"))
             .where(F.col("high") == F.col("other"))

@@ -7,6 +7,7 @@ from fractions import Fraction
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from airledger.llm import jaccard
 from airledger.llm.jaccard import JaccardJoin
@@ -60,6 +61,21 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert len(set(verified)) == len(verified) < 15 * len(rows)
 
 
+def test_no_step_makes_the_shingles_of_a_text_twice(spark, monkeypatch, capsys, tmp_path):
+    session, write, evaluations = spark.newSession(), DataFrameWriter.parquet, []
+    write(documents(session, [(1, "a b"), (2, "c d")]).write, str(tmp_path / "docs"))
+
+    def explain_and_write(writer, path):
+        if writer._spark is session:
+            writer._df.explain()
+            evaluations.append(capsys.readouterr().out.count("ArrowEvalPython"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    JaccardJoin(session.read.parquet(str(tmp_path / "docs"))).links()
+    assert max(evaluations) == 1
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(Random(0), 100)
     rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text.title())]
