@@ -28,6 +28,7 @@ from airledger.llm.word_table import (
     join_by_row,
     keyed_texts,
 )
+from airledger.operators.skew import is_small
 
 
 def encode(
@@ -60,15 +61,17 @@ def encode(
         .groupBy(*ROW_KEY)
         .agg(in_order["ids"].alias("rare_ids"))
     )
+    shuffled = not is_small(rare)
 
-    def place_ids(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        texts = _unpack(packed)
+    def place_ids(texts: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        texts = _unpack(texts) if shuffled else texts
         parts = [_in_place(split(texts[it]), frequent.value, rare_ids[it]) for it in slices(texts)]
         return pa.concat_arrays(parts)
 
-    packed = texts.select(*ROW_KEY, batch_function(_pack, "binary")("text").alias("packed"))
-    ids = batch_function(place_ids, "array<int>")("packed", "rare_ids")
-    return join_by_row(packed, rare).select("doc_id", ids.alias("ids"))
+    if shuffled:
+        texts = texts.withColumn("text", batch_function(_pack, "binary")("text"))
+    ids = batch_function(place_ids, "array<int>")("text", "rare_ids")
+    return join_by_row(texts, rare).select("doc_id", ids.alias("ids"))
 
 
 def _pack(texts: pa.Array) -> pa.Array:
