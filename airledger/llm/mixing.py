@@ -55,25 +55,32 @@ class Rates:
 
 @dataclass(frozen=True)
 class Mixture:
-    """``targets`` and ``expected`` give, by domain, the tokens aimed at and those reached."""
+    """``targets`` and ``expected`` give, by domain, the tokens aimed at and those reached.
+
+    ``measured`` is the narrow table that the descent reads; ``rows`` also has each whole ``row``.
+    """
 
     classifier: SubwordClassifier
     rates: Rates
     targets: Mapping[Any, float]
     expected: Mapping[Any, float]
     measured: DataFrame
+    rows: DataFrame
 
     def plan(self) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``posteriors``, ``rate`` and ``n_copies`` of each row."""
         rated = self.measured.withColumn("rate", self.rates.of(F.col("posteriors")))
         return rated.withColumn("n_copies", _copies(F.col("rate"), F.col("luck"))).drop("luck")
 
-    def resample(self, docs: DataFrame) -> DataFrame:
-        """Each row of ``docs`` as it is, as often as the plan says. Nothing is shuffled."""
+    def resample(self, docs: DataFrame | None = None) -> DataFrame:
+        """Each fitted row, or each row of other ``docs``, as it is and as often as its rate says.
+
+        Nothing is shuffled.
+        """
+        rows = self.rows if docs is None else _measure(docs, self.classifier)
         # Passed through a one-element array, the posteriors are computed outside of all lambdas.
-        posteriors = F.array(self.classifier.posteriors("text"))
-        copies = _copies(F.transform(posteriors, lambda it: self.rates.of(it))[0], _luck())
-        return docs.select(F.inline(F.array_repeat(F.struct("*"), copies)))
+        rate = F.transform(F.array("posteriors"), lambda it: self.rates.of(it))[0]
+        return rows.select(F.inline(F.array_repeat("row", _copies(rate, F.col("luck")))))
 
 
 def fit_mixture(
@@ -85,6 +92,7 @@ def fit_mixture(
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
     max_steps: int = 100,
+    store_rows: bool = False,
 ) -> Mixture:
     """Fit a rate from 0 to ``max_rate`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -93,6 +101,8 @@ def fit_mixture(
     without a weight is aimed at 0. A weight for a domain that is no document's likeliest goes to
     the others; if none is left, the domains keep their shares. Targets out of reach are approached
     as closely as possible. The descent ends within ``tolerance`` of the total, or when it stalls.
+    With ``store_rows``, a copy of the rows is stored beside their posteriors, so that ``resample``
+    need not classify them again, which costs far more than the copy.
 
     A null or empty text has no tokens, and gets the rate of its posteriors like any other. Equal
     texts get equal rates, a repeated row counts each time, and ids may be null. Further columns
@@ -101,14 +111,9 @@ def fit_mixture(
     """
     if min(weights.values(), default=0) < 0 or max_rate <= 0:
         raise ValueError("weights must not be negative, and the highest rate must be above 0")
-    measured = store(
-        docs.select(
-            "doc_id",
-            over_texts(_count_words, "bigint", "text").alias("n_tokens"),
-            classifier.posteriors("text").alias("posteriors"),
-            _luck().alias("luck"),
-        )
-    )
+    rows = _measure(docs, classifier)
+    rows = store(rows) if store_rows else rows
+    measured = store(rows.drop("row"))
     domains = classifier.classes
     available, present = _supply(measured, len(domains))
     shares = np.array([weights.get(domain, 0.0) for domain in domains]) * present
@@ -123,7 +128,17 @@ def fit_mixture(
         measured, Rates(float(start), float(max_rate)), available, targets, tolerance, max_steps
     )
     by_domain = [dict(zip(domains, tokens.tolist())) for tokens in (targets, expected)]
-    return Mixture(classifier, rates, *by_domain, measured)
+    return Mixture(classifier, rates, *by_domain, measured, rows)
+
+
+def _measure(docs: DataFrame, classifier: SubwordClassifier) -> DataFrame:
+    return docs.select(
+        "doc_id",
+        over_texts(_count_words, "bigint", "text").alias("n_tokens"),
+        classifier.posteriors("text").alias("posteriors"),
+        _luck().alias("luck"),
+        F.struct("*").alias("row"),
+    )
 
 
 def _descend(

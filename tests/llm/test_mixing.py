@@ -49,6 +49,19 @@ def test_soft_members_meet_the_targets_and_the_draw_follows_the_plan(spark, clas
     assert Counter(values(resampled, "doc_id")) == planned
 
 
+def test_stored_rows_are_drawn_alike_without_being_classified_again(spark, classifier, capsys):
+    docs = documents(spark, [*PURE, *BLENDED, *odd_rows()[:10], *odd_rows()[12:]])
+    docs = docs.selectExpr("*", "1 AS row", "2 AS posteriors", "3 AS luck", "4 AS n_tokens")
+    weights = dict.fromkeys(LETTERS, 1)
+    stored = fit_mixture(docs, classifier, weights, store_rows=True).resample()
+    stored.explain()
+    assert "Python" not in capsys.readouterr().out
+    assert stored.dtypes == docs.dtypes
+    assert values(stored, "*", "doc_id") == values(
+        fit_mixture(docs, classifier, weights).resample(), "*", "doc_id"
+    )
+
+
 def test_without_repeats_the_scarcest_domain_sets_the_total(spark, classifier):
     weights = {"north": 1, "east": 1}
     mixture = fit_mixture(documents(spark, PURE), classifier, weights, max_rate=1)
