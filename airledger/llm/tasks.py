@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 
 from airledger.llm.text import slices
 from airledger.sources.files import Files
-from airledger.sources.scratch import materialize_counted, shared_folder
+from airledger.sources.scratch import (
+    materialize_counted,
+    new_scratch_path,
+    scratch_scope,
+    shared_folder,
+)
 
 BROADCAST_ROWS = 1_000_000
 
@@ -134,6 +139,16 @@ def store_for_join(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if count <= BROADCAST_ROWS else stored
 
 
+def store_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``job`` returns, and remove all that it stored on the way, even if it fails."""
+    path = new_scratch_path(spark)
+    with scratch_scope(spark):
+        rows = job()
+        with _settings(spark, _WHILE_STORING):
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Only what is changed here is put back, so jobs on several threads leave nothing behind."""
