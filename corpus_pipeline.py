@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.llm import bpe, queries
 from airledger.llm.jaccard import JaccardJoin
 from airledger.llm.mixing import fit_mixture
-from airledger.llm.tasks import store
+from airledger.llm.tasks import store_result
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +60,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each one's result is stored for the next."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents; each one's result is stored for the next.
+
+    Once a result is written, the stage's working tables and its predecessor's result are removed.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return queries.read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return store_result(spark, lambda: last(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
