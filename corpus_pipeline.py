@@ -39,7 +39,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has no tokens, and is drawn at the rate of the language that it is given.
     """
     classifier = queries.domain_classifier(spark, sf_dir)
-    return fit_mixture(docs, classifier, queries.DOMAIN_WEIGHTS, max_rate=1.0).resample(docs)
+    mixture = fit_mixture(docs, classifier, queries.DOMAIN_WEIGHTS, max_rate=1.0, store_rows=True)
+    return mixture.resample()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
