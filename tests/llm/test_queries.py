@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from airledger.llm import queries
-from airledger.llm.tasks import store
+from airledger.llm.tasks import store, store_result
 from tests.llm import plain
 from tests.llm.corpora import documents, least_reachable, odd_rows, words_of
 from tests.support.compare import values
@@ -140,11 +140,16 @@ def test_listed_url_rules(output_of):
     assert found[expected.columns].equals(expected.assign(verdict=expected.verdict.fillna(by_tree)))
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark):
-    docs, kept = queries.read_table(spark, SMALL, "documents"), [table("documents")]
-    for _, stage in corpus_pipeline.STAGES:
-        docs = store(stage(spark, docs, SMALL))
+def test_each_stage_of_the_pipeline_takes_effect(spark, monkeypatch):
+    kept = [table("documents")]
+
+    def store_and_record(session, job):
+        docs = store_result(session, job)
         kept.append(by_id(docs.toArrow().to_pandas()))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "store_result", store_and_record)
+    assert values(corpus_pipeline.run(spark, SMALL), "doc_id") == list(kept[-1].index)
     given, classified, ruled, unique, mixed, tokens = kept
     for before, after in zip(kept, kept[1:-1]):
         assert len(after) < len(before)
