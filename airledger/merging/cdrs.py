@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.calendar import days, midnight
+from airledger.functions.calendar import date_of, days, midnight
 from airledger.functions.money import or_zero
 from airledger.merging.history import INSERT, record_history
 from airledger.merging.outcome import MergeOutcome, count_by_date, settle_dates
+from airledger.operators.bitmaps import with_possible_presence
 from airledger.operators.parallel import in_parallel, union_all
 from airledger.operators.skew import is_small, lookup
 from airledger.sources.feeds import CDR_FEED
@@ -70,7 +71,7 @@ def insert_cdrs_once(tx: Transaction, staged: DataFrame) -> DataFrame:
     in_parallel(
         tx.spark,
         partial(_store, tx, new),
-        partial(record_history, tx, CDRS, new, INSERT),
+        partial(record_history, tx, CDRS, new, INSERT, consecutive=True),
         partial(quarantine, tx, {CDR_FEED: refused}),
     )
     return new
@@ -79,20 +80,26 @@ def insert_cdrs_once(tx: Transaction, staged: DataFrame) -> DataFrame:
 def _stored_keys(tx: Transaction, staged: DataFrame) -> DataFrame:
     """The keys of the usage table that ``staged`` may hold too.
 
-    Only the days that it has records for are read. A few late records can name months of days, so
-    those days are first cut down to the late keys, which are few enough to broadcast as a rule.
+    Only the days that it has records for are read, in one scan. Late records can name months of
+    days, so a filter of the late keys thins those days out before anything is shuffled.
     """
     stored = tx.read(CDRS).select(CDR_KEY)
     if is_small(stored):
         return stored
-    counts = dict(staged.groupBy(F.expr(_CALL_DAY.label)).count().collect())
+    by_day = staged.groupBy(date_of(_CALL_DAY.column).alias(_CALL_DAY.column)).count()
+    counts = dict(by_day.selectExpr(_CALL_DAY.label, "count").collect())
     least = _SHARE_OF_A_MAIN_DAY * sum(counts.values())
     main = _CALL_DAY.holds(label for label, records in counts.items() if records >= least)
-    late = _CALL_DAY.holds(label for label, records in counts.items() if records < least)
+    late = {label: records for label, records in counts.items() if records < least}
     stored = tx.read(CDRS, {label[:-3] for label in counts}).select(CDR_KEY)
-    late_keys = materialize(staged.where(late).select(CDR_KEY).distinct())
-    met = lookup(stored.where(late), late_keys, CDR_KEY, "left_semi", null_safe=True)
-    return stored.where(main).union(met)
+    flagged = with_possible_presence(
+        stored.where(_CALL_DAY.holds(counts)),
+        staged.where(_CALL_DAY.holds(late)),
+        CDR_KEY,
+        "sent_late",
+        expected=sum(late.values()),
+    )
+    return flagged.where(F.expr(main) | F.col("sent_late")).select(CDR_KEY)
 
 
 def _insert_dates(tx: Transaction, staged: DataFrame, dates: list[date]) -> MergeOutcome:
@@ -127,11 +134,12 @@ def _insert_dates(tx: Transaction, staged: DataFrame, dates: list[date]) -> Merg
     standing, rolled_back = settle_dates(dates, faults)
     if not standing:
         return MergeOutcome(CDRS, STAGED_CDRS, _with_file_date(tx.read(CDRS, [])), {}, rolled_back)
-    inserted = _store(tx, inserted_if(standing))
-    applied, _ = in_parallel(
+    new = tx.number(CDRS, inserted_if(standing).drop("own_bit", "deliveries", "load_timestamp"))
+    inserted, applied, _ = in_parallel(
         tx.spark,
-        partial(count_by_date, inserted, standing),
-        partial(record_history, tx, CDRS, inserted, INSERT),
+        partial(_store, tx, new),
+        partial(count_by_date, new, standing),
+        partial(record_history, tx, CDRS, new, INSERT, consecutive=True),
     )
     return MergeOutcome(CDRS, STAGED_CDRS, inserted, applied, rolled_back)
 

@@ -14,13 +14,20 @@ DELETE = "DELETE"
 
 
 def record_history(
-    tx: Transaction, table: Table, images: DataFrame, change_type: str | None = None
+    tx: Transaction,
+    table: Table,
+    images: DataFrame,
+    change_type: str | None = None,
+    *,
+    consecutive: bool = False,
 ) -> DataFrame:
     """Append row images to the history of a core table, and return them as stored.
 
     An image shows the row after an insert or update, and before a delete. Without a
-    ``change_type`` the images bring their own in a column of that name.
+    ``change_type`` the images bring their own in a column of that name. ``consecutive`` says that
+    their ids have no gap and no repeat, as those just given out, so the audit ids can follow them.
     """
     if change_type:
         images = images.withColumn("change_type", F.lit(change_type))
-    return tx.append(HISTORY_OF[table], images)
+    rank = F.col(table.key) - images.agg(F.min(table.key)).first()[0] if consecutive else None
+    return tx.append(HISTORY_OF[table], images, rank=rank)

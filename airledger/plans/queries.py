@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.merging.core_load import MERGES, TOTAL_SOURCE
+from airledger.operators.bitmaps import count_ids
 from airledger.operators.parallel import union_all
 from airledger.plans.daily_load import DailyLoad
 from airledger.plans.month_end import run_month_end
@@ -81,13 +82,10 @@ def _row_counts(data: Dataset, warehouse: Warehouse, table: Table) -> DataFrame:
     history = F.lit(0).cast("bigint")
     if table in HISTORY_OF:
         history = warehouse.read(HISTORY_OF[table]).agg(rows).scalar()
-    after = warehouse.read(table).agg(
-        rows.alias("rows_after"), F.count_distinct(table.key).alias("distinct_ids")
-    )
-    return after.select(
+    return count_ids(warehouse.read(table), table.key).select(
         F.lit(LABEL_OF[table]).alias("table_name"),
         data.read(table).agg(rows).scalar().alias("rows_before"),
-        "rows_after",
+        F.col("rows").alias("rows_after"),
         "distinct_ids",
         history.alias("history_rows"),
     )

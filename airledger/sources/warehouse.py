@@ -165,10 +165,18 @@ class Transaction(Snapshot):
             self._tables.update(before)
             raise
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as stored: with their ids, stamps and defaults."""
+    def append(
+        self, table: Table, rows: DataFrame, *, rank: Column | None = None, rebalance: bool = True
+    ) -> DataFrame:
+        """Add rows, and return them as stored: with their ids, stamps and defaults.
+
+        A ``rank`` that counts the rows from 0 without gaps spares storing them to be numbered.
+        Without ``rebalance``, rows that already come partition by partition are spared a shuffle.
+        """
         with self._locks[table.name]:
-            folders = self._write(table, rows)
+            if rank is not None:
+                rows = rows.withColumn(table.generated_id, rank + self.next_id(table))
+            folders = self._write(table, rows, rebalance)
             self._tables[table.name].folders += folders
         return self._read_folders(table, folders)
 

@@ -152,10 +152,14 @@ def load_staging(
         tallies.update(_tally({feed: screened[feed] for feed in children}))
         tx.append_records(IMPORT_LOG, _import_entries(dates, dates_of, tallies))
 
+    def stage(feed: Feed) -> None:
+        # Staged rows are short-lived, so gathering them into fewer files is not worth a shuffle.
+        tx.append(feed.staging, staged_rows(feed, screened[feed]), rebalance=False)
+
     in_parallel(
         tx.spark,
         log_imports,
-        *[partial(tx.append, feed.staging, staged_rows(feed, screened[feed])) for feed in feeds],
+        *[partial(stage, feed) for feed in feeds],
         partial(set_aside, tx, screened),
     )
     tx.append_records(ERROR_LOG, [_failure_entry(on) for on in failed])
